@@ -71,17 +71,19 @@ def segments(silver: DataFrame, count: int = 4, min_orders: int = 30, seed: int
         .where(F.col("orders") >= min_orders)
         .select("store_id", F.log("orders").alias("log_orders"), *SEGMENT_FEATURES[1:])
     )
-    scales = stores.agg(
-        *(F.struct(F.avg(name), F.stddev_pop(name)) for name in SEGMENT_FEATURES)
+    kinds, *scales = stores.agg(
+        F.approx_count_distinct(F.xxhash64(*SEGMENT_FEATURES)),
+        *(F.struct(F.avg(name), F.stddev_pop(name)) for name in SEGMENT_FEATURES),
     ).first()
-    if not any(spread for _, spread in scales):
+    if kinds < 2:
         return stores.withColumn("segment", F.lit(0))
     standardised = (
         (F.col(name) - mean) / spread if spread else F.lit(0.0)
         for name, (mean, spread) in zip(SEGMENT_FEATURES, scales)
     )
     points = stores.withColumn("features", array_to_vector(F.array(*standardised)))
-    model = KMeans(k=count, seed=seed, maxIter=100, tol=1e-3).fit(points)
+    # The fit fails unless its seeding finds k different stores; a step per centre ensures that.
+    model = KMeans(k=min(count, kinds), initSteps=count, seed=seed, maxIter=100, tol=1e-3).fit(points)
     sizes = [centre[0] for centre in model.clusterCenters()]
     by_size = sorted(range(len(sizes)), key=sizes.__getitem__)
     segment = F.array_position(F.lit(by_size), F.col("prediction")).cast("int") - 1

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from storepulse import schema
 from storepulse.plans import bronze, deliveries, gold, merge, refresh, silver, tier_history
-from storepulse.sources.archive import Archive, restore_export
+from storepulse.plans.from_archive import (
+    cleaned_orders,
+    restored_export,
+    warehouse_with_bronze,
+    warehouse_with_silver,
+)
+from storepulse.sources.archive import Archive
 from storepulse.sources.csv_export import read_orders
 from storepulse.sources.warehouse import Warehouse
 
@@ -20,32 +26,6 @@ BACKFILL_FIRST_DAY = date(2024, 3, 1)
 BACKFILL_LAST_DAY = date(2024, 3, 31)
 
 
-def cleaned_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive's export as silver rows, without storing them."""
-    return silver.clean(Archive(spark, folder).orders())
-
-
-def warehouse_with_bronze(spark: SparkSession, folder: str) -> Warehouse:
-    """A temporary warehouse whose bronze table is the archive's export, read in place."""
-    warehouse = Warehouse.temporary(spark)
-    warehouse.table(schema.BRONZE).attach(Archive(spark, folder).path("retail_orders"))
-    return warehouse
-
-
-def warehouse_with_silver(spark: SparkSession, folder: str) -> Warehouse:
-    """A temporary warehouse with the archive's export in bronze and, cleaned, in silver."""
-    warehouse = warehouse_with_bronze(spark, folder)
-    silver.publish_silver(warehouse)
-    return warehouse
-
-
-def restored_export(warehouse: Warehouse, folder: str) -> str:
-    """Restore the archive's CSV export in the warehouse's landing folder, and return that."""
-    landing = (warehouse.root / "landing").path
-    restore_export(Archive(warehouse.spark, folder).csv_lines(), landing)
-    return landing
-
-
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all seven tables from the CSV export; return each one's rows and sales."""
     warehouse = Warehouse.temporary(spark)

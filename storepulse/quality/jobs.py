@@ -8,8 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse import schema
+from storepulse.plans.from_archive import cleaned_orders, warehouse_with_silver
 from storepulse.plans.gold import publish_gold
-from storepulse.plans.jobs import cleaned_orders, warehouse_with_silver
 from storepulse.plans.silver import clean
 from storepulse.quality import duplicates, profile, quarantine, reconciliation
 from storepulse.session import materialize

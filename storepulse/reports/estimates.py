@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.anomalies import anomaly_detected
 from storepulse.functions.labels import upper_case
 from storepulse.functions.numbers import finite
 from storepulse.functions.times import day_bucket, month_bucket
-from storepulse.operators.relational import join_on_keys, stack
+from storepulse.operators.relational import join_on_keys, stack, with_values
 from storepulse.plans.silver import parse_times
 from storepulse.session import small_frame
 
@@ -94,19 +94,8 @@ def heavy_stores(bronze: DataFrame, places: int = 10) -> DataFrame:
 
     The sketch names only stores that stand out. If too few do, they are counted exactly instead.
     """
-    rows = bronze.where(F.col("store_id").isNotNull())
-    total, leaders = (
-        rows.groupBy(F.spark_partition_id() % MERGE_GROUPS)
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(f"approx_top_k_accumulate(store_id, {TRACKED_STORES})").alias("sketch"),
-        )
-        .agg(
-            F.coalesce(F.sum("rows"), F.lit(0)),
-            F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_STORES}), {places:d})"),
-        )
-        .first()
-    )
+    rows = with_values(bronze, "store_id")
+    total, leaders = (0, []) if rows.isEmpty() else _sketch_leaders(rows, places)
     if len(leaders) < places:
         counts = rows.groupBy("store_id").count().orderBy(F.desc("count"), "store_id")
         leaders = counts.take(places)
@@ -118,6 +107,16 @@ def heavy_stores(bronze: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
+def _sketch_leaders(rows: DataFrame, places: int) -> Row:
+    """The number of rows, and up to `places` stores with their estimated counts."""
+    groups = rows.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+        F.count("*").alias("rows"),
+        F.expr(f"approx_top_k_accumulate(store_id, {TRACKED_STORES})").alias("sketch"),
+    )
+    merged = f"approx_top_k_combine(sketch, {TRACKED_STORES})"
+    return groups.agg(F.sum("rows"), F.expr(f"approx_top_k_estimate({merged}, {places:d})")).first()
+
+
 def stratified_sample(silver: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:
     """Up to `size` orders from each region and anomaly state, with the weight each stands for.
 
@@ -125,7 +124,7 @@ def stratified_sample(silver: DataFrame, size: int = 100, seed: int = 0) -> Data
     task sends on only its own lowest hashes.
     """
     strata = ["region", "anomaly_detected"]
-    orders = silver.where(F.col("order_id").isNotNull()).select(
+    orders = with_values(silver, "order_id").select(
         "region", anomaly_detected().alias("anomaly_detected"), "order_id", "sales_amount"
     )
     sizes = orders.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))

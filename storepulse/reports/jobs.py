@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.plans import gold
-from storepulse.plans.jobs import cleaned_orders
+from storepulse.plans.from_archive import cleaned_orders
 from storepulse.reports import anomalies, estimates, sales, timelines
 from storepulse.sources.archive import Archive
 from storepulse.sources.warehouse import Warehouse

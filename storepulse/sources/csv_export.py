@@ -13,7 +13,7 @@ from storepulse.functions.columns import as_column, snake_case
 from storepulse.functions.numbers import REAL_TEXT, parse_number
 from storepulse.functions.times import parse_timestamp
 from storepulse.schema import ORDER_COLUMNS, ORDER_SCHEMA
-from storepulse.sources.inventory import source_name
+from storepulse.sources.inventory import source_name, unescaped
 
 HEADER = ",".join(ORDER_COLUMNS)
 # Fields are read as text and typed afterwards, so that one bad number costs only that field.
@@ -51,7 +51,7 @@ def stream_orders(spark: SparkSession, path: str, files_per_batch: int | None =
     reader = spark.readStream.options(**_FILE_OPTIONS).schema(TEXT_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    file_name = source_name(F.col("_metadata.file_path")).alias("file_name")
+    file_name = source_name(unescaped(F.col("_metadata.file_path"))).alias("file_name")
     return _without_headers(reader.csv(path)).select(*typed_columns(), file_name)
 
 

@@ -18,14 +18,15 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_name(path: ColumnOrName) -> Column:
-    """The name of the export that a file belongs to, from the file's URI.
+    """The name of the export that the file at `path` belongs to.
 
     That is `NAME` for the parts in a folder `file_name=NAME`, and else the file's own name.
     """
-    plain = _decoded(as_column(path))
-    folder = F.regexp_extract(plain, r"/file_name=([^/]+)/", 1)
-    return F.when(folder != "", _decoded(folder)).otherwise(F.substring_index(plain, "/", -1))
+    path = as_column(path)
+    folder = F.regexp_extract(path, r"/file_name=([^/]+)/", 1)
+    return F.when(folder != "", unescaped(folder)).otherwise(F.substring_index(path, "/", -1))
 
 
-def _decoded(text: Column) -> Column:
+def unescaped(text: Column) -> Column:
+    """Resolve the percent escapes of a URI or of a partition folder's name."""
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

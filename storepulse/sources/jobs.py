@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storepulse import schema
 from storepulse.plans import gold
-from storepulse.plans.jobs import cleaned_orders, restored_export, warehouse_with_bronze
+from storepulse.plans.from_archive import cleaned_orders, restored_export, warehouse_with_bronze
 from storepulse.sources.archive import Archive, restore_files
 from storepulse.sources.csv_export import infer_columns, scan_csv
 from storepulse.sources.inventory import list_files, source_name

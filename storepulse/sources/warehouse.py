@@ -180,7 +180,7 @@ class Table:
         rows, added = self._conform(df, merge_schema) if self.exists() else (df, [])
         pending = rows.withColumn(LOAD, load_id).where(~F.col(LOAD).isin(self.partitions()))
         written = self._stage_partitions(pending, LOAD)
-        if written:
+        if written or added:
             self._add_loads(rows.schema, added, written)
         return list(written)
 

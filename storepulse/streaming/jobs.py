@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from storepulse import schema
-from storepulse.plans.jobs import cleaned_orders
+from storepulse.plans.from_archive import cleaned_orders
 from storepulse.plans.refresh import table_totals
 from storepulse.sources.archive import Archive, replay_export, replay_messages
 from storepulse.sources.messages import stream_messages
@@ -24,19 +24,9 @@ from storepulse.streaming import alerts, ingest, layers, monitors
 BASELINE_CUTOFF = date(2024, 2, 26)
 
 
-def replayed(
-    warehouse: Warehouse, folder: str, stream: Callable[[Warehouse, DataFrame], StreamingQuery]
-) -> Warehouse:
-    """Run `stream` over all of the archive's messages, and return the warehouse it wrote to."""
-    spark, inbox = warehouse.spark, warehouse.root / "inbox"
-    for _ in replay_messages(Archive(spark, folder).messages(), inbox):
-        stream(warehouse, stream_messages(spark, inbox.path)).awaitTermination()
-    return warehouse
-
-
 def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Append the hub's messages to bronze exactly once, and return that table."""
-    warehouse = replayed(Warehouse.temporary(spark), folder, ingest.ingest_messages)
+    warehouse = _replayed(Warehouse.temporary(spark), folder, ingest.ingest_messages)
     return warehouse.read(ingest.HUB_MESSAGES)
 
 
@@ -51,13 +41,13 @@ def stream_csv_folder_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Route the hub's messages, and return those that hold no usable order."""
-    warehouse = replayed(Warehouse.temporary(spark), folder, ingest.route_messages)
+    warehouse = _replayed(Warehouse.temporary(spark), folder, ingest.route_messages)
     return warehouse.read(ingest.DEAD_LETTERS)
 
 
 def stream_silver_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Keep silver current from the hub, and return it."""
-    warehouse = replayed(Warehouse.temporary(spark), folder, layers.maintain_silver)
+    warehouse = _replayed(Warehouse.temporary(spark), folder, layers.maintain_silver)
     return warehouse.read(schema.SILVER).select(*schema.SILVER_COLUMNS)
 
 
@@ -73,18 +63,18 @@ def stream_anomaly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Keep all seven tables current from the hub; return each one's rows and sales."""
-    return table_totals(replayed(Warehouse.temporary(spark), folder, layers.maintain_all_layers))
+    return table_totals(_replayed(Warehouse.temporary(spark), folder, layers.maintain_all_layers))
 
 
 def stream_temperature_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every sliding two-hour window in which a store had an out-of-range temperature."""
-    warehouse = replayed(Warehouse.temporary(spark), folder, alerts.alert_on_temperatures)
+    warehouse = _replayed(Warehouse.temporary(spark), folder, alerts.alert_on_temperatures)
     return warehouse.read(alerts.TEMPERATURE_ALERTS)
 
 
 def stream_anomaly_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's flagged orders, grouped into incidents as they stream in."""
-    warehouse = replayed(Warehouse.temporary(spark), folder, alerts.track_incidents)
+    warehouse = _replayed(Warehouse.temporary(spark), folder, alerts.track_incidents)
     return warehouse.read(alerts.INCIDENTS)
 
 
@@ -95,18 +85,18 @@ def stream_baseline_deviation(
     warehouse = Warehouse.temporary(spark)
     baselines = alerts.temperature_baselines(cleaned_orders(spark, folder), cutoff)
     warehouse.table(alerts.TEMPERATURE_BASELINES).overwrite(baselines)
-    return replayed(warehouse, folder, alerts.flag_deviations).read(alerts.TEMPERATURE_DEVIATIONS)
+    return _replayed(warehouse, folder, alerts.flag_deviations).read(alerts.TEMPERATURE_DEVIATIONS)
 
 
 def stream_late_orders(spark: SparkSession, folder: str) -> DataFrame:
     """How late orders reached the hub, per hub partition and hour."""
-    warehouse = replayed(Warehouse.temporary(spark), folder, monitors.monitor_lateness)
+    warehouse = _replayed(Warehouse.temporary(spark), folder, monitors.monitor_lateness)
     return warehouse.read(monitors.HUB_LATENESS)
 
 
 def stream_store_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's latest reading and anomaly state, and whether it has gone silent."""
-    warehouse = replayed(Warehouse.temporary(spark), folder, monitors.monitor_stores)
+    warehouse = _replayed(Warehouse.temporary(spark), folder, monitors.monitor_stores)
     return warehouse.read(monitors.STORE_STATUS).select(
         "store_id",
         "order_id",
@@ -120,4 +110,14 @@ def stream_store_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def _streamed_gold(spark: SparkSession, folder: str, name: str) -> DataFrame:
     stream = partial(layers.maintain_silver, gold_tables=[name])
-    return replayed(Warehouse.temporary(spark), folder, stream).read(name)
+    return _replayed(Warehouse.temporary(spark), folder, stream).read(name)
+
+
+def _replayed(
+    warehouse: Warehouse, folder: str, stream: Callable[[Warehouse, DataFrame], StreamingQuery]
+) -> Warehouse:
+    """Run `stream` over all of the archive's messages, and return the warehouse it wrote to."""
+    spark, inbox = warehouse.spark, warehouse.root / "inbox"
+    for _ in replay_messages(Archive(spark, folder).messages(), inbox):
+        stream(warehouse, stream_messages(spark, inbox.path)).awaitTermination()
+    return warehouse
