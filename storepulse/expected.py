@@ -20,7 +20,8 @@ PARSED_TIME = r"""(
         CASE WHEN regexp_matches(order_time, '^ *\d{4}-\d\d-\d\d[Z+-]') THEN NULL
              WHEN regexp_matches(order_time, ':\d\d[.\d]*-') THEN -1 ELSE 1 END
         * (60 * coalesce(try_cast(regexp_extract(order_time, ':[.\d]+[+-](\d\d)', 1) AS INT), 0)
-           + coalesce(try_cast(regexp_extract(order_time, ':[.\d]+[+-]\d\d:?(\d\d)', 1) AS INT), 0)))
+           + coalesce(
+               try_cast(regexp_extract(order_time, ':[.\d]+[+-]\d\d:?(\d\d)', 1) AS INT), 0)))
 )"""
 
 
@@ -34,22 +35,19 @@ def statements() -> dict[str, str]:
 def composed(name: str, **replacements: str) -> str:
     """The statement `name`, preceded by all that it reads, ready to run.
 
-    `replacements` give other SQL for a statement or for a table of the archive. A statement can
-    ask for one itself with a line such as `-- with silver_clean = stream_silver_clean`.
+    `replacements` give complete SQL to read in place of a statement or of an archive table. A
+    statement can ask for one itself with a line such as `-- with silver_clean = silver_upsert`.
     """
-    known = statements() | replacements
-    for target, source in re.findall(r"^-- with (\w+) = (\w+)$", known[name], re.MULTILINE):
-        known[target] = composed(source)
-    ordered: dict[str, str] = {}
-
-    def add(relation: str) -> None:
-        text = known[relation]
-        if relation not in statements() or text is statements()[relation]:
-            for read in re.findall(r"(?:FROM|JOIN) (\w+)", text):
-                if read in known and read not in ordered and read != relation:
-                    add(read)
-        ordered[relation] = text.replace("$parsed_time", PARSED_TIME)
-
-    add(name)
-    definitions = ",\n".join(f"{relation} AS (\n{text}\n)" for relation, text in ordered.items())
+    requested = re.findall(r"^-- with (\w+) = (\w+)$", statements()[name], re.MULTILINE)
+    defined = replacements | {target: composed(source) for target, source in requested}
+
+    def define(relation: str) -> None:
+        text = statements()[relation]
+        for read in re.findall(r"(?:FROM|JOIN) (\w+)", text):
+            if read in statements() and read not in defined:
+                define(read)
+        defined[relation] = text.replace("$parsed_time", PARSED_TIME)
+
+    define(name)
+    definitions = ",\n".join(f"{relation} AS (\n{text}\n)" for relation, text in defined.items())
     return f"WITH {definitions}\nSELECT * FROM {name}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ def parse_timestamp(text: ColumnOrName, strict: bool = False) -> Column:
     trimmed = F.trim(text)
     with_seconds = F.overlay(trimmed, F.lit(":00"), _SECONDS_POSITION, 0)
     parsed = (
-        F.when(trimmed.rlike(_CASTABLE), trimmed)
+        F.when(_has_usual_shape(text), text)
+        .when(trimmed.rlike(_CASTABLE), trimmed)
         .when(trimmed.rlike(_ZONE_WITHOUT_SECONDS), with_seconds)
         .try_cast("timestamp")
     )
@@ -38,6 +41,18 @@ def parse_timestamp(text: ColumnOrName, strict: bool = False) -> Column:
     return F.coalesce(parsed, F.when(text.isNotNull(), failure))
 
 
+def _has_usual_shape(text: Column) -> Column:
+    """True for `2024-01-31 18:05:09`, if the cast accepts it, at a tenth of a pattern's cost."""
+    return (
+        (F.octet_length(text) == 19)
+        & (F.instr(text, "-") == 5)
+        & (F.instr(text, " ") == 11)
+        & (F.instr(text, ":") == 14)
+        & (F.substring(text, 17, 1) == ":")
+        & F.substring(text, 19, 1).between("0", "9")
+    )
+
+
 def month_bucket(time: ColumnOrName) -> Column:
     """The first instant of the month, as a timestamp."""
     return F.date_trunc("month", as_column(time))
@@ -48,6 +63,16 @@ def day_bucket(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
+def is_before(time: ColumnOrName, day: date) -> Column:
+    """Whether a time lies before a day, as a plain comparison that a scan can skip data by."""
+    return as_column(time) < F.lit(day).cast("timestamp")
+
+
+def is_during(time: ColumnOrName, first: date, last: date) -> Column:
+    """Whether a time lies on one of the days `first` to `last`."""
+    return ~is_before(time, first) & is_before(time, last + timedelta(days=1))
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """The exact time from `start` to `end`; compare it with `SECOND`, `MINUTE` or `HOUR`."""
     return F.unix_micros(as_column(end)) - F.unix_micros(as_column(start))

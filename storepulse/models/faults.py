@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.anomalies import is_flagged, is_plausible_reading
 from storepulse.functions.numbers import is_positive_amount
-from storepulse.functions.times import day_bucket
-from storepulse.operators.relational import join_on_keys, with_values
+from storepulse.functions.times import day_bucket, is_before
+from storepulse.operators.relational import join_on_keys, join_summary, with_values
 from storepulse.session import materialize, small_frame
 
 # The limits between each feature's bins. An unknown value has a further bin of its own.
@@ -42,7 +42,8 @@ MIN_CLASS_PERCENT = 1
 def flag_scores(silver: DataFrame, cutoff: date) -> DataFrame:
     """For each order from `cutoff` on, how likely it is flagged, learned from earlier orders."""
     label = (F.col("anomaly_flag") > 0).cast("int").alias("label")
-    orders = materialize(order_features(silver, cutoff).select("order_id", "is_past", label, *FEATURES))
+    features = order_features(silver, cutoff)
+    orders = materialize(features.select("order_id", "is_past", label, *FEATURES))
     chances = _class_chances(orders, F.when(F.col("is_past"), F.col("label")), classes=2)
     scored = orders.where(~F.col("is_past")).join(F.broadcast(chances), FEATURES)
     return scored.select("order_id", "label", F.get("chances", 1).alias("score"))
@@ -69,15 +70,11 @@ def impute_types(silver: DataFrame, cutoff: date) -> DataFrame:
         .groupBy("store_id", "day")
         .agg(F.mode("lesson", deterministic=True).alias("reported"))
     )
-    return (
-        orders.where(F.col("lesson").isNull())
-        .join(F.broadcast(chances), FEATURES)
-        .join(reported, ["store_id", "day"], "left")
-        .select(
-            "order_id",
-            F.get(names, class_no).alias("known_type"),
-            F.get(names, F.coalesce("reported", likeliest)).alias("predicted_type"),
-        )
+    untaught = orders.where(F.col("lesson").isNull()).join(F.broadcast(chances), FEATURES)
+    return join_summary(untaught, reported, ["store_id", "day"], "left").select(
+        "order_id",
+        F.get(names, class_no).alias("known_type"),
+        F.get(names, F.coalesce("reported", likeliest)).alias("predicted_type"),
     )
 
 
@@ -87,7 +84,7 @@ def order_features(silver: DataFrame, cutoff: date) -> DataFrame:
     No flag from `cutoff` on enters any feature. Readings and amounts are summed as whole numbers,
     so that the order of summing cannot move a value across a limit.
     """
-    is_past = F.col("order_time") < F.lit(cutoff).cast("timestamp")
+    is_past = is_before("order_time", cutoff)
     is_readable = F.coalesce(is_plausible_reading(), F.lit(False))
     log_amount = F.when(is_positive_amount("sales_amount"), F.log("sales_amount"))
     orders = with_values(silver, "order_id", "order_time").withColumns(

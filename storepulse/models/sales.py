@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from storepulse.functions.anomalies import is_disturbed_day, is_flagged, is_temp_anomaly
 from storepulse.functions.numbers import finite, is_finite, is_positive_amount
-from storepulse.functions.times import day_bucket
+from storepulse.functions.times import day_bucket, is_during
 from storepulse.operators.relational import with_values
 from storepulse.session import materialize, small_frame
 
@@ -58,58 +58,38 @@ def forecast(
 ) -> DataFrame:
     """Daily sales of every recently active store from `cutoff` on, beside what really happened.
 
-    Daily sales are skewed by bulk orders, and the median is what minimises absolute errors. The
-    forecast therefore averages two medians of the weeks before `cutoff`: that of the store's same
-    weekday, and that of all its days scaled by the chain's weekday pattern, which is steadier.
+    The forecast is the store's median for that weekday in the weeks before `cutoff`, counting
+    days without an order as 0 once it has opened. The median minimises absolute errors and
+    ignores the odd bulk order or fault.
     """
-    history = 7 * history_weeks
-    offset = F.datediff(day_bucket("order_time"), F.lit(cutoff))
-    first, end = (F.lit(cutoff + timedelta(n)).cast("timestamp") for n in (-history, days))
-    stores = materialize(
+    first, last = cutoff - timedelta(weeks=history_weeks), cutoff + timedelta(days=days - 1)
+    time, offset = F.col("order_time"), F.col("offset")
+    stores = (
         with_values(silver, "store_id")
-        .where((F.col("order_time") >= first) & (F.col("order_time") < end))
-        .groupBy("store_id", offset.alias("offset"))
-        .agg(F.coalesce(F.sum(finite("sales_amount")), F.lit(0.0)).alias("sales"))
+        .where(is_during(time, first, last))
+        .groupBy("store_id", F.datediff(day_bucket(time), F.lit(cutoff)).alias("offset"))
+        .agg(F.sum(finite("sales_amount")).alias("sales"))
         .groupBy("store_id")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("offset", "sales"))).alias("by_day"),
-            F.min("offset").alias("opened"),
-            F.bool_or(F.col("offset").between(-active_days, -1)).alias("is_active"),
+            F.least(F.min(offset), F.lit(-7)).alias("opened"),
+            F.bool_or(offset.between(-active_days, -1)).alias("is_active"),
         )
-        .where("is_active")
-    )
-
-    def calendar(start: Column, stop: int) -> DataFrame:
-        grid = stores.withColumn("offset", F.explode(F.sequence(start, F.lit(stop))))
-        sales = F.coalesce(F.try_element_at("by_day", "offset"), F.lit(0.0))
-        weekday = F.pmod("offset", F.lit(7))
-        return grid.select("store_id", "offset", sales.alias("sales"), weekday.alias("weekday"))
-
-    past = calendar(F.least("opened", F.lit(-7)), -1)
-    past = past.withColumn("sales", F.greatest("sales", F.lit(0.0)))
-    medians = past.groupBy("store_id", "weekday").agg(
-        F.median("sales").alias("median"), F.collect_list("sales").alias("days")
-    )
-    chain = dict(medians.groupBy("weekday").agg(F.sum("median")).collect())
-    pattern = np.array([chain.get(weekday, 0.0) for weekday in range(7)]) + 1.0
-    usual = F.get(F.lit(pattern / pattern.mean()), "weekday")
-    level = F.median(F.col("day") / usual).over(Window.partitionBy("store_id"))
-    forecasts = (
-        medians.withColumn("day", F.explode("days"))
-        .withColumn("steady", level * usual)
-        .groupBy("store_id", "weekday")
-        .agg(F.max(F.when(F.col("day") > 0, (F.col("median") + F.col("steady")) / 2)).alias("value"))
     )
-    return (
-        calendar(F.lit(0), days - 1)
-        .join(forecasts, ["store_id", "weekday"])
+    calendar = (
+        stores.where("is_active")
+        .withColumn("offset", F.explode(F.sequence("opened", F.lit(days - 1))))
         .select(
             "store_id",
-            F.date_add(F.lit(cutoff), "offset").alias("day"),
-            F.col("sales").alias("actual_sales"),
-            F.coalesce("value", F.lit(0.0)).alias("forecast_sales"),
+            "offset",
+            F.date_add(F.lit(cutoff), offset).alias("day"),
+            F.coalesce(F.try_element_at("by_day", offset), F.lit(0.0)).alias("actual_sales"),
         )
     )
+    weekday = Window.partitionBy("store_id", F.dayofweek("day"))
+    usual = F.median(F.when(offset < 0, F.col("actual_sales"))).over(weekday)
+    forecasts = calendar.withColumn("forecast_sales", F.greatest(usual, F.lit(0.0)))
+    return forecasts.where(offset >= 0).drop("offset")
 
 
 def anomaly_effects(silver: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storepulse.functions.numbers import clamp, is_finite
 from storepulse.functions.times import day_bucket
 from storepulse.operators.ordered import values_at_positions
-from storepulse.operators.relational import stack, with_values
+from storepulse.operators.relational import join_summary, stack, with_values
 from storepulse.session import materialize
 
 # A store with more distinct readings than this is not handed to a single task.
@@ -50,7 +50,7 @@ def _attach_by_window(rows: DataFrame, totals: Mapping[str, Column]) -> DataFram
 def _attach_by_join(rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
     rows = materialize(rows.drop(*totals))
     per_store = rows.groupBy("store_id").agg(*(total.alias(name) for name, total in totals.items()))
-    return rows.join(per_store, "store_id")
+    return join_summary(rows, per_store, ["store_id"])
 
 
 def _clip(histogram: DataFrame, attach: Attach, deviations: float, max_passes: int) -> DataFrame:
@@ -61,7 +61,8 @@ def _clip(histogram: DataFrame, attach: Attach, deviations: float, max_passes: i
     # Summing squares around the mean takes a second step, but stays exact next to wild readings.
     level = {"kept": F.sum(weight), "degrees": F.sum(weight * F.col("temperature"))}
     squares = F.sum(weight * offset * offset)
-    is_far = is_kept & (F.abs(offset) > deviations * F.sqrt(F.col("squares") / F.col("kept")) + 1e-6)
+    reach = deviations * F.sqrt(F.col("squares") / F.col("kept")) + 1e-6
+    is_far = is_kept & (F.abs(offset) > reach)
     rows = histogram.withColumn("dropped_in", F.lit(0))
     for number in range(1, max_passes + 1):
         rows = attach(attach(rows, level), {"squares": squares})
@@ -99,6 +100,7 @@ def drift_alarms(
     so_far = store.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     is_early = F.col("day_no") <= baseline_days
     step = clamp(F.col("median") - F.col("baseline"), -max_step, max_step)
+    gains = {"up": step - slack, "down": -step - slack}
 
     def exceeds(name: str) -> Column:
         # The thousandth keeps a sum of exactly the threshold quiet, despite rounding errors.
@@ -109,7 +111,7 @@ def drift_alarms(
         .withColumn("day_no", F.count("*").over(so_far))
         .withColumn("baseline", F.median(F.when(is_early, F.col("median"))).over(store))
         .where(~is_early)
-        .withColumns({"up": F.sum(step - slack).over(so_far), "down": F.sum(-step - slack).over(so_far)})
+        .withColumns({name: F.sum(gain).over(so_far) for name, gain in gains.items()})
         .withColumn("direction", F.when(exceeds("up"), "up").when(exceeds("down"), "down"))
     )
     alarm_day = F.when(F.col("direction").isNotNull(), F.col("day"))

@@ -83,7 +83,8 @@ def segments(silver: DataFrame, count: int = 4, min_orders: int = 30, seed: int
     )
     points = stores.withColumn("features", array_to_vector(F.array(*standardised)))
     # The fit fails unless its seeding finds k different stores; a step per centre ensures that.
-    model = KMeans(k=min(count, kinds), initSteps=count, seed=seed, maxIter=100, tol=1e-3).fit(points)
+    k_means = KMeans(k=min(count, kinds), initSteps=count, seed=seed, maxIter=100, tol=1e-3)
+    model = k_means.fit(points)
     sizes = [centre[0] for centre in model.clusterCenters()]
     by_size = sorted(range(len(sizes)), key=sizes.__getitem__)
     segment = F.array_position(F.lit(by_size), F.col("prediction")).cast("int") - 1

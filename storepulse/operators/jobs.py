@@ -13,8 +13,8 @@ from storepulse.sources.archive import Archive
 
 def project_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Every record with its region replaced in place and a unit price appended."""
-    orders = Archive(spark, folder).orders().select("order_id", "region", "sales_amount", "quantity")
-    return orders.withColumns(
+    orders = Archive(spark, folder).orders()
+    return orders.select("order_id", "region", "sales_amount", "quantity").withColumns(
         {
             "region": labels.upper_case("region"),
             "unit_price": F.try_divide("sales_amount", "quantity"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantType
 
 from storepulse.functions.columns import ColumnOrName, as_column, quoted
+from storepulse.session import materialize
 
 
 def ascending(*columns: ColumnOrName) -> list[Column]:
@@ -113,8 +114,20 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: st
     return joined.drop(*twins.values())
 
 
+def join_summary(
+    df: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate with one row per key, without one task getting all of a hot key.
+
+    Joined directly, the aggregate's partitioning is reused, and Spark then cannot split a skewed
+    key. A stored copy is broadcast if its size is under the session's limit, and else joined by
+    a shuffle that Spark can split.
+    """
+    return df.join(materialize(summary), list(keys), how)
+
+
 def matching(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `df` whose key occurs in `other`."""
+    """The rows of `df` whose key occurs in `other`, which should not repeat a key often."""
     return join_on_keys(df, other.select(*keys), keys, "left_semi")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.numbers import to_cents
-from storepulse.functions.times import day_bucket
+from storepulse.functions.times import day_bucket, is_during
 from storepulse.operators.relational import (
     ascending,
     dedup_by_key,
@@ -20,6 +20,7 @@ from storepulse.plans.gold import anomaly_trend
 from storepulse.plans.merge import merge_orders
 from storepulse.plans.silver import normalise, parse_times
 from storepulse.schema import ANOMALY_TREND
+from storepulse.session import small_frame
 from storepulse.sources.warehouse import Warehouse
 
 _KEY = ["order_id"]
@@ -41,7 +42,8 @@ def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
 
 def with_deliveries(silver: DataFrame, deliveries: DataFrame) -> DataFrame:
     """What `merge_deliveries` would make of `silver`, without storing anything."""
-    return stack([not_matching(silver, deliveries, _KEY), delivered_orders(deliveries)])
+    replaced = deliveries.select(*_KEY).distinct()
+    return stack([not_matching(silver, replaced, _KEY), delivered_orders(deliveries)])
 
 
 def delivery_numbers(deliveries: DataFrame) -> list[int]:
@@ -56,12 +58,9 @@ def backfill_trend(warehouse: Warehouse, silver: DataFrame, first: date, last: d
     """
     table = warehouse.table(ANOMALY_TREND)
     table.partition_by_period("day")
-    days = warehouse.spark.range(1).select(
-        F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("day")
-    )
-    periods = warehouse.periods_in(days, "day")
-    start, end = (F.lit(day).cast("timestamp") for day in (first, last + timedelta(days=1)))
-    fresh = anomaly_trend(silver.where((F.col("order_time") >= start) & (F.col("order_time") < end)))
+    days = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
+    periods = warehouse.periods_in(small_frame(warehouse.spark, zip(days), "day date"), "day")
+    fresh = anomaly_trend(silver.where(is_during("order_time", first, last)))
     kept = table.read(periods).where(~F.col("day").between(first, last))
     table.replace_periods(stack([kept, fresh]), periods)
 

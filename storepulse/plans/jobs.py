@@ -167,4 +167,5 @@ def _delivery_runs(delivered: DataFrame) -> list[DataFrame]:
     """The deliveries as three runs would meet them: the earlier half, the rest, the last again."""
     numbers = deliveries.delivery_numbers(delivered) or [0]
     number, middle = F.col("delivery_no"), numbers[(len(numbers) - 1) // 2]
-    return [delivered.where(run) for run in (number <= middle, number > middle, number == numbers[-1])]
+    runs = number <= middle, number > middle, number == numbers[-1]
+    return [delivered.where(run) for run in runs]

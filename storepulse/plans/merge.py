@@ -117,7 +117,7 @@ def _catch_up(
 ) -> None:
     """Call `update` with the changes that `table` has missed and their periods, or rebuild it."""
     warehouse, known = table.warehouse, table.properties()
-    if known.get(_BUILD) != state[_BUILD]:
+    if known.get(_BUILD) != state[_BUILD] or (period_from and not table.is_by_period()):
         rows = build(warehouse.read(schema.SILVER))
         table.overwrite(rows, merge_schema=True, period_from=period_from, properties=state)
     elif missed := _loads_after(warehouse, known[_APPLIED]):

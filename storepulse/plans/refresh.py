@@ -95,15 +95,14 @@ def lay_out_gold(
 
 def _lay_out(warehouse: Warehouse, name: str, target_bytes: int) -> None:
     """At most one rewrite per table, which never leaves more files than it found."""
-    table, columns = warehouse.table(name), GOLD_TABLES[name].cluster_by
-    if columns and table.properties().get("clustered_by") != ",".join(columns):
-        cluster(table, columns, target_bytes, max_files=len(table.read().inputFiles()))
+    if columns := GOLD_TABLES[name].cluster_by:
+        cluster(warehouse.table(name), columns, target_bytes, split_files=False)
     else:
-        compact(table, target_bytes)
+        compact(warehouse.table(name), target_bytes)
 
 
 def table_totals(warehouse: Warehouse, names: Iterable[str] = ALL_TABLES) -> DataFrame:
-    """`row_count` and `sales_total` of each stored table, to check the layers against each other."""
+    """`row_count` and `sales_total` of each stored table, to compare the layers."""
 
     def totals(name: str) -> DataFrame:
         sales = GOLD_TABLES[name].sales_column if name in GOLD_TABLES else "sales_amount"

@@ -49,10 +49,9 @@ def tiers_by_state(silver: DataFrame, deliveries: DataFrame, states: list[int])
         .groupBy("store_id", "delivery_no", "until")
         .agg(F.sum("sales_amount").alias("sales"))
     )
-    state = F.col("state")
     return (
         spans.select("*", F.posexplode(F.lit(states)).alias("index", "state"))
-        .where((state >= F.col("delivery_no")) & (F.col("until").isNull() | (state < F.col("until"))))
+        .where("state >= delivery_no AND (until IS NULL OR state < until)")
         .groupBy("store_id", (F.col("index") + 1).alias("step"), "state")
         .agg(F.sum("sales").alias("sales"))
         .withColumn("tier", threshold_tiers("sales"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -47,16 +49,15 @@ def column_profile(df: DataFrame) -> DataFrame:
     return stack(map(profile, sortable_columns(df)))
 
 
-def spelling_variants(silver: DataFrame, columns: tuple[str, ...] = ("store_id", "region")) -> DataFrame:
+def spelling_variants(
+    silver: DataFrame, columns: Sequence[str] = ("store_id", "region")
+) -> DataFrame:
     """Labels that differ from another only in case or outer spaces, and so split one real key.
 
     `is_dominant` marks the spelling with the most orders.
     """
-    labels = F.array(
-        *(F.struct(F.lit(name).alias("column_name"), F.col(name).alias("label")) for name in columns)
-    )
     totals = (
-        silver.select(F.inline(labels), "sales_amount")
+        silver.unpivot("sales_amount", list(columns), "column_name", "label")
         .where(F.col("label").isNotNull())
         .groupBy("column_name", "label")
         .agg(F.count("*").alias("orders"), F.sum("sales_amount").alias("total_sales"))

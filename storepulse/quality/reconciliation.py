@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.labels import upper_case
-from storepulse.functions.times import day_bucket, month_bucket
+from storepulse.functions.times import is_during, month_bucket
 from storepulse.operators.relational import join_on_keys
 from storepulse.plans.silver import parse_times
 
@@ -71,7 +71,7 @@ def reconcile_sources(export: DataFrame, hub: DataFrame, first: date, last: date
     The hub is expected to have just the export's orders of the days `first` to `last`.
     """
     compared = F.struct("store_id", "sales_amount", "quantity")
-    is_expected = day_bucket("order_time").between(first, last)
+    is_expected = is_during("order_time", first, last)
     has_id = F.col("order_id").isNotNull()
     exported = export.where(has_id).select(
         "order_id", compared.alias("export"), is_expected.alias("is_expected")

@@ -52,9 +52,7 @@ def flag_agreement(silver: DataFrame) -> DataFrame:
     return counts.withColumn("agreement", F.try_divide("both_orders", caught))
 
 
-def rolling_rate(
-    silver: DataFrame, min_anomalous: int = 3, spike_factor: int = 2
-) -> DataFrame:
+def rolling_rate(silver: DataFrame, min_anomalous: int = 3, spike_factor: int = 2) -> DataFrame:
     """Each store's anomaly rate over seven days, and whether it spikes above the 28 before.
 
     The windows run over daily counts, so their size depends on the calendar, not on the store.
@@ -158,15 +156,13 @@ def limit_sweep(
     temperature = F.col("temperature")
     sides = {f"below_{index}": temperature < low for index, low in enumerate(lows)}
     sides |= {f"above_{index}": temperature > high for index, high in enumerate(highs)}
+    flagged = is_flagged()
+    counted = {"flagged": flagged, **sides}
+    counted |= {f"{name}_hit": side & flagged for name, side in sides.items()}
     stores = (
-        silver.where(F.col("anomaly_flag").isNotNull())
-        .withColumn("flagged", is_flagged())
+        with_values(silver, "anomaly_flag")
         .groupBy("store_id")
-        .agg(
-            F.count_if("flagged").alias("flagged"),
-            *(F.count_if(side).alias(name) for name, side in sides.items()),
-            *(F.count_if(side & F.col("flagged")).alias(f"{name}_hit") for name, side in sides.items()),
-        )
+        .agg(*(F.count_if(condition).alias(name) for name, condition in counted.items()))
     )
     pairs = [
         F.expr(

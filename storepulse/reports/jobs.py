@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from storepulse.plans import gold
 from storepulse.plans.from_archive import cleaned_orders
 from storepulse.reports import anomalies, estimates, sales, timelines
+from storepulse.session import materialize
 from storepulse.sources.archive import Archive
 from storepulse.sources.warehouse import Warehouse
 
@@ -43,7 +44,9 @@ def tier_anomaly_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_amount_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Orders far outside their store's usual range of amounts."""
-    return sales.amount_outliers(cleaned_orders(spark, folder))
+    amounts = cleaned_orders(spark, folder).select("order_id", "store_id", "sales_amount")
+    # The report reads its input twice, and cleaning should not run twice.
+    return sales.amount_outliers(materialize(amounts))
 
 
 def sales_by_temperature_band(spark: SparkSession, folder: str) -> DataFrame:

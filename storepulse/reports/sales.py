@@ -10,7 +10,7 @@ from storepulse.functions.labels import threshold_tiers
 from storepulse.functions.numbers import finite, is_finite, is_positive_amount, to_cents
 from storepulse.functions.times import day_bucket, month_bucket
 from storepulse.operators.ordered import running_sums, values_at_positions
-from storepulse.operators.relational import stack, weighted_mean, with_values
+from storepulse.operators.relational import join_summary, stack, weighted_mean, with_values
 
 
 def daily_sales(silver: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def top_stores(silver: DataFrame, places: int = 5) -> DataFrame:
         )
         .where(F.col("total_sales").isNotNull())
     )
-    ranking = Window.partitionBy("region", "month").orderBy(to_cents("total_sales").desc(), "store_id")
+    ranking = Window.partitionBy("region", "month").orderBy(*_best_selling_first())
     return (
         totals.withColumn("sales_rank", F.row_number().over(ranking))
         .where(F.col("sales_rank") <= places)
@@ -98,6 +98,10 @@ def top_stores(silver: DataFrame, places: int = 5) -> DataFrame:
     )
 
 
+def _best_selling_first() -> list[Column]:
+    return [to_cents("total_sales").desc(), F.col("store_id")]
+
+
 def selling_stores(store_performance: DataFrame) -> DataFrame:
     """The rows of the gold store table that name a store and have positive, finite sales."""
     return with_values(store_performance, "store_id").where(is_positive_amount("total_sales"))
@@ -108,7 +112,7 @@ def concentration(store_performance: DataFrame) -> DataFrame:
     ranked = running_sums(
         selling_stores(store_performance),
         keys=[],
-        order=[to_cents("total_sales").desc(), "store_id"],
+        order=_best_selling_first(),
         sums={"sales_rank": F.lit(1), "sales": F.col("total_sales")},
     )
     return ranked.select(
@@ -151,7 +155,7 @@ def amount_outliers(silver: DataFrame, min_orders: int = 20, reach: float = 3.0)
     margin = reach * (q3 - q1) + 0.001
     side = F.when(amount > q3 + margin, "high").when(amount < q1 - margin, "low")
     return (
-        orders.join(quartiles.where(F.col("value_count") >= min_orders), "store_id")
+        join_summary(orders, quartiles.where(F.col("value_count") >= min_orders), ["store_id"])
         .select("order_id", "store_id", amount, q1, q3, side.alias("side"))
         .where(F.col("side").isNotNull())
     )

@@ -52,7 +52,7 @@ def failure_intervals(silver: DataFrame) -> DataFrame:
 
 
 def orders_after_anomaly(silver: DataFrame, hours: float = 2) -> DataFrame:
-    """Unflagged orders with their store's latest flagged order, if that is at most `hours` older."""
+    """Unflagged orders with their store's latest flagged order, if at most `hours` older."""
     events = with_values(silver, *_PLACED).select(
         *_PLACED,
         "sales_amount",
@@ -89,9 +89,10 @@ def silence_gaps(silver: DataFrame, hours: int = 72) -> DataFrame:
             F.max(F.when(is_flagged(), time)).alias("last_flagged"),
         )
     )
+    reopened = F.lead("opened").over(Window.partitionBy(*_STORE).orderBy("opened"))
     gap = micros_between("gap_start", "gap_end")
     return (
-        days.withColumn("gap_end", F.lead("opened").over(Window.partitionBy(*_STORE).orderBy("opened")))
+        days.withColumn("gap_end", reopened)
         .where(gap > hours * HOUR)
         .select(
             "store_id",

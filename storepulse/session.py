@@ -20,7 +20,10 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, carries no min/max statistics, so time filters could not skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Split a hot join key even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
+CONCURRENT_ACTIONS = 8
 
 
 def build_session(
@@ -34,12 +37,25 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on: days and months are cut in UTC."""
+    """Apply the settings that the jobs rely on; above all, days and months are cut in UTC."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     return spark
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a new folder that every executor can reach. It is removed when the application ends."""
     folder = Folder(spark, _shared_root(spark)) / f"storepulse-{uuid.uuid4().hex}"
@@ -96,7 +112,6 @@ def in_parallel[T](spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> lis
 
     Waits for all of them, then returns their results in order or raises the first failure.
     """
-    tasks = list(tasks)
-    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
     return [future.result() for future in futures]

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.folders import Folder
-from storepulse.session import configure
+from storepulse.session import configure, materialize
 from storepulse.sources.csv_export import HEADER, is_data_line
 
 CSV_PART_BYTES = 256 * 1024 * 1024
@@ -48,9 +49,8 @@ def restore_export(lines: DataFrame, folder: str, part_bytes: int = CSV_PART_BYT
     A large export is split into parts that each start with the header, so that no task has to
     write a whole one.
     """
-    sizes = lines.groupBy("file_name").agg(
-        F.ceil(F.sum(F.octet_length("line") + 1) / part_bytes).alias("parts")
-    )
+    parts = F.ceil(F.sum(F.octet_length("line") + 1) / part_bytes)
+    sizes = materialize(lines.groupBy("file_name").agg(parts.alias("parts")))
     headers = sizes.select(
         "file_name",
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
@@ -60,9 +60,10 @@ def restore_export(lines: DataFrame, folder: str, part_bytes: int = CSV_PART_BYT
     data = (
         lines.where(is_data_line(F.col("line")))
         .join(sizes, "file_name")
-        .select("file_name", F.pmod(F.xxhash64("line_id"), "parts").alias("part"), "line_id", "line")
+        .withColumn("part", F.pmod(F.xxhash64("line_id"), "parts"))
+        .select(*headers.columns)
     )
-    _write_lines(headers.unionByName(data), ["file_name", "part"], folder)
+    _write_lines(headers.union(data), ["file_name", "part"], folder)
 
 
 def restore_files(lines: DataFrame, folder: str) -> None:
@@ -85,12 +86,13 @@ def replay_export(lines: DataFrame, folder: Folder, waves: int = 2) -> Iterator[
 
 
 def replay_messages(messages: DataFrame, folder: Folder, waves: int = 3) -> Iterator[int]:
-    """Drop messages in a folder in enqueued order, pausing after each of several even time spans."""
-    enqueued = F.unix_micros("enqueued_time")
-    first, last = messages.agg(F.min(enqueued), F.max(enqueued)).first()
+    """Drop messages in a folder in enqueued order, pausing after each of some even time spans."""
+    enqueued = F.col("enqueued_time")
+    micros = F.unix_micros(enqueued)
+    first, last = messages.agg(F.min(micros), F.max(micros)).first()
     first, span = (0, 1) if first is None else (first, last - first + 1)
-    for wave in range(waves):
-        start, end = (F.timestamp_micros(F.lit(first + span * k // waves)) for k in (wave, wave + 1))
-        arriving = messages.where((F.col("enqueued_time") >= start) & (F.col("enqueued_time") < end))
+    cuts = [F.timestamp_micros(F.lit(first + span * step // waves)) for step in range(waves + 1)]
+    for wave, (start, end) in enumerate(pairwise(cuts)):
+        arriving = messages.where((enqueued >= start) & (enqueued < end))
         arriving.write.mode("append").parquet(folder.path)
         yield wave

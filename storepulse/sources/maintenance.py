@@ -1,10 +1,16 @@
-"""Compacting and clustering stored tables. Rows, schema and table name never change."""
+"""Compacting and clustering stored tables. Rows, schema and table name never change.
+
+A partitioned table is handled partition by partition, and files that are already laid out are
+left alone. So after a merge, only the periods that it rewrote cost anything.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import zlib
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +20,17 @@ from storepulse.operators.clustering import (
     cluster_by_range,
     cluster_by_zorder,
 )
-from storepulse.session import small_frame
+from storepulse.session import in_parallel, small_frame
 from storepulse.sources.inventory import list_files
 from storepulse.sources.warehouse import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+_CLUSTERED_BY = "clustered_by"
 
 
 @dataclass(frozen=True)
 class Footprint:
-    """How many data files a table has, and their total size."""
+    """How many data files there are, and their total size."""
 
     files: int
     size: int
@@ -32,10 +39,9 @@ class Footprint:
         return max(1, math.ceil(self.size / target_bytes))
 
 
-def footprint(table: Table) -> Footprint:
-    if table.partition_column():
-        raise ValueError(f"{table.name} is partitioned; layout jobs rewrite plain tables only")
-    files = list_files(table.spark, table.location())
+def footprint(table: Table, partition: str | None = None) -> Footprint:
+    """The files of a plain table, or of one partition."""
+    files = list_files(table.spark, table.location(partition))
     return Footprint(*files.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first())
 
 
@@ -45,19 +51,16 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> bool:
     A rewrite is only worth its cost if it at least halves the number of files. A clustered table
     stays clustered; any other is repacked without a shuffle.
     """
-    properties = table.properties()
-    if properties.get("file_bytes") == str(target_bytes):
-        return False
-    before = footprint(table)
-    files = before.files_needed(target_bytes)
-    if 2 * files > before.files:
-        return False
-    if clustered_by := properties.get("clustered_by"):
-        rows = _clustered(table.read(), clustered_by.split(","), files)
-    else:
-        rows = _repacked(table.read(), files)
-    table.overwrite(rows, properties=properties | {"file_bytes": str(target_bytes)})
-    return True
+    clustered_by = table.properties().get(_CLUSTERED_BY)
+    columns = clustered_by.split(",") if clustered_by else []
+
+    def arrange(rows: DataFrame, before: Footprint) -> DataFrame | None:
+        files = before.files_needed(target_bytes)
+        if 2 * files > before.files:
+            return None
+        return _clustered(rows, columns, files) if columns else _repacked(rows, files)
+
+    return _rewrite(table, _layout_name(columns, target_bytes), arrange)
 
 
 def cluster(
@@ -65,24 +68,24 @@ def cluster(
     columns: Sequence[str],
     target_bytes: int = TARGET_FILE_BYTES,
     min_files: int = 1,
-    max_files: int | None = None,
-) -> None:
-    """Rewrite a table so that each file covers a narrow range of `columns`.
+    split_files: bool = True,
+) -> bool:
+    """Rewrite a table so that each file covers a narrow range of `columns`; True if it did.
 
-    One column gives sorted ranges and several a Z-order. Files are sized in the same rewrite,
-    so no compaction needs to follow.
+    One column gives sorted ranges and several a Z-order. Files are sized in the same rewrite, so
+    no compaction needs to follow. Without `split_files`, size never makes their number grow.
     """
-    needed = footprint(table).files_needed(target_bytes)
-    files = max(min(needed, max_files or needed), min_files)
-    if len(columns) == 1 and needed < min_files:
-        rows = cluster_by_distinct_values(table.read(), columns[0], files)
-    else:
-        rows = _clustered(table.read(), columns, files)
-    properties = table.properties() | {"clustered_by": ",".join(columns)}
-    properties.pop("file_bytes", None)
-    if files == needed:
-        properties["file_bytes"] = str(target_bytes)
-    table.overwrite(rows, properties=properties)
+
+    def arrange(rows: DataFrame, before: Footprint) -> DataFrame:
+        files = before.files_needed(target_bytes)
+        if files < min_files and len(columns) == 1:
+            return cluster_by_distinct_values(rows, columns[0], min_files)
+        files = files if split_files else min(files, before.files)
+        return _clustered(rows, columns, max(files, min_files))
+
+    rewritten = _rewrite(table, _layout_name(columns, target_bytes, min_files), arrange)
+    table.set_properties({_CLUSTERED_BY: ",".join(columns)})
+    return rewritten
 
 
 def with_file_numbers(table: Table) -> DataFrame:
@@ -97,6 +100,28 @@ def with_file_numbers(table: Table) -> DataFrame:
     return located.join(numbers, "_file").drop("_file")
 
 
+def _layout_name(columns: Sequence[str], target_bytes: int, min_files: int = 1) -> str:
+    return f"{zlib.crc32(','.join(columns).encode()):08x}-{target_bytes}-{min_files}"
+
+
+def _rewrite(
+    table: Table, layout: str, arrange: Callable[[DataFrame, Footprint], DataFrame | None]
+) -> bool:
+    """Rewrite whatever does not have `layout` yet, unless `arrange` declines."""
+
+    def rewrite(partition: str | None) -> bool:
+        if table.has_layout(partition, layout):
+            return False
+        rows = table.read(None if partition is None else [partition])
+        arranged = arrange(rows, footprint(table, partition))
+        if arranged is not None:
+            table.rewrite(arranged, partition, layout)
+        return arranged is not None
+
+    units = table.partitions() if table.partition_column() else [None]
+    return any(in_parallel(table.spark, (partial(rewrite, unit) for unit in units)))
+
+
 def _clustered(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
     if len(columns) == 1:
         return cluster_by_range(rows, columns[0], files)

@@ -11,7 +11,11 @@ from storepulse.sources.warehouse import Table
 
 
 def replace_keys(
-    table: Table, keys: Sequence[str], touched: DataFrame, fresh: DataFrame, periods: Collection[str]
+    table: Table,
+    keys: Sequence[str],
+    touched: DataFrame,
+    fresh: DataFrame,
+    periods: Collection[str],
 ) -> None:
     """Replace the rows with a key in `touched` by `fresh`; a key without a fresh row is deleted.
 

@@ -172,7 +172,9 @@ class Table:
         self._add_loads(rows.schema, added, {load_id: self._stage(rows).path})
         return True
 
-    def append_loads(self, df: DataFrame, load_id: Column, *, merge_schema: bool = False) -> list[str]:
+    def append_loads(
+        self, df: DataFrame, load_id: Column, *, merge_schema: bool = False
+    ) -> list[str]:
         """Add several loads with one pass over `df`, skipping those already stored.
 
         They become visible one by one in order of their names, which are returned.
@@ -211,11 +213,25 @@ class Table:
         if new := {period: path for period, path in written.items() if period not in stored}:
             self._alter(_add_partitions_sql(PERIOD, new))
 
-    def partition_by_period(self, time: str, properties: Mapping[str, str] | None = None) -> None:
-        """Rewrite a table by period, unless it already is stored that way."""
-        current = self.properties()
-        if current.get("grain") != self.warehouse.grain:
-            self.overwrite(self.read(), period_from=time, properties=dict(properties or {}) | current)
+    def rewrite(self, df: DataFrame, partition: str | None, layout: str) -> None:
+        """Switch a plain table, or one partition, to new files that hold the same rows."""
+        folder = self._stage(df, layout=layout)
+        scope = "" if partition is None else _partition_sql(self.partition_column(), partition)
+        self._alter(f"{scope} SET LOCATION {_text(folder.path)}")
+
+    def has_layout(self, partition: str | None, layout: str) -> bool:
+        """Whether the current files are those of a `rewrite` with this layout."""
+        return self.location(partition).endswith(f".{layout}")
+
+    def is_by_period(self) -> bool:
+        """Whether the table is partitioned by periods of the warehouse's grain."""
+        return self.properties().get("grain") == self.warehouse.grain
+
+    def partition_by_period(self, time: str, defaults: Mapping[str, str] | None = None) -> None:
+        """Rewrite a table by period, unless it already is, adding the properties it lacks."""
+        if not self.is_by_period():
+            properties = dict(defaults or {}) | self.properties()
+            self.overwrite(self.read(), period_from=time, properties=properties)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier versions and abandoned writes, for a retention job to remove.
@@ -259,9 +275,9 @@ class Table:
             raise SchemaMismatch(f"{self.name} has no column {[field.name for field in added]}")
         return df.selectExpr(*columns, *(quoted(field.name) for field in added)), added
 
-    def _stage(self, df: DataFrame, *partition_by: str) -> Folder:
+    def _stage(self, df: DataFrame, *partition_by: str, layout: str = "plain") -> Folder:
         """Write to a new folder that nothing reads yet."""
-        folder = self.folder / f"v-{uuid.uuid4().hex}"
+        folder = self.folder / f"{uuid.uuid4().hex}.{layout}"
         try:
             df.write.partitionBy(*partition_by).parquet(folder.path)
         except Exception:
@@ -360,8 +376,10 @@ def _columns_sql(fields: list[StructField]) -> str:
 
 
 def _properties_sql(properties: Mapping[str, str]) -> str:
-    pairs = (f"{_text(_PROPERTY_PREFIX + key)} = {_text(value)}" for key, value in properties.items())
-    return f"TBLPROPERTIES ({', '.join(pairs)})"
+    pairs = ", ".join(
+        f"{_text(_PROPERTY_PREFIX + key)} = {_text(value)}" for key, value in properties.items()
+    )
+    return f"TBLPROPERTIES ({pairs})"
 
 
 def _partition_sql(column: str, value: str) -> str:

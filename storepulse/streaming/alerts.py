@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.functions.anomalies import is_flagged, is_temp_anomaly, out_of_range_flag
-from storepulse.functions.times import HOUR, micros_between
+from storepulse.functions.times import HOUR, is_before, micros_between
 from storepulse.operators.relational import stack
 from storepulse.plans.silver import parse_times
 from storepulse.session import staged
@@ -78,7 +78,7 @@ def temperature_baselines(silver: DataFrame, before: date, min_readings: int = 3
     """Mean and deviation of each store's normal readings up to a day, where there are enough."""
     is_normal = (F.col("anomaly_flag") == 0) & ~is_temp_anomaly()
     return (
-        silver.where(is_normal & (F.col("order_time") < F.lit(before).cast("timestamp")))
+        silver.where(is_normal & is_before("order_time", before))
         .where(F.col("store_id").isNotNull())
         .groupBy("store_id")
         .agg(
@@ -177,8 +177,9 @@ def _regroup_incidents(table: Table, flagged: DataFrame, arrived: DataFrame) ->
         .agg(F.min(F.least("earliest", F.when(is_reached, F.col("start_time")))).alias("since"))
     )
     with staged(warehouse.spark, reach) as horizons:
-        first = F.min("since")
-        micros, first_period = horizons.agg(F.unix_micros(first), warehouse.period_of(first)).first()
+        since = F.min("since")
+        bounds = horizons.agg(F.unix_micros(since), warehouse.period_of(since))
+        micros, first_period = bounds.first()
         if micros is None:
             return
         periods = {period for period in table.partitions() if period >= first_period}

@@ -20,6 +20,8 @@ HUB_ORDERS = "bronze.hub_orders"
 DEAD_LETTERS = "bronze.dead_letters"
 CSV_ORDERS = "bronze.csv_orders"
 
+_DEAD_LETTER_COLUMNS = ("message_id", "hub_partition", "body", "reason")
+
 
 def bronze_rows(messages: DataFrame) -> DataFrame:
     """One row per message, with whatever order columns its body holds."""
@@ -73,8 +75,11 @@ def route_messages(
     def write(batch: DataFrame, load_id: str) -> None:
         with staged(warehouse.spark, batch) as rows:
             orders = rows.where(~is_rejected).select("message_id", "enqueued_time", *ORDER_COLUMNS)
-            letters = rows.where(is_rejected).select("message_id", "hub_partition", "body", "reason")
-            appends = partial(accepted.append, orders, load_id), partial(rejected.append, letters, load_id)
+            letters = rows.where(is_rejected).select(*_DEAD_LETTER_COLUMNS)
+            appends = (
+                partial(accepted.append, orders, load_id),
+                partial(rejected.append, letters, load_id),
+            )
             in_parallel(warehouse.spark, appends)
 
     return start(judged, rejected, write, interval)

@@ -7,8 +7,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from storepulse.session import session_settings
 from storepulse.sources.warehouse import Table
 
+# No stream here waits for a watermark to emit rows, so a batch without data would write nothing.
+_QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def start(
     stream: DataFrame,
@@ -33,11 +37,12 @@ def start(
 
     checkpoint = target.warehouse.root / "checkpoints" / target.name
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.queryName(target.name)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .foreachBatch(process)
-        .start()
     )
+    with session_settings(stream.sparkSession, _QUERY_SETTINGS):
+        return writer.start()

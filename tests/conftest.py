@@ -8,10 +8,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from storepulse.session import build_session
+from storepulse.session import build_session, session_settings
 from storepulse.sources.warehouse import Warehouse
 from tests import awkward
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from datetime import datetime
 from itertools import pairwise
 
 import pytest
@@ -97,14 +98,30 @@ def test_compaction_keeps_a_table_clustered(scattered):
 
 @pytest.mark.parametrize("rewrite", [compact, lambda table: cluster(table, ["number"])])
 def test_a_failed_rewrite_leaves_the_old_files(scattered, monkeypatch, rewrite):
-    before, overwrite = rows_of(scattered.read()), Table.overwrite
-    monkeypatch.setattr(Table, "overwrite", lambda t, df, **kw: overwrite(t, failing(df, "flag"), **kw))
+    before, stage = rows_of(scattered.read()), Table._stage
+    monkeypatch.setattr(Table, "_stage", lambda t, df, **kw: stage(t, failing(df, "flag"), **kw))
     with pytest.raises(Exception, match="made to fail"):
         rewrite(scattered)
     assert footprint(scattered).files == 32
     assert_rows(scattered.read(), before)
 
 
+def test_after_a_correction_only_its_period_is_laid_out_again(scattered):
+    before = rows_of(scattered.read())
+    in_1970 = F.year("time") == 1970
+    scattered.overwrite(scattered.read().where(in_1970 & (F.month("time") < 4)), period_from="time")
+    assert cluster(scattered, ["number"])
+    january = scattered.location("1970-01")
+    scattered.replace_periods(scattered.read(["1970-02"]).repartition(5), ["1970-02"])
+    assert compact(scattered)
+    assert scattered.location("1970-01") == january
+    assert [footprint(scattered, period).files for period in scattered.partitions()] == [1, 1, 1]
+    february = [row.number for row in scattered.read(["1970-02"]).collect()]
+    assert february == sorted(february)
+    assert_rows(scattered.read(), [row for row in before if row[2] < datetime(1970, 4, 1)])
+    assert not cluster(scattered, ["number"])
+
+
 def test_the_store_table_is_clustered_on_its_sales(spark, archive):
     clustered = jobs.cluster_by_column(spark, archive)
     assert_matches_sql(clustered.drop("file_no"), archive, expected.composed("store_performance"))
