@@ -77,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("name", choices=[*STREAMS, "csv"])
     sub.add_argument("source", help="folder in which message or CSV files arrive")
     sub.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")
+    sub.add_argument("--files-per-batch", type=int, help="work off a backlog in steps of this size")
 
     command("jobs", _list_jobs, on_warehouse=False)
 
@@ -137,9 +138,9 @@ def _stream(args: argparse.Namespace) -> None:
     """Start or resume a stream."""
     warehouse = _warehouse(args)
     if args.name == "csv":
-        query = ingest.ingest_csv_folder(warehouse, args.source, args.interval)
+        query = ingest.ingest_csv_folder(warehouse, args.source, args.interval, args.files_per_batch)
     else:
-        messages = stream_messages(warehouse.spark, args.source)
+        messages = stream_messages(warehouse.spark, args.source, args.files_per_batch)
         query = STREAMS[args.name](warehouse, messages, interval=args.interval)
     query.awaitTermination()
 

@@ -15,14 +15,15 @@ REAL_TEXT = r"(?i)^ *([+-]?((\d+\.?\d*|\.\d+)(e[+-]?\d+)?|inf|infinity)|nan) *\z
 
 
 def parse_number(text: ColumnOrName, data_type: DataType) -> Column:
-    """The number that `text` spells, or null if it is no number of that type.
-
-    The pattern keeps out what only Java reads as a number, such as `1d`, and spares the cast
-    an exception for every bad field.
-    """
+    """The number that `text` spells, or null if it is no number of that type."""
     text = as_column(text)
-    pattern = INTEGER_TEXT if isinstance(data_type, IntegralType) else REAL_TEXT
-    return F.when(text.rlike(pattern), text.try_cast(data_type))
+    if isinstance(data_type, IntegralType):
+        return text.try_cast(data_type)
+    # The cast also takes Java's own spellings, such as `1d` and `0x1p3`. Only a text that could
+    # be one of those pays for the pattern.
+    ends_in_digit = F.substring(text.cast("binary"), -1, 1).between(b"0", b"9")
+    is_plain = ends_in_digit & ~text.contains("x") & ~text.contains("X")
+    return F.when(is_plain | text.rlike(REAL_TEXT), text.try_cast(data_type))
 
 
 def is_finite(value: ColumnOrName) -> Column:

@@ -18,6 +18,7 @@ _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _CASTABLE = rf"^{_DATE}(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?{_ZONE}?)?)?\z"
 _ZONE_WITHOUT_SECONDS = rf"^{_DATE}[ T]\d\d:\d\d{_ZONE}\z"
 _SECONDS_POSITION = len("yyyy-MM-dd HH:mm") + 1
+_USUAL_SEPARATORS = {5: b"-", 8: b"-", 11: b" ", 14: b":", 17: b":"}
 
 
 def parse_timestamp(text: ColumnOrName, strict: bool = False) -> Column:
@@ -42,15 +43,15 @@ def parse_timestamp(text: ColumnOrName, strict: bool = False) -> Column:
 
 
 def _has_usual_shape(text: Column) -> Column:
-    """True for `2024-01-31 18:05:09`, if the cast accepts it, at a tenth of a pattern's cost."""
-    return (
-        (F.octet_length(text) == 19)
-        & (F.instr(text, "-") == 5)
-        & (F.instr(text, " ") == 11)
-        & (F.instr(text, ":") == 14)
-        & (F.substring(text, 17, 1) == ":")
-        & F.substring(text, 19, 1).between("0", "9")
-    )
+    """Whether the separators sit where `2024-01-31 18:05:09` has them, and a digit comes last.
+
+    The cast checks the rest. Looking at a few bytes costs a fraction of matching a pattern.
+    """
+    raw = text.cast("binary")
+    is_usual = (F.length(raw) == 19) & F.substring(raw, 19, 1).between(b"0", b"9")
+    for position, separator in _USUAL_SEPARATORS.items():
+        is_usual &= F.substring(raw, position, 1) == separator
+    return is_usual
 
 
 def month_bucket(time: ColumnOrName) -> Column:

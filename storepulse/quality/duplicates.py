@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from storepulse.functions.columns import as_column
 from storepulse.functions.labels import threshold_tiers
 from storepulse.functions.numbers import finite
-from storepulse.operators.relational import grouped_sums, stack
+from storepulse.operators.relational import grouped_sums, join_summary, stack, with_values
 
 
 def conflicts(bronze: DataFrame) -> DataFrame:
-    """One row per repeated `order_id`, with the columns in which its copies disagree."""
-    versions = bronze.where(F.col("order_id").isNotNull()).groupBy(bronze.columns).count()
+    """One row per repeated `order_id`, with the columns in which its copies disagree.
+
+    The repeated ids are found from that one column, so only their few rows are compared in full.
+    """
+    repeated = with_values(bronze, "order_id").groupBy("order_id").count().where("count > 1")
+    copies = join_summary(bronze, repeated.select("order_id"), ["order_id"], "left_semi")
+    versions = copies.groupBy(*map(as_column, bronze.columns)).count()
 
     def named_if_differing(name: str) -> Column:
         value = as_column(name)
@@ -21,16 +26,12 @@ def conflicts(bronze: DataFrame) -> DataFrame:
         return F.when(partly_null | (F.min(value) != F.max(value)), name)
 
     compared = [name for name in bronze.columns if name != "order_id"]
-    return (
-        versions.groupBy("order_id")
-        .agg(
-            F.sum("count").alias("copies"),
-            F.count("*").alias("versions"),
-            F.concat_ws(",", *map(named_if_differing, compared)).alias("differing_columns"),
-            F.min("sales_amount").alias("min_amount"),
-            F.max("sales_amount").alias("max_amount"),
-        )
-        .where(F.col("copies") > 1)
+    return versions.groupBy("order_id").agg(
+        F.sum("count").alias("copies"),
+        F.count("*").alias("versions"),
+        F.concat_ws(",", *map(named_if_differing, compared)).alias("differing_columns"),
+        F.min("sales_amount").alias("min_amount"),
+        F.max("sales_amount").alias("max_amount"),
     )
 
 

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import pairwise
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.folders import Folder
@@ -76,23 +75,30 @@ def _write_lines(lines: DataFrame, file_keys: list[str], folder: str) -> None:
     in_order.select(*file_keys, "line").write.mode("append").partitionBy(*file_keys).text(folder)
 
 
-def replay_export(lines: DataFrame, folder: Folder, waves: int = 2) -> Iterator[int]:
-    """Restore the exports in several waves, pausing after each. Yields the wave's number."""
+def replay_export(lines: DataFrame, folder: Folder, waves: int = 2) -> Iterator[None]:
+    """Restore the exports in order of their names, pausing after each of some even waves."""
+    names = sorted(row[0] for row in lines.select("file_name").distinct().collect())
+    cuts = [F.lit(names[len(names) * wave // waves]) for wave in range(1, waves) if names]
     folder.create()
-    for wave in range(waves):
-        arriving = lines.where(F.pmod(F.xxhash64("file_name"), F.lit(waves)) == wave)
+    for arriving in _split(lines, "file_name", cuts):
         restore_export(arriving, folder.path)
-        yield wave
-
-
-def replay_messages(messages: DataFrame, folder: Folder, waves: int = 3) -> Iterator[int]:
-    """Drop messages in a folder in enqueued order, pausing after each of some even time spans."""
-    enqueued = F.col("enqueued_time")
-    micros = F.unix_micros(enqueued)
-    first, last = messages.agg(F.min(micros), F.max(micros)).first()
-    first, span = (0, 1) if first is None else (first, last - first + 1)
-    cuts = [F.timestamp_micros(F.lit(first + span * step // waves)) for step in range(waves + 1)]
-    for wave, (start, end) in enumerate(pairwise(cuts)):
-        arriving = messages.where((enqueued >= start) & (enqueued < end))
+        yield
+
+
+def replay_messages(messages: DataFrame, folder: Folder, waves: int = 3) -> Iterator[None]:
+    """Drop messages in a folder in enqueued order, pausing after each of some even waves."""
+    fractions = [wave / waves for wave in range(1, waves)]
+    quantiles = F.percentile_approx(F.unix_micros("enqueued_time"), fractions, accuracy=100)
+    cuts = [F.timestamp_micros(F.lit(cut)) for cut in messages.agg(quantiles).first()[0] or []]
+    for arriving in _split(messages, "enqueued_time", cuts):
         arriving.write.mode("append").parquet(folder.path)
-        yield wave
+        yield
+
+
+def _split(df: DataFrame, column: str, cuts: Sequence[Column]) -> Iterator[DataFrame]:
+    """All rows, in one frame for each range of `column` that the ascending `cuts` make."""
+    rest = df
+    for cut in cuts:
+        yield rest.where(F.col(column) < cut)
+        rest = df.where(F.col(column) >= cut)
+    yield rest

@@ -7,10 +7,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from storepulse.functions.columns import as_column, snake_case
-from storepulse.functions.numbers import REAL_TEXT, parse_number
+from storepulse.functions.numbers import INTEGER_TEXT, REAL_TEXT, parse_number
 from storepulse.functions.times import parse_timestamp
 from storepulse.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from storepulse.sources.inventory import source_name, unescaped
@@ -88,7 +88,7 @@ def infer_columns(spark: SparkSession, path: str) -> DataFrame:
     }
     found = (
         cells.where(text.isNotNull())
-        .withColumn("whole", parse_number(text, LongType()))
+        .withColumn("whole", F.when(text.rlike(INTEGER_TEXT), text.try_cast("long")))
         .groupBy("index")
         .agg(
             F.count("*").alias("filled_count"),
@@ -96,11 +96,9 @@ def infer_columns(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     header = spark.range(1).select(F.posexplode(F.lit(names)).alias("index", "column_name"))
-    first_fit = [
-        F.when(F.col(name) == F.col("filled_count"), name) for name in INFERRED_TYPES
-    ]
+    first_fit = [F.when(F.col(name) == F.col("filled_count"), name) for name in INFERRED_TYPES]
     return header.join(found, "index", "left").select(
-        (F.col("index") + 1).cast(IntegerType()).alias("position"),
+        (F.col("index") + 1).alias("position"),
         "column_name",
         F.coalesce(*first_fit, F.lit("string")).alias("inferred_type"),
         F.coalesce("filled_count", F.lit(0)).alias("filled_count"),

@@ -39,11 +39,15 @@ def ingest_messages(
 
 
 def ingest_csv_folder(
-    warehouse: Warehouse, folder: str, interval: str | None = None
+    warehouse: Warehouse,
+    folder: str,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append the orders of each CSV file that arrives in `folder`, with the file's name."""
     table = warehouse.table(CSV_ORDERS)
-    return start(stream_orders(warehouse.spark, folder), table, table.append, interval)
+    orders = stream_orders(warehouse.spark, folder, files_per_batch)
+    return start(orders, table, table.append, interval)
 
 
 def file_totals(csv_orders: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def monitor_lateness(
         with staged(warehouse.spark, batch) as rows:
             upsert(table, ["hub_partition", "hour_start"], rows, "hour_start")
 
-    return start(counts, table, write, interval, output_mode="update")
+    return start(counts, table, write, interval, output_mode="update", state_partitions=4)
 
 
 def latest_per_store(reports: DataFrame) -> DataFrame:

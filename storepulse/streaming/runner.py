@@ -20,11 +20,13 @@ def start(
     write: Callable[[DataFrame, str], object],
     interval: str | None = None,
     output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Call `write` with each batch and its load id; progress is kept under `target`'s name.
 
     Spark offers a batch again if it stopped before noting it as done, with the same rows and id.
     So every message counts exactly once provided that `write` can be repeated.
+    `state_partitions` overrides the session's shuffle partitions for a query with little state.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -44,5 +46,8 @@ def start(
         .trigger(**trigger)
         .foreachBatch(process)
     )
-    with session_settings(stream.sparkSession, _QUERY_SETTINGS):
+    settings = dict(_QUERY_SETTINGS)
+    if state_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    with session_settings(stream.sparkSession, settings):
         return writer.start()
