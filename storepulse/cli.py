@@ -136,11 +136,11 @@ def _lay_out(args: argparse.Namespace) -> None:
 
 def _stream(args: argparse.Namespace) -> None:
     """Start or resume a stream."""
-    warehouse = _warehouse(args)
+    warehouse, batch_files = _warehouse(args), args.files_per_batch
     if args.name == "csv":
-        query = ingest.ingest_csv_folder(warehouse, args.source, args.interval, args.files_per_batch)
+        query = ingest.ingest_csv_folder(warehouse, args.source, args.interval, batch_files)
     else:
-        messages = stream_messages(warehouse.spark, args.source, args.files_per_batch)
+        messages = stream_messages(warehouse.spark, args.source, batch_files)
         query = STREAMS[args.name](warehouse, messages, interval=args.interval)
     query.awaitTermination()
 

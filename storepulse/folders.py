@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import SparkSession
 
 
@@ -10,13 +12,15 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-        self._storage = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-        self._location = self._storage.makeQualified(location)
-        self.path: str = self._location.toString()
+        self._given = str(path)
+
+    @cached_property
+    def path(self) -> str:
+        """The absolute path with its scheme, such as `file:/lake`."""
+        return self._location.toString()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self._given.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
         return self._storage.exists(self._location)
@@ -29,9 +33,27 @@ class Folder:
         entries = self._storage.listStatus(self._location)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def child_holding(self, path: str) -> str | None:
+        """The name of the folder directly below this one that is or holds `path`, if any."""
+        before, found, below = Folder(self.spark, path).path.partition(f"{self.path}/")
+        return below.split("/")[0] if found and not before else None
+
     def remove(self) -> None:
         self._storage.cancelDeleteOnExit(self._location)
         self._storage.delete(self._location, True)
 
     def remove_on_exit(self) -> None:
         self._storage.deleteOnExit(self._location)
+
+    @cached_property
+    def _unqualified(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._given)
+
+    @cached_property
+    def _storage(self):
+        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return self._unqualified.getFileSystem(settings)
+
+    @cached_property
+    def _location(self):
+        return self._storage.makeQualified(self._unqualified)

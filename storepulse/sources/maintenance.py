@@ -118,7 +118,7 @@ def _rewrite(
             table.rewrite(arranged, partition, layout)
         return arranged is not None
 
-    units = table.partitions() if table.partition_column() else [None]
+    units = table.partitions() if table.is_partitioned() else [None]
     return any(in_parallel(table.spark, (partial(rewrite, unit) for unit in units)))
 
 

@@ -3,6 +3,8 @@
 Overwriting a Parquet table in place deletes it first. Here every write goes to a new folder, and
 only then is the catalog pointed at it. Until that moment readers see the old rows, and a table
 can be rebuilt from its own content. Each table is meant to have one writer at a time.
+
+A table is plain, or partitioned by load if it only grows, or by period if it is corrected.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,16 +22,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 from storepulse.folders import Folder
 from storepulse.functions.columns import ColumnOrName, as_column, quoted
 from storepulse.session import configure, scratch_folder
+from storepulse.sources import ddl
 
-# Tables that only grow are partitioned by load, and tables that are corrected by period.
-LOAD = "load_id"
-PERIOD = "period"
+LOAD = "stored_in_load"
+PERIOD = "stored_in_period"
 INITIAL_LOAD = "initial"
 UNDATED = "undated"
 PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
 
-_PROPERTY_PREFIX = "storepulse."
-
 
 class SchemaMismatch(ValueError):
     """The data has an unknown column, or a known one with another type."""
@@ -57,8 +58,7 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """The table `layer.name`, whether or not it exists yet."""
         layer, table = name.split(".")
-        schema = f"{self.namespace}_{layer}" if self.namespace else layer
-        return Table(self, schema, table)
+        return Table(self, f"{self.namespace}_{layer}" if self.namespace else layer, table)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -73,6 +73,16 @@ class Warehouse:
         return sorted(row[0] for row in df.select(self.period_of(time)).distinct().collect())
 
 
+@dataclass(frozen=True)
+class _Entry:
+    """What the catalog holds for a table or for one of its partitions."""
+
+    location: str
+    is_external: bool
+    partition_column: str | None
+    properties: dict[str, str]
+
+
 class Table:
     """One external Parquet table in the session's catalog."""
 
@@ -80,16 +90,22 @@ class Table:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.name = f"{schema}.{table}"
-        self._schema_sql = quoted(schema)
-        self._sql = f"{quoted(schema)}.{quoted(table)}"
-        self._successor_sql = f"{quoted(schema)}.{quoted(table + '__next')}"
-        self._schema_folder = warehouse.root / schema
-        self.folder = self._schema_folder / table
+        self._schema = schema
+        self._table = table
+        self._sql = self._sibling(table)
+        self._successor_sql = self._sibling(f"{table}__next")
+
+    @property
+    def folder(self) -> Folder:
+        """The folder below which all versions of the table's files lie."""
+        return self.warehouse.root / f"{self._schema}/{self._table}"
+
+    # Reading
 
     def exists(self) -> bool:
         if self.spark.catalog.tableExists(self._sql):
             return True
-        # Only a stop between the last two statements of `_install` leaves a successor behind.
+        # Only a stop between the last two statements of `_install` leaves just the successor.
         if self.spark.catalog.tableExists(self._successor_sql):
             self.spark.sql(f"ALTER TABLE {self._successor_sql} RENAME TO {self._sql}")
             return True
@@ -99,37 +115,43 @@ class Table:
         """All rows, or those of some loads or periods, without the partition column."""
         rows = self.spark.table(self._sql)
         if partitions is not None:
-            rows = rows.where(F.col(self.partition_column()).isin(list(partitions)))
+            column = PERIOD if PERIOD in rows.columns else LOAD
+            rows = rows.where(F.col(column).isin(list(partitions)))
         return rows.drop(LOAD, PERIOD)
 
-    def partition_column(self) -> str | None:
-        return _partition_column(self._describe())
+    def is_partitioned(self) -> bool:
+        return self.exists() and self._entry().partition_column is not None
+
+    def is_by_period(self) -> bool:
+        """Whether the table is partitioned by periods of the warehouse's grain."""
+        return self.properties().get("grain") == self.warehouse.grain
 
     def partitions(self) -> list[str]:
-        """Names of the stored loads or periods."""
-        if not self.exists() or self.partition_column() is None:
+        """Names of the stored loads or periods, ascending."""
+        if not self.is_partitioned():
             return []
         listed = self.spark.sql(f"SHOW PARTITIONS {self._sql}").collect()
         return sorted(_partition_value(row[0]) for row in listed)
 
     def location(self, partition: str | None = None) -> str:
         """The folder that holds the current rows of a plain table or of one partition."""
-        if partition is None:
-            return self._describe()["location"]
-        return self._describe(_partition_sql(self.partition_column(), partition))["location"]
+        return self._entry(self._scope(partition)).location
 
     def properties(self) -> dict[str, str]:
         """What the jobs have noted about the current rows. An overwrite clears it."""
-        return _properties(self._describe()) if self.exists() else {}
+        return self._entry().properties if self.exists() else {}
 
-    def set_properties(self, properties: Mapping[str, str]) -> None:
-        if properties:
-            self._alter(f"SET {_properties_sql(properties)}")
+    def superseded_folders(self) -> list[str]:
+        """Folders of earlier versions and abandoned writes, for a retention job to remove.
 
-    def attach(self, path: str) -> None:
-        """Make existing Parquet data the table's content, without copying or owning it."""
-        location = Folder(self.spark, path).path
-        self._install(self.spark.read.parquet(location).schema, location)
+        They are kept because a running query may still read them.
+        """
+        folder = self.folder
+        in_use = [self.location(partition) for partition in self.partitions() or [None]]
+        current = {folder.child_holding(location) for location in in_use}
+        return [f"{folder.path}/{name}" for name in folder.subfolders() if name not in current]
+
+    # Replacing all rows
 
     def overwrite(
         self,
@@ -146,27 +168,37 @@ class Table:
         partitioned by the period of that column, ready for `replace_periods`.
         """
         properties = dict(properties or {})
-        current = self._describe() if self.exists() else None
+        current = self._entry() if self.exists() else None
         rows, added = self._conform(df, merge_schema) if current else (df, [])
         if period_from:
             by_period = rows.withColumn(PERIOD, self.warehouse.period_of(period_from))
             written = self._stage_partitions(by_period.hint("rebalance", PERIOD), PERIOD)
             properties |= {"period_from": period_from, "grain": self.warehouse.grain}
             self._install(rows.schema, self.folder.path, properties, PERIOD, written)
-        elif current is None or _partition_column(current):
+        elif current is None or current.partition_column:
             self._install(rows.schema, self._stage(rows).path, properties)
         else:
-            folder = self._stage(rows)
-            if outdated := _properties(current):
-                keys = ", ".join(_text(_PROPERTY_PREFIX + key) for key in outdated)
-                self._alter(f"UNSET TBLPROPERTIES ({keys})")
+            written = self._stage(rows)
+            if current.properties:
+                self._alter(ddl.unset_properties(current.properties))
             self._add_columns(added)
-            self._alter(f"SET LOCATION {_text(folder.path)}")
+            self._alter(f"SET LOCATION {ddl.text(written.path)}")
             self.set_properties(properties)
 
+    def attach(self, path: str) -> None:
+        """Make existing Parquet data the table's content, without copying or owning it."""
+        location = Folder(self.spark, path).path
+        self._install(self.spark.read.parquet(location).schema, location)
+
+    def set_properties(self, properties: Mapping[str, str]) -> None:
+        if properties:
+            self._alter(f"SET {ddl.properties(properties)}")
+
+    # Adding loads
+
     def append(self, df: DataFrame, load_id: str, *, merge_schema: bool = False) -> bool:
         """Add rows as one load, all or none. Returns False if that load is already stored."""
-        if load_id in self.partitions():
+        if self._has_load(load_id):
             return False
         rows, added = self._conform(df, merge_schema) if self.exists() else (df, [])
         self._add_loads(rows.schema, added, {load_id: self._stage(rows).path})
@@ -186,6 +218,14 @@ class Table:
             self._add_loads(rows.schema, added, written)
         return list(written)
 
+    # Correcting periods
+
+    def partition_by_period(self, time: str, defaults: Mapping[str, str] | None = None) -> None:
+        """Rewrite a table by period, unless it already is, adding the properties it lacks."""
+        if not self.is_by_period():
+            properties = dict(defaults or {}) | self.properties()
+            self.overwrite(self.read(), period_from=time, properties=properties)
+
     def replace_periods(
         self, df: DataFrame, periods: Collection[str], *, merge_schema: bool = False
     ) -> None:
@@ -194,81 +234,46 @@ class Table:
         A failed write changes nothing. The periods are then switched one by one, so after a
         stop at that point, repeat the call.
         """
-        properties = self.properties()
-        if properties.get("grain") != self.warehouse.grain:
+        if not self.is_by_period():
             raise ValueError(f"{self.name} is not partitioned by {self.warehouse.grain}")
         rows, added = self._conform(df, merge_schema)
-        by_period = rows.withColumn(PERIOD, self.warehouse.period_of(properties["period_from"]))
-        written = self._stage_partitions(by_period, PERIOD)
+        period = self.warehouse.period_of(self.properties()["period_from"])
+        written = self._stage_partitions(rows.withColumn(PERIOD, period), PERIOD)
         if strays := written.keys() - set(periods):
             raise ValueError(f"rows fall outside the periods being replaced: {sorted(strays)}")
         stored = set(self.partitions())
         self._add_columns(added)
-        for period in sorted(stored.intersection(periods)):
-            partition = _partition_sql(PERIOD, period)
-            if period in written:
-                self._alter(f"{partition} SET LOCATION {_text(written[period])}")
+        for name in sorted(stored.intersection(periods)):
+            if name in written:
+                self._alter(f"{ddl.partition(PERIOD, name)} SET LOCATION {ddl.text(written[name])}")
             else:
-                self._alter(f"DROP {partition}")
-        if new := {period: path for period, path in written.items() if period not in stored}:
-            self._alter(_add_partitions_sql(PERIOD, new))
+                self._alter(f"DROP {ddl.partition(PERIOD, name)}")
+        if new := {name: path for name, path in written.items() if name not in stored}:
+            self._alter(ddl.add_partitions(PERIOD, new))
+
+    # Rearranging files
 
     def rewrite(self, df: DataFrame, partition: str | None, layout: str) -> None:
         """Switch a plain table, or one partition, to new files that hold the same rows."""
-        folder = self._stage(df, layout=layout)
-        scope = "" if partition is None else _partition_sql(self.partition_column(), partition)
-        self._alter(f"{scope} SET LOCATION {_text(folder.path)}")
+        written = self._stage(df, layout=layout)
+        self._alter(f"{self._scope(partition)} SET LOCATION {ddl.text(written.path)}")
 
     def has_layout(self, partition: str | None, layout: str) -> bool:
         """Whether the current files are those of a `rewrite` with this layout."""
         return self.location(partition).endswith(f".{layout}")
 
-    def is_by_period(self) -> bool:
-        """Whether the table is partitioned by periods of the warehouse's grain."""
-        return self.properties().get("grain") == self.warehouse.grain
-
-    def partition_by_period(self, time: str, defaults: Mapping[str, str] | None = None) -> None:
-        """Rewrite a table by period, unless it already is, adding the properties it lacks."""
-        if not self.is_by_period():
-            properties = dict(defaults or {}) | self.properties()
-            self.overwrite(self.read(), period_from=time, properties=properties)
-
-    def superseded_folders(self) -> list[str]:
-        """Folders of earlier versions and abandoned writes, for a retention job to remove.
-
-        They are kept because a running query may still read them.
-        """
-        partitions = self.partitions()
-        in_use = [self.location(name) for name in partitions] if partitions else [self.location()]
-        paths = [Folder(self.spark, path).path + "/" for path in in_use]
-        versions = [(self.folder / name).path for name in self.folder.subfolders()]
-        return [old for old in versions if not any(path.startswith(old + "/") for path in paths)]
-
-    def _describe(self, partition: str = "") -> dict:
-        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql} {partition} AS JSON")
-        return json.loads(described.collect()[0][0])
-
-    def _alter(self, clause: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._sql} {clause}")
-        self.spark.catalog.refreshTable(self._sql)
-
-    def _add_columns(self, fields: list[StructField]) -> None:
-        if fields:
-            self._alter(f"ADD COLUMNS ({_columns_sql(fields)})")
+    # Writing files
 
     def _conform(self, df: DataFrame, merge_schema: bool) -> tuple[DataFrame, list[StructField]]:
         """`df` in the stored column order, and the columns that it adds."""
-        stored = self.read().schema
         offered = {field.name.lower(): field for field in df.schema}
         columns = []
-        for field in stored:
+        for field in self.read().schema:
+            stored_type = field.dataType.simpleString()
             match = offered.pop(field.name.lower(), None)
-            if match and match.dataType.simpleString() != field.dataType.simpleString():
-                raise SchemaMismatch(
-                    f"{self.name}.{field.name} is {field.dataType.simpleString()}, "
-                    f"not {match.dataType.simpleString()}"
-                )
-            value = quoted(match.name) if match else f"CAST(NULL AS {_type_sql(field)})"
+            if match and (new_type := match.dataType.simpleString()) != stored_type:
+                raise SchemaMismatch(f"{self.name}.{field.name} is {stored_type}, not {new_type}")
+            value = quoted(match.name) if match else f"CAST(NULL AS {stored_type})"
             columns.append(f"{value} AS {quoted(field.name)}")
         added = list(offered.values())
         if added and not merge_schema:
@@ -277,35 +282,65 @@ class Table:
 
     def _stage(self, df: DataFrame, *partition_by: str, layout: str = "plain") -> Folder:
         """Write to a new folder that nothing reads yet."""
-        folder = self.folder / f"{uuid.uuid4().hex}.{layout}"
+        staging = self.folder / f"{uuid.uuid4().hex}.{layout}"
         try:
-            df.write.partitionBy(*partition_by).parquet(folder.path)
+            df.write.partitionBy(*partition_by).parquet(staging.path)
         except Exception:
-            folder.remove()
+            staging.remove()
             raise
-        return folder
+        return staging
 
     def _stage_partitions(self, df: DataFrame, column: str) -> dict[str, str]:
-        folder = self._stage(df, column)
-        names = [name for name in folder.subfolders() if name.startswith(f"{column}=")]
-        return {_partition_value(name): f"{folder.path}/{name}" for name in names}
+        staging = self._stage(df, column)
+        names = [name for name in staging.subfolders() if name.startswith(f"{column}=")]
+        return {_partition_value(name): f"{staging.path}/{name}" for name in names}
+
+    # Talking to the catalog
+
+    def _sibling(self, table: str) -> str:
+        return f"{quoted(self._schema)}.{quoted(table)}"
+
+    def _scope(self, partition: str | None) -> str:
+        return "" if partition is None else ddl.partition(self._entry().partition_column, partition)
+
+    def _entry(self, scope: str = "") -> _Entry:
+        (row,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql} {scope} AS JSON").collect()
+        facts = json.loads(row[0])
+        return _Entry(
+            location=facts["location"],
+            is_external=facts["type"] == "EXTERNAL",
+            partition_column=next(iter(facts.get("partition_columns", [])), None),
+            properties=ddl.own_properties(facts.get("table_properties", {})),
+        )
+
+    def _has_load(self, load_id: str) -> bool:
+        if not self.is_partitioned():
+            return False
+        listing = f"SHOW PARTITIONS {self._sql} {ddl.partition(LOAD, load_id)}"
+        return bool(self.spark.sql(listing).collect())
+
+    def _alter(self, clause: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self._sql} {clause}")
+        self.spark.catalog.refreshTable(self._sql)
+
+    def _add_columns(self, fields: list[StructField]) -> None:
+        if fields:
+            self._alter(f"ADD COLUMNS ({ddl.columns(fields)})")
 
     def _add_loads(
         self, schema: StructType, added: list[StructField], loads: Mapping[str, str]
     ) -> None:
-        current = self._describe() if self.exists() else None
-        if current is None or _partition_column(current) is None:
-            initial = {INITIAL_LOAD: self._own_folder(current["location"])} if current else {}
-            self._install(schema, self.folder.path, {}, LOAD, {**initial, **loads})
+        if self.is_partitioned():
+            self._add_columns(added)
+            for load_id, path in loads.items():
+                self._alter(ddl.add_partitions(LOAD, {load_id: path}))
             return
-        self._add_columns(added)
-        for load_id, path in loads.items():
-            self._alter(_add_partitions_sql(LOAD, {load_id: path}))
-
-    def _own_folder(self, location: str) -> str:
-        """A plain table's rows as a folder fit for a partition; only attached data is copied."""
-        is_own = Folder(self.spark, location).path.startswith(self.folder.path + "/")
-        return location if is_own else self._stage(self.read()).path
+        if self.exists():
+            # A plain table's folder becomes the initial load as it is; attached data is copied.
+            location = self.location()
+            is_own = self.folder.child_holding(location) is not None
+            loads = {INITIAL_LOAD: location if is_own else self._stage(self.read()).path, **loads}
+        self._install(schema, self.folder.path, {}, LOAD, loads)
 
     def _install(
         self,
@@ -315,30 +350,30 @@ class Table:
         partition_column: str | None = None,
         partitions: Mapping[str, str] | None = None,
     ) -> None:
-        """Register written files under the table's name, in place of any earlier definition."""
-        sql = self.spark.sql
-        replaces = self.exists()
-        if replaces and self._describe()["type"] != "EXTERNAL":
+        """Register written files under the table's name, in place of any earlier definition.
+
+        Whatever takes several statements is done under a draft name and then renamed.
+        """
+        sql, replaces = self.spark.sql, self.exists()
+        if replaces and not self._entry().is_external:
             raise ValueError(f"{self.name} is a managed table; replacing it would delete its files")
         self.folder.create()
-        sql(
-            f"CREATE SCHEMA IF NOT EXISTS {self._schema_sql} "
-            f"LOCATION {_text(self._schema_folder.path)}"
-        )
-        fields, clauses = list(schema), f"LOCATION {_text(location)}"
+        schema_folder = ddl.text(f"{self.warehouse.root.path}/{self._schema}")
+        sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self._schema)} LOCATION {schema_folder}")
+        fields, clauses = list(schema), f"LOCATION {ddl.text(location)}"
         if partition_column:
             fields.append(StructField(partition_column, StringType()))
             clauses += f" PARTITIONED BY ({partition_column})"
         if properties:
-            clauses += f" {_properties_sql(properties)}"
-        definition = f"({_columns_sql(fields)}) USING parquet {clauses}"
+            clauses += f" {ddl.properties(properties)}"
+        definition = f"({ddl.columns(fields)}) USING parquet {clauses}"
         if not replaces and not partitions:
             sql(f"CREATE TABLE {self._sql} {definition}")
             return
-        draft = f"{self._schema_sql}.draft_{uuid.uuid4().hex}"
+        draft = self._sibling(f"draft_{uuid.uuid4().hex}")
         sql(f"CREATE TABLE {draft} {definition}")
         if partitions:
-            sql(f"ALTER TABLE {draft} {_add_partitions_sql(partition_column, partitions)}")
+            sql(f"ALTER TABLE {draft} {ddl.add_partitions(partition_column, partitions)}")
         if replaces:
             sql(f"DROP TABLE IF EXISTS {self._successor_sql}")
             sql(f"ALTER TABLE {draft} RENAME TO {self._successor_sql}")
@@ -347,47 +382,5 @@ class Table:
         sql(f"ALTER TABLE {draft} RENAME TO {self._sql}")
 
 
-def _partition_column(description: dict) -> str | None:
-    return next(iter(description.get("partition_columns", [])), None)
-
-
 def _partition_value(folder_name: str) -> str:
     return unquote(folder_name.partition("=")[2])
-
-
-def _properties(description: dict) -> dict[str, str]:
-    return {
-        key.removeprefix(_PROPERTY_PREFIX): value
-        for key, value in description.get("table_properties", {}).items()
-        if key.startswith(_PROPERTY_PREFIX)
-    }
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _type_sql(field: StructField) -> str:
-    return field.dataType.simpleString()
-
-
-def _columns_sql(fields: list[StructField]) -> str:
-    return ", ".join(f"{quoted(field.name)} {_type_sql(field)}" for field in fields)
-
-
-def _properties_sql(properties: Mapping[str, str]) -> str:
-    pairs = ", ".join(
-        f"{_text(_PROPERTY_PREFIX + key)} = {_text(value)}" for key, value in properties.items()
-    )
-    return f"TBLPROPERTIES ({pairs})"
-
-
-def _partition_sql(column: str, value: str) -> str:
-    return f"PARTITION ({column} = {_text(value)})"
-
-
-def _add_partitions_sql(column: str, locations: Mapping[str, str]) -> str:
-    return "ADD " + " ".join(
-        f"{_partition_sql(column, value)} LOCATION {_text(path)}"
-        for value, path in locations.items()
-    )

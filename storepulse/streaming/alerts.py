@@ -168,11 +168,13 @@ def track_incidents(
 def _regroup_incidents(table: Table, flagged: DataFrame, arrived: DataFrame) -> None:
     """Rebuild each touched store's incidents from the first one that a new order can join."""
     warehouse = table.warehouse
-    is_reached = micros_between("end_time", "earliest") <= INCIDENT_PAUSE
+    pause = F.make_dt_interval(hours=F.lit(INCIDENT_PAUSE // HOUR))
+    oldest = arrived.agg(F.min("order_time") - pause).scalar()
+    is_reached = F.col("end_time") >= F.col("earliest") - pause
     reach = (
         arrived.groupBy("store_id")
         .agg(F.min("order_time").alias("earliest"))
-        .join(table.read(), "store_id", "left")
+        .join(table.read().where(F.col("end_time") >= oldest), "store_id", "left")
         .groupBy("store_id")
         .agg(F.min(F.least("earliest", F.when(is_reached, F.col("start_time")))).alias("since"))
     )

@@ -46,7 +46,9 @@ class Hub:
 
     def forget_last_commit(self, name, batch_id):
         """As if the process had died after the batch's writes, just before noting them."""
-        (self.warehouse.root / f"checkpoints/{self.warehouse.table(name).name}/commits/{batch_id}").remove()
+        commits = self.warehouse.root / f"checkpoints/{self.warehouse.table(name).name}/commits"
+        for file in (f"{batch_id}", f".{batch_id}.crc"):
+            (commits / file).remove()
 
 
 def at(time: str, day: int = 5) -> str:
