@@ -15,6 +15,15 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(quoted(column)) if isinstance(column, str) else column
 
 
+def computed_once(value: Column, name: str) -> Column:
+    """A costly column that later filters read instead of computing it again.
+
+    Spark pushes a filter below a projection by copying the expression into each of its uses,
+    but it pushes nothing below a generator's output. Use one per `select`.
+    """
+    return F.explode(F.array(value)).alias(name)
+
+
 def quoted(name: str) -> str:
     """A name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

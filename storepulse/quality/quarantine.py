@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from storepulse.functions.columns import computed_once
 from storepulse.functions.numbers import parse_number
 from storepulse.functions.times import parse_timestamp
 from storepulse.schema import BRONZE, ORDER_COLUMNS, ORDER_SCHEMA
@@ -31,8 +32,11 @@ class LineCounts:
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Each data line with its typed order columns and the first `reason` to reject it, if any."""
-    fields = lines.where(is_data_line(F.col("line"))).select(
-        "*", F.inline(F.array(F.from_csv("line", TEXT_SCHEMA.simpleString(), FIELD_OPTIONS)))
+    split = F.from_csv("line", TEXT_SCHEMA.simpleString(), FIELD_OPTIONS)
+    fields = (
+        lines.where(is_data_line(F.col("line")))
+        .select("*", computed_once(split, "_fields"))
+        .select(*lines.columns, "_fields.*")
     )
     unquoted = F.regexp_replace("line", '"[^"]*"', "")
     commas = F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(",")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
 
+from storepulse.functions.columns import computed_once
 from storepulse.schema import ORDER_COLUMNS, ORDER_SCHEMA
 
 MESSAGE_SCHEMA = "message_id bigint, hub_partition int, enqueued_time timestamp, body string"
@@ -47,14 +48,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     parsed = F.from_json(wrapped, _BODY_TYPE, _STRICT_JSON)
     elements = F.col("_elements")
     is_whole = (F.size(elements) == 2) & F.get(elements, 1)[_END_MARK]
-    # A later filter would be pushed below a projection and parse again; it stops at a generator.
+    order = F.when(is_whole, F.get(elements, 0))
     return (
-        messages.withColumn("_elements", F.explode(F.array(parsed)))
-        .withColumn("_order", F.when(is_whole, F.get(elements, 0)))
+        messages.select("*", computed_once(parsed, "_elements"))
+        .select(*messages.columns, computed_once(order, "_order"))
         .select(
             *messages.columns,
             *(f"_order.{name}" for name in ORDER_COLUMNS),
-            F.col("_order").isNull().alias("is_malformed"),
+            F.isnull("_order").alias("is_malformed"),
         )
     )
 
