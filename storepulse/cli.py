@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -18,6 +18,8 @@ from storepulse.sources.messages import stream_messages
 from storepulse.sources.warehouse import PERIOD_FORMATS, Warehouse
 from storepulse.streaming import alerts, ingest, layers, monitors
 
+Command = Callable[[argparse.Namespace], None]
+
 MEGABYTE = 1024 * 1024
 STREAMS = {
     "bronze": ingest.ingest_messages,
@@ -44,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True)
 
-    def command(name: str, run, on_warehouse: bool = True) -> argparse.ArgumentParser:
+    def command(name: str, run: Command, on_warehouse: bool = True) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(command=run)
         if on_warehouse:
@@ -74,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     add_file_size(command("lay-out", _lay_out))
 
     sub = command("stream", _stream)
+    sub.set_defaults(grain="day")
     sub.add_argument("name", choices=[*STREAMS, "csv"])
     sub.add_argument("source", help="folder in which message or CSV files arrive")
     sub.add_argument("--interval", help="such as '1 minute'; without it, catch up and end")

@@ -44,7 +44,8 @@ def to_cents(amount: ColumnOrName) -> Column:
 
 def is_positive_amount(amount: ColumnOrName) -> Column:
     """True for a finite amount that rounds to at least one cent."""
-    return is_finite(amount) & (to_cents(amount) > 0)
+    amount = as_column(amount)
+    return (amount >= 0.005) & (amount < math.inf)
 
 
 def clamp(value: Column, low: float, high: float) -> Column:

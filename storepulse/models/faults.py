@@ -81,8 +81,9 @@ def impute_types(silver: DataFrame, cutoff: date) -> DataFrame:
 def order_features(silver: DataFrame, cutoff: date) -> DataFrame:
     """The timed orders with their `day`, `is_past` and a bin number for each of `FEATURES`.
 
-    No flag from `cutoff` on enters any feature. Readings and amounts are summed as whole numbers,
-    so that the order of summing cannot move a value across a limit.
+    What is usual for a store comes from before `cutoff`; only a store without earlier readings
+    falls back on its later ones. No later flag enters any feature. Readings and amounts are summed
+    as whole numbers, so that the order of summing cannot move a value across a limit.
     """
     is_past = is_before("order_time", cutoff)
     is_readable = F.coalesce(is_plausible_reading(), F.lit(False))
@@ -96,8 +97,13 @@ def order_features(silver: DataFrame, cutoff: date) -> DataFrame:
             "past_fault": F.when(is_past, (F.col("anomaly_flag") > 0).cast("long")),
         }
     )
-    calm = F.when(F.col("past_fault") == 0, F.col("tenths"))
-    measures = {"tenths": "tenths", "calm": calm, "size": "size", "faults": "past_fault"}
+    measures = {
+        "tenths": F.col("tenths"),
+        "past": F.when(F.col("is_past"), F.col("tenths")),
+        "calm": F.when(F.col("past_fault") == 0, F.col("tenths")),
+        "size": F.when(F.col("is_past"), F.col("size")),
+        "faults": F.col("past_fault"),
+    }
     days = orders.groupBy("store_id", "day").agg(
         F.count("*").alias("day_orders"),
         *(F.sum(value).alias(f"day_{name}") for name, value in measures.items()),
@@ -114,7 +120,7 @@ def order_features(silver: DataFrame, cutoff: date) -> DataFrame:
         "day_orders",
         "day_tenths",
         "day_tenths_n",
-        F.coalesce(store_mean("calm"), store_mean("tenths")).alias("usual_tenths"),
+        F.coalesce(*map(store_mean, ("calm", "past", "tenths"))).alias("usual_tenths"),
         store_mean("size").alias("usual_size"),
         F.sum("day_faults").over(store).alias("faults"),
         F.sum("day_faults_n").over(store).alias("labelled"),

@@ -4,22 +4,23 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storepulse.functions.numbers import to_cents
+from storepulse.functions.numbers import finite, to_cents
 from storepulse.functions.times import day_bucket, is_during
 from storepulse.operators.relational import (
     ascending,
     dedup_by_key,
     join_on_keys,
+    matching,
     not_matching,
     stack,
 )
 from storepulse.plans.gold import anomaly_trend
 from storepulse.plans.merge import merge_orders
-from storepulse.plans.silver import normalise, parse_times
-from storepulse.schema import ANOMALY_TREND
+from storepulse.plans.silver import earliest_copies, normalise, parse_times
+from storepulse.schema import ANOMALY_TREND, ORDER_COLUMNS
 from storepulse.session import small_frame
 from storepulse.sources.warehouse import Warehouse
 
@@ -51,6 +52,33 @@ def delivery_numbers(deliveries: DataFrame) -> list[int]:
     return sorted(row[0] for row in deliveries.select("delivery_no").distinct().collect())
 
 
+def delivery_effects(silver: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per delivery, the orders it adds, corrects or merely resends, and how it moves total sales.
+
+    `silver` is the table before any delivery. Amounts that are not finite count as 0.
+    """
+    delivered = normalise(earliest_copies(parse_times(deliveries), ["order_id", "delivery_no"]))
+    displaced = matching(silver, deliveries.select(*_KEY).distinct(), _KEY)
+    versions = stack([displaced, delivered]).withColumn("version", F.struct(*ORDER_COLUMNS))
+    history = Window.partitionBy(*_KEY).orderBy(F.asc_nulls_first("delivery_no"))
+    version, previous = F.col("version"), F.col("previous")
+
+    def amount(order: Column) -> Column:
+        return F.coalesce(finite(order["sales_amount"]), F.lit(0.0))
+
+    return (
+        versions.withColumn("previous", F.lag("version").over(history))
+        .where(F.col("delivery_no").isNotNull())
+        .groupBy("delivery_no")
+        .agg(
+            F.count_if(previous.isNull()).alias("added_orders"),
+            F.count_if(previous != version).alias("corrected_orders"),
+            F.count_if(previous == version).alias("resent_orders"),
+            F.sum(amount(version) - amount(previous)).alias("sales_change"),
+        )
+    )
+
+
 def backfill_trend(warehouse: Warehouse, silver: DataFrame, first: date, last: date) -> None:
     """Recompute the days `first` to `last` of the daily anomaly table from corrected orders.
 

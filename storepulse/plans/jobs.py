@@ -140,6 +140,12 @@ def gold_restatement_diff(spark: SparkSession, folder: str) -> DataFrame:
     return deliveries.trend_restatement(cleaned_orders(spark, folder), delivered)
 
 
+def delivery_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders each delivery adds, corrects and resends, and how it moves total sales."""
+    delivered = Archive(spark, folder).deliveries()
+    return deliveries.delivery_effects(cleaned_orders(spark, folder), delivered)
+
+
 def store_tier_history(spark: SparkSession, folder: str) -> DataFrame:
     """Record each store's tiers as the deliveries come in, and return the history."""
     warehouse = warehouse_with_silver(spark, folder)

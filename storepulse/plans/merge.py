@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from storepulse import schema
 from storepulse.functions.anomalies import anomaly_detected
+from storepulse.functions.times import month_bucket
 from storepulse.operators.relational import grouped_sums, matching, not_matching, stack
 from storepulse.plans import gold
 from storepulse.session import in_parallel, staged
@@ -24,7 +25,7 @@ from storepulse.sources.upserts import replace_keys
 from storepulse.sources.warehouse import Table, Warehouse
 
 CHANGES = "silver.retail_changes"
-# Sums per period, store and anomaly state, which spare the all-time tables a scan of silver.
+# Sums per month, store and anomaly state, which spare the all-time tables a scan of silver.
 STORE_SUBTOTALS = "gold.store_subtotals"
 
 _KEY = ["order_id"]
@@ -127,15 +128,19 @@ def _catch_up(
         table.set_properties(state)
 
 
+def _whole_months(warehouse: Warehouse, periods: list[str]) -> DataFrame:
+    """The silver orders of every month that one of `periods` lies in."""
+    silver, month = warehouse.table(schema.SILVER), slice(len("yyyy-MM"))
+    months = {period[month] for period in periods}
+    return silver.read([period for period in silver.partitions() if period[month] in months])
+
+
 def _sync_monthly_sales(warehouse: Warehouse, state: dict[str, str]) -> None:
-    table, silver = warehouse.table(schema.MONTHLY_SALES), warehouse.table(schema.SILVER)
-    keys, month = ["region", "month"], slice(len("yyyy-MM"))
+    table, keys = warehouse.table(schema.MONTHLY_SALES), ["region", "month"]
 
     def update(changes: DataFrame, periods: list[str]) -> None:
-        months = {period[month] for period in periods}
-        orders = silver.read([name for name in silver.partitions() if name[month] in months])
         touched = gold.monthly_sales(changes)
-        fresh = matching(gold.monthly_sales(orders), touched, keys)
+        fresh = matching(gold.monthly_sales(_whole_months(warehouse, periods)), touched, keys)
         table.overwrite(stack([not_matching(table.read(), touched, keys), fresh]))
 
     _catch_up(table, state, gold.monthly_sales, update)
@@ -154,21 +159,11 @@ def _sync_anomaly_trend(warehouse: Warehouse, state: dict[str, str]) -> None:
 
 
 def _sync_all_time_tables(warehouse: Warehouse, state: dict[str, str], names: list[str]) -> None:
-    table, silver = warehouse.table(STORE_SUBTOTALS), warehouse.table(schema.SILVER)
-
-    def subtotals(orders: DataFrame) -> DataFrame:
-        return orders.groupBy(
-            F.date_trunc(warehouse.grain, "order_time").alias("period_start"),
-            "store_id",
-            anomaly_detected().alias("anomaly_detected"),
-        ).agg(
-            F.sum("sales_amount").alias("sales_amount"),
-            F.sum("anomaly_flag").alias("anomaly_flag"),
-            F.count("order_id").alias("orders"),
-        )
-
-    def update(_: DataFrame, periods: list[str]) -> None:
-        table.replace_periods(subtotals(silver.read(periods)), periods)
+    table = warehouse.table(STORE_SUBTOTALS)
+
+    def update(changes: DataFrame, periods: list[str]) -> None:
+        months = warehouse.periods_in(changes, month_bucket("order_time"))
+        table.replace_periods(_subtotals(_whole_months(warehouse, periods)), months)
 
     def publish(name: str) -> None:
         target = warehouse.table(name)
@@ -176,10 +171,19 @@ def _sync_all_time_tables(warehouse: Warehouse, state: dict[str, str], names: li
             rows = _FROM_SUBTOTALS[name](table.read())
             target.overwrite(rows, merge_schema=True, properties=state)
 
-    _catch_up(table, state, subtotals, update, period_from="period_start")
+    _catch_up(table, state, _subtotals, update, period_from="month")
     in_parallel(warehouse.spark, (partial(publish, name) for name in names))
 
 
+def _subtotals(orders: DataFrame) -> DataFrame:
+    month, detected = month_bucket("order_time"), anomaly_detected()
+    return orders.groupBy(month.alias("month"), "store_id", detected.alias("anomaly_detected")).agg(
+        F.sum("sales_amount").alias("sales_amount"),
+        F.sum("anomaly_flag").alias("anomaly_flag"),
+        F.count("order_id").alias("orders"),
+    )
+
+
 def _impact_from_subtotals(subtotals: DataFrame) -> DataFrame:
     sums = {"total_sales": "sales_amount", "orders": "orders"}
     return grouped_sums(subtotals, ["anomaly_detected"], sums)

@@ -3,10 +3,13 @@ WITH states AS (
 ), current_orders AS (
     SELECT state, store_id, sales_amount
     FROM states JOIN order_versions ON coalesce(delivery_no, 0) <= state
-    QUALIFY row_number() OVER (PARTITION BY state, order_id ORDER BY delivery_no DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY state, order_id ORDER BY delivery_no DESC NULLS LAST
+    ) = 1
 ), tiers AS (
     SELECT state, store_id, sum(sales_amount) AS sales,
-           CASE WHEN sales > 50000 THEN 'High' WHEN sales > 20000 THEN 'Medium' ELSE 'Low' END AS tier
+           CASE WHEN sales > 50000 THEN 'High'
+                WHEN sales > 20000 THEN 'Medium' ELSE 'Low' END AS tier
     FROM current_orders
     WHERE store_id IS NOT NULL
     GROUP BY state, store_id

@@ -16,7 +16,8 @@ from storepulse.functions.anomalies import (
 )
 from storepulse.functions.numbers import is_finite
 from storepulse.functions.times import day_bucket
-from storepulse.operators.relational import with_values
+from storepulse.operators.relational import join_summary, with_values
+from storepulse.session import materialize
 
 
 def type_impact(silver: DataFrame) -> DataFrame:
@@ -52,6 +53,30 @@ def flag_agreement(silver: DataFrame) -> DataFrame:
     return counts.withColumn("agreement", F.try_divide("both_orders", caught))
 
 
+def device_fault_rates(orders: DataFrame) -> DataFrame:
+    """Each device's anomaly rate beside that of its store's other devices.
+
+    Takes silver orders that name their `device_id`. A device far above its neighbours is likely
+    broken itself; when all of a store's devices agree, the fault is the store's.
+    """
+    devices = materialize(
+        with_values(orders, "store_id", "device_id")
+        .groupBy("store_id", "device_id")
+        .agg(F.count("*").alias("orders"), F.count_if(anomaly_detected()).alias("anomalous"))
+    )
+    stores = devices.groupBy("store_id").agg(
+        F.sum("orders").alias("store_orders"), F.sum("anomalous").alias("store_anomalous")
+    )
+    return join_summary(devices, stores, ["store_id"]).selectExpr(
+        "store_id",
+        "device_id",
+        "orders",
+        "anomalous AS anomalous_orders",
+        "anomalous / orders AS anomaly_rate",
+        "try_divide(store_anomalous - anomalous, store_orders - orders) AS other_devices_rate",
+    )
+
+
 def rolling_rate(silver: DataFrame, min_anomalous: int = 3, spike_factor: int = 2) -> DataFrame:
     """Each store's anomaly rate over seven days, and whether it spikes above the 28 before.
 

@@ -1,10 +1,11 @@
-"""The reports, run on an archive's export."""
+"""The reports, run on an archive."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storepulse.plans import gold
+from storepulse.plans.deliveries import delivered_orders
 from storepulse.plans.from_archive import cleaned_orders
 from storepulse.reports import anomalies, estimates, sales, timelines
 from storepulse.session import materialize
@@ -64,6 +65,11 @@ def anomaly_flag_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.flag_agreement(cleaned_orders(spark, folder))
 
 
+def device_fault_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device's anomaly rate in the deliveries, beside that of its store's other devices."""
+    return anomalies.device_fault_rates(delivered_orders(Archive(spark, folder).deliveries()))
+
+
 def rolling_anomaly_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's weekly anomaly rate, with spikes against the four weeks before."""
     return anomalies.rolling_rate(cleaned_orders(spark, folder))

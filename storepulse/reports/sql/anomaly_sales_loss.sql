@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT *, coalesce(system_anomalies > 0, false) OR temp_anomalies > 0 AS is_disturbed,
-           avg(sales) FILTER (NOT is_disturbed) OVER (PARTITION BY store_id, dayofweek(day)) AS usual
+           avg(sales) FILTER (NOT is_disturbed)
+               OVER (PARTITION BY store_id, dayofweek(day)) AS usual
     FROM anomaly_trend
     WHERE store_id IS NOT NULL AND day IS NOT NULL AND isfinite(sales)
 )

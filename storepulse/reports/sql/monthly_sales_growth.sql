@@ -9,7 +9,8 @@ WITH months AS (
     WHERE m.month IS NOT NULL
 )
 SELECT region, month, total_sales, previous_sales,
-       CASE WHEN round(previous_sales, 2) <> 0 THEN total_sales / previous_sales END AS growth_factor,
+       CASE WHEN round(previous_sales, 2) <> 0 THEN total_sales / previous_sales END
+           AS growth_factor,
        year_to_date,
        CASE WHEN round(chain_sales, 2) <> 0 THEN total_sales / chain_sales END AS month_share
 FROM months

@@ -8,6 +8,7 @@ SELECT CASE WHEN sales > 50000 THEN 'High' WHEN sales > 20000 THEN 'Medium' ELSE
        count(*) AS stores, sum(n)::BIGINT AS orders, sum(sales) AS total_sales,
        sum(anomalous)::BIGINT AS anomalous_orders, sum(anomalous) / sum(n) AS anomaly_rate,
        count(*) FILTER (weight > 0) AS stores_with_anomalies,
-       sum(sales * weight) FILTER (weight > 0) / sum(weight) FILTER (weight > 0) AS weighted_avg_sales
+       sum(sales * weight) FILTER (weight > 0) / sum(weight) FILTER (weight > 0)
+           AS weighted_avg_sales
 FROM totals
 GROUP BY tier

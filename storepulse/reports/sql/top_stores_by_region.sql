@@ -7,8 +7,9 @@ WITH totals AS (
     GROUP BY region, month, store_id
 )
 SELECT region, month,
-       (row_number() OVER (PARTITION BY region, month ORDER BY round(total_sales, 2) DESC, store_id))::INT
-           AS sales_rank,
+       (row_number() OVER (
+           PARTITION BY region, month ORDER BY round(total_sales, 2) DESC, store_id
+       ))::INT AS sales_rank,
        store_id, total_sales, system_anomalies
 FROM totals
 WHERE total_sales IS NOT NULL

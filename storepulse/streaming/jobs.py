@@ -26,13 +26,13 @@ BASELINE_CUTOFF = date(2024, 2, 26)
 
 def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Append the hub's messages to bronze exactly once, and return that table."""
-    warehouse = _replayed(Warehouse.temporary(spark), folder, ingest.ingest_messages)
+    warehouse = _replayed(_new_warehouse(spark), folder, ingest.ingest_messages)
     return warehouse.read(ingest.HUB_MESSAGES)
 
 
 def stream_csv_folder_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load CSV files as they arrive, each exactly once; return the totals per file."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = _new_warehouse(spark)
     landing = warehouse.root / "landing"
     for _ in replay_export(Archive(spark, folder).csv_lines(), landing):
         ingest.ingest_csv_folder(warehouse, landing.path).awaitTermination()
@@ -41,13 +41,13 @@ def stream_csv_folder_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
     """Route the hub's messages, and return those that hold no usable order."""
-    warehouse = _replayed(Warehouse.temporary(spark), folder, ingest.route_messages)
+    warehouse = _replayed(_new_warehouse(spark), folder, ingest.route_messages)
     return warehouse.read(ingest.DEAD_LETTERS)
 
 
 def stream_silver_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Keep silver current from the hub, and return it."""
-    warehouse = _replayed(Warehouse.temporary(spark), folder, layers.maintain_silver)
+    warehouse = _replayed(_new_warehouse(spark), folder, layers.maintain_silver)
     return warehouse.read(schema.SILVER).select(*schema.SILVER_COLUMNS)
 
 
@@ -63,18 +63,18 @@ def stream_anomaly_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Keep all seven tables current from the hub; return each one's rows and sales."""
-    return table_totals(_replayed(Warehouse.temporary(spark), folder, layers.maintain_all_layers))
+    return table_totals(_replayed(_new_warehouse(spark), folder, layers.maintain_all_layers))
 
 
 def stream_temperature_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every sliding two-hour window in which a store had an out-of-range temperature."""
-    warehouse = _replayed(Warehouse.temporary(spark), folder, alerts.alert_on_temperatures)
+    warehouse = _replayed(_new_warehouse(spark), folder, alerts.alert_on_temperatures)
     return warehouse.read(alerts.TEMPERATURE_ALERTS)
 
 
 def stream_anomaly_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's flagged orders, grouped into incidents as they stream in."""
-    warehouse = _replayed(Warehouse.temporary(spark), folder, alerts.track_incidents)
+    warehouse = _replayed(_new_warehouse(spark), folder, alerts.track_incidents)
     return warehouse.read(alerts.INCIDENTS)
 
 
@@ -82,7 +82,7 @@ def stream_baseline_deviation(
     spark: SparkSession, folder: str, cutoff: date = BASELINE_CUTOFF
 ) -> DataFrame:
     """The messages whose temperature lies far from their store's own history."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = _new_warehouse(spark)
     baselines = alerts.temperature_baselines(cleaned_orders(spark, folder), cutoff)
     warehouse.table(alerts.TEMPERATURE_BASELINES).overwrite(baselines)
     return _replayed(warehouse, folder, alerts.flag_deviations).read(alerts.TEMPERATURE_DEVIATIONS)
@@ -90,13 +90,13 @@ def stream_baseline_deviation(
 
 def stream_late_orders(spark: SparkSession, folder: str) -> DataFrame:
     """How late orders reached the hub, per hub partition and hour."""
-    warehouse = _replayed(Warehouse.temporary(spark), folder, monitors.monitor_lateness)
+    warehouse = _replayed(_new_warehouse(spark), folder, monitors.monitor_lateness)
     return warehouse.read(monitors.HUB_LATENESS)
 
 
 def stream_store_status(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's latest reading and anomaly state, and whether it has gone silent."""
-    warehouse = _replayed(Warehouse.temporary(spark), folder, monitors.monitor_stores)
+    warehouse = _replayed(_new_warehouse(spark), folder, monitors.monitor_stores)
     return warehouse.read(monitors.STORE_STATUS).select(
         "store_id",
         "order_id",
@@ -108,9 +108,14 @@ def stream_store_status(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _new_warehouse(spark: SparkSession) -> Warehouse:
+    """Batches are frequent and mostly recent, so each should rewrite days rather than months."""
+    return Warehouse.temporary(spark, grain="day")
+
+
 def _streamed_gold(spark: SparkSession, folder: str, name: str) -> DataFrame:
     stream = partial(layers.maintain_silver, gold_tables=[name])
-    return _replayed(Warehouse.temporary(spark), folder, stream).read(name)
+    return _replayed(_new_warehouse(spark), folder, stream).read(name)
 
 
 def _replayed(

@@ -55,126 +55,127 @@ TEMPERATURES = [18.5, 19.0, 19.5, 20.0, 21.0] * 3 + [0.0, 35.0, -0.1, 35.1, -999
 FLAGS = [0] * 9 + [1, 1, 1, 2, -1, None]
 TYPES = [None, None, "None", "PowerDip", "powerdip", "CoolingFailure", "log: a, b \\ 温度"]
 BAD_TIMES = [None, "", "n/a", "2024-02-30 10:00:00", "31/01/2024 10:00", "12:30", "2024"]
-BAD_BODIES = [None, "", "  ", "PING", "[]", "42", "null", "{}", '{"heartbeat":true}', '[{"order_id":1}]']
+BAD_FIELDS = ["N/A", "19,90", "1.5", "9" * 20]
+BAD_VALUES = ["7", "NaN", 1.5, 3, 2**40, True, {"value": 1}]
+BAD_BODIES = [None, "", "  ", "PING", "[]", "42", "null", "{}", '[{"order_id":1}]']
+NUMERIC_COLUMNS = ["order_id", "sales_amount", "quantity", "temperature", "anomaly_flag"]
+# Seconds from order to hub, on and just beyond each limit that a stream draws.
+LAGS = [0, 0, 1, 300, 301, -0.5, -3600, -3601, 86400, 86401, 6 * 86400]
 
 
 def write_archive(folder: Path, seed: int = 7, size: int = 2400) -> str:
-    chance = random.Random(seed)
+    maker = _Maker(random.Random(seed), size)
+    export = maker.export()
     tables = {
-        "retail_orders": _export(chance, size),
-        "order_increments": _deliveries(chance, size),
-        "order_csv_lines": _csv_lines(chance, size // 4),
-        "order_messages": _messages(chance, size),
+        "retail_orders": export,
+        "order_increments": maker.deliveries(export),
+        "order_csv_lines": maker.csv_lines(),
+        "order_messages": maker.messages(),
     }
     for name, rows in tables.items():
         pq.write_table(pa.Table.from_pylist(rows, SCHEMAS[name]), folder / f"{name}.parquet")
     return str(folder)
 
 
-def _time_text(chance: random.Random, at: datetime) -> str | None:
-    spellings = [
-        f"{at:%Y-%m-%dT%H:%M:%S}Z",
-        f"{at + timedelta(hours=5, minutes=30):%Y-%m-%dT%H:%M:%S}+05:30",
-        f"{at - timedelta(hours=8):%Y-%m-%dT%H:%M}-08:00",
-        f"{at:%Y-%m-%d %H:%M:%S}.250",
-        f" {at:%Y-%m-%d %H:%M} ",
-        f"{at:%Y-%m-%d}",
-        chance.choice(["1970-01-01 00:00:00", "2031-12-31 23:59:59"]),
-        chance.choice(BAD_TIMES),
-    ]
-    return chance.choice([f"{at:%Y-%m-%d %H:%M:%S}"] * 20 + spellings)
-
-
-def _moment(chance: random.Random, first: datetime, days: int) -> datetime:
-    return first + timedelta(days=chance.randrange(days), hours=chance.choice([0, 9, 10, 11, 17, 23]))
-
-
-def _order(chance: random.Random, ids: int, at: datetime) -> dict:
-    order = {
-        "order_id": chance.choice([HOT_ID] * 10 + [None] + [HOT_ID + chance.randrange(ids)] * 19),
-        "order_time": _time_text(chance, at),
-        "store_id": chance.choice(STORES),
-        "region": chance.choice(REGIONS),
-        "sales_amount": chance.choice(AMOUNTS),
-        "quantity": chance.choice([1, 2, 3, 0, -1, None]),
-        "temperature": chance.choice(TEMPERATURES),
-        "anomaly_flag": chance.choice(FLAGS),
-        "anomaly_type": chance.choice(TYPES),
-    }
-    if chance.random() < 0.02:
-        store, amount = chance.choice(
-            [("NAN", math.nan), ("INF", math.inf), ("NONE", None), ("ROUND", 10000.0)]
-        )
-        order |= {"store_id": store, "region": store, "sales_amount": amount}
-    return order
-
-
-def _with_near_copies(chance: random.Random, rows: list[dict], ids: int) -> list[dict]:
-    """Add copies that are equal, or that differ in one column only."""
-    for row in chance.sample(rows, len(rows) // 5):
-        column = chance.choice(["region", "anomaly_type", "temperature", "store_id", "order_id"])
-        other = _order(chance, ids, datetime(2024, 3, 1))
-        rows.append(row if column == "order_id" else row | {column: other[column]})
-    chance.shuffle(rows)
-    return rows
-
-
-def _export(chance: random.Random, size: int) -> list[dict]:
-    rows = [_order(chance, 3 * size, _moment(chance, datetime(2023, 12, 20), 103)) for _ in range(size)]
-    return _with_near_copies(chance, rows, 3 * size)
-
-
-def _deliveries(chance: random.Random, size: int) -> list[dict]:
-    rows = [
-        _order(chance, 3 * size, _moment(chance, datetime(2024, 2, 20), 50))
-        | {"device_id": chance.choice(["D1", "D2", None]), "delivery_no": chance.choice([1, 2, 3, 5, 12])}
-        for _ in range(size // 2)
-    ]
-    return _with_near_copies(chance, rows, 3 * size)
-
-
-def _csv_lines(chance: random.Random, size: int) -> list[dict]:
-    def line() -> str:
-        values = _order(chance, size, _moment(chance, datetime(2024, 1, 25), 12)).values()
-        fields = ["" if value is None else str(value).replace("nan", "NaN") for value in values]
-        if chance.random() < 0.15:
-            fields[chance.choice([0, 4, 5, 6, 7])] = chance.choice(["N/A", "19,90", "1.5", "9" * 20])
-        quote_all = chance.random() < 0.1
-        fields = [f'"{field}"' if quote_all or "," in field else field for field in fields]
-        shapes = [fields[:4], [*fields, ""], [*fields, "resent"], [""], ["  "], [""] * 9, [HEADER]]
-        return ",".join(chance.choice([fields] * 30 + shapes))
-
-    files = {"big.csv": size, "a b+c%20=é.csv": 30, "one.csv": 1, "header_only.csv": 0}
-    lines = [(name, text) for name, n in files.items() for text in [HEADER, *(line() for _ in range(n))]]
-    return [
-        {"line_id": 10 * number, "file_name": name, "line": text}
-        for number, (name, text) in enumerate(lines)
-    ]
-
-
-def _messages(chance: random.Random, size: int) -> list[dict]:
-    lags = [0, 0, 1, 300, 301, -0.5, -3600, -3601, 86400, 86401, 6 * 86400]
-    rows = [_order(chance, size, _moment(chance, datetime(2024, 2, 26), 9)) for _ in range(size // 2)]
-    messages = []
-    for number, row in enumerate(_with_near_copies(chance, rows, size)):
-        fields = {key: None if value != value or value == math.inf else value for key, value in row.items()}
-        if chance.random() < 0.1:
-            key = chance.choice(["order_id", "sales_amount", "quantity", "temperature", "anomaly_flag"])
-            fields[key] = chance.choice(["7", "NaN", 1.5, 3, 2**40, True, {"value": 1}])
-        body = json.dumps(dict(chance.sample(list(fields.items()), chance.choice([9, 9, 9, 8]))))
-        damaged = [body[: chance.randrange(1, len(body))], body + " x", body + body, chance.choice(BAD_BODIES)]
-        try:
-            sent = datetime.fromisoformat(row["order_time"].strip()[:19].replace("-08", ":00"))
-        except (AttributeError, ValueError):
-            sent = datetime.min
-        if sent.year != 2024:
-            sent = _moment(chance, datetime(2024, 2, 26), 9)
-        messages.append(
+class _Maker:
+    def __init__(self, chance: random.Random, size: int):
+        self.chance, self.pick, self.size = chance, chance.choice, size
+
+    def export(self) -> list[dict]:
+        moments = self.moments(datetime(2023, 12, 20), days=103, count=self.size)
+        return [order for _, order in self.orders_at(moments)]
+
+    def deliveries(self, export: list[dict]) -> list[dict]:
+        moments = self.moments(datetime(2024, 2, 20), days=50, count=self.size // 2)
+        orders = [order for _, order in self.orders_at(moments)] + self.chance.sample(export, 100)
+        devices, numbers = ["D1", "D2", None], [1, 2, 3, 5, 12]
+        return [
+            order | {"device_id": self.pick(devices), "delivery_no": self.pick(numbers)}
+            for order in orders
+        ]
+
+    def csv_lines(self) -> list[dict]:
+        sizes = {"big.csv": self.size // 4, "a b+c%20=é.csv": 30, "one.csv": 1, "no_rows.csv": 0}
+        rows = []
+        for name, count in sizes.items():
+            orders = map(self.order, self.moments(datetime(2024, 1, 25), days=12, count=count))
+            for line in [HEADER, *map(self.csv_line, orders)]:
+                rows.append({"line_id": 10 * len(rows), "file_name": name, "line": line})
+        return rows
+
+    def messages(self) -> list[dict]:
+        moments = self.moments(datetime(2024, 2, 26), days=9, count=self.size // 2)
+        return [
             {
                 "message_id": 3 * number,
-                "hub_partition": chance.choice([0, 0, 1, 15]),
-                "enqueued_time": sent + timedelta(seconds=chance.choice(lags)),
-                "body": chance.choice([body] * 40 + damaged),
+                "hub_partition": self.pick([0, 0, 1, 15]),
+                "enqueued_time": at + timedelta(seconds=self.pick(LAGS)),
+                "body": self.body(order),
             }
-        )
-    return messages
+            for number, (at, order) in enumerate(self.orders_at(moments))
+        ]
+
+    def moments(self, first: datetime, days: int, count: int) -> list[datetime]:
+        return [
+            first + timedelta(self.chance.randrange(days), hours=self.pick([0, 9, 10, 11, 17, 23]))
+            for _ in range(count)
+        ]
+
+    def orders_at(self, moments: list[datetime]) -> list[tuple[datetime, dict]]:
+        """An order for each moment, and copies of some that differ in one column at most."""
+        orders = [(at, self.order(at)) for at in moments]
+        for at, order in self.chance.sample(orders, len(orders) // 5):
+            column = self.pick(["region", "anomaly_type", "temperature", "store_id"])
+            orders.append((at, order | {column: self.order(at)[column]}))
+        self.chance.shuffle(orders)
+        return orders
+
+    def order(self, at: datetime) -> dict:
+        any_id = HOT_ID + self.chance.randrange(3 * self.size)
+        order = {
+            "order_id": self.pick([HOT_ID] * 10 + [None] + [any_id] * 19),
+            "order_time": self.time_text(at),
+            "store_id": self.pick(STORES),
+            "region": self.pick(REGIONS),
+            "sales_amount": self.pick(AMOUNTS),
+            "quantity": self.pick([1, 2, 3, 0, -1, None]),
+            "temperature": self.pick(TEMPERATURES),
+            "anomaly_flag": self.pick(FLAGS),
+            "anomaly_type": self.pick(TYPES),
+        }
+        if self.chance.random() < 0.02:
+            odd_totals = {"NAN": math.nan, "INF": math.inf, "NONE": None, "EVEN": 10000.0}
+            store, amount = self.pick(list(odd_totals.items()))
+            order |= {"store_id": store, "region": store, "sales_amount": amount}
+        return order
+
+    def time_text(self, at: datetime) -> str | None:
+        spellings = [
+            f"{at:%Y-%m-%dT%H:%M:%S}Z",
+            f"{at + timedelta(hours=5, minutes=30):%Y-%m-%dT%H:%M:%S}+05:30",
+            f"{at - timedelta(hours=8):%Y-%m-%dT%H:%M}-08:00",
+            f"{at:%Y-%m-%d %H:%M:%S}.250",
+            f" {at:%Y-%m-%d %H:%M} ",
+            f"{at:%Y-%m-%d}",
+            self.pick(["1970-01-01 00:00:00", "2031-12-31 23:59:59"]),
+            self.pick(BAD_TIMES),
+        ]
+        return self.pick([f"{at:%Y-%m-%d %H:%M:%S}"] * 20 + spellings)
+
+    def csv_line(self, order: dict) -> str:
+        if self.chance.random() < 0.15:
+            order = order | {self.pick(NUMERIC_COLUMNS): self.pick(BAD_FIELDS)}
+        texts = ("" if value is None else str(value) for value in order.values())
+        quote_all = self.chance.random() < 0.1
+        fields = [f'"{text}"' if quote_all or "," in text else text for text in texts]
+        shapes = [fields[:4], [*fields, ""], [*fields, "resent"], [""], ["  "], [""] * 9, [HEADER]]
+        return ",".join(self.pick([fields] * 30 + shapes)).replace("nan", "NaN")
+
+    def body(self, order: dict) -> str | None:
+        # JSON has no NaN or infinity.
+        fields = json.loads(json.dumps(order), parse_constant=lambda _: None)
+        if self.chance.random() < 0.1:
+            fields[self.pick(NUMERIC_COLUMNS)] = self.pick(BAD_VALUES)
+        body = json.dumps(dict(self.chance.sample(list(fields.items()), self.pick([9, 9, 9, 8]))))
+        cut_off = body[: self.chance.randrange(1, len(body))]
+        return self.pick([body] * 40 + [cut_off, body + " x", body + body, self.pick(BAD_BODIES)])

@@ -15,6 +15,8 @@ from storepulse.plans.silver import clean
 from storepulse.session import small_frame
 from storepulse.sources.messages import MESSAGE_SCHEMA
 
+Rows = DataFrame | Iterable[Sequence]
+
 ORDER_DDL = (
     "order_id bigint, order_time string, store_id string, region string, sales_amount double, "
     "quantity int, temperature double, anomaly_flag int, anomaly_type string"
@@ -54,10 +56,10 @@ def delivery(spark: SparkSession, number: int, records: Iterable[dict]) -> DataF
 
 def messages(spark: SparkSession, sent: Iterable[tuple[int, str, dict | str | None]]) -> DataFrame:
     """Hub messages from (message id, enqueued time, order or raw body)."""
-    rows = (
-        (number, 0, datetime.fromisoformat(at), json.dumps(body) if isinstance(body, dict) else body)
-        for number, at, body in sent
-    )
+    rows = []
+    for number, enqueued, body in sent:
+        text = json.dumps(body) if isinstance(body, dict) else body
+        rows.append((number, 0, datetime.fromisoformat(enqueued), text))
     return small_frame(spark, rows, MESSAGE_SCHEMA)
 
 
@@ -66,26 +68,20 @@ def failing(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, F.raise_error("made to fail").cast(df.schema[column].dataType))
 
 
-def rows_of(df: DataFrame) -> list[tuple]:
-    return in_order(df.collect())
-
-
-def in_order(rows: Iterable[Sequence]) -> list[tuple]:
+def rows_of(rows: Rows) -> list[tuple]:
     """Rows sorted by their exact values first, so that rounding errors cannot reorder them."""
 
     def key(row: tuple) -> tuple:
-        exact = [repr(None if isinstance(value, float) else value) for value in row]
-        floats = [(1, 0) if value != value else (0, value) for value in row if isinstance(value, float)]
-        return exact, [isinstance(value, float) for value in row], floats
+        exact = ["float" if isinstance(value, float) else repr(value) for value in row]
+        floats = [value for value in row if isinstance(value, float)]
+        return exact, [(1, 0) if math.isnan(value) else (0, value) for value in floats]
 
-    return sorted(map(tuple, rows), key=key)
+    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=key)
 
 
-def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]):
+def assert_rows(actual: Rows, expected: Rows) -> None:
     """Equal as multisets of rows, with NaN equal to NaN and floats equal up to rounding."""
-    found, wanted = (
-        rows_of(side) if isinstance(side, DataFrame) else in_order(side) for side in (actual, expected)
-    )
+    found, wanted = rows_of(actual), rows_of(expected)
     assert len(found) == len(wanted)
     for row, other in zip(found, wanted):
         assert len(row) == len(other) and all(map(_same, row, other)), f"{row} != {other}"
@@ -93,7 +89,7 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
 
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        both_nan = left != left and right != right
+        both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-7)
     return left == right
 

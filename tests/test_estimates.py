@@ -29,12 +29,14 @@ def test_distinct_estimates_are_close_at_every_level(spark, archive):
     for row in exact:
         rows, *estimated = found[row[:3]]
         assert rows == row[3]
-        assert all(abs(guess - true) <= max(2, 0.05 * true) for guess, true in zip(estimated, row[4:]))
+        for guess, true in zip(estimated, row[4:]):
+            assert abs(guess - true) <= max(2, 0.05 * true)
 
 
 def test_percentiles_lie_at_the_right_rank(spark, archive):
     values = defaultdict(list)
-    for row in cleaned_orders(spark, archive).withColumn("month", F.date_trunc("month", "order_time")).collect():
+    silver = cleaned_orders(spark, archive).withColumn("month", F.date_trunc("month", "order_time"))
+    for row in silver.collect():
         for measure in ("sales_amount", "temperature"):
             if row[measure] is not None and math.isfinite(row[measure]):
                 values[row.region, row.month, measure].append(row[measure])
@@ -49,23 +51,25 @@ def test_percentiles_lie_at_the_right_rank(spark, archive):
 
 
 def test_heavy_stores_are_exact_while_all_stores_fit_the_sketch(spark, archive):
-    stores = [row.store_id for row in Archive(spark, archive).orders().collect() if row.store_id is not None]
-    counts = Counter(stores)
+    counts = Counter(row.store_id for row in Archive(spark, archive).orders().collect())
+    del counts[None]
     found = sorted(jobs.approx_heavy_stores(spark, archive).collect())
     assert [row.heavy_rank for row in found] == list(range(1, 11))
     assert [row.est_rows for row in found] == [count for _, count in counts.most_common(10)]
-    assert all(counts[row.store_id] == row.est_rows and row.total_rows == len(stores) for row in found)
+    assert all(row.est_rows == counts[row.store_id] for row in found)
+    assert {row.total_rows for row in found} == {counts.total()}
 
 
 def test_heavy_stores_stand_out_from_more_stores_than_the_sketch_holds(spark):
     store = F.when(F.col("id") % 3 == 0, F.col("id") % 30).otherwise(F.col("id") + 100)
-    found = estimates.heavy_stores(spark.range(300_000).select(store.cast("string").alias("store_id")))
+    feed = spark.range(300_000).select(store.cast("string").alias("store_id"))
+    found = estimates.heavy_stores(feed)
     assert {int(row.store_id) for row in found.collect()} == set(range(0, 30, 3))
     assert all(abs(row.est_rows - 10_000) <= 300 for row in found.collect())
 
 
 def test_ten_stores_are_named_even_if_none_stands_out(spark):
-    found = estimates.heavy_stores(spark.range(100_000).select(F.col("id").cast("string").alias("store_id")))
+    found = estimates.heavy_stores(spark.range(100_000).selectExpr("string(id) AS store_id"))
     assert len({row.store_id for row in found.collect()}) == 10
 
 
@@ -80,7 +84,8 @@ def test_the_sample_is_weighted_fair_and_repeatable(spark, archive):
         drawn = sorted((row for row in sample if row[:2] == stratum), key=lambda row: row.order_id)
         assert [row.draw_no for row in drawn] == list(range(1, min(len(ids), 100) + 1))
         assert {row.order_id for row in drawn} <= set(ids)
-        assert {(row.stratum_rows, row.weight) for row in drawn} == {(len(ids), len(ids) / len(drawn))}
+        assert {row.stratum_rows for row in drawn} == {len(ids)}
+        assert {row.weight for row in drawn} == {len(ids) / len(drawn)}
         if len(ids) > 100:
             assert 30 <= sum(row.order_id < statistics.median(ids) for row in drawn) <= 70
     assert_rows(estimates.stratified_sample(silver.repartition(5)), sample)

@@ -91,10 +91,10 @@ def test_labels_keep_their_spaces(spark):
 
 
 def test_numbers_are_parsed_only_as_their_own_type(spark):
-    whole = [("7", 7), ("-007", -7), ("1.5", None), ("1e2", None), ("3000000000", None), ("٣", None)]
-    check(spark, parse_number("value", IntegerType()), "string", whole)
-    real = [("1.5", 1.5), ("-.5e1", -5.0), ("7", 7.0), ("19,90", None), ("1d", None), ("0x1p3", None)]
-    check(spark, parse_number("value", DoubleType()), "string", real)
+    whole = {"7": 7, "-007": -7} | dict.fromkeys(["1.5", "1.0", "1e2", "3000000000", "٣", ""])
+    check(spark, parse_number("value", IntegerType()), "string", whole.items())
+    real = {"1.5": 1.5, "-.5e1": -5.0, "7.": 7.0} | dict.fromkeys(["19,90", "1d", "0x1p3", ""])
+    check(spark, parse_number("value", DoubleType()), "string", real.items())
     check(spark, F.isnan(parse_number("value", DoubleType())), "string", [("NaN", True)])
 
 

@@ -66,7 +66,9 @@ any_orders = st.lists(
     st.builds(
         order,
         st.sampled_from([1, 2, 3, None]),
-        order_time=st.sampled_from(["2024-01-31 23:00", "2024-02-01T00:00+01:00", "2024-02-02", "x"]),
+        order_time=st.sampled_from(
+            ["2024-01-31 23:00", "2024-02-01T00:00+01:00", "2024-02-02", "junk"]
+        ),
         store_id=st.sampled_from(["S1", "S2", None]),
         region=st.sampled_from(["north", "North", None]),
         sales_amount=st.sampled_from([-2.5, 10.0, 60000.0, None]),
@@ -76,7 +78,11 @@ any_orders = st.lists(
     max_size=12,
 )
 few_examples = settings(
-    max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck)
+    max_examples=6,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=list(HealthCheck),
 )
 
 
@@ -150,8 +156,8 @@ def test_a_strict_run_keeps_the_old_silver(spark, warehouse):
 
 
 def test_ties_go_by_the_values_as_received(spark):
-    copies = [order(1, region="north", sales_amount=1.0), order(1, region="North", sales_amount=2.0)]
-    assert_rows(silver.clean(orders(spark, copies)).select("region", "sales_amount"), [("NORTH", 2.0)])
+    copies = [order(1, region="north", quantity=1), order(1, region="North", quantity=2)]
+    assert_rows(silver.clean(orders(spark, copies)).select("region", "quantity"), [("NORTH", 2)])
 
 
 def test_further_columns_and_exact_money_pass_through(spark):
@@ -171,7 +177,8 @@ def test_a_store_without_sales_adds_only_its_weight(spark):
 def test_gold_reads_only_the_columns_it_needs_and_shuffles_once(spark, warehouse):
     warehouse.table(schema.SILVER).overwrite(silver.clean(orders(spark, [order(1)])))
     stored = warehouse.read(schema.SILVER)
-    assert "ReadSchema: struct<store_id:string,sales_amount:double>" in plan_of(gold.store_performance(stored))
+    two_columns = "ReadSchema: struct<store_id:string,sales_amount:double>"
+    assert two_columns in plan_of(gold.store_performance(stored))
     for build in (gold.monthly_sales, gold.anomaly_trend, gold.anomaly_impact):
         assert plan_of(build(stored)).count("Exchange") == 1
 

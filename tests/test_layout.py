@@ -3,7 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,7 +51,7 @@ def share_of_files_read(files):
     """For a filter on one row's value, the mean share of files that min and max cannot rule out."""
     files = [[value for value in values if value is not None] for values in files]
     ranges = [(min(values), max(values)) for values in files if values]
-    hits = [sum(low <= value <= high for low, high in ranges) for values in files for value in values]
+    hits = [sum(low <= value <= high for low, high in ranges) for value in chain(*files)]
     return sum(hits) / len(hits) / len(files)
 
 
@@ -132,7 +132,8 @@ def test_the_store_table_is_clustered_on_its_sales(spark, archive):
 
 def test_z_order_lets_either_column_skip_files(spark, sample_archive):
     clustered = jobs.zorder_by_columns(spark, sample_archive)
-    assert_matches_sql(clustered.drop("file_no"), sample_archive, expected.composed("anomaly_trend"))
+    rows = clustered.drop("file_no")
+    assert_matches_sql(rows, sample_archive, expected.composed("anomaly_trend"))
     sizes = Counter(row.file_no for row in clustered.select("file_no").collect())
     assert len(sizes) >= 16 and max(sizes.values()) <= sizes.total() / 4
     for column in ("store_id", "day"):

@@ -46,8 +46,9 @@ def test_deliveries_may_come_in_any_order_and_again(spark, warehouse, delivered,
     merge.start_silver(warehouse, silver_orders(spark, EXPORT))
     for offered in (delivered[1], delivered[0], delivered[0]):
         deliveries.merge_deliveries(warehouse, offered)
-    assert_rows(warehouse.read(schema.SILVER), final_rows)
-    assert warehouse.read(schema.SILVER).columns == [*schema.SILVER_COLUMNS, "device_id", "delivery_no"]
+    merged = warehouse.read(schema.SILVER)
+    assert_rows(merged, final_rows)
+    assert merged.columns == [*schema.SILVER_COLUMNS, "device_id", "delivery_no"]
 
 
 @pytest.mark.parametrize("grain", ["month", "day"])
@@ -173,5 +174,6 @@ def test_stale_gold_is_reported(spark):
     assert_rows(gold_mismatches(current, published), [])
     changed = [*EXPORT[1:], order(9)]
     stale = reconcile_layers(orders(spark, changed), silver_orders(spark, changed))
-    wanted = [("NORTH", datetime(2024, 1, 1), None, 10.0), ("NORTH", datetime(2024, 3, 1), 30.0, 20.0)]
+    january, march = datetime(2024, 1, 1), datetime(2024, 3, 1)
+    wanted = [("NORTH", january, None, 10.0), ("NORTH", march, 30.0, 20.0)]
     assert_rows(gold_mismatches(stale, published), wanted)

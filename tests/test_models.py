@@ -2,9 +2,9 @@
 
 import math
 import random
-import statistics
-from collections import Counter, defaultdict
+from collections import Counter
 from datetime import date, datetime, timedelta
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -13,162 +13,92 @@ from pyspark.sql import functions as F
 from storepulse import expected
 from storepulse.models import faults, jobs, outliers, sales, sensors, stores
 from storepulse.plans.from_archive import cleaned_orders
+from tests import brute_force
 from tests.support import assert_rows, order, rows_of, run_sql, silver_orders
 
 FAULT_CUTOFF = datetime(2024, 3, 1)
 
 
-def is_finite(value):
-    return value is not None and math.isfinite(value)
-
-
 def silver_rows(spark, archive):
     return cleaned_orders(spark, archive).collect()
 
 
-def clip(readings):
-    kept, passes = readings, 0
-    for _ in range(10):
-        mean, spread = statistics.fmean(kept), statistics.pstdev(kept)
-        inside = [value for value in kept if abs(value - mean) <= 3 * spread + 1e-6]
-        if len(inside) == len(kept):
-            break
-        kept, passes = inside, passes + 1
-    return len(readings), len(kept), passes, statistics.fmean(kept), statistics.pstdev(kept)
-
-
-def clipped(rows):
-    readings = defaultdict(list)
-    for row in rows:
-        if row.store_id is not None and is_finite(row.temperature):
-            readings[row.store_id].append(row.temperature)
-    return [(store, *clip(values)) for store, values in readings.items()]
+def numbered(spark, records):
+    """Silver orders from their values, each with an id of its own."""
+    return silver_orders(spark, [order(index, **values) for index, values in enumerate(records)])
 
 
 def test_clipping(spark, archive):
-    assert_rows(jobs.temperature_baseline_clipping(spark, archive), clipped(silver_rows(spark, archive)))
+    wanted = brute_force.clipped_baselines(silver_rows(spark, archive))
+    assert_rows(jobs.temperature_baseline_clipping(spark, archive), wanted)
 
 
 def test_clipping_stops_after_ten_passes_and_splits_large_histograms(spark):
     readings = {"ladder": [19.1] * 30 + [100.0**power for power in range(1, 14)], "flat": [0.1] * 3}
-    pairs = [(store, value) for store, values in readings.items() for value in values]
-    silver = silver_orders(spark, [order(n, store_id=s, temperature=t) for n, (s, t) in enumerate(pairs)])
-    wanted = clipped(silver.collect())
+    silver = numbered(
+        spark,
+        ({"store_id": name, "temperature": value} for name in readings for value in readings[name]),
+    )
+    wanted = list(brute_force.clipped_baselines(silver.collect()))
     assert max(row[3] for row in wanted) == 10
     assert_rows(sensors.clipped_baselines(silver), wanted)
     assert_rows(sensors.clipped_baselines(silver, max_values_per_task=5), wanted)
 
 
-def drift(rows):
-    days = defaultdict(lambda: defaultdict(list))
-    for row in rows:
-        if row.store_id is not None and row.order_time and row.anomaly_flag == 0 and is_finite(row.temperature):
-            days[row.store_id][row.order_time.date()].append(row.temperature)
-    for store, readings in days.items():
-        medians = [(day, statistics.median(readings[day])) for day in sorted(readings)]
-        if len(medians) > 28:
-            baseline, up, down, alarm = statistics.median(m for _, m in medians[:28]), 0, 0, (None, None)
-            for day, median in medians[28:]:
-                step = min(5, max(-5, median - baseline))
-                up, down = max(0, up + step - 2), max(0, down - step - 2)
-                if max(up, down) > 20.001:
-                    alarm = (day, "up" if up > down else "down")
-                    break
-            yield (store, len(medians), baseline, *alarm)
-
-
 def test_drift_alarms(spark, archive):
-    assert_rows(jobs.sensor_drift_alarms(spark, archive), drift(silver_rows(spark, archive)))
+    wanted = brute_force.drift_alarms(silver_rows(spark, archive))
+    assert_rows(jobs.sensor_drift_alarms(spark, archive), wanted)
 
 
 def test_drift_is_found_in_both_directions_but_not_on_the_threshold(spark):
-    later = {"up": [23.1] * 15, "down": [30.0] * 3 + [5.0] * 12, "exactly": [23.1] + [22.9] + [23.0] * 8}
+    later = {"up": [23.1] * 15, "down": [30.0] * 3 + [5.0] * 12, "edge": [23.1, 22.9] + [23.0] * 8}
+    days = [str(date(2024, 1, 1) + timedelta(2 * n)) for n in range(50)]
     records = [
-        order(1000 * s + n, store_id=store, order_time=str(date(2024, 1, 1) + timedelta(2 * n)), temperature=t)
-        for s, (store, values) in enumerate(later.items())
-        for n, t in enumerate([19.0] * 28 + values)
+        {"store_id": store, "order_time": day, "temperature": reading}
+        for store, readings in later.items()
+        for day, reading in zip(days, [19.0] * 28 + readings)
     ]
-    silver = silver_orders(spark, records)
+    silver = numbered(spark, records)
     found = sensors.drift_alarms(silver)
-    assert_rows(found, drift(silver.collect()))
-    assert_rows(found.select("store_id", "direction"), [("up", "up"), ("down", "down"), ("exactly", None)])
+    assert_rows(found, brute_force.drift_alarms(silver.collect()))
+    directions = [("up", "up"), ("down", "down"), ("edge", None)]
+    assert_rows(found.select("store_id", "direction"), directions)
 
 
 def test_tier_refit(spark, archive):
-    _, rows = run_sql(archive, expected.composed("store_performance"))
-    rows = [row for row in rows if row[0] is not None and is_finite(row[1]) and round(row[1], 2) > 0]
-    sizes, tiers = [math.log(row[1]) for row in rows], [row[2] for row in rows]
-
-    def centres():
-        present = [tier for tier in ("Low", "Medium", "High") if tier in tiers]
-        return {tier: statistics.fmean(s for s, t in zip(sizes, tiers) if t == tier) for tier in present}
-
-    for _ in range(20):
-        at = centres()
-        tiers = [min(at, key=lambda tier: abs(size - at[tier])) for size in sizes]
-    wanted = [(*row, tier, math.exp(centres()[tier])) for row, tier in zip(rows, tiers)]
-    assert_rows(jobs.store_tier_refit(spark, archive), wanted)
+    _, totals = run_sql(archive, expected.composed("store_performance"))
+    assert_rows(jobs.store_tier_refit(spark, archive), brute_force.refit_tiers(totals))
 
 
 def test_expected_sales(spark, archive):
-    _, rows = run_sql(archive, expected.composed("anomaly_trend"))
-    rows = [r for r in rows if r[0] is not None and r[1] and is_finite(r[4]) and round(r[4], 2) > 0]
-    normal = [(s, d, amount) for s, d, system, temp, amount in rows if max(system or 0, temp) <= 0]
-
-    def factors(own, other_factors):
-        totals, exposure = Counter(), Counter()
-        for row in normal:
-            totals[row[own]] += row[2]
-            exposure[row[own]] += other_factors[row[1 - own]]
-        return {key: totals[key] / exposure[key] for key in totals}
-
-    by_day = {day: 1.0 for _, day, _ in normal}
-    for _ in range(10):
-        by_store = factors(0, by_day)
-        by_day = factors(1, by_store)
-    wanted = [
-        (s, d, amount, by_store[s] * by_day[d] if s in by_store and d in by_day else None)
-        for s, d, system, temp, amount in rows
-        if max(system or 0, temp) > 0
-    ]
-    assert_rows(jobs.expected_sales_fit(spark, archive), wanted)
-
-
-def least_squares(rows):
-    regions = defaultdict(list)
-    for row in rows:
-        if row.store_id is not None and row.anomaly_flag is not None and is_finite(row.sales_amount):
-            regions[row.region].append(row)
-    for region, members in regions.items():
-        names = sorted({row.store_id for row in members})
-        design = np.array(
-            [[r.anomaly_flag > 0, r.is_temp_anomaly, *(r.store_id == n for n in names)] for r in members],
-            dtype=float,
-        )
-        fit, _, rank, _ = np.linalg.lstsq(design, [row.sales_amount for row in members])
-        effects = fit[:2].tolist() if rank == design.shape[1] else [None, None]
-        yield (region, len(members), len(names), *effects)
+    _, trend = run_sql(archive, expected.composed("anomaly_trend"))
+    assert_rows(jobs.expected_sales_fit(spark, archive), brute_force.expected_sales(trend))
 
 
 def test_anomaly_effects(spark, archive):
-    assert_rows(jobs.anomaly_effect_regression(spark, archive), least_squares(silver_rows(spark, archive)))
+    wanted = brute_force.anomaly_effects(silver_rows(spark, archive))
+    assert_rows(jobs.anomaly_effect_regression(spark, archive), wanted)
 
 
 def test_effects_that_cannot_be_told_apart_are_null(spark):
-    cells = {"together": [(0, 0), (1, 1)], "opposed": [(1, 0), (0, 1)], "flag only": [(0, 0), (1, 0)]}
+    states = {
+        "together": [(0, 19.0), (1, 40.0)],
+        "opposed": [(1, 19.0), (0, 40.0)],
+        "flag only": [(0, 19.0), (1, 19.0)],
+    }
     records = [
-        order(100 * r + n, region=region, anomaly_flag=flag, temperature=19.0 + 30 * hot, sales_amount=n / 7)
-        for r, (region, pairs) in enumerate(cells.items())
-        for n, (flag, hot) in enumerate(pairs * 3 + pairs[:1])
+        {"region": region, "anomaly_flag": flag, "temperature": reading, "sales_amount": n / 7}
+        for region, pairs in states.items()
+        for n, (flag, reading) in enumerate(pairs * 3 + pairs[:1])
     ]
-    effects = sales.anomaly_effects(silver_orders(spark, records))
+    effects = sales.anomaly_effects(numbered(spark, records))
     assert_rows(effects.select("flag_effect", "temp_effect"), [(None, None)] * 3)
 
 
 def test_segments_are_tight_and_stable(spark, sample_archive):
     rows = jobs.store_segments(spark, sample_archive).collect()
-    counts = Counter(row.store_id for row in silver_rows(spark, sample_archive) if row.store_id is not None)
-    sizes = [(store, math.log(count)) for store, count in counts.items() if count >= 30]
+    counts = Counter(row.store_id for row in silver_rows(spark, sample_archive))
+    sizes = [(store, math.log(n)) for store, n in counts.items() if store is not None and n >= 30]
     assert_rows([row[:2] for row in rows], sizes)
     points, segment = np.array([row[1:5] for row in rows]), np.array([row.segment for row in rows])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -181,22 +111,24 @@ def test_segments_are_tight_and_stable(spark, sample_archive):
 
 @pytest.mark.parametrize("store_count", [0, 1, 3])
 def test_few_stores_still_get_a_segment(spark, store_count):
-    records = [order(100 * s + n, store_id=f"S{s}") for s in range(store_count) for n in range(30 + s)]
-    found = stores.segments(silver_orders(spark, records)).collect()
+    records = [{"store_id": f"S{n}"} for n in range(store_count) for _ in range(30 + n)]
+    found = stores.segments(numbered(spark, records)).collect()
     assert len(found) == store_count and all(0 <= row.segment <= 3 for row in found)
 
 
-def test_the_forecast_covers_every_active_store_and_day(spark, archive):
+def test_the_forecast_covers_every_active_store_and_beats_repeating_last_week(spark, archive):
     daily, active = Counter(), set()
     for row in silver_rows(spark, archive):
         if row.store_id is not None and row.order_time:
             day = row.order_time.date()
-            daily[row.store_id, day] += row.sales_amount if is_finite(row.sales_amount) else 0.0
+            if brute_force.is_finite(row.sales_amount):
+                daily[row.store_id, day] += row.sales_amount
             if date(2024, 2, 5) <= day <= date(2024, 3, 3):
                 active.add(row.store_id)
     found = jobs.store_sales_forecast(spark, archive).collect()
     days = [date(2024, 3, 4) + timedelta(n) for n in range(28)]
-    assert_rows([row[:3] for row in found], [(s, d, float(daily[s, d])) for s in active for d in days])
+    actual = [(store, day, float(daily[store, day])) for store in active for day in days]
+    assert_rows([row[:3] for row in found], actual)
     assert all(0 <= row.forecast_sales < math.inf for row in found)
     last_week = {day: date(2024, 2, 26) + timedelta(day.weekday()) for day in days}
     naive = sum(abs(row.actual_sales - daily[row.store_id, last_week[row.day]]) for row in found)
@@ -204,17 +136,11 @@ def test_the_forecast_covers_every_active_store_and_day(spark, archive):
 
 
 def test_the_forecast_does_not_peek(spark, sample_archive):
-    silver = cleaned_orders(spark, sample_archive)
-    earlier = silver.where(F.col("order_time") < datetime(2024, 3, 4))
-    blind, sighted = (sales.forecast(df, jobs.FORECAST_CUTOFF).drop("actual_sales") for df in (earlier, silver))
-    assert_rows(blind, sighted)
+    def forecast(silver):
+        return sales.forecast(silver, jobs.FORECAST_CUTOFF).drop("actual_sales")
 
-
-def area_under_curve(labels, scores):
-    scores, labels = np.array(scores, dtype=float), np.array(labels)
-    negatives = np.sort(scores[labels == 0])
-    below, up_to = (np.searchsorted(negatives, scores[labels == 1], side) for side in ("left", "right"))
-    return (below + up_to).mean() / 2 / len(negatives)
+    silver = cleaned_orders(spark, sample_archive)
+    assert_rows(forecast(silver.where("order_time < '2024-03-04'")), forecast(silver))
 
 
 def test_fault_scores_beat_the_fixed_limits_on_later_orders(spark, sample_archive):
@@ -224,14 +150,18 @@ def test_fault_scores_beat_the_fixed_limits_on_later_orders(spark, sample_archiv
         if row.order_id is not None and row.order_time and row.order_time >= FAULT_CUTOFF
     }
     found = jobs.anomaly_flag_classifier(spark, sample_archive).collect()
-    labels = [(key, None if r.anomaly_flag is None else int(r.anomaly_flag > 0)) for key, r in later.items()]
-    assert_rows([row[:2] for row in found], labels)
-    known = [row for row in found if row.label is not None]
-    limits = area_under_curve([r.label for r in known], [later[r.order_id].is_temp_anomaly for r in known])
-    assert area_under_curve([r.label for r in known], [r.score for r in known]) > limits + 0.1
+    flags = {order_id: row.anomaly_flag for order_id, row in later.items()}
+    wanted = [(key, None if flag is None else int(flag > 0)) for key, flag in flags.items()]
+    assert_rows([row[:2] for row in found], wanted)
+    ids, labels, scores = zip(*(row for row in found if row.label is not None))
+    limits = brute_force.area_under_curve(labels, [later[key].is_temp_anomaly for key in ids])
+    assert brute_force.area_under_curve(labels, scores) > limits + 0.1
 
 
 def test_fault_scores_depend_neither_on_later_flags_nor_on_partitioning(spark, awkward_archive):
+    def scores(silver):
+        return rows_of(faults.flag_scores(silver, jobs.FAULT_CUTOFF).drop("label"))
+
     silver = cleaned_orders(spark, awkward_archive)
     is_later = F.col("order_time") >= FAULT_CUTOFF
     altered = silver.repartition(5).withColumns(
@@ -240,8 +170,9 @@ def test_fault_scores_depend_neither_on_later_flags_nor_on_partitioning(spark, a
             "anomaly_type": F.when(is_later, "x").otherwise(F.col("anomaly_type")),
         }
     )
-    first, second = (rows_of(faults.flag_scores(df, jobs.FAULT_CUTOFF).drop("label")) for df in (silver, altered))
-    assert first == second and all(0 <= score <= 1 for _, score in first)
+    found = scores(silver)
+    assert found == scores(altered)
+    assert all(0 <= score <= 1 for _, score in found)
 
 
 def test_types_are_predicted_for_the_right_orders(spark, archive, sample_archive):
@@ -251,7 +182,7 @@ def test_types_are_predicted_for_the_right_orders(spark, archive, sample_archive
         if row.order_id is not None and row.order_time and (row.anomaly_flag or 0) > 0
     ]
     past = Counter(row.anomaly_type.lower() for row in flagged if row.order_time < FAULT_CUTOFF)
-    classes = {kind for kind, count in past.items() if kind != "none" and 100 * count >= past.total()}
+    classes = {kind for kind, count in past.items() if 100 * count >= past.total()} - {"none"}
     wanted = [
         (row.order_id, kind if kind in classes else None)
         for row in flagged
@@ -261,39 +192,39 @@ def test_types_are_predicted_for_the_right_orders(spark, archive, sample_archive
     assert_rows([row[:2] for row in found], wanted)
     assert {row.predicted_type for row in found} <= classes
     if archive == sample_archive:
-        known = [row for row in found if row.known_type]
-        assert sum(row.known_type == row.predicted_type for row in known) > 0.7 * len(known)
+        assert fmean(row.known_type == row.predicted_type for row in found if row.known_type) > 0.7
 
 
 def test_without_history_there_are_scores_but_no_types(spark):
-    silver = silver_orders(spark, [order(1, anomaly_flag=1, anomaly_type="PowerDip", store_id=None)])
-    assert_rows(faults.flag_scores(silver, jobs.FAULT_CUTOFF), [(1, 1, 0.5)])
-    assert_rows(faults.impute_types(silver, jobs.FAULT_CUTOFF), [(1, None, None)])
+    silver = numbered(spark, [{"anomaly_flag": 1, "anomaly_type": "PowerDip", "store_id": None}])
+    assert_rows(faults.flag_scores(silver, jobs.FAULT_CUTOFF), [(0, 1, 0.5)])
+    assert_rows(faults.impute_types(silver, jobs.FAULT_CUTOFF), [(0, None, None)])
 
 
 def test_planted_faults_that_no_flag_reports_rank_first(spark):
     chance = random.Random(3)
     planted = {("S1", 20): {"temperature": 31.0}, ("S2", 7): {"sales_amount": 1.0}}
-    records = []
+    records = [{"store_id": "too new", "temperature": math.nan}]
     for store, usual in (("S0", 5.0), ("S1", 19.0), ("S2", 28.0)):
         for day in range(1, 31):
             for _ in range(chance.randint(3, 6)):
                 units = chance.randint(1, 4)
                 values = {
+                    "store_id": store,
+                    "order_time": f"2024-03-{day:02d}",
                     "quantity": units,
                     "sales_amount": units * chance.uniform(9, 11),
                     "temperature": chance.choice([usual + chance.gauss(0, 1)] * 20 + [None]),
                 }
-                values |= planted.get((store, day), {})
-                records.append(order(len(records), store_id=store, order_time=f"2024-03-{day:02d}", **values))
-    records.append(order(len(records), store_id="too new", temperature=math.nan))
-    ranked = sorted(outliers.unusual_days(silver_orders(spark, records)).collect())
+                records.append(values | planted.get((store, day), {}))
+    ranked = sorted(outliers.unusual_days(numbered(spark, records)).collect())
     assert [row.unusual_rank for row in ranked] == list(range(1, 91))
-    top = {(row.store_id, row.day.day, row.main_signal, row.main_z > 0, row.is_reported) for row in ranked[:2]}
-    assert top == {("S1", 20, "temperature", True, False), ("S2", 7, "unit_price", False, False)}
+    top = {(row.store_id, row.day.day, row.main_signal, row.main_z > 0) for row in ranked[:2]}
+    assert top == {("S1", 20, "temperature", True), ("S2", 7, "unit_price", False)}
+    assert not any(row.is_reported for row in ranked[:2])
 
 
 def test_unusual_days_are_mostly_days_with_a_real_fault(spark, sample_archive):
     ranked = sorted(jobs.unusual_store_days(spark, sample_archive).collect())
-    assert statistics.fmean(row.is_reported for row in ranked[:200]) > 0.7
-    assert statistics.fmean(row.is_reported for row in ranked) < 0.2
+    assert fmean(row.is_reported for row in ranked[:200]) > 0.7
+    assert fmean(row.is_reported for row in ranked) < 0.2

@@ -60,7 +60,8 @@ def test_running_max_reaches_over_slices_without_a_value(spark):
         for _, _, row_id, _, hit in group:
             marks += [row_id] * hit
             wanted.append((row_id, max(marks, default=None)))
-    assert_rows(ordered.running_max(marked, ["key"], ["time", "id"], "mark").select("id", "mark"), wanted)
+    found = ordered.running_max(marked, ["key"], ["time", "id"], "mark")
+    assert_rows(found.select("id", "mark"), wanted)
 
 
 def test_values_at_positions_are_exact(spark):
@@ -69,7 +70,8 @@ def test_values_at_positions_are_exact(spark):
     wanted = []
     for group in by_key(rows):
         times = sorted(row[1] for row in group)
-        wanted.append((group[0][0], len(times), times[0], times[math.ceil(len(times) / 3) - 1], times[-1]))
+        third = times[math.ceil(len(times) / 3) - 1]
+        wanted.append((group[0][0], len(times), times[0], third, times[-1]))
     assert_rows(ordered.values_at_positions(frame(spark, rows), ["key"], "time", positions), wanted)
 
 
@@ -96,7 +98,8 @@ def test_dedup_keeps_a_whole_row_and_treats_null_as_one_key(spark):
     with_map = df.withColumn("tags", F.create_map(F.lit("k"), "id"))
     kept = relational.dedup_by_key(with_map, ["id"]).drop("tags")
     assert_rows(kept, [(1, 1, "b"), (None, 9, "y")])
-    assert_rows(relational.dedup_by_key(df, ["id"], [F.desc("note")]), [(1, 1, "b"), (None, 9, "y")])
+    preferred = relational.dedup_by_key(df, ["id"], prefer=[F.asc_nulls_last("note")])
+    assert_rows(preferred, [(1, 2, "a"), (None, None, "x")])
 
 
 def test_dedup_reduces_copies_before_its_only_shuffle(spark):

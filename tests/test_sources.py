@@ -3,7 +3,6 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from storepulse import expected
 from storepulse.quality.quarantine import load_with_quarantine
@@ -44,9 +43,8 @@ def test_damaged_lines_keep_what_can_be_read(spark, tmp_path):
 def test_one_field_in_any_file_widens_a_type(spark, tmp_path):
     header = "small,large,real,huge,time,mixed,empty\n"
     (tmp_path / "a.csv").write_text(header + "1,1,1,1,2024-01-31 10:00,1,\n")
-    (tmp_path / "b.csv").write_text(
-        header + f"-2147483648,2147483648,NaN,{'9' * 30},2024-01-31T10:00:00Z,2024-01-31 10:00\n,2\n"
-    )
+    wider = f"-2147483648,2147483648,NaN,{'9' * 30},2024-01-31T10:00:00Z,2024-01-31 10:00\n"
+    (tmp_path / "b.csv").write_text(header + wider + ",2\n")
     assert_rows(
         infer_columns(spark, str(tmp_path)),
         [
@@ -69,7 +67,7 @@ def test_scanning_with_inference_keeps_every_field(spark, sample_archive):
     assert_rows(scanned.select("order_id", "sales_amount"), run_sql(sample_archive, sql)[1])
 
 
-def test_a_large_export_is_restored_in_parts_that_read_like_the_whole(spark, awkward_archive, tmp_path):
+def test_a_large_export_is_restored_in_parts(spark, awkward_archive, tmp_path):
     restore_export(Archive(spark, awkward_archive).csv_lines(), str(tmp_path), part_bytes=4000)
     parts = list((tmp_path / "file_name=big.csv").rglob("*.txt"))
     assert len(parts) > 5
@@ -89,7 +87,7 @@ def test_good_and_quarantined_lines_add_up_to_a_plain_load(spark, warehouse, awk
 
 
 def test_the_inventory_lists_data_files_only(spark, tmp_path):
-    contents = {"a b+c.csv": "12345", "sub/é%20.csv": "é", "empty.csv": "", "_SUCCESS": "x", ".crc": "x"}
+    contents = {"a b+c.csv": "12345", "sub/é%20.csv": "é", "empty.csv": "", "_log": "x", ".x": "x"}
     for name, text in contents.items():
         Path(tmp_path, name).parent.mkdir(exist_ok=True)
         Path(tmp_path, name).write_text(text, encoding="utf-8")
@@ -130,7 +128,7 @@ def test_bodies_are_parsed_once_however_they_are_filtered(spark, sample_archive)
 
 def test_kafka_records_get_distinct_message_ids(spark):
     at = datetime(2024, 3, 1)
-    rows = [(0, 1, at, "{}"), (1, 0, at, None), (1, 1, at, "é")]
-    records = small_frame(spark, rows, "partition int, offset bigint, timestamp timestamp, value string")
-    found = from_kafka_records(records.withColumn("value", F.encode("value", "UTF-8")), partitions=2)
+    rows = [(0, 1, at, b"{}"), (1, 0, at, None), (1, 1, at, "é".encode())]
+    ddl = "partition int, offset bigint, timestamp timestamp, value binary"
+    found = from_kafka_records(small_frame(spark, rows, ddl), partitions=2)
     assert_rows(found, [(2, 0, at, "{}"), (1, 1, at, None), (3, 1, at, "é")])

@@ -10,7 +10,7 @@ from storepulse.plans import gold
 from storepulse.plans.silver import clean
 from storepulse.sources.csv_export import HEADER
 from storepulse.sources.messages import stream_messages
-from storepulse.sources.warehouse import Table
+from storepulse.sources.warehouse import Table, Warehouse
 from storepulse.streaming import alerts, ingest, layers, monitors
 from tests.support import assert_rows, messages, order, silver_orders
 
@@ -111,8 +111,11 @@ def test_later_copies_compete_by_their_values_as_received(spark, warehouse):
     assert_rows(silver, silver_orders(spark, stored + later))
 
 
-@pytest.mark.parametrize("stop_at", [schema.SILVER, schema.ANOMALY_TREND])
-def test_all_layers_recover_from_a_stop_between_two_writes(spark, warehouse, monkeypatch, stop_at):
+@pytest.mark.parametrize(
+    "grain, stop_at", [("day", schema.SILVER), ("month", schema.ANOMALY_TREND)]
+)
+def test_all_layers_recover_from_a_stop_between_two_writes(spark, monkeypatch, grain, stop_at):
+    warehouse = Warehouse.temporary(spark, grain)
     first = [order(1, anomaly_flag=1), order(2, store_id="S2", region="South")]
     second = [order(2, order_time="2024-02-28 08:00"), order(3), order(3)]
     hub = Hub(warehouse, layers.maintain_all_layers)
@@ -141,7 +144,8 @@ def test_a_late_order_joins_two_incidents_across_a_month_end(warehouse):
         return order(order_id, order_time=time, anomaly_flag=1)
 
     hub = Hub(warehouse, alerts.track_incidents)
-    hub.send("2024-02-29 20:00", flagged(1, "2024-02-29 08:00"), flagged(2, "2024-02-29 20:00")).run()
+    hub.send("2024-02-29 20:00", flagged(1, "2024-02-29 08:00"), flagged(2, "2024-02-29 20:00"))
+    hub.run()
     hub.send("2024-03-01 08:00", flagged(3, "2024-03-01 08:00")).run()
     assert warehouse.read(alerts.INCIDENTS).count() == 3
     hub.send("2024-03-01 09:00", flagged(2, "2024-03-01 02:00")).run()
