@@ -13,6 +13,7 @@ import json
 import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,7 @@ from storepulse.folders import Folder
 from storepulse.functions.columns import ColumnOrName, as_column, quoted
 from storepulse.session import configure, scratch_folder
 from storepulse.sources import ddl
+from storepulse.sources.retention import OwnVersions
 
 LOAD = "stored_in_load"
 PERIOD = "stored_in_period"
@@ -39,16 +41,26 @@ class Warehouse:
     """The bronze, silver and gold schemas of one namespace, with their files under `root`.
 
     With namespace `shop`, the table `gold.monthly_sales` is `shop_gold.monthly_sales` in SQL.
-    `grain` is the period, `month` or `day`, that one correction makes a table rewrite.
+    `grain` is the period, `month` or `day`, that one correction makes a table rewrite. Files that
+    this object wrote and later replaced are removed after `keep_replaced`, which should exceed
+    the longest query.
     """
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = "", grain: str = "month"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        namespace: str = "",
+        grain: str = "month",
+        keep_replaced: timedelta = timedelta(hours=6),
+    ):
         if grain not in PERIOD_FORMATS:
             raise ValueError(f"grain must be one of {sorted(PERIOD_FORMATS)}, not {grain!r}")
         self.spark = configure(spark)
         self.root = Folder(spark, root)
         self.namespace = namespace
         self.grain = grain
+        self.versions = OwnVersions(spark, keep_replaced)
 
     @classmethod
     def temporary(cls, spark: SparkSession, grain: str = "month") -> Warehouse:
@@ -144,7 +156,7 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """Folders of earlier versions and abandoned writes, for a retention job to remove.
 
-        They are kept because a running query may still read them.
+        A run removes only what it wrote itself, so whatever outlives the run is listed here.
         """
         folder = self.folder
         in_use = [self.location(partition) for partition in self.partitions() or [None]]
@@ -176,14 +188,16 @@ class Table:
             properties |= {"period_from": period_from, "grain": self.warehouse.grain}
             self._install(rows.schema, self.folder.path, properties, PERIOD, written)
         elif current is None or current.partition_column:
-            self._install(rows.schema, self._stage(rows).path, properties)
+            written = {None: self._stage(rows).path}
+            self._install(rows.schema, written[None], properties)
         else:
-            written = self._stage(rows)
+            written = {None: self._stage(rows).path}
             if current.properties:
                 self._alter(ddl.unset_properties(current.properties))
             self._add_columns(added)
-            self._alter(f"SET LOCATION {ddl.text(written.path)}")
+            self._alter(f"SET LOCATION {ddl.text(written[None])}")
             self.set_properties(properties)
+        self.warehouse.versions.switched(self.name, written, whole_table=True)
 
     def attach(self, path: str) -> None:
         """Make existing Parquet data the table's content, without copying or owning it."""
@@ -250,13 +264,15 @@ class Table:
                 self._alter(f"DROP {ddl.partition(PERIOD, name)}")
         if new := {name: path for name, path in written.items() if name not in stored}:
             self._alter(ddl.add_partitions(PERIOD, new))
+        self.warehouse.versions.switched(self.name, {name: written.get(name) for name in periods})
 
     # Rearranging files
 
     def rewrite(self, df: DataFrame, partition: str | None, layout: str) -> None:
         """Switch a plain table, or one partition, to new files that hold the same rows."""
-        written = self._stage(df, layout=layout)
-        self._alter(f"{self._scope(partition)} SET LOCATION {ddl.text(written.path)}")
+        written = self._stage(df, layout=layout).path
+        self._alter(f"{self._scope(partition)} SET LOCATION {ddl.text(written)}")
+        self.warehouse.versions.switched(self.name, {partition: written})
 
     def has_layout(self, partition: str | None, layout: str) -> bool:
         """Whether the current files are those of a `rewrite` with this layout."""

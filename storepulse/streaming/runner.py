@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from storepulse.sources.warehouse import Table
 
 # No stream here waits for a watermark to emit rows, so a batch without data would write nothing.
 _QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# A query copies the session's settings as it starts, so two must not start at the same moment.
+_STARTING = threading.Lock()
 
 
 def start(
@@ -49,5 +52,5 @@ def start(
     settings = dict(_QUERY_SETTINGS)
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
-    with session_settings(stream.sparkSession, settings):
+    with _STARTING, session_settings(stream.sparkSession, settings):
         return writer.start()
