@@ -8,8 +8,6 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
-
 from storepulse import catalogue, schema
 from storepulse.plans import bronze, deliveries, merge, refresh
 from storepulse.session import build_session
@@ -91,12 +89,8 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session(args: argparse.Namespace) -> SparkSession:
-    return build_session(args.master)
-
-
 def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(_session(args), args.root, args.namespace, args.grain)
+    return Warehouse(build_session(args.master), args.root, args.namespace, args.grain)
 
 
 def _refresh(args: argparse.Namespace) -> None:
@@ -156,7 +150,9 @@ def _list_jobs(args: argparse.Namespace) -> None:
 
 def _run_job(args: argparse.Namespace) -> None:
     """Run one job on an archive."""
-    result = catalogue.jobs()[args.job](_session(args), args.archive)
+    # The job's tables are temporary, so they have no place in the shared metastore.
+    spark = build_session(args.master, {"spark.sql.catalogImplementation": "in-memory"})
+    result = catalogue.jobs()[args.job](spark, args.archive)
     if args.output:
         result.write.parquet(args.output)
     else:

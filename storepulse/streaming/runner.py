@@ -38,7 +38,9 @@ def start(
                 f"{target.name} is not in the catalog, but its stream has made progress; "
                 "resuming needs the metastore of the earlier runs"
             )
-        write(batch, f"batch-{batch_id:010d}")
+        # Batch numbers start over with a new checkpoint, and must not pass for stored loads then.
+        query_id = target.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        write(batch, f"{query_id}-{batch_id:010d}")
 
     checkpoint = target.warehouse.root / "checkpoints" / target.name
     trigger = {"processingTime": interval} if interval else {"availableNow": True}

@@ -70,6 +70,14 @@ def test_a_repeated_batch_adds_nothing_and_bronze_can_be_cleaned(warehouse):
     assert clean(landed.where("NOT is_malformed")).count() == 2
 
 
+def test_a_lost_checkpoint_repeats_messages_rather_than_skipping_new_ones(warehouse):
+    hub = Hub(warehouse, ingest.ingest_messages)
+    hub.send(at("10:00"), order(1)).run()
+    (warehouse.root / "checkpoints").remove()
+    hub.send(at("11:00"), order(2)).run()
+    assert_rows(warehouse.read(ingest.HUB_MESSAGES).select("order_id"), [(1,), (1,), (2,)])
+
+
 def test_a_stream_refuses_to_resume_without_its_table(spark, warehouse):
     hub = Hub(warehouse, ingest.ingest_messages)
     hub.send(at("10:00"), order(1)).run()
