@@ -37,7 +37,7 @@ def clipped_baselines(
     if large.isEmpty():
         return _clip(histogram, _attach_by_window, deviations, max_passes)
     return stack(
-        _clip(histogram.join(large, "store_id", how), attach, deviations, max_passes)
+        _clip(join_summary(histogram, large, ["store_id"], how), attach, deviations, max_passes)
         for how, attach in (("left_anti", _attach_by_window), ("left_semi", _attach_by_join))
     )
 

@@ -92,6 +92,12 @@ def test_runs_are_joined_across_slices(spark, hit_chance):
     assert_rows(found, wanted)
 
 
+def test_runs_shuffle_the_rows_twice_and_never_by_key_alone(spark):
+    plan = plan_of(ordered.find_runs(frame(spark, events(5)), ["key"], "time", "id", F.col("hit")))
+    pieces, slices, ranges = (line for line in plan.splitlines() if "Exchange" in line)
+    assert "_complete" in pieces and "_slice" in slices and "rangepartitioning" in ranges
+
+
 def test_dedup_keeps_a_whole_row_and_treats_null_as_one_key(spark):
     rows = [(1, 2, "a"), (1, 1, None), (1, 1, "b"), (None, None, "x"), (None, 9, "y")]
     df = small_frame(spark, rows, "id int, `rank.no` int, note string")
