@@ -1 +1 @@
-"""DataFrame building blocks that know nothing about orders."""
+"""Generic DataFrame building blocks, and jobs that show single steps on their own."""

@@ -11,7 +11,7 @@ from storepulse.folders import Folder
 from storepulse.session import configure, materialize
 from storepulse.sources.csv_export import HEADER, is_data_line
 
-CSV_PART_BYTES = 256 * 1024 * 1024
+CSV_PART_BYTES = 64 * 1024 * 1024
 
 
 class Archive:
