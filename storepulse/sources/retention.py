@@ -25,8 +25,14 @@ class OwnVersions:
         self._keep_for = keep_for.total_seconds()
         self._current: dict[str, dict[str | None, str]] = defaultdict(dict)
         self._replaced: deque[tuple[float, str]] = deque()
+        self._spared: set[str] = set()
         self._lock = threading.Lock()
 
+    def spare(self, path: str) -> None:
+        """Never remove anything at, above or below `path`, which a table has been attached to."""
+        with self._lock:
+            self._spared.add(path)
+
     def switched(
         self, table: str, locations: Mapping[str | None, str | None], whole_table: bool = False
     ) -> None:
@@ -41,4 +47,10 @@ class OwnVersions:
             self._replaced.extend((now, current.pop(key)) for key in outdated)
             current.update({key: path for key, path in locations.items() if path})
             while self._replaced and now - self._replaced[0][0] >= self._keep_for:
-                Folder(self._spark, self._replaced.popleft()[1]).remove()
+                _, path = self._replaced.popleft()
+                if not any(_overlap(path, spared) for spared in self._spared):
+                    Folder(self._spark, path).remove()
+
+
+def _overlap(one: str, other: str) -> bool:
+    return f"{one}/".startswith(f"{other}/") or f"{other}/".startswith(f"{one}/")

@@ -202,6 +202,7 @@ class Table:
     def attach(self, path: str) -> None:
         """Make existing Parquet data the table's content, without copying or owning it."""
         location = Folder(self.spark, path).path
+        self.warehouse.versions.spare(location)
         self._install(self.spark.read.parquet(location).schema, location)
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
