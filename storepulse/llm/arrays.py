@@ -36,8 +36,9 @@ def row_spans(offsets: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
 
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of strings or binaries that hold no null, without copying the bytes."""
-    _, offsets, data = strings.cast(pa.large_binary()).buffers()
-    offsets = np.frombuffer(offsets, np.int64)[strings.offset : strings.offset + len(strings) + 1]
+    wide = strings.cast(pa.large_binary())
+    _, offsets, data = wide.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 

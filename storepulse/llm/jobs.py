@@ -6,10 +6,21 @@ Where a result would hold whole texts or token lists, the job reports their dige
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storepulse.llm import exact_dedup, line_dedup, sharding, token_files, warc
+from storepulse.llm import (
+    byte_bpe,
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    line_dedup,
+    secret_scan,
+    sharding,
+    token_files,
+    toxicity,
+    warc,
+)
 from storepulse.llm.word_cache import tokenizer_file
 from storepulse.session import configure, scratch_folder
 
@@ -21,6 +32,48 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
+def is_held_out(doc_id: Column) -> Column:
+    """A third of the ids, whose labels are kept for judging the model. Null is not held out."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
+
+
+def fit_toxicity(docs: DataFrame, folder: str) -> toxicity.ToxicityModel:
+    labels = read_table(docs.sparkSession, folder, "labels")
+    return toxicity.ToxicityModel.fit(docs, labels.where(~is_held_out(F.col("doc_id"))))
+
+
+def byte_bpe_digests(docs: DataFrame) -> DataFrame:
+    """For each document: its number of tokens, and digests of the ids and of their decoding."""
+    coded = byte_bpe.round_trip(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return coded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, and the number of documents it is linked to."""
+    similar = jaccard_join.similar_documents(read_table(spark, folder, "documents"))
+    return similar.select("row_key.doc_id", "class_id", "n_links", "class_size")
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and of which items."""
+    hits = decontamination.benchmark_hits(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+    )
+    return hits.select(
+        "row_key.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, then fetch every record again by looking its URL up in the index."""
     pages = read_table(spark, folder, "pages")
@@ -48,6 +101,17 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("row.doc_id", "n_lines", "n_dropped", digest)
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, from a model that has not seen the held-out labels."""
+    docs = read_table(spark, folder, "documents")
+    return fit_toxicity(docs, folder).score(docs.select("doc_id", "text")).select(
+        "row.doc_id",
+        is_held_out(F.col("row.doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def byte_balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's shard and its place there. Shards are balanced by bytes."""
     placed = sharding.shard_documents(read_table(spark, folder, "documents"), SHARDS)
@@ -68,3 +132,27 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     found = exact_dedup.exact_duplicates(read_table(spark, folder, "documents"))
     digest = F.lower(F.hex("digest")).alias("text_sha256")
     return found.select("doc_id", "keep_id", "group_size", "kept", digest)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds credentials, with counts and a digest of the patterns' matches."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def written(spans: Column) -> Column:
+        each = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(each, ",")
+
+    base = "assign", "access", "hex"
+    return secret_scan.scan_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in base),
+        F.sha2(written(of_kind(*base)), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents with byte-level BPE and decode them again."""
+    return byte_bpe_digests(read_table(spark, folder, "documents"))
