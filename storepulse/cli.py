@@ -9,11 +9,12 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from storepulse import catalogue, schema
-from storepulse.plans import bronze, deliveries, merge, refresh
+from storepulse.plans import bronze, deliveries, merge, refresh, rollback
 from storepulse.session import build_session
+from storepulse.sources.cells import PERIOD_FORMATS
 from storepulse.sources.maintenance import TARGET_FILE_BYTES
 from storepulse.sources.messages import stream_messages
-from storepulse.sources.warehouse import PERIOD_FORMATS, Warehouse
+from storepulse.sources.warehouse import SESSION_CATALOG, Warehouse
 from storepulse.streaming import alerts, ingest, layers, monitors
 
 Command = Callable[[argparse.Namespace], None]
@@ -51,6 +52,8 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--root", required=True, help="folder for the tables' files")
             sub.add_argument("--namespace", default="", help="prefix of the three schemas")
             sub.add_argument("--grain", default="month", choices=PERIOD_FORMATS)
+            sub.add_argument("--catalog", default=SESSION_CATALOG)
+            sub.add_argument("--format", default="parquet", help="of the tables, such as orc")
         return sub
 
     def add_file_size(sub: argparse.ArgumentParser) -> None:
@@ -67,6 +70,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("deliver", _deliver)
     sub.add_argument("source", help="Parquet data with the order columns and delivery_no")
 
+    sub = command("withdraw", _withdraw)
+    sub.add_argument("delivery_no", type=int)
+
     sub = command("backfill", _backfill)
     sub.add_argument("first", type=date.fromisoformat)
     sub.add_argument("last", type=date.fromisoformat)
@@ -90,7 +96,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(args.master), args.root, args.namespace, args.grain)
+    target = {"catalog": args.catalog, "table_format": args.format}
+    return Warehouse(build_session(args.master), args.root, args.namespace, args.grain, **target)
 
 
 def _refresh(args: argparse.Namespace) -> None:
@@ -119,6 +126,17 @@ def _deliver(args: argparse.Namespace) -> None:
     refresh.table_totals(warehouse).show(truncate=False)
 
 
+def _withdraw(args: argparse.Namespace) -> None:
+    """Take a faulty delivery out of silver and gold; bronze keeps it."""
+    warehouse = _warehouse(args)
+    received = warehouse.read(schema.BRONZE)
+    if "delivery_no" not in received.columns:
+        raise SystemExit("bronze holds no deliveries")
+    export, delivered = received.where("delivery_no IS NULL"), received.dropna(subset="delivery_no")
+    rollback.withdraw_delivery(warehouse, export, delivered, args.delivery_no)
+    rollback.withdrawal_report(warehouse, args.delivery_no).groupBy("action").count().show()
+
+
 def _backfill(args: argparse.Namespace) -> None:
     """Recompute a range of days of the daily anomaly table from silver."""
     warehouse = _warehouse(args)

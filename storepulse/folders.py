@@ -25,6 +25,9 @@ class Folder:
     def exists(self) -> bool:
         return self._storage.exists(self._location)
 
+    def is_folder(self) -> bool:
+        return self._storage.getFileStatus(self._location).isDirectory()
+
     def create(self) -> None:
         self._storage.mkdirs(self._location)
 

@@ -3,39 +3,65 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from storepulse.functions.columns import as_column
+from storepulse.operators.ordered import running_sums
 from storepulse.operators.relational import sortable_columns
+from storepulse.session import materialize
 
+DISTINCT_SHARE = 2 / 3
 SAMPLE_ROWS = 20_000
 MIN_RANK_BITS = 5
 MAX_RANK_BITS = 12
 
 
 def cluster_by_range(df: DataFrame, column: str, partitions: int) -> DataFrame:
-    """Even partitions that cover ascending ranges of `column`.
+    """Partitions that cover ascending ranges of `column`, none with too many rows or values.
 
-    A frequent value is spread over neighbouring partitions, so a boolean column works too.
+    Each value weighs partly as one distinct value and partly by its rows, and the partitions get
+    equal weights. So none holds much over 1.5 times its share of the distinct values, or 3 times
+    its share of the rows. A frequent value is spread over neighbouring partitions by row hash.
     """
+    value = as_column(column)
     if partitions == 1:
-        return df.coalesce(1).sortWithinPartitions(as_column(column))
-    spread = df.repartitionByRange(partitions, as_column(column), _row_hash(df))
-    return spread.sortWithinPartitions(as_column(column))
-
-
-def cluster_by_distinct_values(df: DataFrame, column: str, partitions: int) -> DataFrame:
-    """Partitions that cover ascending ranges with equally many distinct values of `column`.
-
-    Best for skipping, but a frequent value stays together, so use it on small tables only.
-    """
-    (cuts,) = _cut_points(df.select(as_column(column)).distinct(), [column], partitions)
-    ranked = _with_rank(df, column, list(dict.fromkeys(cuts)), "_rank")
-    routed = ranked.repartitionById(partitions, "_rank").drop("_rank")
-    return routed.sortWithinPartitions(as_column(column))
+        return df.coalesce(1).sortWithinPartitions(value)
+    cuts = _weighted_cuts(df, column, partitions)
+    values = F.lit([cut.value for cut in cuts]).cast(_array_type(df, column))
+    fractions = F.lit([cut.fraction for cut in cuts]).cast("array<double>")
+    place = F.struct(value.alias("value"), F.col("_fraction").alias("fraction"))
+
+    def passes(number: Column) -> Column:
+        at = F.try_element_at(values, number).alias("value")
+        cut = F.struct(at, F.try_element_at(fractions, number).alias("fraction"))
+        return (number <= len(cuts)) & (place >= cut)
+
+    hashed = df.withColumn("_fraction", F.pmod(_row_hash(df), F.lit(1 << 32)) / (1 << 32))
+    ranked = _with_cuts_passed(hashed, len(cuts), passes, "_rank")
+    routed = ranked.repartitionById(partitions, "_rank").drop("_rank", "_fraction")
+    return routed.sortWithinPartitions(value)
+
+
+def _weighted_cuts(df: DataFrame, column: str, partitions: int) -> list[Row]:
+    """Where each partition but the first starts: a `value`, and a `fraction` of its rows."""
+    histogram = materialize(df.groupBy(as_column(column).alias("value")).count())
+    distinct, rows = histogram.agg(F.count("*"), F.sum("count")).first()
+    if not distinct:
+        return []
+    weight = partitions * (DISTINCT_SHARE / distinct + (1 - DISTINCT_SHARE) * F.col("count") / rows)
+    weighted, order = histogram.withColumn("weight", weight), [F.col("value").asc_nulls_first()]
+    spans = running_sums(weighted, [], order, {"end": F.col("weight")})
+    start = F.col("end") - F.col("weight")
+    # Rounding may offer a cut to two neighbouring values; the first one takes it.
+    first = F.greatest(F.ceil(start - 1e-6), F.lit(1))
+    last = F.least(F.floor("end"), F.lit(partitions - 1))
+    cuts = spans.where(first <= last).withColumn("cut", F.explode(F.sequence(first, last)))
+    fraction = ((F.col("cut") - start) / F.col("weight")).alias("fraction")
+    found = cuts.groupBy("cut").agg(F.min(F.struct("value", fraction)).alias("start")).collect()
+    return [cut.start for cut in sorted(found, key=lambda cut: cut.cut)]
 
 
 def cluster_by_zorder(df: DataFrame, columns: Sequence[str], partitions: int) -> DataFrame:
@@ -82,12 +108,24 @@ def _cut_points(df: DataFrame, columns: Sequence[str], ranges: int) -> list[list
     ]
 
 
+def _array_type(df: DataFrame, column: str) -> str:
+    return f"array<{df.schema[column].dataType.simpleString()}>"
+
+
 def _with_rank(df: DataFrame, column: str, cuts: list, name: str) -> DataFrame:
-    """Add the number of cuts below the value, 0 for null, by binary search."""
+    """Add the number of cuts below the value, 0 for null."""
+    bounds = F.lit(cuts).cast(_array_type(df, column))
+    return _with_cuts_passed(
+        df, len(cuts), lambda number: as_column(column) > F.try_element_at(bounds, number), name
+    )
+
+
+def _with_cuts_passed(
+    df: DataFrame, cuts: int, passes: Callable[[Column], Column], name: str
+) -> DataFrame:
+    """Add how many of the ascending cuts, numbered from 1, a row `passes`, by binary search."""
     ranked = df.withColumn(name, F.lit(0))
-    bounds = F.lit(cuts).cast(f"array<{df.schema[column].dataType.simpleString()}>")
-    for bit in reversed(range(len(cuts).bit_length())):
+    for bit in reversed(range(cuts.bit_length())):
         higher = F.col(name) + 2**bit
-        passes = as_column(column) > F.try_element_at(bounds, higher)
-        ranked = ranked.withColumn(name, F.when(passes, higher).otherwise(F.col(name)))
+        ranked = ranked.withColumn(name, F.when(passes(higher), higher).otherwise(F.col(name)))
     return ranked

@@ -16,11 +16,14 @@ log = logging.getLogger(__name__)
 
 
 def load_bronze(
-    warehouse: Warehouse, orders: DataFrame, properties: Mapping[str, str] | None = None
+    warehouse: Warehouse,
+    orders: DataFrame,
+    properties: Mapping[str, str] | None = None,
+    replace_schema: bool = False,
 ) -> int:
     """Replace the bronze table and return how many rows it now holds, repeats included."""
     bronze = warehouse.table(BRONZE)
-    bronze.overwrite(orders, properties=properties)
+    bronze.overwrite(orders, replace_schema=replace_schema, properties=properties)
     # Counting the stored table reads Parquet footers, not the export a second time.
     loaded = bronze.read().count()
     log.info("loaded %d rows into %s", loaded, bronze.name)

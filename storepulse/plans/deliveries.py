@@ -20,10 +20,13 @@ from storepulse.operators.relational import (
 from storepulse.plans.gold import anomaly_trend
 from storepulse.plans.merge import merge_orders
 from storepulse.plans.silver import earliest_copies, normalise, parse_times
-from storepulse.schema import ANOMALY_TREND, ORDER_COLUMNS
+from storepulse.schema import ANOMALY_TREND, ORDER_COLUMNS, SILVER
 from storepulse.session import small_frame
 from storepulse.sources.warehouse import Warehouse
 
+# The property of silver that lists the deliveries that were withdrawn from it.
+WITHDRAWN = "withdrawn_deliveries"
+
 _KEY = ["order_id"]
 
 
@@ -36,9 +39,21 @@ def delivered_orders(deliveries: DataFrame) -> DataFrame:
 def merge_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Upsert one or more deliveries into silver. A later delivery replaces an order whole.
 
-    Deliveries can be offered singly or together, in any order and any number of times.
+    Deliveries can be offered singly or together, in any order and any number of times. One that
+    was withdrawn is ignored.
     """
-    merge_orders(warehouse, delivered_orders(deliveries), [F.desc_nulls_last("delivery_no")])
+    candidates = delivered_orders(standing(warehouse, deliveries))
+    merge_orders(warehouse, candidates, [F.desc_nulls_last("delivery_no")])
+
+
+def withdrawn_numbers(warehouse: Warehouse) -> list[int]:
+    listed = warehouse.table(SILVER).properties().get(WITHDRAWN)
+    return [int(number) for number in listed.split(",")] if listed else []
+
+
+def standing(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
+    """The deliveries that have not been withdrawn."""
+    return deliveries.where(~F.col("delivery_no").isin(withdrawn_numbers(warehouse)))
 
 
 def with_deliveries(silver: DataFrame, deliveries: DataFrame) -> DataFrame:

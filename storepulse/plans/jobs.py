@@ -4,18 +4,30 @@ from __future__ import annotations
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse import schema
-from storepulse.plans import bronze, deliveries, gold, merge, refresh, silver, tier_history
+from storepulse.operators.relational import stack
+from storepulse.plans import (
+    bronze,
+    deliveries,
+    gold,
+    merge,
+    refresh,
+    rollback,
+    silver,
+    tier_history,
+)
 from storepulse.plans.from_archive import (
     cleaned_orders,
     restored_export,
     warehouse_with_bronze,
     warehouse_with_silver,
 )
+from storepulse.session import in_parallel
 from storepulse.sources.archive import Archive
 from storepulse.sources.csv_export import read_orders
 from storepulse.sources.warehouse import Warehouse
@@ -24,6 +36,7 @@ log = logging.getLogger(__name__)
 
 BACKFILL_FIRST_DAY = date(2024, 3, 1)
 BACKFILL_LAST_DAY = date(2024, 3, 31)
+FAULTY_DELIVERY = 7
 
 
 def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +46,34 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.table_totals(warehouse)
 
 
+def inferred_schema_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild all seven tables from the CSV export by its headers, with inferred types."""
+    warehouse = Warehouse.temporary(spark)
+    refresh.refresh_from_csv(warehouse, restored_export(warehouse, folder), infer_schema=True)
+    return refresh.table_profiles(warehouse).drop("table_format")
+
+
+def catalog_format_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the export as Parquet and the deliveries as ORC, in two deployments side by side."""
+    archive = Archive(spark, folder)
+    targets = {
+        "first": ("parquet", archive.orders()),
+        "second": ("orc", archive.deliveries().select(*schema.ORDER_COLUMNS)),
+    }
+
+    def publish(table_format: str, orders: DataFrame) -> Warehouse:
+        warehouse = Warehouse.temporary(spark, table_format=table_format)
+        refresh.refresh(warehouse, orders)
+        return warehouse
+
+    published = in_parallel(spark, (partial(publish, *target) for target in targets.values()))
+    profiles = stack(
+        refresh.table_profiles(warehouse).withColumn("target", F.lit(name))
+        for name, warehouse in zip(targets, published)
+    )
+    return profiles.select("target", "table_name", "table_format", "row_count", "sales_total")
+
+
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Land the CSV export unchanged in bronze, and return that table."""
     warehouse = Warehouse.temporary(spark)
@@ -94,8 +135,9 @@ def weighted_avg_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_append_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Append the deliveries to bronze in overlapping runs; return its totals per delivery."""
-    warehouse = warehouse_with_bronze(spark, folder)
-    for run in _delivery_runs(Archive(spark, folder).deliveries()):
+    warehouse, archive = Warehouse.temporary(spark), Archive(spark, folder)
+    bronze.load_bronze(warehouse, archive.orders())
+    for run in _delivery_runs(archive.deliveries()):
         log.info("appended deliveries %s", bronze.append_deliveries(warehouse, run))
     return bronze.delivery_totals(warehouse.read(schema.BRONZE))
 
@@ -119,6 +161,16 @@ def monthly_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(schema.MONTHLY_SALES)
 
 
+def delivery_rollback(spark: SparkSession, folder: str, number: int = FAULTY_DELIVERY) -> DataFrame:
+    """Merge all deliveries, withdraw one, and return the orders that this restored or deleted."""
+    warehouse, archive = _ready_for_merges(spark, folder), Archive(spark, folder)
+    deliveries.merge_deliveries(warehouse, archive.deliveries())
+    merge.sync_gold(warehouse)
+    for _ in range(2):
+        rollback.withdraw_delivery(warehouse, archive.orders(), archive.deliveries(), number)
+    return rollback.withdrawal_report(warehouse, number)
+
+
 def anomaly_trend_backfill(
     spark: SparkSession,
     folder: str,

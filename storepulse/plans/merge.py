@@ -1,15 +1,17 @@
 """Merging new and corrected orders into silver, and keeping gold in step.
 
 A merge first stores what it will change as one load of the change table: the rows that leave
-silver and the rows that enter it. Silver and each gold table then catch up with that table,
-rewriting only the periods it touches, and note the last load they have applied. Every step can be
-repeated, so the next call simply finishes one that stopped.
+silver and the rows that enter it. Silver takes that change in one step, rewriting only the cells it
+touches. Daily subtotals are then recomputed for the touched days, and all gold tables are rolled
+up from them. Each table notes the last load it has applied, so the next call finishes one that
+stopped, and loads that no table still needs are dropped.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Collection, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,16 +19,20 @@ from pyspark.sql import functions as F
 
 from storepulse import schema
 from storepulse.functions.anomalies import anomaly_detected
-from storepulse.functions.times import month_bucket
+from storepulse.functions.times import day_bucket, is_during
 from storepulse.operators.relational import grouped_sums, matching, not_matching, stack
 from storepulse.plans import gold
 from storepulse.session import in_parallel, staged
+from storepulse.sources.cells import ROWS_PER_RANGE, IdRanges
 from storepulse.sources.upserts import replace_keys
 from storepulse.sources.warehouse import Table, Warehouse
 
 CHANGES = "silver.retail_changes"
-# Sums per month, store and anomaly state, which spare the all-time tables a scan of silver.
-STORE_SUBTOTALS = "gold.store_subtotals"
+# Sums per day, region, store and anomaly state. They carry silver's column names, so the gold
+# tables keep their definitions.
+SUBTOTALS = "gold.daily_subtotals"
+# A table that falls further behind than this many merges is rebuilt instead.
+MAX_KEPT_CHANGES = 100
 
 _KEY = ["order_id"]
 # Table properties: which build of silver a table descends from, and its last applied load.
@@ -34,11 +40,11 @@ _BUILD = "silver_build"
 _APPLIED = "applied_change"
 
 
-def start_silver(warehouse: Warehouse, silver: DataFrame) -> None:
-    """Replace silver by cleaned orders, stored by period so that merges can follow at once."""
-    warehouse.table(schema.SILVER).overwrite(
-        silver, merge_schema=True, period_from="order_time", properties=_new_build(warehouse)
-    )
+def start_silver(
+    warehouse: Warehouse, silver: DataFrame, rows_per_range: int = ROWS_PER_RANGE
+) -> None:
+    """Replace silver by cleaned orders, stored in cells so that merges can follow at once."""
+    _store_in_cells(warehouse, silver, {}, rows_per_range)
 
 
 def merge_orders(warehouse: Warehouse, candidates: DataFrame, precedence: Sequence[Column]) -> None:
@@ -47,152 +53,178 @@ def merge_orders(warehouse: Warehouse, candidates: DataFrame, precedence: Sequen
     A candidate replaces the stored row if it sorts strictly before it by `precedence`. Offering
     the same candidates again therefore changes nothing.
     """
-    silver, changes = warehouse.table(schema.SILVER), warehouse.table(CHANGES)
-    if not silver.exists():
-        start_silver(warehouse, candidates)
-        return
-    _settle_silver(warehouse)
     with staged(warehouse.spark, candidates) as offered:
-        load_id = f"{len(changes.partitions()) + 1:010d}"
-        changes.append(_changes(silver.read(), offered, precedence), load_id, merge_schema=True)
-    _settle_silver(warehouse)
+        if not warehouse.table(schema.SILVER).exists():
+            start_silver(warehouse, offered)
+            return
+        silver = settled_silver(warehouse)
+        nearby = silver.read(silver.cells().holding_ids(silver.partitions(), offered))
+        rivals = stack(
+            [
+                matching(nearby, offered, _KEY).withColumn("is_added", F.lit(False)),
+                offered.withColumn("is_added", F.lit(True)),
+            ]
+        )
+        place = F.row_number().over(Window.partitionBy(*_KEY).orderBy(*precedence, "is_added"))
+        change = rivals.withColumn("_wins", place == 1).where("_wins = is_added").drop("_wins")
+        apply_change(warehouse, change)
+
+
+def apply_change(warehouse: Warehouse, change: DataFrame) -> None:
+    """Change settled silver: the rows with `is_added` enter it, and the stored others leave it."""
+    applied = int(warehouse.table(schema.SILVER).properties()[_APPLIED])
+    if not warehouse.table(CHANGES).append(change, _load_id(applied + 1), merge_schema=True):
+        raise RuntimeError(f"another writer has stored change {applied + 1}")
+    settled_silver(warehouse)
+    _drop_applied_changes(warehouse)
+
+
+def settled_silver(warehouse: Warehouse) -> Table:
+    """Silver, stored in cells even if a full refresh left it plain, and with no change pending."""
+    silver, changes = warehouse.table(schema.SILVER), warehouse.table(CHANGES)
+    known = silver.properties()
+    if _BUILD not in known or known.get("grain") != warehouse.grain:
+        _store_in_cells(warehouse, silver.read(), known)
+        known = silver.properties()
+    for load_id in [load_id for load_id in changes.partitions() if load_id > known[_APPLIED]]:
+        change = changes.read([load_id])
+        if cells := silver.cells().touched_by(change):
+            replace_keys(silver, _KEY, change, change.where("is_added").drop("is_added"), cells)
+        elif not {*change.columns} <= {"is_added", *silver.read().columns}:
+            silver.replace_periods(change.drop("is_added"), [], merge_schema=True)
+        silver.set_properties({_APPLIED: load_id})
+    return silver
 
 
 def sync_gold(warehouse: Warehouse, names: Collection[str] = tuple(gold.GOLD_TABLES)) -> None:
     """Bring gold tables up to date with all merges so far.
 
-    Touched groups are recomputed from silver rather than adjusted by differences, which could
-    never take a NaN or a rounding error back out. A table new to merging is built whole once.
+    Touched days are recomputed from silver rather than adjusted by differences, which could never
+    take a NaN or a rounding error back out. A table new to merging is built whole once.
     """
-    _settle_silver(warehouse)
-    properties = warehouse.table(schema.SILVER).properties()
+    properties = settled_silver(warehouse).properties()
     state = {key: properties[key] for key in (_BUILD, _APPLIED)}
-    tasks = [partial(_SYNCS[name], warehouse, state) for name in names if name in _SYNCS]
-    if all_time := [name for name in names if name not in _SYNCS]:
-        tasks.append(partial(_sync_all_time_tables, warehouse, state, all_time))
-    in_parallel(warehouse.spark, tasks)
-
-
-def _new_build(warehouse: Warehouse) -> dict[str, str]:
-    loads = warehouse.table(CHANGES).partitions()
-    return {_BUILD: uuid.uuid4().hex, _APPLIED: max(loads, default="0")}
-
-
-def _changes(stored: DataFrame, offered: DataFrame, precedence: Sequence[Column]) -> DataFrame:
-    """The offered rows that win, with `is_added` true, and the stored rows they displace."""
-    order_id = F.col("order_id")
-    lowest, highest = offered.agg(F.min(order_id), F.max(order_id)).first()
-    # Ids mostly rise with time, so this range lets the scan skip the older row groups.
-    nearby = stored.where(order_id.between(F.lit(lowest), F.lit(highest)) | order_id.isNull())
-    rivals = stack(
-        [
-            matching(nearby, offered, _KEY).withColumn("is_added", F.lit(False)),
-            offered.withColumn("is_added", F.lit(True)),
-        ]
-    )
-    place = F.row_number().over(Window.partitionBy(*_KEY).orderBy(*precedence, "is_added"))
-    return rivals.withColumn("_wins", place == 1).where("_wins = is_added").drop("_wins")
+    _sync_subtotals(warehouse, state)
+    syncs = (_SYNCS.get(name, partial(_republish, name)) for name in names)
+    in_parallel(warehouse.spark, (partial(sync, warehouse, state) for sync in syncs))
+    _drop_applied_changes(warehouse)
 
 
-def _settle_silver(warehouse: Warehouse) -> None:
-    """Store silver by period, if a full refresh left it plain, and apply any pending change."""
-    silver, changes = warehouse.table(schema.SILVER), warehouse.table(CHANGES)
-    silver.partition_by_period("order_time", _new_build(warehouse))
-    for load_id in _loads_after(warehouse, silver.properties()[_APPLIED]):
-        change = changes.read([load_id])
-        added = change.where("is_added").drop("is_added")
-        replace_keys(silver, _KEY, change, added, warehouse.periods_in(change, "order_time"))
-        silver.set_properties({_APPLIED: load_id})
+def _load_id(number: int) -> str:
+    return f"{number:010d}"
+
+
+def _store_in_cells(
+    warehouse: Warehouse,
+    rows: DataFrame,
+    properties: dict[str, str],
+    rows_per_range: int = ROWS_PER_RANGE,
+) -> None:
+    last_load = max(warehouse.table(CHANGES).partitions(), default=_load_id(0))
+    warehouse.table(schema.SILVER).overwrite(
+        rows,
+        merge_schema=True,
+        period_from="order_time",
+        id_ranges=IdRanges.fit(rows, "order_id", rows_per_range),
+        properties={_BUILD: uuid.uuid4().hex, _APPLIED: last_load} | properties,
+    )
 
 
-def _loads_after(warehouse: Warehouse, applied: str) -> list[str]:
-    return [load_id for load_id in warehouse.table(CHANGES).partitions() if load_id > applied]
+def _drop_applied_changes(warehouse: Warehouse) -> None:
+    changes, silver = warehouse.table(CHANGES), warehouse.table(schema.SILVER).properties()
+    followers = (warehouse.table(name).properties() for name in (SUBTOTALS, *_SYNCS))
+    applied = [known[_APPLIED] for known in followers if known.get(_BUILD) == silver[_BUILD]]
+    oldest_needed = _load_id(max(int(silver[_APPLIED]) - MAX_KEPT_CHANGES, 0))
+    done = max(min([silver[_APPLIED], *applied]), oldest_needed)
+    changes.drop_loads([load_id for load_id in changes.partitions() if load_id <= done])
 
 
 def _catch_up(
     table: Table,
     state: dict[str, str],
-    build: Callable[[DataFrame], DataFrame],
-    update: Callable[[DataFrame, list[str]], None],
+    rebuilt: Callable[[], DataFrame],
+    update: Callable[[DataFrame], None],
     period_from: str | None = None,
 ) -> None:
-    """Call `update` with the changes that `table` has missed and their periods, or rebuild it."""
-    warehouse, known = table.warehouse, table.properties()
-    if known.get(_BUILD) != state[_BUILD] or (period_from and not table.is_by_period()):
-        rows = build(warehouse.read(schema.SILVER))
-        table.overwrite(rows, merge_schema=True, period_from=period_from, properties=state)
-    elif missed := _loads_after(warehouse, known[_APPLIED]):
-        changes = warehouse.table(CHANGES).read(missed)
-        if periods := warehouse.periods_in(changes, "order_time"):
-            update(changes, periods)
+    """Call `update` with the changes that `table` has missed, or rebuild it if it cannot follow."""
+    known, changes = table.properties(), table.warehouse.table(CHANGES)
+    follows = known.get(_BUILD) == state[_BUILD] and (not period_from or table.is_by_period())
+    first = int(known[_APPLIED] if follows else state[_APPLIED]) + 1
+    missed = [_load_id(number) for number in range(first, int(state[_APPLIED]) + 1)]
+    if not follows or not {*missed} <= {*changes.partitions()}:
+        table.overwrite(rebuilt(), merge_schema=True, period_from=period_from, properties=state)
+    elif missed:
+        update(changes.read(missed))
         table.set_properties(state)
 
 
-def _whole_months(warehouse: Warehouse, periods: list[str]) -> DataFrame:
-    """The silver orders of every month that one of `periods` lies in."""
-    silver, month = warehouse.table(schema.SILVER), slice(len("yyyy-MM"))
-    months = {period[month] for period in periods}
-    return silver.read([period for period in silver.partitions() if period[month] in months])
+def _sync_subtotals(warehouse: Warehouse, state: dict[str, str]) -> None:
+    table, silver = warehouse.table(SUBTOTALS), warehouse.table(schema.SILVER)
 
+    def update(changes: DataFrame) -> None:
+        days = changes.select(warehouse.period_of("order_time"), day_bucket("order_time"))
+        if touched := days.distinct().collect():
+            periods, is_touched = {row[0] for row in touched}, _on_days([row[1] for row in touched])
+            orders = silver.read(silver.cells().of_periods(silver.partitions(), periods))
+            kept = table.read(periods).where(~F.coalesce(is_touched, F.lit(False)))
+            table.replace_periods(stack([kept, _subtotals(orders.where(is_touched))]), periods)
 
-def _sync_monthly_sales(warehouse: Warehouse, state: dict[str, str]) -> None:
-    table, keys = warehouse.table(schema.MONTHLY_SALES), ["region", "month"]
+    _catch_up(table, state, lambda: _subtotals(silver.read()), update, period_from="order_time")
 
-    def update(changes: DataFrame, periods: list[str]) -> None:
-        touched = gold.monthly_sales(changes)
-        fresh = matching(gold.monthly_sales(_whole_months(warehouse, periods)), touched, keys)
-        table.overwrite(stack([not_matching(table.read(), touched, keys), fresh]))
 
-    _catch_up(table, state, gold.monthly_sales, update)
+def _on_days(days: list[date | None]) -> Column:
+    """Whether an order falls on one of `days`. The plain range lets a scan skip row groups."""
+    dated = [day for day in days if day]
+    condition = F.isnull("order_time") if None in days else F.lit(False)
+    if dated:
+        within = is_during("order_time", min(dated), max(dated))
+        condition |= within & day_bucket("order_time").isin(dated)
+    return condition
 
 
-def _sync_anomaly_trend(warehouse: Warehouse, state: dict[str, str]) -> None:
-    table, silver = warehouse.table(schema.ANOMALY_TREND), warehouse.table(schema.SILVER)
-    keys = ["store_id", "day"]
+def _subtotals(orders: DataFrame) -> DataFrame:
+    day = F.date_trunc("day", "order_time").alias("order_time")
+    keys = day, "region", "store_id", anomaly_detected().alias("anomaly_detected")
+    summed = "sales_amount", "quantity", "anomaly_flag", "is_temp_anomaly"
+    sums = (F.sum(name).alias(name) for name in summed)
+    return orders.groupBy(*keys).agg(*sums, F.count("order_id").alias("orders"))
 
-    def update(changes: DataFrame, periods: list[str]) -> None:
-        touched = gold.anomaly_trend(changes)
-        fresh = matching(gold.anomaly_trend(silver.read(periods)), touched, keys)
-        replace_keys(table, keys, touched, fresh, periods)
 
-    _catch_up(table, state, gold.anomaly_trend, update, period_from="day")
+def _sync_monthly_sales(warehouse: Warehouse, state: dict[str, str]) -> None:
+    table, subtotals = warehouse.table(schema.MONTHLY_SALES), warehouse.table(SUBTOTALS)
+    keys, month = ["region", "month"], slice(len("yyyy-MM"))
 
+    def update(changes: DataFrame) -> None:
+        months = {period[month] for period in warehouse.periods_in(changes, "order_time")}
+        periods = [period for period in subtotals.partitions() if period[month] in months]
+        touched = gold.monthly_sales(changes)
+        fresh = matching(gold.monthly_sales(subtotals.read(periods)), touched, keys)
+        table.overwrite(stack([not_matching(table.read(), touched, keys), fresh]))
 
-def _sync_all_time_tables(warehouse: Warehouse, state: dict[str, str], names: list[str]) -> None:
-    table = warehouse.table(STORE_SUBTOTALS)
+    _catch_up(table, state, lambda: gold.monthly_sales(subtotals.read()), update)
 
-    def update(changes: DataFrame, periods: list[str]) -> None:
-        months = warehouse.periods_in(changes, month_bucket("order_time"))
-        table.replace_periods(_subtotals(_whole_months(warehouse, periods)), months)
 
-    def publish(name: str) -> None:
-        target = warehouse.table(name)
-        if not state.items() <= target.properties().items():
-            rows = _FROM_SUBTOTALS[name](table.read())
-            target.overwrite(rows, merge_schema=True, properties=state)
+def _sync_anomaly_trend(warehouse: Warehouse, state: dict[str, str]) -> None:
+    table, subtotals = warehouse.table(schema.ANOMALY_TREND), warehouse.table(SUBTOTALS)
 
-    _catch_up(table, state, _subtotals, update, period_from="month")
-    in_parallel(warehouse.spark, (partial(publish, name) for name in names))
+    def update(changes: DataFrame) -> None:
+        if periods := warehouse.periods_in(changes, "order_time"):
+            table.replace_periods(gold.anomaly_trend(subtotals.read(periods)), periods)
 
+    _catch_up(table, state, lambda: gold.anomaly_trend(subtotals.read()), update, "day")
 
-def _subtotals(orders: DataFrame) -> DataFrame:
-    month, detected = month_bucket("order_time"), anomaly_detected()
-    return orders.groupBy(month.alias("month"), "store_id", detected.alias("anomaly_detected")).agg(
-        F.sum("sales_amount").alias("sales_amount"),
-        F.sum("anomaly_flag").alias("anomaly_flag"),
-        F.count("order_id").alias("orders"),
-    )
+
+def _republish(name: str, warehouse: Warehouse, state: dict[str, str]) -> None:
+    """The all-time tables are small, and are replaced whole."""
+    table, subtotals = warehouse.table(name), warehouse.read(SUBTOTALS)
+    if not state.items() <= table.properties().items():
+        build = _impact if name == schema.ANOMALY_IMPACT else gold.GOLD_TABLES[name].build
+        table.overwrite(build(subtotals), merge_schema=True, properties=state)
 
 
-def _impact_from_subtotals(subtotals: DataFrame) -> DataFrame:
+def _impact(subtotals: DataFrame) -> DataFrame:
     sums = {"total_sales": "sales_amount", "orders": "orders"}
     return grouped_sums(subtotals, ["anomaly_detected"], sums)
 
 
 _SYNCS = {schema.MONTHLY_SALES: _sync_monthly_sales, schema.ANOMALY_TREND: _sync_anomaly_trend}
-# Subtotals carry silver's column names, so the two per-store tables keep their definitions.
-_FROM_SUBTOTALS = {
-    schema.ANOMALY_IMPACT: _impact_from_subtotals,
-    schema.STORE_PERFORMANCE: gold.store_performance,
-    schema.WEIGHTED_AVG_SALES: gold.weighted_avg_sales,
-}

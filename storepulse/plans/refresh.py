@@ -9,14 +9,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
+from storepulse.functions.numbers import parse_number
 from storepulse.operators.relational import stack
 from storepulse.plans.bronze import load_bronze
 from storepulse.plans.gold import GOLD_TABLES, publish_gold
 from storepulse.plans.silver import publish_silver
 from storepulse.schema import BRONZE, SILVER
 from storepulse.session import in_parallel
-from storepulse.sources.csv_export import read_orders, scan_csv
+from storepulse.sources.csv_export import read_inferred, read_orders
 from storepulse.sources.maintenance import TARGET_FILE_BYTES, cluster, compact
 from storepulse.sources.warehouse import Warehouse
 
@@ -40,17 +42,19 @@ def refresh_from_csv(
 ) -> int:
     """`refresh` from a folder of CSV files.
 
-    Use `infer_schema` for an export with further columns or another column order.
+    With `infer_schema`, columns are found by their headers, in any order. Bronze then keeps every
+    field, in the types inferred for this export, and further columns pass through to silver.
     """
-    reader = scan_csv if infer_schema else read_orders
-    orders = reader(warehouse.spark, source)
-    return refresh(warehouse, orders, run_id=run_id, strict=strict, target_bytes=target_bytes)
+    orders = (read_inferred if infer_schema else read_orders)(warehouse.spark, source)
+    options = {"run_id": run_id, "strict": strict, "target_bytes": target_bytes}
+    return refresh(warehouse, orders, replace_schema=infer_schema, **options)
 
 
 def refresh(
     warehouse: Warehouse,
     orders: DataFrame,
     *,
+    replace_schema: bool = False,
     run_id: str | None = None,
     strict: bool = False,
     target_bytes: int = TARGET_FILE_BYTES,
@@ -59,6 +63,7 @@ def refresh(
 
     Each table is at all times wholly old or wholly new, so after a stop simply call this again.
     With the same `run_id`, the tables that the stopped run finished are not built twice.
+    Orders with other columns or types than bronze has are refused, unless `replace_schema`.
     """
     stamp = {"run_id": run_id or uuid.uuid4().hex}
 
@@ -71,7 +76,10 @@ def refresh(
         _lay_out(warehouse, name, target_bytes)
 
     rebuild = not is_done(BRONZE)
-    loaded = load_bronze(warehouse, orders, stamp) if rebuild else warehouse.read(BRONZE).count()
+    if rebuild:
+        loaded = load_bronze(warehouse, orders, stamp, replace_schema)
+    else:
+        loaded = warehouse.read(BRONZE).count()
     rebuild = rebuild or not is_done(SILVER)
     if rebuild:
         publish_silver(warehouse, strict, stamp)
@@ -103,13 +111,25 @@ def _lay_out(warehouse: Warehouse, name: str, target_bytes: int) -> None:
 
 def table_totals(warehouse: Warehouse, names: Iterable[str] = ALL_TABLES) -> DataFrame:
     """`row_count` and `sales_total` of each stored table, to compare the layers."""
+    return table_profiles(warehouse, names).select("table_name", "row_count", "sales_total")
+
+
+def table_profiles(warehouse: Warehouse, names: Iterable[str] = ALL_TABLES) -> DataFrame:
+    """`table_totals`, with each table's format and its sales column's type and filled rows."""
 
-    def totals(name: str) -> DataFrame:
+    def profile(name: str) -> DataFrame:
+        table = warehouse.table(name)
+        rows = table.read()
         sales = GOLD_TABLES[name].sales_column if name in GOLD_TABLES else "sales_amount"
-        return warehouse.read(name).agg(
+        sales_type = dict(rows.dtypes)[sales]
+        amount = parse_number(sales, DoubleType()) if sales_type == "string" else F.col(sales)
+        return rows.agg(
             F.lit(name).alias("table_name"),
+            F.lit(table.table_format()).alias("table_format"),
             F.count("*").alias("row_count"),
-            F.sum(sales).cast("double").alias("sales_total"),
+            F.lit(sales_type).alias("sales_type"),
+            F.count(sales).alias("sales_rows"),
+            F.sum(amount.cast("double")).alias("sales_total"),
         )
 
-    return stack(map(totals, names))
+    return stack(map(profile, names))

@@ -13,6 +13,7 @@ from storepulse.functions.labels import fill_null_label, upper_case
 from storepulse.functions.times import parse_timestamp
 from storepulse.operators.relational import ascending, dedup_by_key
 from storepulse.schema import BRONZE, SILVER
+from storepulse.sources.csv_export import with_order_types
 from storepulse.sources.warehouse import Warehouse
 
 
@@ -72,5 +73,5 @@ def publish_silver(
     if strict and (examples := invalid_order_times(bronze).select("order_time").take(3)):
         raise InvalidOrderTimes(f"invalid order times, such as {[row[0] for row in examples]}")
     silver = warehouse.table(SILVER)
-    silver.overwrite(clean(bronze), merge_schema=True, properties=properties)
+    silver.overwrite(clean(with_order_types(bronze)), merge_schema=True, properties=properties)
     return silver.read()

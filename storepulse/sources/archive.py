@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storepulse.folders import Folder
 from storepulse.session import configure, materialize
-from storepulse.sources.csv_export import HEADER, is_data_line
+from storepulse.sources.csv_export import HEADER, has_content, is_data_line, is_like_header
 
 CSV_PART_BYTES = 64 * 1024 * 1024
 
@@ -45,20 +45,24 @@ class Archive:
 def restore_export(lines: DataFrame, folder: str, part_bytes: int = CSV_PART_BYTES) -> None:
     """Add archived lines to a folder as CSV files, in a subfolder `file_name=NAME` per export.
 
-    A large export is split into parts that each start with the header, so that no task has to
-    write a whole one.
+    A large export is split into parts that each start with its header, so that no task has to
+    write a whole one. An export that starts without a header is given the usual one.
     """
-    parts = F.ceil(F.sum(F.octet_length("line") + 1) / part_bytes)
-    sizes = materialize(lines.groupBy("file_name").agg(parts.alias("parts")))
-    headers = sizes.select(
+    line, parts = F.col("line"), F.ceil(F.sum(F.octet_length("line") + 1) / part_bytes)
+    first = F.min_by("line", F.when(has_content(line), F.col("line_id")))
+    header = F.when(is_like_header(first), first).otherwise(HEADER)
+    exports = materialize(
+        lines.groupBy("file_name").agg(parts.alias("parts"), header.alias("header"))
+    )
+    headers = exports.select(
         "file_name",
         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
         F.lit(None).cast("long").alias("line_id"),
-        F.lit(HEADER).alias("line"),
+        F.col("header").alias("line"),
     )
     data = (
-        lines.where(is_data_line(F.col("line")))
-        .join(sizes, "file_name")
+        lines.join(exports, "file_name")
+        .where(is_data_line(line) & (line != F.col("header")))
         .withColumn("part", F.pmod(F.xxhash64("line_id"), "parts"))
         .select(*headers.columns)
     )

@@ -1,0 +1,85 @@
+"""How the rows of a table that gets corrected are dealt into partitions, called cells.
+
+A cell is a period, or a range of ids within a period. With ranges, the cells that can hold an id
+are known without reading any of them, and a correction rewrites a bounded number of rows.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import astuple, dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from storepulse.functions.columns import as_column
+from storepulse.functions.numbers import clamp
+
+UNDATED = "undated"
+PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
+ROWS_PER_RANGE = 100_000_000
+# Wild ids share the two outermost ranges instead of getting one each.
+MAX_RANGE = 100_000
+
+
+def period_label(time: Column, grain: str) -> Column:
+    return F.coalesce(F.date_format(time, PERIOD_FORMATS[grain]), F.lit(UNDATED))
+
+
+@dataclass(frozen=True)
+class IdRanges:
+    """Equally wide ranges of an id, the first of which is centred on `origin`."""
+
+    column: str
+    origin: int
+    width: float
+
+    @classmethod
+    def fit(cls, df: DataFrame, column: str, rows_per_range: int = ROWS_PER_RANGE) -> IdRanges:
+        """Ranges of about `rows_per_range` rows, also for later ids that are as dense as these."""
+        quartiles = F.percentile_approx(as_column(column), [0.25, 0.5, 0.75], 100)
+        found, rows = df.agg(quartiles, F.count(as_column(column))).first()
+        lower, middle, upper = found or (0, 0, 0)
+        return cls(column, middle, rows_per_range * max(2 * (upper - lower) / max(rows, 1), 1))
+
+    def name(self) -> Column:
+        steps = (as_column(self.column).cast("double") - float(self.origin)) / self.width
+        number = F.floor(clamp(steps + 0.5, -MAX_RANGE, MAX_RANGE))
+        return F.coalesce(number, F.lit(0)).cast("string")
+
+
+@dataclass(frozen=True)
+class Cells:
+    """A cell is named like `2024-03`, or with its range like `2024-03_17`."""
+
+    time: str
+    grain: str
+    id_ranges: IdRanges | None = None
+
+    @classmethod
+    def from_properties(cls, properties: Mapping[str, str]) -> Cells:
+        ranges = json.loads(properties.get("id_ranges", "null"))
+        return cls(properties["period_from"], properties["grain"], ranges and IdRanges(*ranges))
+
+    def properties(self) -> dict[str, str]:
+        ranges = json.dumps(self.id_ranges and astuple(self.id_ranges))
+        return {"period_from": self.time, "grain": self.grain, "id_ranges": ranges}
+
+    def name(self) -> Column:
+        period = period_label(as_column(self.time), self.grain)
+        return F.concat_ws("_", period, self.id_ranges.name()) if self.id_ranges else period
+
+    def touched_by(self, df: DataFrame) -> list[str]:
+        """The cells in which the rows of `df` belong."""
+        return sorted(row[0] for row in df.select(self.name()).distinct().collect())
+
+    def of_periods(self, stored: Iterable[str], periods: Collection[str]) -> list[str]:
+        return [cell for cell in stored if cell.partition("_")[0] in periods]
+
+    def holding_ids(self, stored: Iterable[str], df: DataFrame) -> list[str]:
+        """Of the `stored` cells, those that can hold an id of `df`, whatever its time."""
+        if not self.id_ranges:
+            return list(stored)
+        ranges = {row[0] for row in df.select(self.id_ranges.name()).distinct().collect()}
+        return [cell for cell in stored if cell.partition("_")[2] in ranges]

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import csv
 import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampType
 
 from storepulse.functions.columns import as_column, snake_case
 from storepulse.functions.numbers import INTEGER_TEXT, REAL_TEXT, parse_number
 from storepulse.functions.times import parse_timestamp
 from storepulse.schema import ORDER_COLUMNS, ORDER_SCHEMA
+from storepulse.session import materialize
 from storepulse.sources.inventory import source_name, unescaped
 
 HEADER = ",".join(ORDER_COLUMNS)
@@ -24,14 +26,19 @@ _FILE_OPTIONS = {**FIELD_OPTIONS, "header": "true", "recursiveFileLookup": "true
 
 # Inference takes the first of these types that fits every field, and string if none does.
 INFERRED_TYPES = ("int", "bigint", "double", "timestamp")
+MAX_DISTINCT_HEADERS = 100
+# A header holds names, and no name is empty or starts with a digit or a sign.
+_NAMES_ONLY = r'^(?!.*(?:^|,)[" ]*(?:[-+.\d,]|\z))'
+_HAS_CONTENT = r"[^\x00-\x20]"
 
 
 def scan_csv(spark: SparkSession, path: str, header: bool = True, infer: bool = True) -> DataFrame:
     """Any CSV export, with names from its header in snake case and types as Spark infers them.
 
     Inference costs an extra pass over the files, so prefer `read_orders` for the known layout.
+    Files with different headers raise; `read_inferred` takes those.
     """
-    options = {**_FILE_OPTIONS, "header": header, "inferSchema": infer}
+    options = {**_FILE_OPTIONS, "header": header, "inferSchema": infer, "enforceSchema": False}
     rows = spark.read.options(**options).csv(path)
     return rows.toDF(*map(snake_case, rows.columns))
 
@@ -67,7 +74,97 @@ def typed_columns() -> list[Column]:
 
 def is_data_line(line: Column) -> Column:
     """False for the header, with or without quotes, and for blank lines."""
-    return line.rlike(r"[^\x00-\x20]") & (F.replace(line, F.lit('"')) != HEADER)
+    return has_content(line) & (F.replace(line, F.lit('"')) != HEADER)
+
+
+def has_content(line: Column) -> Column:
+    return line.rlike(_HAS_CONTENT)
+
+
+def is_like_header(line: Column) -> Column:
+    return line.rlike(_NAMES_ONLY)
+
+
+def read_by_headers(spark: SparkSession, path: str) -> DataFrame:
+    """All fields as text, each under the name that its own file's header gives it.
+
+    Files may differ in their columns and in the order of those. A column that a file lacks is null
+    there, and surplus fields are dropped. However many headers there are, this is one scan.
+    """
+    file = F.col("_metadata.file_path").alias("_file")
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    headers = materialize(
+        lines.where(F.col("_metadata.file_block_start") == 0)
+        .select(file, "value", F.monotonically_increasing_id().alias("place"))
+        .where(has_content(F.col("value")))
+        .groupBy("_file")
+        .agg(F.min_by("value", "place").alias("_header"))
+    )
+    found = headers.groupBy("_header").agg(F.min("_file")).take(MAX_DISTINCT_HEADERS + 1)
+    if not 0 < len(found) <= MAX_DISTINCT_HEADERS:
+        raise ValueError(f"{path} must have from 1 to {MAX_DISTINCT_HEADERS} different headers")
+    layouts = {
+        header: next(csv.reader([header.removeprefix("\ufeff")]))
+        for header, _ in sorted(found, key=operator.itemgetter(1))
+    }
+    width = max(map(len, layouts.values()))
+    by_place = ", ".join(f"_{place} string" for place in range(width))
+    fields = spark.read.options(**_FILE_OPTIONS).schema(by_place).csv(path)
+    if len(layouts) == 1:
+        fields = fields.withColumn("_header", F.lit(found[0][0]))
+    else:
+        fields = fields.select("*", file).join(headers, "_file")
+
+    def named(name: str) -> Column:
+        sources = (
+            F.when(F.col("_header") == header, F.col(f"_{names.index(name)}"))
+            for header, names in layouts.items()
+            if name in names
+        )
+        return F.coalesce(*sources).alias(name)
+
+    columns = dict.fromkeys(name for names in layouts.values() for name in names if name)
+    return _without_headers(fields.select(*map(named, columns)))
+
+
+def read_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """`read_by_headers`, with names in snake case and the types of `infer_columns`.
+
+    No field is lost: one that fits no narrower type makes its column a string.
+    """
+    fields = read_by_headers(spark, path)
+    types = {row.column_name: row.inferred_type for row in _infer_types(fields).collect()}
+
+    def typed(name: str) -> Column:
+        if types[name] == "timestamp":
+            return parse_timestamp(name)
+        return as_column(name).cast(types[name])
+
+    return fields.select(*(typed(name).alias(snake_case(name)) for name in fields.columns))
+
+
+def with_order_types(orders: DataFrame) -> DataFrame:
+    """Give the order columns their types, whatever was inferred, and put them first.
+
+    A value that is no number of its column's type becomes null. A typed `order_time` stays.
+    """
+    if missing := [name for name in ORDER_COLUMNS if name not in orders.columns]:
+        raise ValueError(f"the orders have no column {missing}")
+
+    def converted(field: StructField) -> Column:
+        value, found = F.col(field.name), orders.schema[field.name].dataType
+        if found == field.dataType or (field.name, found) == ("order_time", TimestampType()):
+            return value
+        if isinstance(field.dataType, StringType):
+            return value.cast("string")
+        if isinstance(found, StringType):
+            return parse_number(value, field.dataType)
+        number = value.try_cast(field.dataType)
+        is_integral = isinstance(field.dataType, IntegralType)
+        return F.when(number == value, number) if is_integral else number
+
+    further = [as_column(name) for name in orders.columns if name not in ORDER_COLUMNS]
+    return orders.select(*(converted(field).alias(field.name) for field in ORDER_SCHEMA), *further)
 
 
 def infer_columns(spark: SparkSession, path: str) -> DataFrame:
@@ -75,8 +172,11 @@ def infer_columns(spark: SparkSession, path: str) -> DataFrame:
 
     Every field of every file counts, in one pass that shuffles a single row per task.
     """
-    fields = _without_headers(spark.read.options(**_FILE_OPTIONS).csv(path))
-    names = fields.columns
+    return _infer_types(read_by_headers(spark, path))
+
+
+def _infer_types(fields: DataFrame) -> DataFrame:
+    spark, names = fields.sparkSession, fields.columns
     cells = fields.select(F.posexplode(F.array(*map(as_column, names))).alias("index", "text"))
     text = F.col("text")
     whole = F.col("whole")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql.types import StructField
@@ -20,15 +21,34 @@ def columns(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
 
 
-def partition(column: str, value: str) -> str:
-    return f"PARTITION ({column} = {text(value)})"
+def partition(values: Mapping[str, str]) -> str:
+    return f"PARTITION ({', '.join(f'{key} = {text(value)}' for key, value in values.items())})"
 
 
-def add_partitions(column: str, locations: Mapping[str, str]) -> str:
-    specs = (f"{partition(column, key)} LOCATION {text(path)}" for key, path in locations.items())
+def add_partitions(locations: Iterable[tuple[Mapping[str, str], str]]) -> str:
+    specs = (f"{partition(values)} LOCATION {text(path)}" for values, path in locations)
     return "ADD " + " ".join(specs)
 
 
+def drop_partitions(specs: Iterable[Mapping[str, str]]) -> str:
+    return "DROP IF EXISTS " + ", ".join(map(partition, specs))
+
+
+def current_versions(table: str, cell: str, version: str, versions: Mapping[str, str]) -> str:
+    """A query for one version of each cell of `table`."""
+    listed = ", ".join(text(f"{name}/{versions[name]}") for name in sorted(versions)) or "''"
+    is_current = f"{cell} || '/' || {version} IN ({listed})"
+    return f"SELECT * EXCEPT ({version}) FROM {table} WHERE {is_current}"
+
+
+def parse_current_versions(query: str) -> tuple[str, dict[str, str]]:
+    """The table and the versions that `current_versions` was given."""
+    found = re.fullmatch(r"SELECT \* EXCEPT \(\w+\) FROM (.+) WHERE .+ IN \((.*)\)", query)
+    if not found:
+        raise ValueError("the name belongs to a view that this library did not make")
+    return found[1], dict(re.findall(r"'([^'/]+)/(\w+)'", found[2]))
+
+
 def properties(values: Mapping[str, str]) -> str:
     pairs = (f"{text(_PREFIX + key)} = {text(value)}" for key, value in values.items())
     return f"TBLPROPERTIES ({', '.join(pairs)})"

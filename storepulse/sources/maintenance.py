@@ -15,12 +15,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.operators.clustering import (
-    cluster_by_distinct_values,
-    cluster_by_range,
-    cluster_by_zorder,
-)
-from storepulse.session import in_parallel, small_frame
+from storepulse.operators.clustering import cluster_by_range, cluster_by_zorder
+from storepulse.operators.ordered import running_sums
+from storepulse.session import in_parallel, materialize
 from storepulse.sources.inventory import list_files
 from storepulse.sources.warehouse import Table
 
@@ -39,25 +36,28 @@ class Footprint:
         return max(1, math.ceil(self.size / target_bytes))
 
 
-def footprint(table: Table, partition: str | None = None) -> Footprint:
-    """The files of a plain table, or of one partition."""
-    files = list_files(table.spark, table.location(partition))
+def footprint(table: Table, partition: str | None = None, below: float = math.inf) -> Footprint:
+    """The files of a plain table or of one partition, or those of them `below` a size."""
+    files = list_files(table.spark, table.location(partition)).where(F.col("length") < below)
     return Footprint(*files.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first())
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> bool:
     """Rewrite many small files as few of about `target_bytes`. Returns whether it did.
 
-    A rewrite is only worth its cost if it at least halves the number of files. A clustered table
-    stays clustered; any other is repacked without a shuffle.
+    Files under half of that size are undersized, and a partition is rewritten if its undersized
+    files would fit in fewer, however many full ones lie beside them. Those are rewritten too, as
+    a partition is one folder. A clustered table stays clustered; any other is repacked without a
+    shuffle.
     """
     clustered_by = table.properties().get(_CLUSTERED_BY)
     columns = clustered_by.split(",") if clustered_by else []
 
-    def arrange(rows: DataFrame, before: Footprint) -> DataFrame | None:
-        files = before.files_needed(target_bytes)
-        if 2 * files > before.files:
+    def arrange(rows: DataFrame, partition: str | None) -> DataFrame | None:
+        undersized = footprint(table, partition, below=target_bytes / 2)
+        if undersized.files <= undersized.files_needed(target_bytes):
             return None
+        files = footprint(table, partition).files_needed(target_bytes)
         return _clustered(rows, columns, files) if columns else _repacked(rows, files)
 
     return _rewrite(table, _layout_name(columns, target_bytes), arrange)
@@ -76,10 +76,9 @@ def cluster(
     no compaction needs to follow. Without `split_files`, size never makes their number grow.
     """
 
-    def arrange(rows: DataFrame, before: Footprint) -> DataFrame:
+    def arrange(rows: DataFrame, partition: str | None) -> DataFrame:
+        before = footprint(table, partition)
         files = before.files_needed(target_bytes)
-        if files < min_files and len(columns) == 1:
-            return cluster_by_distinct_values(rows, columns[0], min_files)
         files = files if split_files else min(files, before.files)
         return _clustered(rows, columns, max(files, min_files))
 
@@ -89,15 +88,14 @@ def cluster(
 
 
 def with_file_numbers(table: Table) -> DataFrame:
-    """The rows with `file_no`, which numbers the data files from 0 in the order of their names.
+    """The rows with `file_no`, which numbers the data files from 0 in the order of their paths.
 
     After clustering, that is also the order of their ranges.
     """
-    rows = table.read()
-    names = sorted(path.rpartition("/")[2] for path in rows.inputFiles())
-    numbers = small_frame(table.spark, enumerate(names), "file_no int, _file string")
-    located = rows.withColumn("_file", F.col("_metadata.file_name"))
-    return located.join(numbers, "_file").drop("_file")
+    located = table.read().withColumn("_file", F.input_file_name())
+    counted = running_sums(located.select("_file").distinct(), [], ["_file"], {"count": F.lit(1)})
+    numbers = counted.select("_file", (F.col("count") - 1).cast("int").alias("file_no"))
+    return located.join(materialize(numbers), "_file").drop("_file")
 
 
 def _layout_name(columns: Sequence[str], target_bytes: int, min_files: int = 1) -> str:
@@ -105,21 +103,20 @@ def _layout_name(columns: Sequence[str], target_bytes: int, min_files: int = 1)
 
 
 def _rewrite(
-    table: Table, layout: str, arrange: Callable[[DataFrame, Footprint], DataFrame | None]
+    table: Table, layout: str, arrange: Callable[[DataFrame, str | None], DataFrame | None]
 ) -> bool:
     """Rewrite whatever does not have `layout` yet, unless `arrange` declines."""
 
-    def rewrite(partition: str | None) -> bool:
+    def plan(partition: str | None) -> DataFrame | None:
         if table.has_layout(partition, layout):
-            return False
-        rows = table.read(None if partition is None else [partition])
-        arranged = arrange(rows, footprint(table, partition))
-        if arranged is not None:
-            table.rewrite(arranged, partition, layout)
-        return arranged is not None
+            return None
+        return arrange(table.read(None if partition is None else [partition]), partition)
 
     units = table.partitions() if table.is_partitioned() else [None]
-    return any(in_parallel(table.spark, (partial(rewrite, unit) for unit in units)))
+    plans = in_parallel(table.spark, (partial(plan, unit) for unit in units))
+    if arranged := {unit: rows for unit, rows in zip(units, plans) if rows is not None}:
+        table.rewrite(arranged, layout)
+    return bool(arranged)
 
 
 def _clustered(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
@@ -11,7 +13,8 @@ from storepulse.schema import ORDER_COLUMNS, ORDER_SCHEMA
 
 MESSAGE_SCHEMA = "message_id bigint, hub_partition int, enqueued_time timestamp, body string"
 
-_END_MARK = "__end_of_body"
+# Random, so that no sender can end a body with it.
+_END_MARK = f"end_{uuid.uuid4().hex[:16]}"
 _BODY_TYPE = ArrayType(StructType([*ORDER_SCHEMA, StructField(_END_MARK, BooleanType())]))
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import threading
 import time
 from collections import defaultdict, deque
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -24,7 +25,7 @@ class OwnVersions:
         self._spark = spark
         self._keep_for = keep_for.total_seconds()
         self._current: dict[str, dict[str | None, str]] = defaultdict(dict)
-        self._replaced: deque[tuple[float, str]] = deque()
+        self._replaced: deque[tuple[float, Callable[[], None]]] = deque()
         self._spared: set[str] = set()
         self._lock = threading.Lock()
 
@@ -34,22 +35,31 @@ class OwnVersions:
             self._spared.add(path)
 
     def switched(
-        self, table: str, locations: Mapping[str | None, str | None], whole_table: bool = False
+        self,
+        table: str,
+        locations: Mapping[str | None, str | None],
+        whole_table: bool = False,
+        cleanup: Callable[[], None] | None = None,
     ) -> None:
         """Note the newly written folder of each partition, None for a dropped one.
 
-        A plain table's folder has the key None. Versions replaced long enough ago are removed.
+        A plain table's folder has the key None. Versions replaced long enough ago are removed,
+        after the `cleanup` that takes them out of the catalog.
         """
         now = time.monotonic()
         with self._lock:
             current = self._current[table]
             outdated = [key for key in current if whole_table or key in locations]
-            self._replaced.extend((now, current.pop(key)) for key in outdated)
+            removals = [partial(self._remove, current.pop(key)) for key in outdated]
+            self._replaced.extend((now, step) for step in (cleanup, *removals) if step)
             current.update({key: path for key, path in locations.items() if path})
             while self._replaced and now - self._replaced[0][0] >= self._keep_for:
-                _, path = self._replaced.popleft()
-                if not any(_overlap(path, spared) for spared in self._spared):
-                    Folder(self._spark, path).remove()
+                _, step = self._replaced.popleft()
+                step()
+
+    def _remove(self, path: str) -> None:
+        if not any(_overlap(path, spared) for spared in self._spared):
+            Folder(self._spark, path).remove()
 
 
 def _overlap(one: str, other: str) -> bool:

@@ -1,10 +1,12 @@
 """Catalog tables whose rows can be replaced or added without a failure ever showing.
 
-Overwriting a Parquet table in place deletes it first. Here every write goes to a new folder, and
+Overwriting a file table in place deletes it first. Here every write goes to a new folder, and
 only then is the catalog pointed at it. Until that moment readers see the old rows, and a table
 can be rebuilt from its own content. Each table is meant to have one writer at a time.
 
-A table is plain, or partitioned by load if it only grows, or by period if it is corrected.
+A table is plain, or partitioned by load if it only grows, or by period if it is corrected. The
+last kind is a view that selects the current version of each partition from a backing table, so
+that one statement switches any number of partitions.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,15 +25,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from storepulse.folders import Folder
 from storepulse.functions.columns import ColumnOrName, as_column, quoted
-from storepulse.session import configure, scratch_folder
+from storepulse.session import configure, in_parallel, scratch_folder
 from storepulse.sources import ddl
+from storepulse.sources.cells import PERIOD_FORMATS, Cells, IdRanges, period_label
 from storepulse.sources.retention import OwnVersions
 
 LOAD = "stored_in_load"
 PERIOD = "stored_in_period"
+VERSION = "stored_in_version"
 INITIAL_LOAD = "initial"
-UNDATED = "undated"
-PERIOD_FORMATS = {"month": "yyyy-MM", "day": "yyyy-MM-dd"}
+SESSION_CATALOG = "spark_catalog"
 
 
 class SchemaMismatch(ValueError):
@@ -40,10 +44,11 @@ class SchemaMismatch(ValueError):
 class Warehouse:
     """The bronze, silver and gold schemas of one namespace, with their files under `root`.
 
-    With namespace `shop`, the table `gold.monthly_sales` is `shop_gold.monthly_sales` in SQL.
-    `grain` is the period, `month` or `day`, that one correction makes a table rewrite. Files that
-    this object wrote and later replaced are removed after `keep_replaced`, which should exceed
-    the longest query.
+    With namespace `shop`, the table `gold.monthly_sales` is `shop_gold.monthly_sales` in `catalog`.
+    `table_format` names one of Spark's file sources, such as `parquet` or `orc`. `grain` is the
+    period, `month` or `day`, by which corrected tables are partitioned. Files that this object
+    wrote and later replaced are removed after `keep_replaced`, which should exceed the longest
+    query.
     """
 
     def __init__(
@@ -53,19 +58,27 @@ class Warehouse:
         namespace: str = "",
         grain: str = "month",
         keep_replaced: timedelta = timedelta(hours=6),
+        *,
+        catalog: str = SESSION_CATALOG,
+        table_format: str = "parquet",
     ):
         if grain not in PERIOD_FORMATS:
             raise ValueError(f"grain must be one of {sorted(PERIOD_FORMATS)}, not {grain!r}")
+        if catalog != SESSION_CATALOG and not spark.conf.get(f"spark.sql.catalog.{catalog}", None):
+            raise ValueError(f"the session has no catalog {catalog!r}")
         self.spark = configure(spark)
         self.root = Folder(spark, root)
         self.namespace = namespace
         self.grain = grain
+        self.catalog = catalog
+        self.table_format = table_format.lower()
         self.versions = OwnVersions(spark, keep_replaced)
 
     @classmethod
-    def temporary(cls, spark: SparkSession, grain: str = "month") -> Warehouse:
+    def temporary(cls, spark: SparkSession, grain: str = "month", **target: str) -> Warehouse:
         """An empty warehouse in shared scratch space that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark).path, f"run_{uuid.uuid4().hex[:12]}", grain)
+        namespace = f"run_{uuid.uuid4().hex[:12]}"
+        return cls(spark, scratch_folder(spark).path, namespace, grain, **target)
 
     def table(self, name: str) -> Table:
         """The table `layer.name`, whether or not it exists yet."""
@@ -77,8 +90,7 @@ class Warehouse:
 
     def period_of(self, time: ColumnOrName) -> Column:
         """The name of the period that holds a date or time."""
-        label = F.date_format(as_column(time), PERIOD_FORMATS[self.grain])
-        return F.coalesce(label, F.lit(UNDATED))
+        return period_label(as_column(time), self.grain)
 
     def periods_in(self, df: DataFrame, time: ColumnOrName) -> list[str]:
         """The periods that `df` touches. The calendar bounds their number, not the row count."""
@@ -87,16 +99,19 @@ class Warehouse:
 
 @dataclass(frozen=True)
 class _Entry:
-    """What the catalog holds for a table or for one of its partitions."""
+    """What the catalog holds for a table. For a view, all but `versions` is its backing table's."""
 
+    sql: str
     location: str
+    table_format: str
     is_external: bool
     partition_column: str | None
     properties: dict[str, str]
+    versions: dict[str, str] | None
 
 
 class Table:
-    """One external Parquet table in the session's catalog."""
+    """One external table of files."""
 
     def __init__(self, warehouse: Warehouse, schema: str, table: str):
         self.warehouse = warehouse
@@ -104,6 +119,7 @@ class Table:
         self.name = f"{schema}.{table}"
         self._schema = schema
         self._table = table
+        self._schema_sql = f"{quoted(warehouse.catalog)}.{quoted(schema)}"
         self._sql = self._sibling(table)
         self._successor_sql = self._sibling(f"{table}__next")
 
@@ -117,14 +133,15 @@ class Table:
     def exists(self) -> bool:
         if self.spark.catalog.tableExists(self._sql):
             return True
-        # Only a stop between the last two statements of `_install` leaves just the successor.
+        # Only a stop between the last two statements of `_take_name` leaves just the successor.
         if self.spark.catalog.tableExists(self._successor_sql):
-            self.spark.sql(f"ALTER TABLE {self._successor_sql} RENAME TO {self._sql}")
+            self._rename(self._successor_sql, self._table)
             return True
         return False
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """All rows, or those of some loads or periods, without the partition column."""
+        """All rows, or those of some partitions, without the partition column."""
+        self.exists()
         rows = self.spark.table(self._sql)
         if partitions is not None:
             column = PERIOD if PERIOD in rows.columns else LOAD
@@ -138,16 +155,28 @@ class Table:
         """Whether the table is partitioned by periods of the warehouse's grain."""
         return self.properties().get("grain") == self.warehouse.grain
 
+    def cells(self) -> Cells:
+        """How a table that is stored by period assigns rows to its partitions."""
+        return Cells.from_properties(self.properties())
+
     def partitions(self) -> list[str]:
-        """Names of the stored loads or periods, ascending."""
-        if not self.is_partitioned():
-            return []
+        """Names of the stored loads or cells, ascending."""
+        entry = self._entry() if self.exists() else None
+        if entry is None or entry.partition_column != LOAD:
+            return sorted(entry and entry.versions or ())
         listed = self.spark.sql(f"SHOW PARTITIONS {self._sql}").collect()
         return sorted(_partition_value(row[0]) for row in listed)
 
     def location(self, partition: str | None = None) -> str:
         """The folder that holds the current rows of a plain table or of one partition."""
-        return self._entry(self._scope(partition)).location
+        entry = self._entry()
+        if partition is None:
+            return entry.location
+        return self._describe(f"{entry.sql} {_scope(entry, partition)}")["location"]
+
+    def table_format(self) -> str:
+        """The format of the table's files, as the catalog reports it."""
+        return self._entry().table_format
 
     def properties(self) -> dict[str, str]:
         """What the jobs have noted about the current rows. An overwrite clears it."""
@@ -170,44 +199,47 @@ class Table:
         df: DataFrame,
         *,
         merge_schema: bool = False,
+        replace_schema: bool = False,
         period_from: str | None = None,
+        id_ranges: IdRanges | None = None,
         properties: Mapping[str, str] | None = None,
     ) -> None:
         """Create the table or replace all its rows.
 
         Columns are matched by name, and stored ones that `df` lacks become null. A new column is
-        refused unless `merge_schema`; a changed type always is. With `period_from`, the table is
-        partitioned by the period of that column, ready for `replace_periods`.
+        refused unless `merge_schema`, and a changed type too, unless `replace_schema` makes the
+        table take `df`'s columns as they are. With `period_from`, the table is partitioned by the
+        period of that column and any `id_ranges`, ready for `replace_periods`.
         """
         properties = dict(properties or {})
         current = self._entry() if self.exists() else None
-        rows, added = self._conform(df, merge_schema) if current else (df, [])
+        keeps_schema = current and not (replace_schema and df.dtypes != self.read().dtypes)
+        rows, added = self._conform(df, merge_schema) if keeps_schema else (df, [])
         if period_from:
-            by_period = rows.withColumn(PERIOD, self.warehouse.period_of(period_from))
-            written = self._stage_partitions(by_period.hint("rebalance", PERIOD), PERIOD)
-            properties |= {"period_from": period_from, "grain": self.warehouse.grain}
-            self._install(rows.schema, self.folder.path, properties, PERIOD, written)
-        elif current is None or current.partition_column:
-            written = {None: self._stage(rows).path}
-            self._install(rows.schema, written[None], properties)
-        else:
-            written = {None: self._stage(rows).path}
+            cells = Cells(period_from, self.warehouse.grain, id_ranges)
+            properties |= cells.properties()
+            self._install_cells(rows.schema, properties, self._stage_cells(rows, cells))
+            return
+        written = self._stage(rows).path
+        if keeps_schema and not current.partition_column and self._is_own_format(current):
             if current.properties:
                 self._alter(ddl.unset_properties(current.properties))
             self._add_columns(added)
-            self._alter(f"SET LOCATION {ddl.text(written[None])}")
+            self._alter(f"SET LOCATION {ddl.text(written)}")
             self.set_properties(properties)
-        self.warehouse.versions.switched(self.name, written, whole_table=True)
+        else:
+            self._install(rows.schema, written, properties)
+        self.warehouse.versions.switched(self.name, {None: written}, whole_table=True)
 
     def attach(self, path: str) -> None:
-        """Make existing Parquet data the table's content, without copying or owning it."""
+        """Make existing data in the warehouse's format the table's content, without owning it."""
         location = Folder(self.spark, path).path
         self.warehouse.versions.spare(location)
-        self._install(self.spark.read.parquet(location).schema, location)
+        self._install(self.spark.read.load(location, self.warehouse.table_format).schema, location)
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
         if properties:
-            self._alter(f"SET {ddl.properties(properties)}")
+            self._alter(f"SET {ddl.properties(properties)}", self._entry().sql)
 
     # Adding loads
 
@@ -233,47 +265,46 @@ class Table:
             self._add_loads(rows.schema, added, written)
         return list(written)
 
+    def drop_loads(self, load_ids: Collection[str]) -> None:
+        if load_ids:
+            self._alter(ddl.drop_partitions({LOAD: load_id} for load_id in load_ids))
+            self.warehouse.versions.switched(self.name, dict.fromkeys(load_ids))
+
     # Correcting periods
 
-    def partition_by_period(self, time: str, defaults: Mapping[str, str] | None = None) -> None:
-        """Rewrite a table by period, unless it already is, adding the properties it lacks."""
+    def partition_by_period(self, time: str) -> None:
+        """Rewrite a table by period, unless it already is."""
         if not self.is_by_period():
-            properties = dict(defaults or {}) | self.properties()
-            self.overwrite(self.read(), period_from=time, properties=properties)
+            self.overwrite(self.read(), period_from=time, properties=self.properties())
 
     def replace_periods(
         self, df: DataFrame, periods: Collection[str], *, merge_schema: bool = False
     ) -> None:
-        """Make `df` the whole content of some periods; the files of all others stay untouched.
+        """Make `df` the whole content of some partitions; the files of all others stay untouched.
 
-        A failed write changes nothing. The periods are then switched one by one, so after a
-        stop at that point, repeat the call.
+        Readers see all of the change or none of it, wherever the call may stop.
         """
         if not self.is_by_period():
             raise ValueError(f"{self.name} is not partitioned by {self.warehouse.grain}")
         rows, added = self._conform(df, merge_schema)
-        period = self.warehouse.period_of(self.properties()["period_from"])
-        written = self._stage_partitions(rows.withColumn(PERIOD, period), PERIOD)
+        written = self._stage_cells(rows, self.cells())
         if strays := written.keys() - set(periods):
             raise ValueError(f"rows fall outside the periods being replaced: {sorted(strays)}")
-        stored = set(self.partitions())
-        self._add_columns(added)
-        for name in sorted(stored.intersection(periods)):
-            if name in written:
-                self._alter(f"{ddl.partition(PERIOD, name)} SET LOCATION {ddl.text(written[name])}")
-            else:
-                self._alter(f"DROP {ddl.partition(PERIOD, name)}")
-        if new := {name: path for name, path in written.items() if name not in stored}:
-            self._alter(ddl.add_partitions(PERIOD, new))
-        self.warehouse.versions.switched(self.name, {name: written.get(name) for name in periods})
+        self._switch_cells(dict.fromkeys(periods) | written, added)
 
     # Rearranging files
 
-    def rewrite(self, df: DataFrame, partition: str | None, layout: str) -> None:
-        """Switch a plain table, or one partition, to new files that hold the same rows."""
-        written = self._stage(df, layout=layout).path
-        self._alter(f"{self._scope(partition)} SET LOCATION {ddl.text(written)}")
-        self.warehouse.versions.switched(self.name, {partition: written})
+    def rewrite(self, frames: Mapping[str | None, DataFrame], layout: str) -> None:
+        """Switch partitions, or under None a plain table, to new files that hold the same rows."""
+        stages = (partial(self._stage, rows, layout=layout) for rows in frames.values())
+        written = dict(zip(frames, (folder.path for folder in in_parallel(self.spark, stages))))
+        entry = self._writable_entry()
+        if entry.versions is not None:
+            self._switch_cells(written)
+            return
+        for name, path in written.items():
+            self._alter(f"{_scope(entry, name)} SET LOCATION {ddl.text(path)}")
+            self.warehouse.versions.switched(self.name, {name: path})
 
     def has_layout(self, partition: str | None, layout: str) -> bool:
         """Whether the current files are those of a `rewrite` with this layout."""
@@ -301,7 +332,7 @@ class Table:
         """Write to a new folder that nothing reads yet."""
         staging = self.folder / f"{uuid.uuid4().hex}.{layout}"
         try:
-            df.write.partitionBy(*partition_by).parquet(staging.path)
+            df.write.partitionBy(*partition_by).save(staging.path, self.warehouse.table_format)
         except Exception:
             staging.remove()
             raise
@@ -312,91 +343,189 @@ class Table:
         names = [name for name in staging.subfolders() if name.startswith(f"{column}=")]
         return {_partition_value(name): f"{staging.path}/{name}" for name in names}
 
+    def _stage_cells(self, df: DataFrame, cells: Cells) -> dict[str, str]:
+        by_cell = df.withColumn(PERIOD, cells.name()).hint("rebalance", PERIOD)
+        return self._stage_partitions(by_cell, PERIOD)
+
     # Talking to the catalog
 
     def _sibling(self, table: str) -> str:
-        return f"{quoted(self._schema)}.{quoted(table)}"
+        return f"{self._schema_sql}.{quoted(table)}"
+
+    def _run(self, statement: str) -> None:
+        """Every change to the catalog goes through here."""
+        self.spark.sql(statement)
 
-    def _scope(self, partition: str | None) -> str:
-        return "" if partition is None else ddl.partition(self._entry().partition_column, partition)
+    def _describe(self, target: str) -> dict:
+        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {target} AS JSON").head()[0])
 
-    def _entry(self, scope: str = "") -> _Entry:
-        (row,) = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql} {scope} AS JSON").collect()
-        facts = json.loads(row[0])
+    def _entry(self) -> _Entry:
+        sql, facts, versions = self._sql, self._describe(self._sql), None
+        if facts["type"] == "VIEW":
+            sql, versions = ddl.parse_current_versions(facts["view_text"])
+            facts = self._describe(sql)
         return _Entry(
+            sql=sql,
             location=facts["location"],
+            table_format=facts["provider"].lower(),
             is_external=facts["type"] == "EXTERNAL",
             partition_column=next(iter(facts.get("partition_columns", [])), None),
             properties=ddl.own_properties(facts.get("table_properties", {})),
+            versions=versions,
         )
 
+    def _is_own_format(self, entry: _Entry) -> bool:
+        return entry.table_format == self.warehouse.table_format
+
+    def _writable_entry(self) -> _Entry:
+        entry = self._entry()
+        if not self._is_own_format(entry):
+            raise ValueError(f"{self.name} is {entry.table_format}; only an overwrite changes that")
+        return entry
+
     def _has_load(self, load_id: str) -> bool:
         if not self.is_partitioned():
             return False
-        listing = f"SHOW PARTITIONS {self._sql} {ddl.partition(LOAD, load_id)}"
+        listing = f"SHOW PARTITIONS {self._sql} {ddl.partition({LOAD: load_id})}"
         return bool(self.spark.sql(listing).collect())
 
-    def _alter(self, clause: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._sql} {clause}")
-        self.spark.catalog.refreshTable(self._sql)
+    def _alter(self, clause: str, target: str | None = None) -> None:
+        self._run(f"ALTER TABLE {target or self._sql} {clause}")
+        self.spark.catalog.refreshTable(target or self._sql)
 
-    def _add_columns(self, fields: list[StructField]) -> None:
+    def _add_columns(self, fields: list[StructField], target: str | None = None) -> None:
         if fields:
-            self._alter(f"ADD COLUMNS ({ddl.columns(fields)})")
+            self._alter(f"ADD COLUMNS ({ddl.columns(fields)})", target)
 
     def _add_loads(
         self, schema: StructType, added: list[StructField], loads: Mapping[str, str]
     ) -> None:
-        if self.is_partitioned():
+        entry = self._writable_entry() if self.exists() else None
+        if entry and entry.partition_column:
             self._add_columns(added)
             for load_id, path in loads.items():
-                self._alter(ddl.add_partitions(LOAD, {load_id: path}))
-            return
-        if self.exists():
-            # A plain table's folder becomes the initial load as it is; attached data is copied.
-            location = self.location()
-            is_own = self.folder.child_holding(location) is not None
-            loads = {INITIAL_LOAD: location if is_own else self._stage(self.read()).path, **loads}
-        self._install(schema, self.folder.path, {}, LOAD, loads)
+                self._alter(ddl.add_partitions([({LOAD: load_id}, path)]))
+        else:
+            # A plain table's folder becomes the initial load. A lone file can be no partition.
+            initial = {}
+            if entry:
+                stored = Folder(self.spark, entry.location)
+                folder = stored if stored.is_folder() else self._stage(self.read())
+                initial[INITIAL_LOAD] = folder.path
+            self._install(schema, self.folder.path, loads=initial | loads)
+        self.warehouse.versions.switched(self.name, loads)
+
+    def _create(
+        self, sql: str, schema: StructType, location: str, properties: Mapping[str, str], *keys: str
+    ) -> None:
+        self.folder.create()
+        schema_folder = ddl.text(f"{self.warehouse.root.path}/{self._schema}")
+        self._run(f"CREATE SCHEMA IF NOT EXISTS {self._schema_sql} LOCATION {schema_folder}")
+        fields = [*schema, *(StructField(key, StringType()) for key in keys)]
+        clauses = f"USING {quoted(self.warehouse.table_format)} LOCATION {ddl.text(location)}"
+        if keys:
+            clauses += f" PARTITIONED BY ({', '.join(keys)})"
+        if properties:
+            clauses += f" {ddl.properties(properties)}"
+        self._run(f"CREATE TABLE {sql} ({ddl.columns(fields)}) {clauses}")
 
     def _install(
         self,
         schema: StructType,
         location: str,
         properties: Mapping[str, str] | None = None,
-        partition_column: str | None = None,
-        partitions: Mapping[str, str] | None = None,
+        loads: Mapping[str, str] | None = None,
     ) -> None:
-        """Register written files under the table's name, in place of any earlier definition.
-
-        Whatever takes several statements is done under a draft name and then renamed.
-        """
-        sql, replaces = self.spark.sql, self.exists()
-        if replaces and not self._entry().is_external:
-            raise ValueError(f"{self.name} is a managed table; replacing it would delete its files")
-        self.folder.create()
-        schema_folder = ddl.text(f"{self.warehouse.root.path}/{self._schema}")
-        sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self._schema)} LOCATION {schema_folder}")
-        fields, clauses = list(schema), f"LOCATION {ddl.text(location)}"
-        if partition_column:
-            fields.append(StructField(partition_column, StringType()))
-            clauses += f" PARTITIONED BY ({partition_column})"
-        if properties:
-            clauses += f" {ddl.properties(properties)}"
-        definition = f"({ddl.columns(fields)}) USING parquet {clauses}"
-        if not replaces and not partitions:
-            sql(f"CREATE TABLE {self._sql} {definition}")
+        """Register written files under the table's name, in place of any earlier definition."""
+        if loads is None and not self.exists():
+            self._create(self._sql, schema, location, properties or {})
             return
         draft = self._sibling(f"draft_{uuid.uuid4().hex}")
-        sql(f"CREATE TABLE {draft} {definition}")
-        if partitions:
-            sql(f"ALTER TABLE {draft} {ddl.add_partitions(partition_column, partitions)}")
-        if replaces:
-            sql(f"DROP TABLE IF EXISTS {self._successor_sql}")
-            sql(f"ALTER TABLE {draft} RENAME TO {self._successor_sql}")
-            sql(f"DROP TABLE {self._sql}")
-            draft = self._successor_sql
-        sql(f"ALTER TABLE {draft} RENAME TO {self._sql}")
+        self._create(draft, schema, location, properties or {}, *([] if loads is None else [LOAD]))
+        if loads:
+            specs = [({LOAD: load_id}, path) for load_id, path in loads.items()]
+            self._alter(ddl.add_partitions(specs), draft)
+        self._take_name(draft)
+
+    def _install_cells(
+        self, schema: StructType, properties: Mapping[str, str], written: Mapping[str, str]
+    ) -> None:
+        """Register written cells in a new backing table, and point the view at that."""
+        current = self._entry() if self.exists() else None
+        backing = self._sibling(f"{self._table}__{uuid.uuid4().hex[:12]}")
+        self._create(backing, schema, self.folder.path, properties, PERIOD, VERSION)
+        query = ddl.current_versions(backing, PERIOD, VERSION, self._register(backing, written))
+        cleanup = None
+        if current is None:
+            self._run(f"CREATE VIEW {self._sql} AS {query}")
+        elif current.versions is not None:
+            self._run(f"ALTER VIEW {self._sql} AS {query}")
+            cleanup = partial(self._run, f"DROP TABLE IF EXISTS {current.sql}")
+        else:
+            draft = self._sibling(f"draft_{uuid.uuid4().hex}")
+            self._run(f"CREATE VIEW {draft} AS {query}")
+            self._take_name(draft)
+        self.warehouse.versions.switched(self.name, written, whole_table=True, cleanup=cleanup)
+
+    def _switch_cells(
+        self, written: Mapping[str, str | None], added: Collection[StructField] = ()
+    ) -> None:
+        """Point the view at new folders for some cells; a cell with None is dropped."""
+        entry = self._writable_entry()
+        # A call that stopped before the switch may already have widened the backing table.
+        stored = self.spark.table(entry.sql).columns if added else []
+        self._add_columns([field for field in added if field.name not in stored], entry.sql)
+        kept = {name: version for name, version in entry.versions.items() if name not in written}
+        versions = kept | self._register(entry.sql, written)
+        query = ddl.current_versions(entry.sql, PERIOD, VERSION, versions)
+        self._run(f"ALTER VIEW {self._sql} AS {query}")
+        # Queries that began before the switch still select the old versions, so those stay a while.
+        replaced = entry.versions.keys() - kept.keys()
+        old = [{PERIOD: name, VERSION: entry.versions[name]} for name in replaced]
+        cleanup = partial(self._drop_versions, entry.sql, old) if old else None
+        self.warehouse.versions.switched(self.name, written, cleanup=cleanup)
+
+    def _register(self, backing: str, written: Mapping[str, str | None]) -> dict[str, str]:
+        """Add cells to a backing table as a new version, which no view selects yet."""
+        version = uuid.uuid4().hex[:12]
+        specs = [({PERIOD: name, VERSION: version}, path) for name, path in written.items() if path]
+        if specs:
+            self._alter(ddl.add_partitions(specs), backing)
+        return {spec[PERIOD]: version for spec, _ in specs}
+
+    def _drop_versions(self, backing: str, specs: list[dict[str, str]]) -> None:
+        if self.spark.catalog.tableExists(backing):
+            self._alter(ddl.drop_partitions(specs), backing)
+
+    def _take_name(self, draft: str) -> None:
+        """Rename a finished draft to the table's name. `exists` finishes a swap that stopped."""
+        if not self.exists():
+            self._rename(draft, self._table)
+            return
+        current = self._entry()
+        if not current.is_external:
+            raise ValueError(f"{self.name} is a managed table; replacing it would delete its files")
+        if self.spark.catalog.tableExists(self._successor_sql):
+            self._run(f"DROP {self._kind(self._successor_sql)} {self._successor_sql}")
+        self._rename(draft, f"{self._table}__next")
+        self._run(f"DROP {self._kind(self._sql)} {self._sql}")
+        self.exists()
+        if current.versions is not None:
+            self._run(f"DROP TABLE {current.sql}")
+
+    def _rename(self, sql: str, table: str) -> None:
+        self._run(f"ALTER {self._kind(sql)} {sql} RENAME TO {quoted(self._schema)}.{quoted(table)}")
+
+    def _kind(self, sql: str) -> str:
+        return "VIEW" if self._describe(sql)["type"] == "VIEW" else "TABLE"
+
+
+def _scope(entry: _Entry, partition: str | None) -> str:
+    if partition is None:
+        return ""
+    if entry.versions is None:
+        return ddl.partition({LOAD: partition})
+    return ddl.partition({PERIOD: partition, VERSION: entry.versions[partition]})
 
 
 def _partition_value(folder_name: str) -> str:

@@ -21,14 +21,18 @@ from storepulse.streaming.runner import start
 TEMPERATURE_ALERTS = "gold.temperature_alerts"
 TEMPERATURE_BASELINES = "gold.temperature_baselines"
 TEMPERATURE_DEVIATIONS = "gold.temperature_deviations"
+READINGS = "silver.temperature_readings"
 FLAGGED_ORDERS = "silver.flagged_orders"
 INCIDENTS = "gold.incidents"
 
 # An order time further than this from the hub's own clock is too stale or too wrong to alert on.
 MAX_LATE_HOURS = 24
 MAX_EARLY_HOURS = 1
+ALERT_WINDOW = 2 * HOUR
 INCIDENT_PAUSE = 6 * HOUR
 
+_WINDOW_KEY = ["store_id", "window_start"]
+
 
 def timely_orders(messages: DataFrame) -> DataFrame:
     """The order messages that name a store and whose time fits the time they were enqueued."""
@@ -38,40 +42,44 @@ def timely_orders(messages: DataFrame) -> DataFrame:
 
 
 def alert_on_temperatures(
-    warehouse: Warehouse, messages: DataFrame, disorder_hours: int = 1, interval: str | None = None
+    warehouse: Warehouse, messages: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Keep a row for each store and sliding two-hour window with an out-of-range reading.
 
-    The watermark trails by as much as two timely messages can differ, so it drops nothing as long
-    as the source is no more than `disorder_hours` out of enqueued order.
+    A watermark would drop readings whenever a backlog is worked off out of order. So each batch's
+    distinct readings are stored, and the windows that they fall in are counted afresh.
     """
-    horizon = f"{MAX_LATE_HOURS + MAX_EARLY_HOURS + disorder_hours} hours"
-    # Adding zero turns -0.0 into 0.0; the state store would take them for two readings.
-    temperature = (F.col("temperature") + 0.0).alias("temperature")
-    alerts = (
-        timely_orders(messages)
-        .where(F.col("temperature").isNotNull())
-        .select("order_id", "store_id", "order_time", temperature)
-        .withWatermark("order_time", horizon)
-        .dropDuplicates()
-        .groupBy("store_id", F.window("order_time", "2 hours", "30 minutes"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.sum(out_of_range_flag("temperature")).alias("out_of_range"),
-            F.min("temperature").alias("min_temp"),
-            F.max("temperature").alias("max_temp"),
-        )
-        .where(F.col("out_of_range") > 0)
-        .withColumn("window_start", F.col("window.start"))
-        .select("store_id", "window_start", "readings", "out_of_range", "min_temp", "max_temp")
+    readings, table = warehouse.table(READINGS), warehouse.table(TEMPERATURE_ALERTS)
+
+    def write(batch: DataFrame, load_id: str) -> None:
+        readings.append(batch.distinct(), load_id)
+        with staged(warehouse.spark, _alerts(readings.read(), readings.read([load_id]))) as rows:
+            upsert(table, _WINDOW_KEY, rows, "window_start")
+
+    measured = timely_orders(messages).where(F.col("temperature").isNotNull())
+    columns = "order_id", "store_id", "order_time", "temperature"
+    return start(measured.select(*columns), table, write, interval)
+
+
+def _alerts(readings: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The alerts among the windows that hold an `arrived` reading."""
+    first, last = arrived.agg(*(F.unix_micros(end("order_time")) for end in (F.min, F.max))).first()
+    since = F.timestamp_micros(F.lit((first or 0) - ALERT_WINDOW))
+    until = F.timestamp_micros(F.lit((last or 0) + ALERT_WINDOW))
+    nearby = readings.where(F.col("order_time").between(since, until)).distinct()
+    touched = _in_windows(arrived).select(*_WINDOW_KEY).distinct()
+    counted = _in_windows(nearby).groupBy(*_WINDOW_KEY).agg(
+        F.count("*").alias("readings"),
+        F.sum(out_of_range_flag("temperature")).alias("out_of_range"),
+        F.min("temperature").alias("min_temp"),
+        F.max("temperature").alias("max_temp"),
     )
-    table = warehouse.table(TEMPERATURE_ALERTS)
+    return counted.where(F.col("out_of_range") > 0).join(touched, _WINDOW_KEY, "left_semi")
 
-    def write(batch: DataFrame, _: str) -> None:
-        with staged(warehouse.spark, batch) as rows:
-            upsert(table, ["store_id", "window_start"], rows, "window_start")
 
-    return start(alerts, table, write, interval, output_mode="update")
+def _in_windows(readings: DataFrame) -> DataFrame:
+    window = F.window("order_time", f"{ALERT_WINDOW // HOUR} hours", "30 minutes")
+    return readings.withColumn("window", window).withColumn("window_start", F.col("window.start"))
 
 
 def temperature_baselines(silver: DataFrame, before: date, min_readings: int = 30) -> DataFrame:

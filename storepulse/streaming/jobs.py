@@ -10,11 +10,15 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storepulse import schema
+from storepulse.operators.relational import join_on_keys
 from storepulse.plans.from_archive import cleaned_orders
+from storepulse.plans.gold import GOLD_TABLES
 from storepulse.plans.refresh import table_totals
+from storepulse.session import materialize
 from storepulse.sources.archive import Archive, replay_export, replay_messages
 from storepulse.sources.messages import stream_messages
 from storepulse.sources.warehouse import Warehouse
@@ -66,6 +70,20 @@ def stream_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return table_totals(_replayed(_new_warehouse(spark), folder, layers.maintain_all_layers))
 
 
+def export_hub_handover(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the export, carry its tables on from the hub, and compare each store then and now."""
+    warehouse = Warehouse.temporary(spark)
+    layers.load_history(warehouse, Archive(spark, folder).orders())
+    renamed = {"total_sales": "export_sales", "tier": "export_tier"}
+    before = materialize(warehouse.read(schema.STORE_PERFORMANCE).withColumnsRenamed(renamed))
+    _replayed(warehouse, folder, partial(layers.maintain_silver, gold_tables=GOLD_TABLES))
+    counts = warehouse.read(schema.SILVER).groupBy("store_id").agg(
+        F.count("*").alias("orders"), F.count_if(layers.FROM_HUB).alias("hub_orders")
+    )
+    stores = join_on_keys(warehouse.read(schema.STORE_PERFORMANCE), before, ["store_id"], "left")
+    return join_on_keys(stores, counts, ["store_id"], "inner")
+
+
 def stream_temperature_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Every sliding two-hour window in which a store had an out-of-range temperature."""
     warehouse = _replayed(_new_warehouse(spark), folder, alerts.alert_on_temperatures)

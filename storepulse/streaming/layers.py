@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.operators.relational import ascending
-from storepulse.plans.merge import merge_orders, sync_gold
+from storepulse.plans.merge import merge_orders, start_silver, sync_gold
 from storepulse.plans.silver import earliest_copies, normalise, parse_times
 from storepulse.schema import BRONZE, ORDER_COLUMNS, SILVER
 from storepulse.sources.messages import order_messages
@@ -23,17 +23,31 @@ from storepulse.streaming.runner import start
 
 # Ties between copies go by the values as received, so silver keeps the two that cleaning alters.
 AS_RECEIVED = {"region": "received_region", "anomaly_type": "received_anomaly_type"}
+FROM_HUB = "from_hub"
+
+
+def load_history(warehouse: Warehouse, export: DataFrame) -> None:
+    """Build silver and gold from an export, such that `maintain_silver` can carry them on."""
+    start_silver(warehouse, _candidates(export, from_hub=False))
+    sync_gold(warehouse)
 
 
 def merge_received(warehouse: Warehouse, received: DataFrame) -> None:
-    """Merge raw orders into silver, as if all that ever arrived had been cleaned at once."""
-    orders = received.where(F.col("order_id").isNotNull()).select(*ORDER_COLUMNS)
-    copies = {kept: F.col(name) for name, kept in AS_RECEIVED.items()}
-    candidates = normalise(earliest_copies(parse_times(orders)).withColumns(copies))
+    """Merge raw orders into silver, as if all that ever arrived had been cleaned at once.
+
+    On a full tie the stored row stays, so an order that the export also holds remains its own.
+    """
+    candidates = _candidates(received.where(F.col("order_id").isNotNull()), from_hub=True)
     precedence = ascending(*(AS_RECEIVED.get(name, name) for name in ORDER_COLUMNS[1:]))
     merge_orders(warehouse, candidates, precedence)
 
 
+def _candidates(orders: DataFrame, from_hub: bool) -> DataFrame:
+    copies = {kept: F.col(name) for name, kept in AS_RECEIVED.items()}
+    earliest = earliest_copies(parse_times(orders.select(*ORDER_COLUMNS)))
+    return normalise(earliest.withColumns(copies | {FROM_HUB: F.lit(from_hub)}))
+
+
 def maintain_silver(
     warehouse: Warehouse,
     messages: DataFrame,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from storepulse import expected, schema
 from storepulse.plans import gold, refresh
 from storepulse.plans.from_archive import cleaned_orders
-from storepulse.session import small_frame
+from storepulse.session import session_settings, small_frame
 from storepulse.sources import jobs
 from storepulse.sources.maintenance import cluster, compact, footprint, with_file_numbers
 from storepulse.sources.warehouse import Table
@@ -88,6 +88,36 @@ def test_a_frequent_value_does_not_crowd_the_others_into_one_file(spark, warehou
     assert_ranges_ascend(files)
 
 
+@pytest.mark.parametrize("files_by_size", [1, 4, 9])
+def test_tied_values_leave_no_file_with_half_of_the_distinct_ones(spark, warehouse, files_by_size):
+    table = warehouse.table("gold.figures")
+    total = F.when(F.col("id") < 3200, 0.0).otherwise(F.col("id"))
+    table.overwrite(spark.range(4000).select("id", total.alias("total")))
+    cluster(table, ["total"], math.ceil(footprint(table).size / files_by_size), min_files=4)
+    files = by_file(with_file_numbers(table), "total")
+    assert len(files) == max(files_by_size, 4)
+    assert max(len(set(file)) for file in files) <= 801 // 2
+    assert max(map(len, files)) <= 3.2 * 4000 / len(files)
+    assert_ranges_ascend(files)
+
+
+def test_tiny_files_are_compacted_even_among_more_full_ones(spark, warehouse):
+    table = warehouse.table("gold.figures")
+    full, tiny = spark.range(100_000, numPartitions=10), spark.range(9, numPartitions=9)
+    table.overwrite(full.union(tiny).select(F.xxhash64("id").alias("number")))
+    target = footprint(table).size // 10
+    assert footprint(table, below=target / 2).files == 9
+    assert compact(table, target)
+    assert footprint(table).files <= 11 and table.read().count() == 100_009
+    assert not compact(table, target)
+
+
+def test_files_of_different_partitions_get_different_numbers(scattered):
+    scattered.overwrite(scattered.read(), period_from="time")
+    files = by_file(with_file_numbers(scattered), "time")
+    assert sum(map(len, files)) == 6000 and len(files) == len(scattered.partitions())
+
+
 def test_compaction_keeps_a_table_clustered(scattered):
     cluster(scattered, ["number"], min_files=16)
     assert compact(scattered, math.ceil(footprint(scattered).size / 4))
@@ -106,13 +136,14 @@ def test_a_failed_rewrite_leaves_the_old_files(scattered, monkeypatch, rewrite):
     assert_rows(scattered.read(), before)
 
 
-def test_after_a_correction_only_its_period_is_laid_out_again(scattered):
+def test_after_a_correction_only_its_period_is_laid_out_again(spark, scattered):
     before = rows_of(scattered.read())
     in_1970 = F.year("time") == 1970
     scattered.overwrite(scattered.read().where(in_1970 & (F.month("time") < 4)), period_from="time")
     assert cluster(scattered, ["number"])
     january = scattered.location("1970-01")
-    scattered.replace_periods(scattered.read(["1970-02"]).repartition(5), ["1970-02"])
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "30"}):
+        scattered.replace_periods(scattered.read(["1970-02"]).repartition(5), ["1970-02"])
     assert compact(scattered)
     assert scattered.location("1970-01") == january
     assert [footprint(scattered, period).files for period in scattered.partitions()] == [1, 1, 1]

@@ -1,14 +1,14 @@
 """Deliveries: what they replace, what they leave alone, and stops in between."""
 
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import count
 
 import pytest
 from pyspark.errors import PySparkException
 
 from storepulse import schema
-from storepulse.plans import bronze, deliveries, gold, merge, refresh, tier_history
+from storepulse.plans import bronze, deliveries, gold, merge, refresh, rollback, tier_history
 from storepulse.quality.reconciliation import gold_mismatches, reconcile_layers
 from storepulse.sources.warehouse import Table, Warehouse
 from tests.support import assert_rows, delivery, failing, order, orders, rows_of, silver_orders
@@ -82,41 +82,158 @@ def test_a_failed_merge_keeps_the_last_good_table(spark, warehouse, delivered):
     assert_rows(warehouse.read(schema.SILVER), silver_orders(spark, EXPORT))
 
 
-@pytest.mark.parametrize("steps_done", [0, 3, 5, 8, 13])
+def stop_after(patched, steps_done):
+    """Let that many statements reach the catalog, and fail all later ones."""
+    steps, run = count(), Table._run
+
+    def stopping(table, statement):
+        if next(steps) >= steps_done:
+            raise KeyboardInterrupt
+        run(table, statement)
+
+    patched.setattr(Table, "_run", stopping)
+
+
+@pytest.mark.parametrize("starts_plain", [False, True])
+def test_a_merge_stopped_at_any_catalog_step_leaves_silver_old_or_new(
+    spark, delivered, final_rows, monkeypatch, starts_plain
+):
+    before, both = silver_orders(spark, EXPORT), delivered[0].union(delivered[1])
+    width = len(schema.SILVER_COLUMNS)
+    states = [repr(rows_of(row[:width] for row in rows)) for rows in (before.collect(), final_rows)]
+    seen = set()
+    for steps_done in count():
+        warehouse = Warehouse.temporary(spark)
+        if starts_plain:
+            warehouse.table(schema.SILVER).overwrite(before)
+        else:
+            merge.start_silver(warehouse, before)
+        with monkeypatch.context() as patched:
+            stop_after(patched, steps_done)
+            try:
+                deliveries.merge_deliveries(warehouse, both)
+                break
+            except KeyboardInterrupt:
+                pass
+        stored = warehouse.read(schema.SILVER).select(*schema.SILVER_COLUMNS)
+        seen.add(repr(rows_of(stored)))
+    assert seen == set(states)
+
+
+@pytest.mark.parametrize("steps_done", [0, 3, 5, 8, 13, 18])
 def test_a_merge_stopped_at_any_catalog_step_is_finished_by_the_next(
     spark, warehouse, delivered, final_rows, monkeypatch, steps_done
 ):
     merge.start_silver(warehouse, silver_orders(spark, EXPORT))
     merge.sync_gold(warehouse)
-    steps, alter = count(), Table._alter
-
-    def stopping(table, clause):
-        if next(steps) >= steps_done:
-            raise KeyboardInterrupt
-        alter(table, clause)
 
     def run():
         deliveries.merge_deliveries(warehouse, delivered[0].union(delivered[1]))
         merge.sync_gold(warehouse)
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
-        patched.setattr(Table, "_alter", stopping)
+        stop_after(patched, steps_done)
         run()
     run()
     assert_rows(warehouse.read(schema.SILVER), final_rows)
     assert_gold_is_current(warehouse)
 
 
+def test_a_small_batch_leaves_most_files_of_its_periods_alone(spark, warehouse):
+    def time_of(order_id):
+        return None if order_id % 20 == 0 else str(date(2024, 1, 1) + timedelta(order_id // 20))
+
+    export = silver_orders(spark, [order(n, order_time=time_of(n)) for n in range(1200)])
+    merge.start_silver(warehouse, export, rows_per_range=60)
+    before = set(warehouse.read(schema.SILVER).inputFiles())
+    late, untimed = order(101, order_time=time_of(101), quantity=9), order(1300, order_time=None)
+    batch = delivery(spark, 1, [late, untimed, order(1199, order_time="2024-02-29")])
+    deliveries.merge_deliveries(warehouse, batch)
+    assert len(before) > 40 and len(before - set(warehouse.read(schema.SILVER).inputFiles())) == 2
+    assert_rows(warehouse.read(schema.SILVER), deliveries.with_deliveries(export, batch))
+
+
+def test_a_one_day_batch_reads_only_that_day_of_silver_for_gold(spark, monkeypatch):
+    warehouse = Warehouse.temporary(spark, "day")
+    merge.start_silver(warehouse, silver_orders(spark, EXPORT))
+    merge.sync_gold(warehouse)
+    deliveries.merge_deliveries(warehouse, delivery(spark, 1, [order(9, order_time="2024-03-10")]))
+    silver, read, scanned = warehouse.table(schema.SILVER), Table.read, []
+
+    def watched(table, partitions=None):
+        if table.name == silver.name:
+            scanned.append(partitions)
+        return read(table, partitions)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(Table, "read", watched)
+        merge.sync_gold(warehouse)
+    assert scanned == [["2024-03-10_0"]]
+    assert_gold_is_current(warehouse)
+
+
+def test_changes_are_kept_only_while_needed_and_a_lagging_table_is_rebuilt(
+    spark, warehouse, delivered, monkeypatch
+):
+    changes = warehouse.table(merge.CHANGES)
+    merge.start_silver(warehouse, silver_orders(spark, EXPORT))
+    merge.sync_gold(warehouse)
+    monkeypatch.setattr(merge, "MAX_KEPT_CHANGES", 1)
+    for offered in delivered:
+        deliveries.merge_deliveries(warehouse, offered)
+    assert changes.partitions() == ["0000000002"]
+    merge.sync_gold(warehouse)
+    assert changes.partitions() == []
+    deliveries.merge_deliveries(warehouse, delivery(spark, 3, [order(77)]))
+    merge.sync_gold(warehouse)
+    assert warehouse.read(schema.SILVER).where("order_id = 77").count() == 1
+    assert_gold_is_current(warehouse)
+
+
+def test_withdrawn_deliveries_leave_no_trace_even_after_a_stop(
+    spark, warehouse, delivered, monkeypatch
+):
+    export, both = orders(spark, EXPORT), delivered[0].union(delivered[1])
+    merge.start_silver(warehouse, silver_orders(spark, EXPORT))
+    deliveries.merge_deliveries(warehouse, both)
+    merge.sync_gold(warehouse)
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        stop_after(patched, 8)
+        rollback.withdraw_delivery(warehouse, export, both, 1)
+    for number in (1, 1, 99):
+        rollback.withdraw_delivery(warehouse, export, both, number)
+    deliveries.merge_deliveries(warehouse, both)
+    without_first = deliveries.with_deliveries(silver_orders(spark, EXPORT), delivered[1])
+    assert_rows(warehouse.read(schema.SILVER), without_first)
+    assert_gold_is_current(warehouse)
+
+    rollback.withdraw_delivery(warehouse, export, both, 2)
+    report = rollback.withdrawal_report(warehouse, 2).select("order_id", "action")
+    assert_rows(report, [(5, "deleted"), (None, "restored")])
+    restored = warehouse.read(schema.SILVER).select(*schema.SILVER_COLUMNS)
+    assert_rows(restored, silver_orders(spark, EXPORT))
+    assert_gold_is_current(warehouse)
+
+
+def test_the_first_append_keeps_the_files_of_attached_bronze(spark, warehouse, tmp_path):
+    orders(spark, EXPORT).write.parquet(str(tmp_path / "export"))
+    table = warehouse.table(schema.BRONZE)
+    table.attach(str(tmp_path / "export"))
+    first_files = set(table.read().inputFiles())
+    bronze.append_deliveries(warehouse, delivery(spark, 1, FIRST))
+    assert first_files < set(table.read().inputFiles())
+
+
 def test_appending_resumes_with_the_delivery_after_the_stop(spark, warehouse, monkeypatch):
     bronze.load_bronze(warehouse, orders(spark, EXPORT))
     first, second, third = (delivery(spark, number, FIRST) for number in (1, 2, 10))
     assert bronze.append_deliveries(warehouse, first) == [1]
     alter = Table._alter
 
-    def stopping(table, clause):
+    def stopping(table, clause, *target):
         if "0010" in clause:
             raise KeyboardInterrupt
-        alter(table, clause)
+        alter(table, clause, *target)
 
     with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
         patched.setattr(Table, "_alter", stopping)
@@ -168,6 +285,19 @@ def test_tier_history_is_the_same_delivery_by_delivery(spark, warehouse):
     )
 
 
+def test_tier_history_takes_wild_amounts_back_out_and_reads_only_named_orders(spark, warehouse):
+    exported = [order(1, sales_amount=20000.0), order(2, sales_amount=math.nan), order(3)]
+    first = delivery(spark, 1, [order(2, sales_amount=0.1), order(3, sales_amount=-math.inf)])
+    second = delivery(spark, 2, [order(2, sales_amount=None), order(3, sales_amount=0.0)])
+    tier_history.record_tiers(warehouse, silver_orders(spark, exported), first)
+    # The orders that the new delivery does not name are no longer needed.
+    tier_history.record_tiers(warehouse, silver_orders(spark, exported[1:]), first.union(second))
+    wanted = [("S1", 0, 1, "High", math.nan), ("S1", 1, None, "Low", -math.inf)]
+    assert_rows(warehouse.read(tier_history.TIER_HISTORY), wanted)
+    totals = warehouse.read(tier_history.STORE_TOTALS).select("orders", "amounts", "exact")
+    assert_rows(totals, [(3, 2, 20000)])
+
+
 def test_stale_gold_is_reported(spark):
     published = gold.monthly_sales(silver_orders(spark, EXPORT))
     current = reconcile_layers(orders(spark, EXPORT), silver_orders(spark, EXPORT))

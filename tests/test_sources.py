@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 
 from storepulse import expected
+from storepulse.plans.refresh import refresh_from_csv
 from storepulse.quality.quarantine import load_with_quarantine
-from storepulse.schema import BRONZE, ORDER_COLUMNS
+from storepulse.schema import BRONZE, ORDER_COLUMNS, SILVER
 from storepulse.session import small_frame
 from storepulse.sources import jobs
 from storepulse.sources.archive import Archive, restore_export
@@ -67,6 +68,36 @@ def test_scanning_with_inference_keeps_every_field(spark, sample_archive):
     assert_rows(scanned.select("order_id", "sales_amount"), run_sql(sample_archive, sql)[1])
 
 
+def test_archived_files_keep_their_own_headers(spark, tmp_path):
+    header = "OrderID,OrderTime,Amount"
+    lines = [header, "7,2024-01-31 10:00:00,1.5", "", header]
+    rows = [(number, "renamed.csv", line) for number, line in enumerate(lines)]
+    archived = small_frame(spark, rows, "line_id long, file_name string, line string")
+    archived.write.parquet(str(tmp_path / "order_csv_lines.parquet"))
+    found = jobs.csv_schema_inference(spark, str(tmp_path)).drop("position")
+    assert_rows(found, zip(header.split(","), ["int", "timestamp", "double"], [1, 1, 1]))
+    scanned = jobs.csv_scan(spark, str(tmp_path))
+    assert scanned.columns == ["order_id", "order_time", "amount"] and scanned.count() == 1
+
+
+def test_an_inferred_refresh_goes_by_each_files_header_and_survives_dirt(warehouse, tmp_path):
+    reordered = ",".join(["Till", *reversed(ORDER_COLUMNS)])
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n1,2024-01-31 10:00:00,S1,North,2.5,1,19,0,\n")
+    assert refresh_from_csv(warehouse, str(tmp_path), infer_schema=True) == 1
+    (tmp_path / "b.csv").write_text(f'{reordered}\nT9,,0,19,1.5,"19,90",North,S1,,2\n')
+    assert refresh_from_csv(warehouse, str(tmp_path), infer_schema=True) == 2
+    columns = "order_id", "sales_amount", "quantity", "till"
+    as_received = [(1, "2.5", 1.0, None), (2, "19,90", 1.5, "T9")]
+    assert_rows(warehouse.read(BRONZE).select(*columns), as_received)
+    assert_rows(warehouse.read(SILVER).select(*columns), [(1, 2.5, 1, None), (2, None, None, "T9")])
+
+
+def test_a_body_cannot_forge_its_own_end(spark):
+    # Made up: an attempt to close the array that the parser wraps around a body.
+    forged = '{"order_id":1},{"__end_of_body":true}]junk'
+    assert parse_messages(messages(spark, [(1, "2024-03-01", forged)])).first().is_malformed
+
+
 def test_a_large_export_is_restored_in_parts(spark, awkward_archive, tmp_path):
     restore_export(Archive(spark, awkward_archive).csv_lines(), str(tmp_path), part_bytes=4000)
     parts = list((tmp_path / "file_name=big.csv").rglob("*.txt"))

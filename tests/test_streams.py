@@ -147,6 +147,15 @@ def test_alerts_count_a_resend_once_and_take_a_reading_a_day_late(warehouse):
     assert_rows(warehouse.read(alerts.TEMPERATURE_ALERTS), wanted)
 
 
+def test_alerts_lose_nothing_when_a_backlog_comes_file_by_file_out_of_order(spark, warehouse):
+    hub = Hub(warehouse, alerts.alert_on_temperatures)
+    for day in (20, 12, 5):
+        hub.send(at("10:00", day), order(day, order_time=at("10:00", day), temperature=-1.0))
+    backlog = stream_messages(spark, hub.inbox, files_per_batch=1)
+    alerts.alert_on_temperatures(warehouse, backlog).awaitTermination()
+    assert warehouse.read(alerts.TEMPERATURE_ALERTS).count() == 3 * 4
+
+
 def test_a_late_order_joins_two_incidents_across_a_month_end(warehouse):
     def flagged(order_id, time):
         return order(order_id, order_time=time, anomaly_flag=1)
