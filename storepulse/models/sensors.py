@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,67 +11,48 @@ from storepulse.operators.ordered import values_at_positions
 from storepulse.operators.relational import join_summary, stack, with_values
 from storepulse.session import materialize
 
-# A store with more distinct readings than this is not handed to a single task.
-MAX_VALUES_PER_TASK = 200_000
-
-Attach = Callable[[DataFrame, Mapping[str, Column]], DataFrame]
 
-
-def clipped_baselines(
-    silver: DataFrame,
-    deviations: float = 3,
-    max_passes: int = 10,
-    max_values_per_task: int = MAX_VALUES_PER_TASK,
-) -> DataFrame:
+def clipped_baselines(silver: DataFrame, deviations: float = 3, max_passes: int = 10) -> DataFrame:
     """Each store's mean temperature and spread, after repeatedly dropping far-off readings.
 
-    The passes run over a histogram of the readings. Probes report tenths of a degree, so even the
-    busiest store's is small and all passes share one shuffle. A store whose histogram is large
-    after all gets the same passes as distributed aggregations.
+    The kept readings always lie between two bounds, so only a row per store goes from one pass to
+    the next. Each pass is an aggregation over a histogram of the readings, for the stores whose
+    last pass still dropped something.
     """
     readings = with_values(silver, "store_id").where(is_finite("temperature"))
     histogram = materialize(readings.groupBy("store_id", "temperature").count())
-    large = histogram.groupBy("store_id").count().where(F.col("count") > max_values_per_task)
-    if large.isEmpty():
-        return _clip(histogram, _attach_by_window, deviations, max_passes)
-    return stack(
-        _clip(join_summary(histogram, large, ["store_id"], how), attach, deviations, max_passes)
-        for how, attach in (("left_anti", _attach_by_window), ("left_semi", _attach_by_join))
-    )
-
-
-def _attach_by_window(rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-    store = Window.partitionBy("store_id")
-    return rows.withColumns({name: total.over(store) for name, total in totals.items()})
-
-
-def _attach_by_join(rows: DataFrame, totals: Mapping[str, Column]) -> DataFrame:
-    rows = materialize(rows.drop(*totals))
-    per_store = rows.groupBy("store_id").agg(*(total.alias(name) for name, total in totals.items()))
-    return join_summary(rows, per_store, ["store_id"])
-
-
-def _clip(histogram: DataFrame, attach: Attach, deviations: float, max_passes: int) -> DataFrame:
-    is_kept = F.col("dropped_in") == 0
-    weight = F.when(is_kept, F.col("count"))
-    mean = F.col("degrees") / F.col("kept")
-    offset = F.col("temperature") - mean
-    # Summing squares around the mean takes a second step, but stays exact next to wild readings.
-    level = {"kept": F.sum(weight), "degrees": F.sum(weight * F.col("temperature"))}
-    squares = F.sum(weight * offset * offset)
-    reach = deviations * F.sqrt(F.col("squares") / F.col("kept")) + 1e-6
-    is_far = is_kept & (F.abs(offset) > reach)
-    rows = histogram.withColumn("dropped_in", F.lit(0))
-    for number in range(1, max_passes + 1):
-        rows = attach(attach(rows, level), {"squares": squares})
-        rows = rows.withColumn("dropped_in", F.when(is_far, number).otherwise(F.col("dropped_in")))
-    spread = F.when(F.count(weight) > 1, F.sqrt(squares / F.sum(weight))).otherwise(0.0)
-    return attach(rows, level).groupBy("store_id").agg(
-        F.sum("count").alias("readings"),
+    reach = deviations * F.col("stddev_temp") + 1e-6
+    low, high = F.col("mean_temp") - reach, F.col("mean_temp") + reach
+    drops = (F.col("lowest") < low) | (F.col("highest") > high)
+    kept, settled = histogram.withColumn("readings", F.lit(None).cast("long")), []
+    for rounds in range(max_passes + 1):
+        stores = materialize(_moments(kept).withColumn("rounds", F.lit(rounds)))
+        if rounds == max_passes or stores.where(drops).isEmpty():
+            break
+        settled.append(stores.where(~drops))
+        bounds = F.greatest(low, "lowest").alias("low"), F.least(high, "highest").alias("high")
+        unsettled = stores.where(drops).select("store_id", "readings", *bounds)
+        kept = histogram.join(unsettled, "store_id").where("temperature BETWEEN low AND high")
+    columns = "store_id", "readings", "kept", "rounds", "mean_temp", "stddev_temp"
+    return stack([*settled, stores]).select(*columns)
+
+
+def _moments(kept: DataFrame) -> DataFrame:
+    """Squares around the mean take a second step, but stay exact next to wild readings."""
+    value, weight = F.col("temperature"), F.col("count")
+    level = kept.groupBy("store_id").agg(
+        F.coalesce(F.max("readings"), F.sum(weight)).alias("readings"),
         F.sum(weight).alias("kept"),
-        F.max("dropped_in").alias("rounds"),
-        F.max(mean).alias("mean_temp"),
-        spread.alias("stddev_temp"),
+        (F.sum(weight * value) / F.sum(weight)).alias("mean_temp"),
+        F.min(value).alias("lowest"),
+        F.max(value).alias("highest"),
+    )
+    offset = value - F.col("mean_temp")
+    spread = F.sqrt(F.sum(weight * offset * offset) / F.col("kept"))
+    return (
+        join_summary(kept.select("store_id", value, weight), level, ["store_id"])
+        .groupBy(*level.columns)
+        .agg(F.when(F.col("lowest") < F.col("highest"), spread).otherwise(0.0).alias("stddev_temp"))
     )
 
 

@@ -90,31 +90,35 @@ def quantiles(
 
 
 def heavy_stores(bronze: DataFrame, places: int = 10) -> DataFrame:
-    """The stores with the most raw rows, from a frequent-items sketch.
+    """The stores with the most raw rows, from a frequent-items sketch, in one pass.
 
-    The sketch names only stores that stand out. If too few do, they are counted exactly instead.
+    The sketch names only stores that stand out. Any other has fewer rows than the sketch's error,
+    so the pass also notes some arbitrary stores, which fill the free places with a count of 1.
     """
     rows = with_values(bronze, "store_id")
-    total, leaders = (0, []) if rows.isEmpty() else _sketch_leaders(rows, places)
-    if len(leaders) < places:
-        counts = rows.groupBy("store_id").count().orderBy(F.desc("count"), "store_id")
-        leaders = counts.take(places)
-    ranked = sorted(leaders, key=lambda leader: (-leader[1], leader[0]))
+    total, leaders, others = (0, [], []) if rows.isEmpty() else _sketch_leaders(rows, places)
+    counts = dict.fromkeys(others, 1) | dict(leaders)
+    ranked = sorted(counts, key=lambda store: (-counts[store], store))[:places]
     return small_frame(
         bronze.sparkSession,
-        [(rank, store, count, total) for rank, (store, count) in enumerate(ranked, start=1)],
+        [(rank, store, counts[store], total) for rank, store in enumerate(ranked, start=1)],
         "heavy_rank int, store_id string, est_rows bigint, total_rows bigint",
     )
 
 
 def _sketch_leaders(rows: DataFrame, places: int) -> Row:
-    """The number of rows, and up to `places` stores with their estimated counts."""
-    groups = rows.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
+    """The number of rows, up to `places` stores with their counts, and one store per hash lane."""
+    lanes = [f"lane_{lane}" for lane in range(places)]
+    laned = rows.select("store_id", F.pmod(F.hash("store_id"), F.lit(places)).alias("lane"))
+    in_lane = (F.when(F.col("lane") == lane, F.col("store_id")) for lane in range(places))
+    groups = laned.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
         F.count("*").alias("rows"),
         F.expr(f"approx_top_k_accumulate(store_id, {TRACKED_STORES})").alias("sketch"),
+        *(F.min(store).alias(name) for store, name in zip(in_lane, lanes)),
     )
     merged = f"approx_top_k_combine(sketch, {TRACKED_STORES})"
-    return groups.agg(F.sum("rows"), F.expr(f"approx_top_k_estimate({merged}, {places:d})")).first()
+    leaders = F.expr(f"approx_top_k_estimate({merged}, {places:d})")
+    return groups.agg(F.sum("rows"), leaders, F.array_compact(F.array(*map(F.min, lanes)))).first()
 
 
 def stratified_sample(silver: DataFrame, size: int = 100, seed: int = 0) -> DataFrame:

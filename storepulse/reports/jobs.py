@@ -110,6 +110,11 @@ def store_silence_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return timelines.silence_gaps(cleaned_orders(spark, folder))
 
 
+def hourly_temperature_series(spark: SparkSession, folder: str) -> DataFrame:
+    """A regular hourly temperature series for each store, with gaps of up to 12 hours bridged."""
+    return timelines.hourly_temperatures(cleaned_orders(spark, folder))
+
+
 def approx_distinct_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Store daily sketches of the raw export, and estimate distinct orders and stores from them."""
     sketches = Warehouse.temporary(spark).table(estimates.DAILY_SKETCHES)

@@ -102,3 +102,29 @@ def silence_gaps(silver: DataFrame, hours: int = 72) -> DataFrame:
             F.col("last_flagged").eqNullSafe(F.col("gap_start")).alias("after_anomaly"),
         )
     )
+
+
+def hourly_temperatures(silver: DataFrame, max_gap_hours: int = 12) -> DataFrame:
+    """Each store's mean reading per clock hour, with short gaps bridged by a straight line.
+
+    Readings outside -50 to 100 degrees are ignored. The hours between two measured ones that start
+    at most `max_gap_hours` apart have 0 `readings`. The window runs over hours, not over orders.
+    """
+    measured = (
+        with_values(silver, "store_id", "order_time")
+        .where(F.col("temperature").between(-50, 100))
+        .groupBy("store_id", F.date_trunc("hour", "order_time").alias("hour"))
+        .agg(F.count("*").alias("readings"), F.avg("temperature").alias("mean"))
+    )
+    hours = Window.partitionBy("store_id").orderBy("hour")
+    apart = (micros_between("hour", F.lead("hour").over(hours)) / HOUR).cast("int")
+    spans = measured.withColumns({"apart": apart, "next_mean": F.lead("mean").over(hours)})
+    last_step = F.when(F.col("apart") <= max_gap_hours, F.col("apart") - 1).otherwise(0)
+    step, is_measured = F.col("step"), F.col("step") == 0
+    on_line = F.col("mean") + (F.col("next_mean") - F.col("mean")) * step / F.col("apart")
+    return spans.withColumn("step", F.explode(F.sequence(F.lit(0), last_step))).select(
+        "store_id",
+        (F.col("hour") + F.make_dt_interval(hours=step)).alias("hour_start"),
+        F.when(is_measured, F.col("readings")).otherwise(0).alias("readings"),
+        F.when(is_measured, F.col("mean")).otherwise(on_line).alias("temperature"),
+    )

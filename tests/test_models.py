@@ -33,7 +33,7 @@ def test_clipping(spark, archive):
     assert_rows(jobs.temperature_baseline_clipping(spark, archive), wanted)
 
 
-def test_clipping_stops_after_ten_passes_and_splits_large_histograms(spark):
+def test_clipping_stops_after_ten_passes_next_to_wild_readings(spark):
     readings = {"ladder": [19.1] * 30 + [100.0**power for power in range(1, 14)], "flat": [0.1] * 3}
     silver = numbered(
         spark,
@@ -42,7 +42,6 @@ def test_clipping_stops_after_ten_passes_and_splits_large_histograms(spark):
     wanted = list(brute_force.clipped_baselines(silver.collect()))
     assert max(row[3] for row in wanted) == 10
     assert_rows(sensors.clipped_baselines(silver), wanted)
-    assert_rows(sensors.clipped_baselines(silver, max_values_per_task=5), wanted)
 
 
 def test_drift_alarms(spark, archive):
@@ -218,7 +217,7 @@ def test_planted_faults_that_no_flag_reports_rank_first(spark):
                 }
                 records.append(values | planted.get((store, day), {}))
     ranked = sorted(outliers.unusual_days(numbered(spark, records)).collect())
-    assert [row.unusual_rank for row in ranked] == list(range(1, 91))
+    assert [row.unusual_rank for row in ranked] == list(range(1, 92))
     top = {(row.store_id, row.day.day, row.main_signal, row.main_z > 0) for row in ranked[:2]}
     assert top == {("S1", 20, "temperature", True), ("S2", 7, "unit_price", False)}
     assert not any(row.is_reported for row in ranked[:2])
@@ -228,3 +227,24 @@ def test_unusual_days_are_mostly_days_with_a_real_fault(spark, sample_archive):
     ranked = sorted(jobs.unusual_store_days(spark, sample_archive).collect())
     assert fmean(row.is_reported for row in ranked[:200]) > 0.7
     assert fmean(row.is_reported for row in ranked) < 0.2
+
+
+def test_every_dated_store_day_is_ranked(spark, archive):
+    _, trend = run_sql(archive, expected.composed("anomaly_trend"))
+    ranked = jobs.unusual_store_days(spark, archive).collect()
+    dated = [row[:2] for row in trend if None not in row[:2]]
+    assert_rows([(row.store_id, row.day) for row in ranked], dated)
+    unreported = [row.unreported_rank for row in sorted(ranked) if not row.is_reported]
+    assert unreported == list(range(1, len(unreported) + 1))
+
+
+def test_real_faults_whose_flags_are_blanked_lead_the_unreported_rank(spark, sample_archive):
+    silver = cleaned_orders(spark, sample_archive)
+    is_fault = F.col("anomaly_type").isin("CoolingFailure", "HeaterFailure")
+    faulty = silver.where(is_fault).select("store_id", F.to_date("order_time")).collect()
+    faulty_days = set(map(tuple, faulty))
+    blanked = F.when(is_fault, 0).otherwise(F.col("anomaly_flag"))
+    ranked = outliers.unusual_days(silver.withColumn("anomaly_flag", blanked))
+    ranked = ranked.where("NOT is_reported").collect()
+    is_real = [(row.store_id, row.day) in faulty_days for row in sorted(ranked)]
+    assert fmean(is_real) < 0.03 and fmean(is_real[:50]) > 0.7
