@@ -20,15 +20,17 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.arrays import lists
 from storepulse.llm.documents import text_of, texts
+from storepulse.llm.shingles import shingle_sets, signature
 from storepulse.llm.toxicity_features import FEATURES, FOLDS, Lexicon, features
 from storepulse.llm.workers import prepare_workers
 from storepulse.session import in_parallel, materialize
 
 MAX_LABELLED_ROWS = 30_000
-TREES = 12
-TREE_DEPTH = 3
+TREES = 14
+TREE_DEPTH = 4
 LEARNING_RATE = 0.3
 MIN_LEAF_ROWS = 3
+SHINGLE_WORDS = 5
 THRESHOLD = 0.7
 # Calibration maps whole ranges to one value; this share of the raw score keeps their order.
 TIE_BREAK = 0.001
@@ -50,9 +52,9 @@ class ToxicityModel:
         """Learn from `labels` of `doc_id` and `toxic`, on a hashed sample of at most `max_rows`.
 
         Null ids and null labels are ignored. An id with conflicting labels is toxic, and one with
-        several texts gives one of them. Copies of a text share a fold. If the labels are too few
-        for every fold's trees to see both classes, every text gets the smoothed share of toxic
-        labels, which is 0.5 without any.
+        several texts gives one of them. Exact copies, and most near ones, count once. If the labels
+        are too few for every fold's trees to see both classes, every text gets the smoothed share
+        of toxic labels, which is 0.5 without any.
         """
         spark = docs.sparkSession
         sample = _labelled_sample(docs, labels, max_rows)
@@ -130,7 +132,18 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataF
     )
     labelled = texts(docs).join(F.broadcast(chosen), "doc_id")
     once = labelled.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
-    return materialize(once.withColumn("fold", F.pmod(F.hash("text"), F.lit(FOLDS))))
+    # Copies of one toxic text would make each of its ordinary words look like an insult.
+    prepare_workers(docs.sparkSession)
+    related = once.withColumn("family", F.arrow_udf(_families, "binary")("text"))
+    first = related.groupBy("family", "label").agg(F.min(F.struct("doc_id", "text")).alias("first"))
+    fold = F.pmod(F.hash(F.substring("family", 1, 2)), F.lit(FOLDS))
+    return materialize(first.select("first.*", "label", fold.alias("fold")))
+
+
+def _families(batch: pa.Array) -> pa.Array:
+    """The first two entries of each text's MinHash signature, which near copies mostly share."""
+    sets = shingle_sets(batch, SHINGLE_WORDS)
+    return pa.array([signature(shingles)[:4] for shingles in sets], pa.binary())
 
 
 def _feature_vector(df: DataFrame, lexicon: Lexicon, text: Column, fold: Column) -> Column:
