@@ -31,6 +31,16 @@ class Folder:
     def create(self) -> None:
         self._storage.mkdirs(self._location)
 
+    def add_file(self, name: str, content: bytes) -> str:
+        """Write a small new file in this folder, and return its path."""
+        file = self / name
+        stream = self._storage.create(file._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+        return file.path
+
     def subfolders(self) -> list[str]:
         """Names of the folders directly below this one."""
         entries = self._storage.listStatus(self._location)
