@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storepulse.folders import Folder
 from storepulse.llm.documents import text_of
 from storepulse.session import materialize, scratch_folder, small_frame
 
@@ -121,15 +122,20 @@ def shard_documents(
 ) -> DataFrame:
     """For each row: `doc_id`, `size`, `text_crc32`, `virtual_slot`, `shard` and `position`.
 
-    The map is planned, stored under `map_path` and read back from there. Positions count from 0
-    within each shard, without gaps. A null text has no bytes. Rows that agree in both id and text
-    share a shard, and take consecutive positions. With fewer texts than shards, some stay empty.
+    If `map_path` already holds a map, it is rebalanced; else one is planned. Either way the new
+    version is stored there. Positions count from 0 within each shard, without gaps. A null text
+    has no bytes. Rows that agree in both id and text share a shard, and take consecutive
+    positions. With fewer texts than shards, some stay empty.
     """
     spark = docs.sparkSession
     map_path = map_path or (scratch_folder(spark) / "slot-map").path
     records = materialize(measured(docs, F.crc32(text_of().cast("binary")).alias("text_crc32")))
-    SlotMap.plan(records, shards, slots).save(spark, map_path)
-    placed = _with_positions(SlotMap.load(spark, map_path).assign(records))
+    if Folder(spark, map_path).exists():
+        slot_map = SlotMap.load(spark, map_path).rebalanced(records, shards)
+    else:
+        slot_map = SlotMap.plan(records, shards, slots)
+    slot_map.save(spark, map_path)
+    placed = _with_positions(slot_map.assign(records))
     return placed.select("doc_id", "size", "text_crc32", "virtual_slot", "shard", "position")
 
 

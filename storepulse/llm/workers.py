@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from storepulse.session import scratch_folder
+
 BATCH_BYTES = 8 * 1024 * 1024
 _PACKAGE = Path(__file__).resolve().parents[1]
 _supplied_applications: set[str] = set()
@@ -26,12 +28,11 @@ def prepare_workers(spark: SparkSession) -> None:
     context = spark.sparkContext
     if context.applicationId in _supplied_applications or not _PACKAGE.is_dir():
         return
-    # Only Spark's file server reads the archive; executors fetch their copies from there.
-    archive = Path(tempfile.mkdtemp(dir=context._temp_dir)) / f"{_PACKAGE.name}-code.zip"
-    with zipfile.ZipFile(archive, "w") as bundle:
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as bundle:
         for module in _PACKAGE.rglob("*.py"):
             bundle.write(module, module.relative_to(_PACKAGE.parent))
-    context.addPyFile(str(archive))
+    context.addPyFile(scratch_folder(spark).add_file(f"{_PACKAGE.name}.zip", archive.getvalue()))
     _supplied_applications.add(context.applicationId)
 
 

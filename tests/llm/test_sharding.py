@@ -61,6 +61,14 @@ def test_rebalancing_moves_little_and_keeps_the_old_version(spark, tmp_path):
     assert set(grown.rebalanced(records, 3).shard_of_slot) == {0, 1, 2}
 
 
+def test_sharding_again_edits_the_stored_map(spark, tmp_path):
+    path, docs = str(tmp_path / "map"), documents(spark, [(n, prose(n, 9)) for n in range(400)])
+    before, after = (shard_documents(docs, shards, path).collect() for shards in (4, 5))
+    shard_of = {row.doc_id: row.shard for row in before}
+    assert sum(row.shard != shard_of[row.doc_id] for row in after) < 110
+    assert SlotMap.load(spark, path).version == 2
+
+
 def test_written_shards_hold_all_rows_and_columns(spark, tmp_path):
     docs = documents(spark, [(n, prose(n, 5)) for n in range(50)] + [(None, None)])
     write_shards(docs, SlotMap.plan(measured(docs), 4), str(tmp_path / "shards"))
