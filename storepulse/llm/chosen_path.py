@@ -4,8 +4,8 @@ robust set similarity join" (2018).
 Sets are embedded as MinHash signatures, whose entries serve as their tokens. A run starts with all
 sets in one bucket. Each bucket samples positions, on average one over the threshold, and splits
 on the tokens there, so that a pair at the threshold stays together in one child on average. A
-bucket stops splitting when it is small, or when it has kept so much of its parent that its sets
-must be alike; it is then left to brute force. Runs are added until the recall reaches its target.
+bucket stops splitting when it is small, or when its sets are so alike on average that splits would
+not thin it; it is then left to brute force. Runs are added until the recall reaches its target.
 """
 
 from __future__ import annotations
@@ -16,18 +16,20 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.arrays import bytes_of, offsets_of
 from storepulse.llm.shingles import SIGNATURE_LENGTH
 from storepulse.llm.workers import Columns, map_batches
+from storepulse.operators.relational import join_summary
 from storepulse.session import materialize
 
 SMALL_BUCKET = 128
 SPLITS_PER_LEVEL = 3
 PLANNED_LEVELS = 4
 DENSE_MARGIN = 0.8
+DENSITY_BITS = 48
 SKETCH_DEVIATIONS = 4.5
 MAX_RUNS = 10_000
 
@@ -46,8 +48,8 @@ def candidate_groups(
         levels = _run(sets, n_sets, range(done, wanted), threshold, small_bucket)
         buckets += levels
         done, wanted = wanted, runs_for(recall, threshold, len(levels))
-    final = reduce(DataFrame.union, buckets).where(~F.col("splits"))
     # Runs often end in the same buckets. Naming a bucket by its members makes those one.
+    final = reduce(DataFrame.unionByName, buckets)
     final = final.select(F.col("members").alias("group"), "size", "node").distinct()
     small = (
         final.where(F.col("size") <= small_bucket)
@@ -97,30 +99,47 @@ def _least_agreement(threshold: float) -> int:
 def _run(
     sets: DataFrame, n_sets: int, runs: range, threshold: float, small_bucket: int
 ) -> list[DataFrame]:
-    """Do several runs side by side. Gives each level's buckets of two or more sets.
+    """Do several runs side by side. Gives the buckets that each level leaves to brute force.
 
-    A bucket splits only if it is a fixed share smaller than its parent, so the number of levels
+    A bucket also stops if it is not a fixed share smaller than its parent, so the number of levels
     is at most logarithmic in the number of sets.
     """
     signatures = sets.select("node", "signature")
     roots = F.explode(F.sequence(F.lit(runs.start), F.lit(runs.stop - 1)).cast("array<long>"))
     live = signatures.withColumn("bucket", roots).withColumn("size", F.lit(n_sets).cast("long"))
-    dense = F.col("size") >= DENSE_MARGIN * threshold**SPLITS_PER_LEVEL * F.col("parent_size")
+    shrank = F.col("size") < DENSE_MARGIN * threshold**SPLITS_PER_LEVEL * F.col("parent_size")
+    may_split = (F.col("size") > small_bucket) & shrank
     levels = []
     while True:
         children = _split(live, threshold)
         sizes = children.groupBy("bucket").agg(
             F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")
         )
-        shared = children.join(sizes.where(F.col("size") > 1), "bucket")
-        splits = (F.col("size") > small_bucket) & ~dense
-        levels.append(
-            materialize(shared.select("bucket", "members", "size", "node", splits.alias("splits")))
-        )
-        large = levels[-1].where("splits")
+        shared = materialize(join_summary(children, sizes.where(F.col("size") > 1), ["bucket"]))
+        large = shared.where(may_split)
         if large.isEmpty():
+            return [*levels, shared]
+        described = large.join(signatures, "node")
+        similarity = described.groupBy("bucket").agg(_mean_similarity().alias("similarity"))
+        loose = materialize(similarity.where(F.col("similarity") < DENSE_MARGIN * threshold))
+        dense = large.join(loose, "bucket", "left_anti")
+        levels.append(shared.where(~may_split).unionByName(dense))
+        if loose.isEmpty():
             return levels
-        live = large.join(signatures, "node")
+        live = large.join(loose, "bucket", "left_semi").join(signatures, "node")
+
+
+def _mean_similarity() -> Column:
+    """An aggregate: how alike two sets are on average, from one bit of some of their tokens.
+
+    Two sets agree in such a bit if they share the token, and otherwise half of the time.
+    """
+    bits = (F.hash(_token(F.lit(position))).bitwiseAND(1) for position in range(DENSITY_BITS))
+    return sum((2 * F.avg(bit) - 1) ** 2 for bit in bits) / DENSITY_BITS
+
+
+def _token(position: Column) -> Column:
+    return F.substring(F.col("signature"), 2 * position + 1, F.lit(2))
 
 
 def _split(live: DataFrame, threshold: float) -> DataFrame:
@@ -129,10 +148,9 @@ def _split(live: DataFrame, threshold: float) -> DataFrame:
     lucky = F.pmod(F.xxhash64("bucket"), F.lit(1 << 20)) < one_more * (1 << 20)
     branches = F.explode(F.sequence(F.lit(1), int(children) + lucky.cast("int")))
     position = F.pmod(F.xxhash64("bucket", "branch"), F.lit(SIGNATURE_LENGTH)).cast("int")
-    token = F.substring(F.col("signature"), 2 * position + 1, F.lit(2))
     for _ in range(SPLITS_PER_LEVEL):
         live = live.withColumn("branch", branches)
-        live = live.withColumn("bucket", F.xxhash64("bucket", "branch", token))
+        live = live.withColumn("bucket", F.xxhash64("bucket", "branch", _token(position)))
     return live.select("bucket", "node", F.col("size").alias("parent_size"))
 
 

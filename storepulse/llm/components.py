@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storepulse.operators.relational import join_summary
 from storepulse.session import materialize
 
 
@@ -34,7 +35,7 @@ def _lowest(links: DataFrame, end: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest one."""
-    joined = links.join(_lowest(links, "b"), "b", "left")
+    joined = join_summary(links, _lowest(links, "b"), ["b"], "left")
     return joined.select("a", F.coalesce("lowest", "b").alias("b"))
 
 

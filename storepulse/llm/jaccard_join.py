@@ -25,6 +25,7 @@ from storepulse.llm.components import connected_components
 from storepulse.llm.documents import keyed_rows, row_key, text_of
 from storepulse.llm.shingles import overlaps, shingle_sets, signature
 from storepulse.llm.workers import Columns, arrow_schema, map_batches
+from storepulse.operators.relational import join_summary
 from storepulse.session import materialize
 
 SHINGLE_WORDS = 5
@@ -120,9 +121,8 @@ def _tiles(groups: DataFrame, nodes: DataFrame, texts: DataFrame, block_nodes: i
     share = F.greatest(F.col("text_bytes") / BLOCK_BYTES, F.lit(1 / block_nodes))
     blocks = housed.groupBy("home").agg(F.ceil(F.sum(share)).alias("blocks"))
     block = F.struct("home", F.pmod(F.xxhash64("node"), "blocks").alias("number"))
-    housed = materialize(
-        housed.join(blocks, "home").select("node", "text_key", "copies", block.alias("block"))
-    )
+    housed = join_summary(housed, blocks, ["home"])
+    housed = materialize(housed.select("node", "text_key", "copies", block.alias("block")))
 
     met = groups.join(housed.select("node", "block"), "node").select("group", "block").distinct()
     pairs = (
@@ -164,7 +164,7 @@ def _classes(nodes: DataFrame, linked: DataFrame) -> DataFrame:
     """For each `set_key`: `n_links`, and the `class_size` and `first` row of its class."""
     edges = linked.select(F.col("node").alias("a"), F.col("neighbour").alias("b"))
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
-    placed = (
+    placed = materialize(
         nodes.join(connected_components(edges), "node", "left")
         .join(links, "node", "left")
         .select(
@@ -178,4 +178,4 @@ def _classes(nodes: DataFrame, linked: DataFrame) -> DataFrame:
     classes = placed.groupBy("root").agg(
         F.min("first").alias("first"), F.sum("copies").alias("class_size")
     )
-    return placed.select("set_key", "root", "n_links").join(classes, "root")
+    return join_summary(placed.select("set_key", "root", "n_links"), classes, ["root"])
