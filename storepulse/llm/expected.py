@@ -52,18 +52,22 @@ WITH docs AS MATERIALIZED (
            unnest(list_transform(range(1, greatest(len(words) - 9, 1) + 1),
                                  lambda i: array_to_string(words[i:i + 9], ' '))) AS phrase
     FROM items WHERE len(words) > 0
+), numbered AS (
+    SELECT row_no, unnest(words) AS word, generate_subscripts(words, 1) AS start FROM docs
+), runs AS (
+    SELECT row_no, start, list(word) OVER ahead AS following FROM numbered
+    WINDOW ahead AS (PARTITION BY row_no ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING)
 ), phrases AS (
-    SELECT row_no, width, unnest(range(1, len(words) - width + 2)) AS start,
-           unnest(list_transform(range(1, len(words) - width + 2),
-                                 lambda i: array_to_string(words[i:i + width - 1], ' '))) AS phrase
-    FROM docs, (SELECT DISTINCT width FROM windows)
+    SELECT row_no, width, start, array_to_string(following[1:width], ' ') AS phrase
+    FROM runs, (SELECT DISTINCT width FROM windows)
 ), hits AS (
     SELECT row_no, item, unnest(range(start, start + width)) AS word_no
     FROM phrases JOIN windows USING (width, phrase)
 )
-SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT word_no) AS n_hit,
+SELECT doc_id, any_value(n_words) AS n_words, count(DISTINCT word_no) AS n_hit,
        count(DISTINCT item) AS n_items,
        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
        count(word_no) > 0 AS contaminated
-FROM docs LEFT JOIN hits USING (row_no) GROUP BY row_no, doc_id
+FROM (SELECT row_no, doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (row_no)
+GROUP BY row_no, doc_id
 """
