@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.columns import as_column
-from storepulse.operators.ordered import running_sums
 from storepulse.operators.relational import sortable_columns
-from storepulse.session import materialize
 
 DISTINCT_SHARE = 2 / 3
 SAMPLE_ROWS = 20_000
+SAMPLE_ROWS_PER_PARTITION = 20
 MIN_RANK_BITS = 5
 MAX_RANK_BITS = 12
 
@@ -30,8 +31,8 @@ def cluster_by_range(df: DataFrame, column: str, partitions: int) -> DataFrame:
     if partitions == 1:
         return df.coalesce(1).sortWithinPartitions(value)
     cuts = _weighted_cuts(df, column, partitions)
-    values = F.lit([cut.value for cut in cuts]).cast(_array_type(df, column))
-    fractions = F.lit([cut.fraction for cut in cuts]).cast("array<double>")
+    values = F.lit([at for at, _ in cuts]).cast(_array_type(df, column))
+    fractions = F.lit([fraction for _, fraction in cuts]).cast("array<double>")
     place = F.struct(value.alias("value"), F.col("_fraction").alias("fraction"))
 
     def passes(number: Column) -> Column:
@@ -45,23 +46,35 @@ def cluster_by_range(df: DataFrame, column: str, partitions: int) -> DataFrame:
     return routed.sortWithinPartitions(value)
 
 
-def _weighted_cuts(df: DataFrame, column: str, partitions: int) -> list[Row]:
-    """Where each partition but the first starts: a `value`, and a `fraction` of its rows."""
-    histogram = materialize(df.groupBy(as_column(column).alias("value")).count())
-    distinct, rows = histogram.agg(F.count("*"), F.sum("count")).first()
-    if not distinct:
+def _weighted_cuts(df: DataFrame, column: str, partitions: int) -> list[tuple[object, float]]:
+    """Where each partition but the first starts: a value, and a fraction of that value's rows.
+
+    They come from a sample of the rows and one of the distinct values, however large the frame is.
+    """
+    size = max(SAMPLE_ROWS, SAMPLE_ROWS_PER_PARTITION * partitions)
+    values = df.select(as_column(column).alias("value"))
+    of_rows = values.orderBy(F.rand(0)).limit(size).withColumn("is_row", F.lit(True))
+    of_values = values.distinct().orderBy(F.xxhash64("value")).limit(size)
+    sample = (
+        of_rows.union(of_values.withColumn("is_row", F.lit(False)))
+        .coalesce(1)
+        .groupBy("value")
+        .agg(F.count_if("is_row").alias("rows"), F.count_if(~F.col("is_row")).alias("values"))
+        .sortWithinPartitions(F.col("value").asc_nulls_first())
+        .collect()
+    )
+    if not sample:
         return []
-    weight = partitions * (DISTINCT_SHARE / distinct + (1 - DISTINCT_SHARE) * F.col("count") / rows)
-    weighted, order = histogram.withColumn("weight", weight), [F.col("value").asc_nulls_first()]
-    spans = running_sums(weighted, [], order, {"end": F.col("weight")})
-    start = F.col("end") - F.col("weight")
-    # Rounding may offer a cut to two neighbouring values; the first one takes it.
-    first = F.greatest(F.ceil(start - 1e-6), F.lit(1))
-    last = F.least(F.floor("end"), F.lit(partitions - 1))
-    cuts = spans.where(first <= last).withColumn("cut", F.explode(F.sequence(first, last)))
-    fraction = ((F.col("cut") - start) / F.col("weight")).alias("fraction")
-    found = cuts.groupBy("cut").agg(F.min(F.struct("value", fraction)).alias("start")).collect()
-    return [cut.start for cut in sorted(found, key=lambda cut: cut.cut)]
+    per_row = (1 - DISTINCT_SHARE) / sum(entry.rows for entry in sample)
+    per_value = DISTINCT_SHARE / sum(entry.values for entry in sample)
+    weights = [per_row * entry.rows + per_value * entry.values for entry in sample]
+    starts = list(accumulate(weights[:-1], initial=0.0))
+
+    def cut_at(share: float) -> tuple[object, float]:
+        place = bisect_right(starts, share) - 1
+        return sample[place].value, (share - starts[place]) / weights[place]
+
+    return [cut_at(number / partitions) for number in range(1, partitions)]
 
 
 def cluster_by_zorder(df: DataFrame, columns: Sequence[str], partitions: int) -> DataFrame:

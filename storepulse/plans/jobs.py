@@ -50,7 +50,7 @@ def inferred_schema_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all seven tables from the CSV export by its headers, with inferred types."""
     warehouse = Warehouse.temporary(spark)
     refresh.refresh_from_csv(warehouse, restored_export(warehouse, folder), infer_schema=True)
-    return refresh.table_profiles(warehouse).drop("table_format")
+    return refresh.table_profiles(warehouse)
 
 
 def catalog_format_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,11 +67,17 @@ def catalog_format_refresh(spark: SparkSession, folder: str) -> DataFrame:
         return warehouse
 
     published = in_parallel(spark, (partial(publish, *target) for target in targets.values()))
-    profiles = stack(
-        refresh.table_profiles(warehouse).withColumn("target", F.lit(name))
-        for name, warehouse in zip(targets, published)
+    return stack(
+        refresh.table_totals(warehouse, [name]).select(
+            F.lit(target).alias("target"),
+            "table_name",
+            F.lit(warehouse.table(name).table_format()).alias("table_format"),
+            "row_count",
+            "sales_total",
+        )
+        for target, warehouse in zip(targets, published)
+        for name in refresh.ALL_TABLES
     )
-    return profiles.select("target", "table_name", "table_format", "row_count", "sales_total")
 
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:

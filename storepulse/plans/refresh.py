@@ -115,17 +115,15 @@ def table_totals(warehouse: Warehouse, names: Iterable[str] = ALL_TABLES) -> Dat
 
 
 def table_profiles(warehouse: Warehouse, names: Iterable[str] = ALL_TABLES) -> DataFrame:
-    """`table_totals`, with each table's format and its sales column's type and filled rows."""
+    """`table_totals`, with the type of each table's sales column and its filled rows."""
 
     def profile(name: str) -> DataFrame:
-        table = warehouse.table(name)
-        rows = table.read()
+        rows = warehouse.read(name)
         sales = GOLD_TABLES[name].sales_column if name in GOLD_TABLES else "sales_amount"
         sales_type = dict(rows.dtypes)[sales]
         amount = parse_number(sales, DoubleType()) if sales_type == "string" else F.col(sales)
         return rows.agg(
             F.lit(name).alias("table_name"),
-            F.lit(table.table_format()).alias("table_format"),
             F.count("*").alias("row_count"),
             F.lit(sales_type).alias("sales_type"),
             F.count(sales).alias("sales_rows"),

@@ -7,6 +7,7 @@ left alone. So after a merge, only the periods that it rewrote cost anything.
 from __future__ import annotations
 
 import math
+import re
 import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -16,13 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.clustering import cluster_by_range, cluster_by_zorder
-from storepulse.operators.ordered import running_sums
-from storepulse.session import in_parallel, materialize
+from storepulse.session import in_parallel, small_frame
 from storepulse.sources.inventory import list_files
 from storepulse.sources.warehouse import Table
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 _CLUSTERED_BY = "clustered_by"
+_SCHEME = r"^\w+:/+"
 
 
 @dataclass(frozen=True)
@@ -38,8 +39,15 @@ class Footprint:
 
 def footprint(table: Table, partition: str | None = None, below: float = math.inf) -> Footprint:
     """The files of a plain table or of one partition, or those of them `below` a size."""
-    files = list_files(table.spark, table.location(partition)).where(F.col("length") < below)
-    return Footprint(*files.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first())
+    return _footprints(table, partition, below)[0]
+
+
+def _footprints(table: Table, partition: str | None, *limits: float) -> list[Footprint]:
+    """The files below each of several sizes, from one listing."""
+    lengths = (F.when(F.col("length") < limit, F.col("length")) for limit in limits)
+    totals = (F.struct(F.count(length), F.coalesce(F.sum(length), F.lit(0))) for length in lengths)
+    files = list_files(table.spark, table.location(partition))
+    return [Footprint(*found) for found in files.agg(*totals).first()]
 
 
 def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> bool:
@@ -54,10 +62,10 @@ def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> bool:
     columns = clustered_by.split(",") if clustered_by else []
 
     def arrange(rows: DataFrame, partition: str | None) -> DataFrame | None:
-        undersized = footprint(table, partition, below=target_bytes / 2)
+        undersized, everything = _footprints(table, partition, target_bytes / 2, math.inf)
         if undersized.files <= undersized.files_needed(target_bytes):
             return None
-        files = footprint(table, partition).files_needed(target_bytes)
+        files = everything.files_needed(target_bytes)
         return _clustered(rows, columns, files) if columns else _repacked(rows, files)
 
     return _rewrite(table, _layout_name(columns, target_bytes), arrange)
@@ -92,10 +100,12 @@ def with_file_numbers(table: Table) -> DataFrame:
 
     After clustering, that is also the order of their ranges.
     """
-    located = table.read().withColumn("_file", F.input_file_name())
-    counted = running_sums(located.select("_file").distinct(), [], ["_file"], {"count": F.lit(1)})
-    numbers = counted.select("_file", (F.col("count") - 1).cast("int").alias("file_no"))
-    return located.join(materialize(numbers), "_file").drop("_file")
+    rows = table.read()
+    # The scan already holds this list, but spells the scheme with another number of slashes.
+    paths = sorted(re.sub(_SCHEME, "", path) for path in rows.inputFiles())
+    numbers = small_frame(table.spark, enumerate(paths), "file_no int, _file string")
+    located = rows.withColumn("_file", F.regexp_replace(F.input_file_name(), _SCHEME, ""))
+    return located.join(numbers, "_file").drop("_file")
 
 
 def _layout_name(columns: Sequence[str], target_bytes: int, min_files: int = 1) -> str:
