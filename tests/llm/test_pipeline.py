@@ -43,4 +43,5 @@ def test_odd_and_empty_tables_pass_through_all_stages(request, spark, source):
     result = corpus_pipeline.run(spark, request.getfixturevalue(source))
     assert result.columns == ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
     kept = sorted(row.doc_id for row in result.collect())
-    assert kept == ([-3, 1, 3, 4, 5, 6, 9, 11] if source == "awkward_corpus" else [])
+    # Rows 6, 7, 8 and two of those with id 5 hold benchmark items; the others that go are copies.
+    assert kept == ([-3, 1, 3, 4, 5, 9, 11] if source == "awkward_corpus" else [])
