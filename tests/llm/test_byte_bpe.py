@@ -50,14 +50,15 @@ def test_digests_equal_those_of_tiktoken(spark, corpus, coders):
 
 
 @settings(deadline=None, max_examples=60)
-@given(st.lists(st.text("aé'stl1.=  \n\r \x85\x1c\x00日😀", max_size=30), min_size=1, max_size=9))
+@given(st.lists(st.text("aé'stl1.=  \n\r \x85\x1c\x00日😀", max_size=30), min_size=1))
 def test_any_text_is_encoded_as_by_tiktoken(coders, texts):
     assert_same_ids_and_bytes(coders, texts)
 
 
 def test_very_long_words_are_spliced_exactly(coders):
     dice = random.Random(0)
-    runs = [lead + unit * 1501 for lead in ("", " ", "x") for unit in ("a", "=", "-", "0", "ab", "日")]
+    units = "a", "=", "-", "0", "ab", "日"
+    runs = [lead + unit * 1501 for lead in ("", " ", "x") for unit in units]
     noise = ["".join(dice.choices(letters, k=3000)) for letters in ("ab", "etaoin", "=-_*.")]
     assert_same_ids_and_bytes(coders, [*runs, *noise, "a" * 193, " " * 700 + "x", "z" * 500_000])
 

@@ -75,7 +75,8 @@ def test_pairs_right_at_the_threshold_are_found_and_those_just_below_are_not(spa
         words = [f"w{pair}x{place}" for place in range(104)]
         shorter = words[: 84 if pair % 2 else 83]
         rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(shorter))]
-    linked = {row.doc_id // 2 for row in classes_of(documents(spark, rows)).collect() if row.n_links}
+    found = classes_of(documents(spark, rows)).collect()
+    linked = {row.doc_id // 2 for row in found if row.n_links}
     assert linked <= set(range(1, 200, 2)) and len(linked) >= 99
 
 

@@ -12,8 +12,9 @@ from storepulse.llm.secret_scan import Novelty, corpus_identifiers, find_spans,
 from tests.llm.support import documents, prose, read_rows
 from tests.support import assert_rows
 
+ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PATTERNS = [
-    ("assign", r"""(?ai)(passw(?:or)?d|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    ("assign", ASSIGN, 2, 12),
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]+", 0, 16),
 ]

@@ -65,10 +65,19 @@ def test_without_both_classes_every_text_gets_the_smoothed_share(spark, awkward_
     assert {row.score for row in model.score(docs).collect()} == {0.25}
 
 
+def test_the_ordinary_words_of_a_much_copied_toxic_text_are_no_insults(spark):
+    copies = [(n, f"{insulting(0)} harmless {n}") for n in range(20)]
+    docs = documents(spark, copies + [(n, prose(n, 80)) for n in range(20, 120)])
+    labels = small_frame(spark, [(n, int(n < 20)) for n in range(120)], LABELS)
+    assert "harmless" not in ToxicityModel.fit(docs, labels).lexicon.terms.to_pylist()
+
+
 def test_features_see_through_stand_ins_and_stay_within_their_text():
-    texts = ["You STUP1D fool!!", "", "you", "idiot and seven more words come before you", "a", "1b"]
+    distant = "idiot and seven more words come before you"
+    texts = ["You STUP1D fool!!", "", "you", distant, "a", "1b"]
     lexicon = Lexicon(pa.array([], pa.string()), np.zeros((FOLDS + 1, 0), np.float32))
-    found = dict(zip(FEATURES, features(pa.array(texts), np.zeros(6, int), lexicon).T.tolist()))
+    matrix = features(pa.array(texts), np.zeros(6, int), lexicon)
+    found = dict(zip(FEATURES, matrix.T.tolist()))
     assert found["seed_density"] == pytest.approx([2 / 3, 0, 0, 1 / 8, 0, 0])
     assert found["second_person_proximity"] == pytest.approx([2 / 3, 0, 0, 0, 0, 0])
     assert found["obfuscation_rate"] == pytest.approx([1 / 3, 0, 0, 0, 0, 0])
