@@ -89,7 +89,8 @@ def test_an_inferred_refresh_goes_by_each_files_header_and_survives_dirt(warehou
     columns = "order_id", "sales_amount", "quantity", "till"
     as_received = [(1, "2.5", 1.0, None), (2, "19,90", 1.5, "T9")]
     assert_rows(warehouse.read(BRONZE).select(*columns), as_received)
-    assert_rows(warehouse.read(SILVER).select(*columns), [(1, 2.5, 1, None), (2, None, None, "T9")])
+    converted = [(1, 2.5, 1, None), (2, None, None, "T9")]
+    assert_rows(warehouse.read(SILVER).select(*columns), converted)
 
 
 def test_a_body_cannot_forge_its_own_end(spark):
