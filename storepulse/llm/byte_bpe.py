@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate, chain
 from pathlib import Path
@@ -35,13 +35,15 @@ from storepulse.llm.arrays import (
 )
 from storepulse.llm.documents import texts
 from storepulse.llm.word_cache import CACHE_BYTES, WordCache, cut_before_spaces
-from storepulse.llm.workers import Columns, map_batches
+from storepulse.llm.workers import Batches, Columns, map_partitions
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WINDOW_BYTES = 192
 WINDOW_STRIDE = 128
 ROWS_PER_QUERY = 200_000
+# Encoding takes some thirty times the memory of its text.
+SLICE_BYTES = 3 * 1024 * 1024
 
 # A row is a token over the bytes from `start` to `stop`, with the token that follows it. The merged
 # token takes over the right row of its pair, so only the row before the pair must be told.
@@ -233,10 +235,14 @@ def _with_codec(
 ) -> DataFrame:
     ranks = df.sparkSession.sparkContext.broadcast(Path(ranks_path).read_bytes())
 
-    def apply(batch: pa.RecordBatch) -> Columns:
-        return {"doc_id": batch["doc_id"]} | transform(_codec(ranks.value, pattern), batch)
+    def apply(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            step = max(batch.num_rows * SLICE_BYTES // batch.nbytes, 1)
+            for first in range(0, batch.num_rows, step):
+                rows = batch.slice(first, step)
+                yield {"doc_id": rows["doc_id"]} | transform(_codec(ranks.value, pattern), rows)
 
-    return map_batches(df, apply, f"doc_id long, {ddl}")
+    return map_partitions(df, apply, f"doc_id long, {ddl}")
 
 
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
