@@ -111,7 +111,7 @@ def _run(
     may_split = (F.col("size") > small_bucket) & shrank
     levels = []
     while True:
-        children = _split(live, threshold)
+        children = materialize(_split(live, threshold))
         sizes = children.groupBy("bucket").agg(
             F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")
         )
@@ -119,14 +119,14 @@ def _run(
         large = shared.where(may_split)
         if large.isEmpty():
             return [*levels, shared]
-        described = large.join(signatures, "node")
+        described = materialize(large.join(signatures, "node"))
         similarity = described.groupBy("bucket").agg(_mean_similarity().alias("similarity"))
         loose = materialize(similarity.where(F.col("similarity") < DENSE_MARGIN * threshold))
         dense = large.join(loose, "bucket", "left_anti")
         levels.append(shared.where(~may_split).unionByName(dense))
         if loose.isEmpty():
             return levels
-        live = large.join(loose, "bucket", "left_semi").join(signatures, "node")
+        live = described.join(loose, "bucket", "left_semi")
 
 
 def _mean_similarity() -> Column:

@@ -2,7 +2,7 @@
 
 1. Texts with the same set of shingles become one node, so copies cost nothing further.
 2. The chosen-path search proposes overlapping groups of nodes (`chosen_path`).
-3. Each node moves into the largest of its groups, its home, and large homes are cut into blocks.
+3. Each node moves into one large group nearby, its home, and large homes are cut into blocks.
    Two blocks whose homes met in some group form a tile. Tiles are bounded, and no pair of nodes
    lies in two of them, however often the runs found it.
 4. A tile computes exact similarities, but gives out only one row per node: its number of links
@@ -114,17 +114,32 @@ def _sketch(batch: pa.RecordBatch, width: int) -> Columns:
     }
 
 
+def _homes(groups: DataFrame) -> DataFrame:
+    """Each node's `groups`, and as its `home` the largest group that overlaps any of them.
+
+    Looking that one step further keeps the fringe of a large group from forming many small homes,
+    each of which would have to meet all of the group's blocks.
+    """
+    own = groups.groupBy("node").agg(
+        F.max(F.struct("size", "group")).alias("largest"), F.collect_list("group").alias("groups")
+    )
+    offers = own.select(F.explode("groups").alias("group"), "largest")
+    overlapping = offers.groupBy("group").agg(F.max("largest").alias("largest"))
+    return join_summary(groups, overlapping, ["group"]).groupBy("node").agg(
+        F.max("largest").group.alias("home"), F.collect_list("group").alias("groups")
+    )
+
+
 def _tiles(groups: DataFrame, nodes: DataFrame, texts: DataFrame, block_nodes: int) -> DataFrame:
     """Each tile's nodes with their texts. A tile is named by its `left` and `right` block."""
-    homes = groups.groupBy("node").agg(F.max(F.struct("size", "group")).group.alias("home"))
-    housed = homes.join(nodes.select("node", "text_key", "text_bytes", "copies"), "node")
+    facts = nodes.select("node", "text_key", "text_bytes", "copies")
+    housed = materialize(_homes(groups).join(facts, "node"))
     share = F.greatest(F.col("text_bytes") / BLOCK_BYTES, F.lit(1 / block_nodes))
     blocks = housed.groupBy("home").agg(F.ceil(F.sum(share)).alias("blocks"))
     block = F.struct("home", F.pmod(F.xxhash64("node"), "blocks").alias("number"))
-    housed = join_summary(housed, blocks, ["home"])
-    housed = materialize(housed.select("node", "text_key", "copies", block.alias("block")))
+    housed = join_summary(housed, blocks, ["home"]).withColumn("block", block)
 
-    met = groups.join(housed.select("node", "block"), "node").select("group", "block").distinct()
+    met = housed.select(F.explode("groups").alias("group"), "block").distinct()
     pairs = (
         met.withColumnRenamed("block", "left")
         .join(met.withColumnRenamed("block", "right"), "group")
