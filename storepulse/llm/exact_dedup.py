@@ -21,6 +21,7 @@ from storepulse.llm.arrays import bytes_of, lists
 from storepulse.llm.documents import texts
 from storepulse.llm.perfect_hash import PerfectHash
 from storepulse.llm.workers import arrow_schema, prepare_workers
+from storepulse.operators.relational import join_summary
 from storepulse.session import materialize, scratch_folder
 
 DIGESTS_PER_SHARD = 250_000
@@ -114,29 +115,29 @@ def match_history(docs: DataFrame, history: DataFrame, index: DigestIndex) -> Da
     """For each row of `docs`: `doc_id`, `digest`, `in_history`, `keep_id` and `group_size`.
 
     Both frames are `digested`. A copy of a text in `history` gets that text's winner, whatever its
-    own id. The other rows are grouped by digest and get the largest id of their group. A group's
-    size counts the rows of `docs` only.
+    own id; a row with the winner's id and digest is the winner. The other rows are grouped by
+    digest and get the largest id of their group. A group's size counts the rows of `docs` only.
     """
-    members = index.lookup(docs)
-    stored = history.select(
-        F.col("digest").alias("stored_digest"),
-        F.col("doc_id").alias("stored_id"),
-        F.col("text").alias("stored_text"),
-    )
-    located = F.col("stored_id").eqNullSafe(F.col("winner"))
-    same_digest = F.col("stored_digest") == F.col("digest")
-    winners = members.join(stored, same_digest & located).dropDuplicates(["digest"])
-    same_bytes = F.coalesce(F.col("text") == F.col("stored_text"), F.lit(False))
+    keys = materialize(docs.select("doc_id", "digest"))
+    members = materialize(index.lookup(keys))
+    is_winner = F.col("doc_id").eqNullSafe(F.col("winner"))
+    # Only the winners that some other row claims to repeat have their texts fetched.
+    claimed = keys.join(members, "digest").where(~is_winner).select("digest", "winner").distinct()
+    stored = history.select("digest", F.struct("doc_id").alias("locator"), "text")
+    located = claimed.select("digest", F.struct(F.col("winner").alias("doc_id")).alias("locator"))
+    fetched = stored.join(located, ["digest", "locator"]).groupBy("digest")
+    slots = members.join(fetched.agg(F.min("text").alias("winner_text")), "digest", "left")
+    is_repeat = F.col("is_member") & (is_winner | (F.col("text") == F.col("winner_text")))
     checked = materialize(
-        docs.join(winners, "digest", "left").select(
-            "doc_id", "digest", same_bytes.alias("in_history"), "winner"
+        join_summary(docs, slots.withColumn("is_member", F.lit(True)), ["digest"], "left").select(
+            "doc_id", "digest", F.coalesce(is_repeat, F.lit(False)).alias("in_history"), "winner"
         )
     )
     candidate = F.when(F.col("in_history"), F.col("winner")).otherwise(F.col("doc_id"))
     groups = checked.groupBy("digest", "in_history").agg(
         F.max(candidate).alias("keep_id"), F.count("*").alias("group_size")
     )
-    return checked.drop("winner").join(groups, ["digest", "in_history"])
+    return join_summary(checked.drop("winner"), groups, ["digest", "in_history"])
 
 
 def exact_duplicates(docs: DataFrame, digests_per_shard: int = DIGESTS_PER_SHARD) -> DataFrame:
