@@ -19,7 +19,7 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.folders import Folder
@@ -74,10 +74,19 @@ def find_captures(urls: DataFrame, folder: Folder) -> DataFrame:
     locate = partial(_locate_blocks, location=folder.path, index_files=index_files)
     blocks = map_partitions(keys.sortWithinPartitions("url_key"), locate, CAPTURE_SCHEMA)
     # Dealt by block, as the captures of one much-visited URL fill many blocks.
-    by_block = blocks.repartition("file", "offset").sortWithinPartitions("file", "offset")
+    by_block = dealt_for_reading(blocks, F.col("offset"))
     return map_partitions(by_block, partial(_search_blocks, location=folder.path), CAPTURE_SCHEMA)
 
 
+def dealt_for_reading(places: DataFrame, unit: Column) -> DataFrame:
+    """Spread rows that point into files by `file` and `unit`, and order them as the files are.
+
+    Such a row is tiny beside what it points at, so Spark must not merge partitions by their size.
+    """
+    partitions = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return places.repartition(partitions, "file", unit).sortWithinPartitions("file", "offset")
+
+
 def rows_of(batch: pa.RecordBatch, columns: Sequence[str] = CAPTURE_COLUMNS) -> Iterator[tuple]:
     return zip(*(batch[name].to_pylist() for name in columns))
 

@@ -89,8 +89,7 @@ def read_records(urls: DataFrame, path: str) -> DataFrame:
     """
     folder = Folder(urls.sparkSession, path)
     captures = capture_index.find_captures(urls, folder / "index")
-    span = F.floor(F.col("offset") / READ_SPAN_BYTES)
-    in_order = captures.repartition("file", span).sortWithinPartitions("file", "offset")
+    in_order = capture_index.dealt_for_reading(captures, F.floor(F.col("offset") / READ_SPAN_BYTES))
     return map_partitions(in_order, partial(_read_records, location=folder.path), RECORD_SCHEMA)
 
 
