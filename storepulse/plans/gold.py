@@ -74,6 +74,26 @@ def weighted_avg_sales(silver: DataFrame) -> DataFrame:
     return stores_with_anomalies(silver).agg(mean.alias("weighted_avg_sales"))
 
 
+def daily_subtotals(silver: DataFrame) -> DataFrame:
+    """Sums per day, region, store and anomaly state, from which every gold table can be rolled up.
+
+    They carry silver's column names, so the gold tables keep their definitions.
+    """
+    day = F.date_trunc("day", "order_time").alias("order_time")
+    keys = day, "region", "store_id", anomaly_detected().alias("anomaly_detected")
+    summed = "sales_amount", "quantity", "anomaly_flag", "is_temp_anomaly"
+    sums = (F.sum(name).alias(name) for name in summed)
+    return silver.groupBy(*keys).agg(*sums, F.count("order_id").alias("orders"))
+
+
+def roll_up(name: str, subtotals: DataFrame) -> DataFrame:
+    """The rows of one gold table, from `daily_subtotals` instead of silver."""
+    if name == schema.ANOMALY_IMPACT:
+        sums = {"total_sales": "sales_amount", "orders": "orders"}
+        return grouped_sums(subtotals, ["anomaly_detected"], sums)
+    return GOLD_TABLES[name].build(subtotals)
+
+
 @dataclass(frozen=True)
 class GoldTable:
     """How a gold table is built, which column holds its sales, and how readers filter it."""
@@ -97,10 +117,20 @@ GOLD_TABLES = {
 
 
 def publish_gold(
-    warehouse: Warehouse, name: str, properties: Mapping[str, str] | None = None
+    warehouse: Warehouse,
+    name: str,
+    properties: Mapping[str, str] | None = None,
+    subtotals: DataFrame | None = None,
 ) -> DataFrame:
-    """Rebuild one gold table from stored silver, widening it if needed, and return it as stored."""
+    """Rebuild one gold table from stored silver, widening it if needed, and return it as stored.
+
+    Given silver's `daily_subtotals`, it reads those instead, so that several tables share a scan.
+    """
     table = warehouse.table(name)
     rows = GOLD_TABLES[name].build(warehouse.read(schema.SILVER))
+    if subtotals is not None:
+        # Summing twice would widen a decimal twice.
+        columns = [F.col(field.name).cast(field.dataType) for field in rows.schema]
+        rows = roll_up(name, subtotals).select(columns)
     table.overwrite(rows, merge_schema=True, properties=properties)
     return table.read()

@@ -18,9 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse import schema
-from storepulse.functions.anomalies import anomaly_detected
 from storepulse.functions.times import day_bucket, is_during
-from storepulse.operators.relational import grouped_sums, matching, not_matching, stack
+from storepulse.operators.relational import matching, not_matching, stack
 from storepulse.plans import gold
 from storepulse.session import in_parallel, staged
 from storepulse.sources.cells import ROWS_PER_RANGE, IdRanges
@@ -28,8 +27,6 @@ from storepulse.sources.upserts import replace_keys
 from storepulse.sources.warehouse import Table, Warehouse
 
 CHANGES = "silver.retail_changes"
-# Sums per day, region, store and anomaly state. They carry silver's column names, so the gold
-# tables keep their definitions.
 SUBTOTALS = "gold.daily_subtotals"
 # A table that falls further behind than this many merges is rebuilt instead.
 MAX_KEPT_CHANGES = 100
@@ -167,9 +164,10 @@ def _sync_subtotals(warehouse: Warehouse, state: dict[str, str]) -> None:
             periods, is_touched = {row[0] for row in touched}, _on_days([row[1] for row in touched])
             orders = silver.read(silver.cells().of_periods(silver.partitions(), periods))
             kept = table.read(periods).where(~F.coalesce(is_touched, F.lit(False)))
-            table.replace_periods(stack([kept, _subtotals(orders.where(is_touched))]), periods)
+            fresh = gold.daily_subtotals(orders.where(is_touched))
+            table.replace_periods(stack([kept, fresh]), periods)
 
-    _catch_up(table, state, lambda: _subtotals(silver.read()), update, period_from="order_time")
+    _catch_up(table, state, lambda: gold.daily_subtotals(silver.read()), update, "order_time")
 
 
 def _on_days(days: list[date | None]) -> Column:
@@ -182,14 +180,6 @@ def _on_days(days: list[date | None]) -> Column:
     return condition
 
 
-def _subtotals(orders: DataFrame) -> DataFrame:
-    day = F.date_trunc("day", "order_time").alias("order_time")
-    keys = day, "region", "store_id", anomaly_detected().alias("anomaly_detected")
-    summed = "sales_amount", "quantity", "anomaly_flag", "is_temp_anomaly"
-    sums = (F.sum(name).alias(name) for name in summed)
-    return orders.groupBy(*keys).agg(*sums, F.count("order_id").alias("orders"))
-
-
 def _sync_monthly_sales(warehouse: Warehouse, state: dict[str, str]) -> None:
     table, subtotals = warehouse.table(schema.MONTHLY_SALES), warehouse.table(SUBTOTALS)
     keys, month = ["region", "month"], slice(len("yyyy-MM"))
@@ -218,13 +208,7 @@ def _republish(name: str, warehouse: Warehouse, state: dict[str, str]) -> None:
     """The all-time tables are small, and are replaced whole."""
     table, subtotals = warehouse.table(name), warehouse.read(SUBTOTALS)
     if not state.items() <= table.properties().items():
-        build = _impact if name == schema.ANOMALY_IMPACT else gold.GOLD_TABLES[name].build
-        table.overwrite(build(subtotals), merge_schema=True, properties=state)
-
-
-def _impact(subtotals: DataFrame) -> DataFrame:
-    sums = {"total_sales": "sales_amount", "orders": "orders"}
-    return grouped_sums(subtotals, ["anomaly_detected"], sums)
+        table.overwrite(gold.roll_up(name, subtotals), merge_schema=True, properties=state)
 
 
 _SYNCS = {schema.MONTHLY_SALES: _sync_monthly_sales, schema.ANOMALY_TREND: _sync_anomaly_trend}

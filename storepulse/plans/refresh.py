@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,10 +15,10 @@ from pyspark.sql.types import DoubleType
 from storepulse.functions.numbers import parse_number
 from storepulse.operators.relational import stack
 from storepulse.plans.bronze import load_bronze
-from storepulse.plans.gold import GOLD_TABLES, publish_gold
+from storepulse.plans.gold import GOLD_TABLES, daily_subtotals, publish_gold
 from storepulse.plans.silver import publish_silver
 from storepulse.schema import BRONZE, SILVER
-from storepulse.session import in_parallel
+from storepulse.session import in_parallel, staged
 from storepulse.sources.csv_export import read_inferred, read_orders
 from storepulse.sources.maintenance import TARGET_FILE_BYTES, cluster, compact
 from storepulse.sources.warehouse import Warehouse
@@ -64,15 +65,16 @@ def refresh(
     Each table is at all times wholly old or wholly new, so after a stop simply call this again.
     With the same `run_id`, the tables that the stopped run finished are not built twice.
     Orders with other columns or types than bronze has are refused, unless `replace_schema`.
+    Silver is scanned once, into daily subtotals that all five gold tables are rolled up from.
     """
     stamp = {"run_id": run_id or uuid.uuid4().hex}
 
     def is_done(name: str) -> bool:
         return run_id is not None and warehouse.table(name).properties().get("run_id") == run_id
 
-    def finish_gold(name: str, rebuild: bool) -> None:
-        if rebuild or not is_done(name):
-            publish_gold(warehouse, name, stamp)
+    def finish_gold(name: str, subtotals: DataFrame | None) -> None:
+        if name in stale:
+            publish_gold(warehouse, name, stamp, subtotals)
         _lay_out(warehouse, name, target_bytes)
 
     rebuild = not is_done(BRONZE)
@@ -83,7 +85,10 @@ def refresh(
     rebuild = rebuild or not is_done(SILVER)
     if rebuild:
         publish_silver(warehouse, strict, stamp)
-    in_parallel(warehouse.spark, (partial(finish_gold, name, rebuild) for name in GOLD_TABLES))
+    stale = [name for name in GOLD_TABLES if rebuild or not is_done(name)]
+    spark = warehouse.spark
+    with staged(spark, daily_subtotals(warehouse.read(SILVER))) if stale else nullcontext() as sums:
+        in_parallel(spark, (partial(finish_gold, name, sums) for name in GOLD_TABLES))
     return loaded
 
 

@@ -104,6 +104,28 @@ def test_refresh_builds_the_five_gold_tables(warehouse, export, infer_schema):
         assert_rows(warehouse.read(name), rows)
 
 
+def test_a_refresh_scans_silver_once_for_all_gold_tables(warehouse, export, monkeypatch):
+    overwrite, sources = Table.overwrite, {}
+
+    def recording(table, rows, **options):
+        sources[table.name] = frozenset(rows.inputFiles())
+        overwrite(table, rows, **options)
+
+    monkeypatch.setattr(Table, "overwrite", recording)
+    refresh.refresh_from_csv(warehouse, export)
+    (shared,) = {sources[warehouse.table(name).name] for name in gold.GOLD_TABLES}
+    assert shared and shared.isdisjoint(warehouse.read(schema.SILVER).inputFiles())
+
+
+def test_a_refresh_and_a_single_rebuild_agree_on_exact_money(spark, warehouse):
+    money = F.col("sales_amount").cast("decimal(12,2)")
+    bronze = orders(spark, [order(1, sales_amount=0.1), order(2, sales_amount=0.2, anomaly_flag=1)])
+    refresh.refresh(warehouse, bronze.withColumn("sales_amount", money))
+    for name in gold.GOLD_TABLES:
+        refreshed = rows_of(warehouse.read(name))
+        assert_rows(gold.publish_gold(warehouse, name), refreshed)
+
+
 def test_a_second_refresh_gives_the_same_tables(warehouse, export):
     refresh.refresh_from_csv(warehouse, export)
     first = all_tables(warehouse)
