@@ -270,6 +270,17 @@ class Table:
             self._alter(ddl.drop_partitions({LOAD: load_id} for load_id in load_ids))
             self.warehouse.versions.switched(self.name, dict.fromkeys(load_ids))
 
+    def fold_loads(self, load_ids: Collection[str], folded_id: str) -> None:
+        """Replace some loads by one that holds their rows in few files, all at once or not at all.
+
+        Their names are forgotten, so `append` would take those loads again.
+        """
+        entry, rows = self._writable_entry(), self.read(load_ids)
+        folded = {folded_id: self._stage(rows.hint("rebalance")).path}
+        kept = {name: self.location(name) for name in self.partitions() if name not in load_ids}
+        self._install(rows.schema, self.folder.path, entry.properties, kept | folded)
+        self.warehouse.versions.switched(self.name, dict.fromkeys(load_ids) | folded)
+
     # Correcting periods
 
     def partition_by_period(self, time: str) -> None:

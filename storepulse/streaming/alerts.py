@@ -174,7 +174,11 @@ def track_incidents(
 
 
 def _regroup_incidents(table: Table, flagged: DataFrame, arrived: DataFrame) -> None:
-    """Rebuild each touched store's incidents from the first one that a new order can join."""
+    """Rebuild each touched store's incidents from the first one that a new order can join.
+
+    A rebuilt incident starts where a replaced one did or at a new order. Only those periods are
+    rewritten, however far back one store's incident reaches.
+    """
     warehouse = table.warehouse
     pause = F.make_dt_interval(hours=F.lit(INCIDENT_PAUSE // HOUR))
     oldest = arrived.agg(F.min("order_time") - pause).scalar()
@@ -192,8 +196,10 @@ def _regroup_incidents(table: Table, flagged: DataFrame, arrived: DataFrame) ->
         micros, first_period = bounds.first()
         if micros is None:
             return
-        periods = {period for period in table.partitions() if period >= first_period}
-        periods.update(warehouse.periods_in(arrived, "order_time"))
+        later = table.read([period for period in table.partitions() if period >= first_period])
+        replaced = later.join(horizons, "store_id").where("start_time >= since")
+        starts = replaced.select("start_time").union(arrived.select("order_time"))
+        periods = warehouse.periods_in(starts, "start_time")
         recent = flagged.where(F.col("order_time") >= F.timestamp_micros(F.lit(micros)))
         fresh = incidents(recent.join(horizons, "store_id").where("order_time >= since"))
         kept = table.read(periods).join(horizons, "store_id", "left")

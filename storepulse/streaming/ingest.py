@@ -13,7 +13,7 @@ from storepulse.session import in_parallel, staged
 from storepulse.sources.csv_export import stream_orders
 from storepulse.sources.messages import parse_messages
 from storepulse.sources.warehouse import Warehouse
-from storepulse.streaming.runner import start
+from storepulse.streaming.runner import append_batch, start
 
 HUB_MESSAGES = "bronze.hub_messages"
 HUB_ORDERS = "bronze.hub_orders"
@@ -35,7 +35,7 @@ def ingest_messages(
 ) -> StreamingQuery:
     """Append every message, malformed ones too, to a bronze table that cleaning can read."""
     table = warehouse.table(HUB_MESSAGES)
-    return start(bronze_rows(messages), table, table.append, interval)
+    return start(bronze_rows(messages), table, partial(append_batch, table), interval)
 
 
 def ingest_csv_folder(
@@ -47,7 +47,7 @@ def ingest_csv_folder(
     """Append the orders of each CSV file that arrives in `folder`, with the file's name."""
     table = warehouse.table(CSV_ORDERS)
     orders = stream_orders(warehouse.spark, folder, files_per_batch)
-    return start(orders, table, table.append, interval)
+    return start(orders, table, partial(append_batch, table), interval)
 
 
 def file_totals(csv_orders: DataFrame) -> DataFrame:
@@ -81,8 +81,8 @@ def route_messages(
             orders = rows.where(~is_rejected).select("message_id", "enqueued_time", *ORDER_COLUMNS)
             letters = rows.where(is_rejected).select(*_DEAD_LETTER_COLUMNS)
             appends = (
-                partial(accepted.append, orders, load_id),
-                partial(rejected.append, letters, load_id),
+                partial(append_batch, accepted, orders, load_id),
+                partial(append_batch, rejected, letters, load_id),
             )
             in_parallel(warehouse.spark, appends)
 

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from storepulse.session import session_settings
 from storepulse.sources.warehouse import Table
 
+LOADS_PER_FOLD = 100
+
 # No stream here waits for a watermark to emit rows, so a batch without data would write nothing.
 _QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # A query copies the session's settings as it starts, so two must not start at the same moment.
@@ -56,3 +58,17 @@ def start(
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
     with _STARTING, session_settings(stream.sparkSession, settings):
         return writer.start()
+
+
+def append_batch(table: Table, batch: DataFrame, load_id: str) -> None:
+    """Store a batch of `start` as one load, and now and then fold the earlier ones together.
+
+    Otherwise the catalog would gain a partition with every batch. A row is folded only once, and
+    the current load keeps its name, as Spark may offer that batch again but never an earlier one.
+    """
+    table.append(batch, load_id)
+    query_id, _, batch_id = load_id.rpartition("-")
+    if int(batch_id) > 0 and int(batch_id) % LOADS_PER_FOLD == 0:
+        own = (name for name in table.partitions() if name.rpartition("-")[0] == query_id)
+        if earlier := [name for name in own if name < load_id]:
+            table.fold_loads(earlier, f"{earlier[-1]}-folded")

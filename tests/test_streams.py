@@ -11,7 +11,7 @@ from storepulse.plans.silver import clean
 from storepulse.sources.csv_export import HEADER
 from storepulse.sources.messages import stream_messages
 from storepulse.sources.warehouse import Table, Warehouse
-from storepulse.streaming import alerts, ingest, layers, monitors
+from storepulse.streaming import alerts, ingest, layers, monitors, runner
 from tests.support import assert_rows, messages, order, silver_orders
 
 
@@ -70,6 +70,29 @@ def test_a_repeated_batch_adds_nothing_and_bronze_can_be_cleaned(warehouse):
     assert clean(landed.where("NOT is_malformed")).count() == 2
 
 
+def test_earlier_loads_are_folded_without_losing_or_doubling_a_message(warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "LOADS_PER_FOLD", 2)
+    hub, table = Hub(warehouse, ingest.ingest_messages), warehouse.table(ingest.HUB_MESSAGES)
+    for order_id in range(4):
+        hub.send(at("10:00"), order(order_id)).run()
+    first_fold = table.location(table.partitions()[0])
+
+    def stopping(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(Table, "_take_name", stopping)
+        hub.send(at("10:00"), order(4)).run()
+    wanted = [(order_id,) for order_id in range(5)]
+    assert_rows(table.read().select("order_id"), wanted)
+    hub.run()
+    hub.forget_last_commit(ingest.HUB_MESSAGES, 4)
+    hub.run()
+    assert_rows(table.read().select("order_id"), wanted)
+    assert len(table.partitions()) == len(table.read().inputFiles()) == 3
+    assert table.location(table.partitions()[0]) == first_fold
+
+
 def test_a_lost_checkpoint_repeats_messages_rather_than_skipping_new_ones(warehouse):
     hub = Hub(warehouse, ingest.ingest_messages)
     hub.send(at("10:00"), order(1)).run()
@@ -173,6 +196,22 @@ def test_a_late_order_joins_two_incidents_across_a_month_end(warehouse):
     assert_rows(warehouse.read(alerts.INCIDENTS), wanted)
 
 
+def test_a_long_incident_leaves_the_days_that_it_spans_alone(spark):
+    def flagged(order_id, day, time, store="S1"):
+        return order(order_id, order_time=at(time, day), store_id=store, anomaly_flag=1)
+
+    warehouse = Warehouse.temporary(spark, "day")
+    hub, table = Hub(warehouse, alerts.track_incidents), warehouse.table(alerts.INCIDENTS)
+    hub.send(at("23:00", 4), flagged(1, 4, "23:00"))
+    ongoing = [flagged(hour, 5, f"{hour:02d}:00") for hour in (4, 9, 14, 19, 23)]
+    hub.send(at("23:00"), *ongoing, flagged(30, 5, "12:00", "S2")).run()
+    between = table.location("2024-03-05")
+    hub.send(at("03:00", 6), flagged(31, 6, "03:00")).run()
+    assert table.location("2024-03-05") == between
+    wanted = [("S1", moment("23:00", 4), 7), ("S2", moment("12:00"), 1)]
+    assert_rows(table.read().select("store_id", "start_time", "orders"), wanted)
+
+
 def test_lateness_counts_survive_a_stop_and_any_arrival_order(warehouse, monkeypatch):
     hub = Hub(warehouse, monitors.monitor_lateness)
     hub.send(at("10:05"), order(1)).send(at("10:00", day=20), order(2)).run()
