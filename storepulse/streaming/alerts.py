@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from storepulse.session import staged
 from storepulse.sources.messages import order_messages
 from storepulse.sources.upserts import upsert
 from storepulse.sources.warehouse import Table, Warehouse
-from storepulse.streaming.runner import start
+from storepulse.streaming.runner import append_batch, start
 
 TEMPERATURE_ALERTS = "gold.temperature_alerts"
 TEMPERATURE_BASELINES = "gold.temperature_baselines"
@@ -52,7 +53,7 @@ def alert_on_temperatures(
     readings, table = warehouse.table(READINGS), warehouse.table(TEMPERATURE_ALERTS)
 
     def write(batch: DataFrame, load_id: str) -> None:
-        readings.append(batch.distinct(), load_id)
+        append_batch(readings, batch.distinct(), load_id)
         with staged(warehouse.spark, _alerts(readings.read(), readings.read([load_id]))) as rows:
             upsert(table, _WINDOW_KEY, rows, "window_start")
 
@@ -120,7 +121,7 @@ def flag_deviations(
         )
     )
     table = warehouse.table(TEMPERATURE_DEVIATIONS)
-    return start(deviations, table, table.append, interval)
+    return start(deviations, table, partial(append_batch, table), interval)
 
 
 def incidents(flagged: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def track_incidents(
     flagged, table = warehouse.table(FLAGGED_ORDERS), warehouse.table(INCIDENTS)
 
     def write(batch: DataFrame, load_id: str) -> None:
-        flagged.append(batch, load_id)
+        append_batch(flagged, batch, load_id)
         if table.exists():
             _regroup_incidents(table, flagged.read(), flagged.read([load_id]))
         else:

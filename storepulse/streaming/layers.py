@@ -19,7 +19,7 @@ from storepulse.schema import BRONZE, ORDER_COLUMNS, SILVER
 from storepulse.sources.messages import order_messages
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming.ingest import bronze_rows
-from storepulse.streaming.runner import start
+from storepulse.streaming.runner import append_batch, start
 
 # Ties between copies go by the values as received, so silver keeps the two that cleaning alters.
 AS_RECEIVED = {"region": "received_region", "anomaly_type": "received_anomaly_type"}
@@ -75,7 +75,7 @@ def maintain_all_layers(
     bronze = warehouse.table(BRONZE)
 
     def write(batch: DataFrame, load_id: str) -> None:
-        bronze.append(batch, load_id)
+        append_batch(bronze, batch, load_id)
         merge_received(warehouse, bronze.read([load_id]))
         sync_gold(warehouse)
 

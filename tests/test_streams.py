@@ -179,7 +179,9 @@ def test_alerts_lose_nothing_when_a_backlog_comes_file_by_file_out_of_order(spar
     assert warehouse.read(alerts.TEMPERATURE_ALERTS).count() == 3 * 4
 
 
-def test_a_late_order_joins_two_incidents_across_a_month_end(warehouse):
+def test_a_late_order_joins_two_incidents_across_a_month_end(warehouse, monkeypatch):
+    monkeypatch.setattr(runner, "LOADS_PER_FOLD", 2)
+
     def flagged(order_id, time):
         return order(order_id, order_time=time, anomaly_flag=1)
 
