@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,12 @@ def text_of(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def lower_ascii(text: Column) -> Column:
+    """Lower-case A-Z only. `lower` changes other letters too, but is far cheaper on pure ASCII."""
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
+
+
 def texts(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, so that no other column can clash with an operator's own."""
     return docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))

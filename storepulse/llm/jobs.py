@@ -1,6 +1,6 @@
 """The operators with their production settings, as functions of a session and a corpus folder.
 
-The folder holds `documents.parquet`, `pages.parquet`, `benchmark.parquet` and `labels.parquet`.
+The folder holds the Parquet tables `documents`, `pages`, `benchmark`, `labels` and `embeddings`.
 Where a result would hold whole texts or token lists, the job reports their digests.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from storepulse.llm import (
     byte_bpe,
     decontamination,
+    embedding_dedup,
     exact_dedup,
     jaccard_join,
     line_dedup,
@@ -156,3 +157,9 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents with byte-level BPE and decode them again."""
     return byte_bpe_digests(read_table(spark, folder, "documents"))
+
+
+def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding, its links to near duplicates of the same label, and the one to keep."""
+    similar = embedding_dedup.similar_embeddings(read_table(spark, folder, "embeddings"))
+    return similar.select("row.vec_id", "n_links", "component_id", "kept")

@@ -8,7 +8,6 @@ level and a batch meets only a few runs.
 
 from __future__ import annotations
 
-import string
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -17,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.folders import Folder
-from storepulse.llm.documents import keyed_rows, row_key, text_of
+from storepulse.llm.documents import keyed_rows, lower_ascii, row_key, text_of
 from storepulse.session import materialize, scratch_folder
 
 MIN_LENGTH = 20
@@ -118,7 +117,7 @@ def hashed_lines(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
         "row_key", F.posexplode("lines").alias("line_no", "line")
     )
     trimmed = F.btrim("line", F.lit(WHITE_SPACE))
-    digest = F.unhex(F.left(F.sha2(_lower_ascii(F.col("trimmed")), 256), F.lit(32)))
+    digest = F.unhex(F.left(F.sha2(lower_ascii(F.col("trimmed")), 256), F.lit(32)))
     return (
         lines.select("row_key", "line_no", trimmed.alias("trimmed"))
         .where(F.length("trimmed") >= min_length)
@@ -176,12 +175,6 @@ def _lines(column: str = "text") -> Column:
     return F.split(text_of(column), "\n")
 
 
-def _lower_ascii(text: Column) -> Column:
-    """`lower` would change other letters too; it is exact, and far cheaper, on pure ASCII."""
-    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.octet_length(text) == F.length(text), F.lower(text)).otherwise(translated)
-
-
 def _batch_number(lines: DataFrame, batches: int) -> Column:
     """Numbers ranges of ids with about equally many lines, from the largest ids down."""
     doc_id = F.col("row_key.doc_id")
