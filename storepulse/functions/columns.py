@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,9 +25,3 @@ def computed_once(value: Column, name: str) -> Column:
 def quoted(name: str) -> str:
     """A name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
-
-
-def snake_case(name: str) -> str:
-    """`OrderID` and `Order ID` become `order_id`."""
-    words = re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name.strip())
-    return re.sub(r"\W+", "_", words).lower()

@@ -5,11 +5,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from storepulse.operators.relational import limit_preview, row_count
-from storepulse.schema import BRONZE
+from storepulse.schema import BRONZE, DELIVERY_SCHEMA
+from storepulse.sources.csv_export import with_types
+from storepulse.sources.csv_headers import read_by_headers
 from storepulse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,15 +24,29 @@ def load_bronze(
     properties: Mapping[str, str] | None = None,
     replace_schema: bool = False,
 ) -> int:
-    """Replace the bronze table and return how many rows it now holds, repeats included."""
-    bronze = warehouse.table(BRONZE)
-    bronze.overwrite(orders, replace_schema=replace_schema, properties=properties)
-    # Counting the stored table reads Parquet footers, not the export a second time.
-    loaded = bronze.read().count()
+    """Replace the bronze table and return how many rows it now holds, repeats included.
+
+    The write itself counts them, so neither the source nor the table is read again.
+    """
+    bronze, written = warehouse.table(BRONZE), Observation()
+    counted = orders.observe(written, F.count("*").alias("rows"))
+    bronze.overwrite(counted, replace_schema=replace_schema, properties=properties)
+    loaded = written.get.get("rows", 0)
     log.info("loaded %d rows into %s", loaded, bronze.name)
     return loaded
 
 
+def load_by_headers(warehouse: Warehouse, source: str, types: StructType = DELIVERY_SCHEMA) -> int:
+    """`load_bronze` from CSV files of any layouts, with every column that any of them has.
+
+    Names are lower-cased. The columns that `types` names get its types, and all others stay text.
+    """
+    fields = read_by_headers(warehouse.spark, source)
+    if not fields.columns:
+        raise ValueError(f"{source} holds no file with a header")
+    return load_bronze(warehouse, with_types(fields, types), replace_schema=True)
+
+
 def append_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> list[int]:
     """Append the deliveries that bronze does not hold yet, and return their numbers.
 

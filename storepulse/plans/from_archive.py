@@ -29,8 +29,8 @@ def warehouse_with_silver(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
-def restored_export(warehouse: Warehouse, folder: str) -> str:
+def restored_export(warehouse: Warehouse, folder: str, own_headers: bool = False) -> str:
     """Restore the archive's CSV export in the warehouse's landing folder, and return that."""
     landing = (warehouse.root / "landing").path
-    restore_export(Archive(warehouse.spark, folder).csv_lines(), landing)
+    restore_export(Archive(warehouse.spark, folder).csv_lines(), landing, own_headers=own_headers)
     return landing

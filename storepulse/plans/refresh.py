@@ -19,7 +19,7 @@ from storepulse.plans.gold import GOLD_TABLES, daily_subtotals, publish_gold
 from storepulse.plans.silver import publish_silver
 from storepulse.schema import BRONZE, SILVER
 from storepulse.session import in_parallel, staged
-from storepulse.sources.csv_export import read_inferred, read_orders
+from storepulse.sources.csv_export import read_orders, scan_csv
 from storepulse.sources.maintenance import TARGET_FILE_BYTES, cluster, compact
 from storepulse.sources.warehouse import Warehouse
 
@@ -46,7 +46,7 @@ def refresh_from_csv(
     With `infer_schema`, columns are found by their headers, in any order. Bronze then keeps every
     field, in the types inferred for this export, and further columns pass through to silver.
     """
-    orders = (read_inferred if infer_schema else read_orders)(warehouse.spark, source)
+    orders = (scan_csv if infer_schema else read_orders)(warehouse.spark, source)
     options = {"run_id": run_id, "strict": strict, "target_bytes": target_bytes}
     return refresh(warehouse, orders, replace_schema=infer_schema, **options)
 

@@ -16,7 +16,8 @@ from storepulse.functions.numbers import parse_number
 from storepulse.functions.times import parse_timestamp
 from storepulse.schema import BRONZE, ORDER_COLUMNS, ORDER_SCHEMA
 from storepulse.session import in_parallel, staged
-from storepulse.sources.csv_export import FIELD_OPTIONS, TEXT_SCHEMA, is_data_line, typed_columns
+from storepulse.sources.csv_export import TEXT_SCHEMA, is_data_line, typed_columns
+from storepulse.sources.csv_headers import FIELD_OPTIONS
 from storepulse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

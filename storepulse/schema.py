@@ -22,6 +22,13 @@ ORDER_SCHEMA = StructType(
         StructField("anomaly_type", StringType()),
     ]
 )
+DELIVERY_SCHEMA = StructType(
+    [
+        *ORDER_SCHEMA,
+        StructField("device_id", StringType()),
+        StructField("delivery_no", IntegerType()),
+    ]
+)
 ORDER_COLUMNS = ORDER_SCHEMA.fieldNames()
 SILVER_COLUMNS = [*ORDER_COLUMNS, "is_temp_anomaly"]
 

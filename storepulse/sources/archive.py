@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from storepulse.folders import Folder
 from storepulse.session import configure, materialize
-from storepulse.sources.csv_export import HEADER, has_content, is_data_line, is_like_header
+from storepulse.sources.csv_export import HEADER, is_data_line
+from storepulse.sources.csv_headers import has_content
 
 CSV_PART_BYTES = 64 * 1024 * 1024
 
@@ -42,15 +43,18 @@ class Archive:
         return captured.withColumn("enqueued_time", F.col("enqueued_time").cast("timestamp"))
 
 
-def restore_export(lines: DataFrame, folder: str, part_bytes: int = CSV_PART_BYTES) -> None:
+def restore_export(
+    lines: DataFrame, folder: str, part_bytes: int = CSV_PART_BYTES, own_headers: bool = False
+) -> None:
     """Add archived lines to a folder as CSV files, in a subfolder `file_name=NAME` per export.
 
-    A large export is split into parts that each start with its header, so that no task has to
-    write a whole one. An export that starts without a header is given the usual one.
+    A large export is split into parts that each start with a header, so that no task has to write
+    a whole one. With `own_headers`, that is the export's first line that is not blank, whatever it
+    holds. Otherwise the exports have the known layout, and all their other lines are data.
     """
     line, parts = F.col("line"), F.ceil(F.sum(F.octet_length("line") + 1) / part_bytes)
     first = F.min_by("line", F.when(has_content(line), F.col("line_id")))
-    header = F.when(is_like_header(first), first).otherwise(HEADER)
+    header = F.coalesce(first, F.lit("")) if own_headers else F.lit(HEADER)
     exports = materialize(
         lines.groupBy("file_name").agg(parts.alias("parts"), header.alias("header"))
     )

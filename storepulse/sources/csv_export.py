@@ -2,45 +2,69 @@
 
 from __future__ import annotations
 
-import csv
 import operator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType, StructField, StructType, TimestampType
-
-from storepulse.functions.columns import as_column, snake_case
+from pyspark.sql.types import (
+    DataType,
+    IntegralType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+from storepulse.functions.columns import as_column
 from storepulse.functions.numbers import INTEGER_TEXT, REAL_TEXT, parse_number
 from storepulse.functions.times import parse_timestamp
 from storepulse.schema import ORDER_COLUMNS, ORDER_SCHEMA
-from storepulse.session import materialize
+from storepulse.session import small_frame
+from storepulse.sources.csv_headers import (
+    FILE_OPTIONS,
+    as_written,
+    has_content,
+    read_by_headers,
+    snake_case,
+)
 from storepulse.sources.inventory import source_name, unescaped
 
 HEADER = ",".join(ORDER_COLUMNS)
 # Fields are read as text and typed afterwards, so that one bad number costs only that field.
 TEXT_SCHEMA = StructType([StructField(name, StringType()) for name in ORDER_COLUMNS])
-# A quote inside a field is doubled, and a backslash is an ordinary character.
-FIELD_OPTIONS = {"escape": '"'}
-_FILE_OPTIONS = {**FIELD_OPTIONS, "header": "true", "recursiveFileLookup": "true"}
-
 # Inference takes the first of these types that fits every field, and string if none does.
-INFERRED_TYPES = ("int", "bigint", "double", "timestamp")
-MAX_DISTINCT_HEADERS = 100
-# A header holds names, and no name is empty or starts with a digit or a sign.
-_NAMES_ONLY = r'^(?!.*(?:^|,)[" ]*(?:[-+.\d,]|\z))'
-_HAS_CONTENT = r"[^\x00-\x20]"
+INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp")
 
 
 def scan_csv(spark: SparkSession, path: str, header: bool = True, infer: bool = True) -> DataFrame:
-    """Any CSV export, with names from its header in snake case and types as Spark infers them.
+    """Any CSV export, each file by its own header, with the names in snake case.
 
-    Inference costs an extra pass over the files, so prefer `read_orders` for the known layout.
-    Files with different headers raise; `read_inferred` takes those.
+    No field is lost: one that fits no narrower type makes its column a string. Inference costs an
+    extra pass over the files, so prefer `read_orders` for the known layout.
     """
-    options = {**_FILE_OPTIONS, "header": header, "inferSchema": infer, "enforceSchema": False}
-    rows = spark.read.options(**options).csv(path)
-    return rows.toDF(*map(snake_case, rows.columns))
+    if header:
+        fields = read_by_headers(spark, path, snake_case)
+    else:
+        fields = spark.read.options(**FILE_OPTIONS).csv(path, header=False)
+    found = _infer_types(fields).collect() if infer else []
+    types = [StructField(row.column_name, DataType.fromDDL(row.inferred_type)) for row in found]
+    return with_types(fields, StructType(types))
+
+
+def with_types(fields: DataFrame, types: StructType) -> DataFrame:
+    """Convert the text columns that `types` names. A field that does not fit becomes null."""
+
+    def typed(name: str) -> Column:
+        wanted = types[name].dataType if name in types.names else StringType()
+        if wanted == TimestampType():
+            return parse_timestamp(name)
+        if isinstance(wanted, NumericType):
+            return parse_number(name, wanted)
+        return as_column(name).try_cast(wanted)
+
+    return fields.select(*(typed(name).alias(name) for name in fields.columns))
 
 
 def read_orders(spark: SparkSession, path: str) -> DataFrame:
@@ -49,13 +73,13 @@ def read_orders(spark: SparkSession, path: str) -> DataFrame:
     Fields map to columns by position. Short lines are padded, surplus fields are dropped, and a
     field that is no number of its column's type becomes null.
     """
-    fields = spark.read.options(**_FILE_OPTIONS).schema(TEXT_SCHEMA).csv(path)
+    fields = spark.read.options(**FILE_OPTIONS).schema(TEXT_SCHEMA).csv(path)
     return _without_headers(fields).select(*typed_columns())
 
 
 def stream_orders(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """`read_orders` as a stream of the files that arrive, with each row's `file_name`."""
-    reader = spark.readStream.options(**_FILE_OPTIONS).schema(TEXT_SCHEMA)
+    reader = spark.readStream.options(**FILE_OPTIONS).schema(TEXT_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     file_name = source_name(unescaped(F.col("_metadata.file_path"))).alias("file_name")
@@ -77,72 +101,6 @@ def is_data_line(line: Column) -> Column:
     return has_content(line) & (F.replace(line, F.lit('"')) != HEADER)
 
 
-def has_content(line: Column) -> Column:
-    return line.rlike(_HAS_CONTENT)
-
-
-def is_like_header(line: Column) -> Column:
-    return line.rlike(_NAMES_ONLY)
-
-
-def read_by_headers(spark: SparkSession, path: str) -> DataFrame:
-    """All fields as text, each under the name that its own file's header gives it.
-
-    Files may differ in their columns and in the order of those. A column that a file lacks is null
-    there, and surplus fields are dropped. However many headers there are, this is one scan.
-    """
-    file = F.col("_metadata.file_path").alias("_file")
-    lines = spark.read.option("recursiveFileLookup", True).text(path)
-    headers = materialize(
-        lines.where(F.col("_metadata.file_block_start") == 0)
-        .select(file, "value", F.monotonically_increasing_id().alias("place"))
-        .where(has_content(F.col("value")))
-        .groupBy("_file")
-        .agg(F.min_by("value", "place").alias("_header"))
-    )
-    found = headers.groupBy("_header").agg(F.min("_file")).take(MAX_DISTINCT_HEADERS + 1)
-    if not 0 < len(found) <= MAX_DISTINCT_HEADERS:
-        raise ValueError(f"{path} must have from 1 to {MAX_DISTINCT_HEADERS} different headers")
-    layouts = {
-        header: next(csv.reader([header.removeprefix("\ufeff")]))
-        for header, _ in sorted(found, key=operator.itemgetter(1))
-    }
-    width = max(map(len, layouts.values()))
-    by_place = ", ".join(f"_{place} string" for place in range(width))
-    fields = spark.read.options(**_FILE_OPTIONS).schema(by_place).csv(path)
-    if len(layouts) == 1:
-        fields = fields.withColumn("_header", F.lit(found[0][0]))
-    else:
-        fields = fields.select("*", file).join(headers, "_file")
-
-    def named(name: str) -> Column:
-        sources = (
-            F.when(F.col("_header") == header, F.col(f"_{names.index(name)}"))
-            for header, names in layouts.items()
-            if name in names
-        )
-        return F.coalesce(*sources).alias(name)
-
-    columns = dict.fromkeys(name for names in layouts.values() for name in names if name)
-    return _without_headers(fields.select(*map(named, columns)))
-
-
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """`read_by_headers`, with names in snake case and the types of `infer_columns`.
-
-    No field is lost: one that fits no narrower type makes its column a string.
-    """
-    fields = read_by_headers(spark, path)
-    types = {row.column_name: row.inferred_type for row in _infer_types(fields).collect()}
-
-    def typed(name: str) -> Column:
-        if types[name] == "timestamp":
-            return parse_timestamp(name)
-        return as_column(name).cast(types[name])
-
-    return fields.select(*(typed(name).alias(snake_case(name)) for name in fields.columns))
-
-
 def with_order_types(orders: DataFrame) -> DataFrame:
     """Give the order columns their types, whatever was inferred, and put them first.
 
@@ -172,19 +130,21 @@ def infer_columns(spark: SparkSession, path: str) -> DataFrame:
 
     Every field of every file counts, in one pass that shuffles a single row per task.
     """
-    return _infer_types(read_by_headers(spark, path))
+    return _infer_types(read_by_headers(spark, path, as_written))
 
 
 def _infer_types(fields: DataFrame) -> DataFrame:
     spark, names = fields.sparkSession, fields.columns
-    cells = fields.select(F.posexplode(F.array(*map(as_column, names))).alias("index", "text"))
+    texts = F.array(*map(as_column, names)).cast("array<string>")
+    cells = fields.select(F.posexplode(texts).alias("index", "text"))
     text = F.col("text")
     whole = F.col("whole")
     fits = {
         "int": whole.between(-(2**31), 2**31 - 1),
         "bigint": whole.isNotNull(),
         "double": whole.isNotNull() | text.rlike(REAL_TEXT),
-        "timestamp": text.contains(":") & parse_timestamp(text).isNotNull(),
+        "date": text.rlike(r"^\d{4}-\d\d-\d\d\z") & text.try_cast("date").isNotNull(),
+        "timestamp": text.contains("-") & parse_timestamp(text).isNotNull(),
     }
     found = (
         cells.where(text.isNotNull())
@@ -195,7 +155,7 @@ def _infer_types(fields: DataFrame) -> DataFrame:
             *(F.count_if(fits[name]).alias(name) for name in INFERRED_TYPES),
         )
     )
-    header = spark.range(1).select(F.posexplode(F.lit(names)).alias("index", "column_name"))
+    header = small_frame(spark, enumerate(names), "index int, column_name string")
     first_fit = [F.when(F.col(name) == F.col("filled_count"), name) for name in INFERRED_TYPES]
     return header.join(found, "index", "left").select(
         (F.col("index") + 1).alias("position"),

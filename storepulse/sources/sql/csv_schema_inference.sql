@@ -7,7 +7,7 @@ WITH header AS (
     FROM csv_fields
 ), kinds AS (
     SELECT position, order_time AS text, regexp_full_match(text, ' *[+-]?\d+ *') AS is_whole,
-           contains(text, ':') AND $parsed_time IS NOT NULL AS is_time
+           $parsed_time IS NOT NULL AS is_time
     FROM cells
     WHERE order_time IS NOT NULL
 )
@@ -16,6 +16,7 @@ SELECT position, column_name,
             WHEN bool_and(is_whole AND try_cast(text AS INT) IS NOT NULL) THEN 'int'
             WHEN bool_and(is_whole AND try_cast(text AS BIGINT) IS NOT NULL) THEN 'bigint'
             WHEN bool_and(try_cast(text AS DOUBLE) IS NOT NULL) THEN 'double'
+            WHEN bool_and(is_time AND len(text) = 10) THEN 'date'
             WHEN bool_and(is_time) THEN 'timestamp'
             ELSE 'string' END AS inferred_type,
        count(text) AS filled_count
