@@ -9,11 +9,11 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from storepulse import catalogue, schema
-from storepulse.plans import bronze, deliveries, merge, refresh, rollback
+from storepulse.plans import bronze, deliveries, merge, recovery, refresh, rollback, star_schema
 from storepulse.session import build_session
-from storepulse.sources.cells import PERIOD_FORMATS
 from storepulse.sources.maintenance import TARGET_FILE_BYTES
 from storepulse.sources.messages import stream_messages
+from storepulse.sources.periods import PERIOD_FORMATS
 from storepulse.sources.warehouse import SESSION_CATALOG, Warehouse
 from storepulse.streaming import alerts, ingest, layers, monitors
 
@@ -67,6 +67,9 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--run-id", help="repeat it to resume a run that stopped")
     add_file_size(sub)
 
+    sub = command("load", _load)
+    sub.add_argument("source", help="folder of CSV files, each with its own header")
+
     sub = command("deliver", _deliver)
     sub.add_argument("source", help="Parquet data with the order columns and delivery_no")
 
@@ -78,6 +81,11 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("last", type=date.fromisoformat)
 
     add_file_size(command("lay-out", _lay_out))
+    command("fold", _fold)
+    command("star", _star)
+
+    sub = command("recover", _recover)
+    sub.add_argument("--match-seconds", type=float, default=recovery.MATCH_SECONDS)
 
     sub = command("stream", _stream)
     sub.set_defaults(grain="day")
@@ -114,6 +122,11 @@ def _refresh(args: argparse.Namespace) -> None:
     refresh.table_totals(warehouse).show(truncate=False)
 
 
+def _load(args: argparse.Namespace) -> None:
+    """Replace bronze by CSV files whose headers may all differ."""
+    print(f"{bronze.load_by_headers(_warehouse(args), args.source)} rows loaded")
+
+
 def _deliver(args: argparse.Namespace) -> None:
     """Append deliveries to bronze, merge them into silver and update gold."""
     warehouse = _warehouse(args)
@@ -149,6 +162,23 @@ def _lay_out(args: argparse.Namespace) -> None:
         print(f"{name}: {files.before} -> {files.after} files")
 
 
+def _fold(args: argparse.Namespace) -> None:
+    """Fold the corrections of merges into their tables, which makes reading them cheaper."""
+    for name in merge.fold_corrections(_warehouse(args)):
+        print(f"{name}: folded")
+
+
+def _star(args: argparse.Namespace) -> None:
+    """Publish silver as order facts and a store dimension."""
+    star_schema.publish_star(_warehouse(args))
+
+
+def _recover(args: argparse.Namespace) -> None:
+    """Recover the sales in bronze that have no order number."""
+    found = recovery.recover_sales(_warehouse(args), args.match_seconds)
+    print(f"{found.sales} sales worth {found.amount:.2f} recovered")
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Start or resume a stream."""
     warehouse, batch_files = _warehouse(args), args.files_per_batch

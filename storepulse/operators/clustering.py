@@ -53,11 +53,13 @@ def _weighted_cuts(df: DataFrame, column: str, partitions: int) -> list[tuple[ob
     """
     size = max(SAMPLE_ROWS, SAMPLE_ROWS_PER_PARTITION * partitions)
     values = df.select(as_column(column).alias("value"))
-    of_rows = values.orderBy(F.rand(0)).limit(size).withColumn("is_row", F.lit(True))
-    of_values = values.distinct().orderBy(F.xxhash64("value")).limit(size)
+    rows, distinct = values.agg(F.count("*"), F.approx_count_distinct("value")).first()
+    of_rows = values.sample(min(size / max(rows, 1), 1.0), 0).withColumn("is_row", F.lit(True))
+    one_in = math.ceil((distinct + 1) / size)
+    of_values = values.where(F.pmod(F.xxhash64("value"), F.lit(one_in)) == 0).distinct()
     sample = (
         of_rows.union(of_values.withColumn("is_row", F.lit(False)))
-        .coalesce(1)
+        .repartition(1)
         .groupBy("value")
         .agg(F.count_if("is_row").alias("rows"), F.count_if(~F.col("is_row")).alias("values"))
         .sortWithinPartitions(F.col("value").asc_nulls_first())

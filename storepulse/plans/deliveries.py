@@ -99,6 +99,7 @@ def backfill_trend(warehouse: Warehouse, silver: DataFrame, first: date, last: d
 
     All other days keep their published values, and other periods even their files.
     """
+    warehouse.require_session_catalog("backfills")
     table = warehouse.table(ANOMALY_TREND)
     table.partition_by_period("day")
     days = (first + timedelta(days=offset) for offset in range((last - first).days + 1))

@@ -15,6 +15,13 @@ from storepulse.functions.times import day_bucket, month_bucket
 from storepulse.operators.relational import grouped_sums, weighted_mean
 from storepulse.sources.warehouse import Warehouse
 
+# The columns of the daily anomaly table, and the silver column that each one sums.
+TREND_SUMS = {
+    "system_anomalies": "anomaly_flag",
+    "temp_anomalies": "is_temp_anomaly",
+    "sales": "sales_amount",
+}
+
 
 def monthly_sales(silver: DataFrame) -> DataFrame:
     """Sales and units per region and month."""
@@ -32,15 +39,7 @@ def monthly_sales_basic(silver: DataFrame) -> DataFrame:
 
 def anomaly_trend(silver: DataFrame) -> DataFrame:
     """Anomalies of both kinds and sales per store and day. One order can count as both."""
-    return grouped_sums(
-        silver,
-        ["store_id", day_bucket("order_time").alias("day")],
-        {
-            "system_anomalies": "anomaly_flag",
-            "temp_anomalies": "is_temp_anomaly",
-            "sales": "sales_amount",
-        },
-    )
+    return grouped_sums(silver, ["store_id", day_bucket("order_time").alias("day")], TREND_SUMS)
 
 
 def anomaly_impact(silver: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -16,9 +17,11 @@ from storepulse.plans import (
     deliveries,
     gold,
     merge,
+    recovery,
     refresh,
     rollback,
     silver,
+    star_schema,
     tier_history,
 )
 from storepulse.plans.from_archive import (
@@ -29,6 +32,8 @@ from storepulse.plans.from_archive import (
 )
 from storepulse.session import in_parallel
 from storepulse.sources.archive import Archive
+from storepulse.sources.buckets import Buckets, dedup_against
+from storepulse.sources.corrections import IS_ADDED
 from storepulse.sources.csv_export import read_orders
 from storepulse.sources.warehouse import Warehouse
 
@@ -49,7 +54,8 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def inferred_schema_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all seven tables from the CSV export by its headers, with inferred types."""
     warehouse = Warehouse.temporary(spark)
-    refresh.refresh_from_csv(warehouse, restored_export(warehouse, folder), infer_schema=True)
+    landing = restored_export(warehouse, folder, own_headers=True)
+    refresh.refresh_from_csv(warehouse, landing, infer_schema=True)
     return refresh.table_profiles(warehouse)
 
 
@@ -158,13 +164,33 @@ def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_sales_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the monthly table current while the deliveries are merged, and return it."""
-    warehouse = _ready_for_merges(spark, folder)
-    merge.sync_gold(warehouse, [schema.MONTHLY_SALES])
-    earlier, later, _ = _delivery_runs(Archive(spark, folder).deliveries())
-    for run in (earlier, later):
-        deliveries.merge_deliveries(warehouse, run)
-        merge.sync_gold(warehouse, [schema.MONTHLY_SALES])
-    return warehouse.read(schema.MONTHLY_SALES)
+    return _merged(spark, folder, [schema.MONTHLY_SALES]).read(schema.MONTHLY_SALES)
+
+
+def anomaly_trend_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Correct only the store-days that the merged deliveries touch, and return the daily table."""
+    return _merged(spark, folder, [schema.ANOMALY_TREND]).read(schema.ANOMALY_TREND)
+
+
+def gold_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Move all of gold with the deliveries, fold the corrections, and return the tables' totals."""
+    warehouse = _merged(spark, folder, gold.GOLD_TABLES)
+    merge.fold_corrections(warehouse)
+    return refresh.table_totals(warehouse, [schema.SILVER, *gold.GOLD_TABLES])
+
+
+def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row that merging the deliveries puts into silver or, without `is_added`, displaces."""
+    changes = merge.corrected_silver(_merged(spark, folder)).changes_after(0)
+    return changes.select(*schema.SILVER_COLUMNS, "device_id", "delivery_no", IS_ADDED)
+
+
+def unseen_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The earliest copy of each delivered order that the stored, bucketed export does not have."""
+    stored, key = Warehouse.temporary(spark).table(schema.SILVER), ["order_id"]
+    stored.overwrite(cleaned_orders(spark, folder), buckets=Buckets.sized_for(spark, key))
+    offered = silver.parse_times(Archive(spark, folder).deliveries())
+    return dedup_against(offered, stored.read(), key)
 
 
 def delivery_rollback(spark: SparkSession, folder: str, number: int = FAULTY_DELIVERY) -> DataFrame:
@@ -214,6 +240,21 @@ def store_tier_history(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.read(tier_history.TIER_HISTORY)
 
 
+def star_schema_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish order facts and a store dimension; return each store version's orders and sales."""
+    warehouse = warehouse_with_silver(spark, folder)
+    star_schema.publish_star(warehouse)
+    tables = star_schema.ORDER_FACTS, star_schema.STORE_DIMENSION
+    return star_schema.version_totals(*map(warehouse.read, tables))
+
+
+def unidentified_order_recovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Recover the sales that came without an order number, and return each with its status."""
+    warehouse = warehouse_with_bronze(spark, folder)
+    recovery.recover_sales(warehouse)
+    return warehouse.read(recovery.UNIDENTIFIED_SALES)
+
+
 def _with_basic_monthly_sales(spark: SparkSession, folder: str) -> Warehouse:
     warehouse = warehouse_with_silver(spark, folder)
     basic = gold.monthly_sales_basic(warehouse.read(schema.SILVER))
@@ -227,6 +268,17 @@ def _ready_for_merges(spark: SparkSession, folder: str) -> Warehouse:
     return warehouse
 
 
+def _merged(spark: SparkSession, folder: str, followers: Collection[str] = ()) -> Warehouse:
+    """Merge the deliveries in two runs, with some gold tables following each."""
+    warehouse = _ready_for_merges(spark, folder)
+    merge.sync_gold(warehouse, followers)
+    earlier, later, _ = _delivery_runs(Archive(spark, folder).deliveries())
+    for run in (earlier, later):
+        deliveries.merge_deliveries(warehouse, run)
+        merge.sync_gold(warehouse, followers)
+    return warehouse
+
+
 def _delivery_runs(delivered: DataFrame) -> list[DataFrame]:
     """The deliveries as three runs would meet them: the earlier half, the rest, the last again."""
     numbers = deliveries.delivery_numbers(delivered) or [0]

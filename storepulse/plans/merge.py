@@ -1,47 +1,64 @@
 """Merging new and corrected orders into silver, and keeping gold in step.
 
-A merge first stores what it will change as one load of the change table: the rows that leave
-silver and the rows that enter it. Silver takes that change in one step, rewriting only the cells it
-touches. Daily subtotals are then recomputed for the touched days, and all gold tables are rolled
-up from them. Each table notes the last load it has applied, so the next call finishes one that
-stopped, and loads that no table still needs are dropped.
+Silver becomes a corrected table, and a merge stores only the rows that enter it and those that
+they displace. Gold moves by the difference between the two, without reading silver. The daily
+anomaly table, which is nearly as long as silver, is a corrected table too. The other four are
+short, and are published from running totals at their own grain. Each follower notes the last change
+it has taken in together with its rows, so none is ever counted twice.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from datetime import date
+from collections.abc import Collection, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse import schema
-from storepulse.functions.times import day_bucket, is_during
-from storepulse.operators.relational import matching, not_matching, stack
+from storepulse.functions.anomalies import anomaly_detected
+from storepulse.functions.times import day_bucket, month_bucket
+from storepulse.operators.relational import stack
+from storepulse.operators.signed_sums import ROWS, SignedSums
 from storepulse.plans import gold
 from storepulse.session import in_parallel, staged
-from storepulse.sources.cells import ROWS_PER_RANGE, IdRanges
-from storepulse.sources.upserts import replace_keys
-from storepulse.sources.warehouse import Table, Warehouse
+from storepulse.sources.corrections import IS_ADDED, CorrectedTable
+from storepulse.sources.warehouse import Warehouse
 
-CHANGES = "silver.retail_changes"
-SUBTOTALS = "gold.daily_subtotals"
-# A table that falls further behind than this many merges is rebuilt instead.
-MAX_KEPT_CHANGES = 100
+RUNNING_TOTALS = "gold.running_totals"
 
 _KEY = ["order_id"]
-# Table properties: which build of silver a table descends from, and its last applied load.
+# Table properties: which build of silver a table descends from, and the last change it shows.
 _BUILD = "silver_build"
 _APPLIED = "applied_change"
+# The columns by which each of the short gold tables groups orders; `order_time` is the month.
+_GRAINS = {
+    schema.MONTHLY_SALES: ("region", "order_time"),
+    schema.ANOMALY_IMPACT: ("anomaly_detected",),
+    schema.STORE_PERFORMANCE: ("store_id",),
+    schema.WEIGHTED_AVG_SALES: ("store_id",),
+}
+_GRAIN_COLUMNS = sorted({column for grain in _GRAINS.values() for column in grain})
+
+
+def start_silver(warehouse: Warehouse, silver: DataFrame) -> None:
+    """Replace silver by cleaned orders, stored such that merges can follow at once."""
+    CorrectedTable(warehouse, schema.SILVER, _KEY).start(silver, {_BUILD: uuid.uuid4().hex})
+
+
+def corrected_silver(warehouse: Warehouse) -> CorrectedTable:
+    """Silver, ready for changes. If a full refresh left it plain, that takes one rewrite."""
+    silver = CorrectedTable(warehouse, schema.SILVER, _KEY)
+    if not silver.is_started():
+        silver.start(silver.view.read(), silver.view.properties() | {_BUILD: uuid.uuid4().hex})
+    return silver
 
 
-def start_silver(
-    warehouse: Warehouse, silver: DataFrame, rows_per_range: int = ROWS_PER_RANGE
-) -> None:
-    """Replace silver by cleaned orders, stored in cells so that merges can follow at once."""
-    _store_in_cells(warehouse, silver, {}, rows_per_range)
+def corrected_trend(warehouse: Warehouse) -> CorrectedTable:
+    """The daily anomaly table as merges keep it, with the parts of its sums out of sight."""
+    parts = _trend_sums(warehouse.read(schema.SILVER)).part_names
+    return CorrectedTable(warehouse, schema.ANOMALY_TREND, ["day", "store_id"], hidden=parts)
 
 
 def merge_orders(warehouse: Warehouse, candidates: DataFrame, precedence: Sequence[Column]) -> None:
@@ -54,161 +71,117 @@ def merge_orders(warehouse: Warehouse, candidates: DataFrame, precedence: Sequen
         if not warehouse.table(schema.SILVER).exists():
             start_silver(warehouse, offered)
             return
-        silver = settled_silver(warehouse)
-        nearby = silver.read(silver.cells().holding_ids(silver.partitions(), offered))
-        rivals = stack(
-            [
-                matching(nearby, offered, _KEY).withColumn("is_added", F.lit(False)),
-                offered.withColumn("is_added", F.lit(True)),
-            ]
-        )
-        place = F.row_number().over(Window.partitionBy(*_KEY).orderBy(*precedence, "is_added"))
-        change = rivals.withColumn("_wins", place == 1).where("_wins = is_added").drop("_wins")
-        apply_change(warehouse, change)
-
-
-def apply_change(warehouse: Warehouse, change: DataFrame) -> None:
-    """Change settled silver: the rows with `is_added` enter it, and the stored others leave it."""
-    applied = int(warehouse.table(schema.SILVER).properties()[_APPLIED])
-    if not warehouse.table(CHANGES).append(change, _load_id(applied + 1), merge_schema=True):
-        raise RuntimeError(f"another writer has stored change {applied + 1}")
-    settled_silver(warehouse)
-    _drop_applied_changes(warehouse)
-
-
-def settled_silver(warehouse: Warehouse) -> Table:
-    """Silver, stored in cells even if a full refresh left it plain, and with no change pending."""
-    silver, changes = warehouse.table(schema.SILVER), warehouse.table(CHANGES)
-    known = silver.properties()
-    if _BUILD not in known or known.get("grain") != warehouse.grain:
-        _store_in_cells(warehouse, silver.read(), known)
-        known = silver.properties()
-    for load_id in [load_id for load_id in changes.partitions() if load_id > known[_APPLIED]]:
-        change = changes.read([load_id])
-        if cells := silver.cells().touched_by(change):
-            replace_keys(silver, _KEY, change, change.where("is_added").drop("is_added"), cells)
-        elif not {*change.columns} <= {"is_added", *silver.read().columns}:
-            silver.replace_periods(change.drop("is_added"), [], merge_schema=True)
-        silver.set_properties({_APPLIED: load_id})
-    return silver
+        silver = corrected_silver(warehouse)
+        rivals = as_change(entering=offered, leaving=silver.look_up(offered))
+        place = F.row_number().over(Window.partitionBy(*_KEY).orderBy(*precedence, IS_ADDED))
+        decided = rivals.withColumn("_wins", place == 1)
+        silver.apply(decided.where(F.col("_wins") == F.col(IS_ADDED)).drop("_wins"))
+
+
+def as_change(entering: DataFrame, leaving: DataFrame) -> DataFrame:
+    """A change to silver. `leaving` must be the stored rows themselves, as gold subtracts them."""
+    sides = (leaving, False), (entering, True)
+    return stack(rows.withColumn(IS_ADDED, F.lit(is_added)) for rows, is_added in sides)
 
 
 def sync_gold(warehouse: Warehouse, names: Collection[str] = tuple(gold.GOLD_TABLES)) -> None:
     """Bring gold tables up to date with all merges so far.
 
-    Touched days are recomputed from silver rather than adjusted by differences, which could never
-    take a NaN or a rounding error back out. A table new to merging is built whole once.
+    A table is summed from silver only if it is new to merging, has missed changes that silver no
+    longer keeps, or would have to subtract an amount of 10^15 or more.
     """
-    properties = settled_silver(warehouse).properties()
-    state = {key: properties[key] for key in (_BUILD, _APPLIED)}
-    _sync_subtotals(warehouse, state)
-    syncs = (_SYNCS.get(name, partial(_republish, name)) for name in names)
-    in_parallel(warehouse.spark, (partial(sync, warehouse, state) for sync in syncs))
-    _drop_applied_changes(warehouse)
-
-
-def _load_id(number: int) -> str:
-    return f"{number:010d}"
-
-
-def _store_in_cells(
-    warehouse: Warehouse,
-    rows: DataFrame,
-    properties: dict[str, str],
-    rows_per_range: int = ROWS_PER_RANGE,
-) -> None:
-    last_load = max(warehouse.table(CHANGES).partitions(), default=_load_id(0))
-    warehouse.table(schema.SILVER).overwrite(
-        rows,
-        merge_schema=True,
-        period_from="order_time",
-        id_ranges=IdRanges.fit(rows, "order_id", rows_per_range),
-        properties={_BUILD: uuid.uuid4().hex, _APPLIED: last_load} | properties,
-    )
-
-
-def _drop_applied_changes(warehouse: Warehouse) -> None:
-    changes, silver = warehouse.table(CHANGES), warehouse.table(schema.SILVER).properties()
-    followers = (warehouse.table(name).properties() for name in (SUBTOTALS, *_SYNCS))
-    applied = [known[_APPLIED] for known in followers if known.get(_BUILD) == silver[_BUILD]]
-    oldest_needed = _load_id(max(int(silver[_APPLIED]) - MAX_KEPT_CHANGES, 0))
-    done = max(min([silver[_APPLIED], *applied]), oldest_needed)
-    changes.drop_loads([load_id for load_id in changes.partitions() if load_id <= done])
-
-
-def _catch_up(
-    table: Table,
-    state: dict[str, str],
-    rebuilt: Callable[[], DataFrame],
-    update: Callable[[DataFrame], None],
-    period_from: str | None = None,
-) -> None:
-    """Call `update` with the changes that `table` has missed, or rebuild it if it cannot follow."""
-    known, changes = table.properties(), table.warehouse.table(CHANGES)
-    follows = known.get(_BUILD) == state[_BUILD] and (not period_from or table.is_by_period())
-    first = int(known[_APPLIED] if follows else state[_APPLIED]) + 1
-    missed = [_load_id(number) for number in range(first, int(state[_APPLIED]) + 1)]
-    if not follows or not {*missed} <= {*changes.partitions()}:
-        table.overwrite(rebuilt(), merge_schema=True, period_from=period_from, properties=state)
-    elif missed:
-        update(changes.read(missed))
-        table.set_properties(state)
-
-
-def _sync_subtotals(warehouse: Warehouse, state: dict[str, str]) -> None:
-    table, silver = warehouse.table(SUBTOTALS), warehouse.table(schema.SILVER)
-
-    def update(changes: DataFrame) -> None:
-        days = changes.select(warehouse.period_of("order_time"), day_bucket("order_time"))
-        if touched := days.distinct().collect():
-            periods, is_touched = {row[0] for row in touched}, _on_days([row[1] for row in touched])
-            orders = silver.read(silver.cells().of_periods(silver.partitions(), periods))
-            kept = table.read(periods).where(~F.coalesce(is_touched, F.lit(False)))
-            fresh = gold.daily_subtotals(orders.where(is_touched))
-            table.replace_periods(stack([kept, fresh]), periods)
-
-    _catch_up(table, state, lambda: gold.daily_subtotals(silver.read()), update, "order_time")
-
-
-def _on_days(days: list[date | None]) -> Column:
-    """Whether an order falls on one of `days`. The plain range lets a scan skip row groups."""
-    dated = [day for day in days if day]
-    condition = F.isnull("order_time") if None in days else F.lit(False)
-    if dated:
-        within = is_during("order_time", min(dated), max(dated))
-        condition |= within & day_bucket("order_time").isin(dated)
-    return condition
-
-
-def _sync_monthly_sales(warehouse: Warehouse, state: dict[str, str]) -> None:
-    table, subtotals = warehouse.table(schema.MONTHLY_SALES), warehouse.table(SUBTOTALS)
-    keys, month = ["region", "month"], slice(len("yyyy-MM"))
-
-    def update(changes: DataFrame) -> None:
-        months = {period[month] for period in warehouse.periods_in(changes, "order_time")}
-        periods = [period for period in subtotals.partitions() if period[month] in months]
-        touched = gold.monthly_sales(changes)
-        fresh = matching(gold.monthly_sales(subtotals.read(periods)), touched, keys)
-        table.overwrite(stack([not_matching(table.read(), touched, keys), fresh]))
-
-    _catch_up(table, state, lambda: gold.monthly_sales(subtotals.read()), update)
-
-
-def _sync_anomaly_trend(warehouse: Warehouse, state: dict[str, str]) -> None:
-    table, subtotals = warehouse.table(schema.ANOMALY_TREND), warehouse.table(SUBTOTALS)
-
-    def update(changes: DataFrame) -> None:
-        if periods := warehouse.periods_in(changes, "order_time"):
-            table.replace_periods(gold.anomaly_trend(subtotals.read(periods)), periods)
-
-    _catch_up(table, state, lambda: gold.anomaly_trend(subtotals.read()), update, "day")
-
-
-def _republish(name: str, warehouse: Warehouse, state: dict[str, str]) -> None:
-    """The all-time tables are small, and are replaced whole."""
-    table, subtotals = warehouse.table(name), warehouse.read(SUBTOTALS)
-    if not state.items() <= table.properties().items():
-        table.overwrite(gold.roll_up(name, subtotals), merge_schema=True, properties=state)
-
-
-_SYNCS = {schema.MONTHLY_SALES: _sync_monthly_sales, schema.ANOMALY_TREND: _sync_anomaly_trend}
+    feed = _Feed(corrected_silver(warehouse))
+    syncs = [partial(_sync_trend, warehouse, feed)] if schema.ANOMALY_TREND in names else []
+    if short := [name for name in names if name in _GRAINS]:
+        syncs.append(partial(_sync_short_tables, warehouse, feed, short))
+    in_parallel(warehouse.spark, syncs)
+
+
+def fold_corrections(warehouse: Warehouse) -> list[str]:
+    """Fold silver and the daily anomaly table before that is due; return those that had any."""
+    tables = CorrectedTable(warehouse, schema.SILVER, _KEY), corrected_trend(warehouse)
+    return [table.view.name for table in tables if table.is_started() and table.fold()]
+
+
+class _Feed:
+    """What a table has to take in to agree with silver."""
+
+    def __init__(self, silver: CorrectedTable):
+        self._silver = silver
+        self.build, self.last = silver.view.properties()[_BUILD], silver.last_change()
+        self.all_orders = silver.view.read().withColumn(IS_ADDED, F.lit(True))
+
+    def missed(self, applied: int | None, sums: SignedSums) -> DataFrame | None:
+        """The rows of all changes after `applied`, or None if the table has to start afresh."""
+        changes = None if applied is None else self._silver.changes_after(applied)
+        can_follow = changes is not None and (
+            changes.where(~F.col(IS_ADDED) & sums.leaves_a_trace()).isEmpty()
+        )
+        return changes if can_follow else None
+
+
+def _trend_sums(orders: DataFrame) -> SignedSums:
+    return SignedSums(orders, gold.TREND_SUMS.values())
+
+
+def _sync_trend(warehouse: Warehouse, feed: _Feed) -> None:
+    trend, sums = corrected_trend(warehouse), _trend_sums(feed.all_orders)
+
+    def by_day(orders: DataFrame) -> DataFrame:
+        day = day_bucket("order_time").alias("day")
+        parts = orders.select("store_id", day, *sums.parts(F.col(IS_ADDED)))
+        return parts.groupBy(*trend.keys).agg(*sums.added())
+
+    def finished(days: DataFrame) -> DataFrame:
+        totals = (sums.total(source).alias(name) for name, source in gold.TREND_SUMS.items())
+        return days.select("store_id", "day", *totals, *sums.part_names)
+
+    follows = trend.is_started() and trend.view.properties()[_BUILD] == feed.build
+    applied = trend.last_change() if follows else None
+    if applied == feed.last:
+        return
+    if (changes := feed.missed(applied, sums)) is None:
+        trend.start(finished(by_day(feed.all_orders)), {_BUILD: feed.build}, feed.last)
+        return
+    with staged(warehouse.spark, by_day(changes)) as moves:
+        moved = stack([moves, trend.look_up(moves)]).groupBy(*trend.keys).agg(*sums.added())
+        trend.apply(finished(moved).withColumn(IS_ADDED, F.col(ROWS) > 0), feed.last)
+
+
+def _sync_short_tables(warehouse: Warehouse, feed: _Feed, names: Collection[str]) -> None:
+    summed = "sales_amount", "quantity", "anomaly_flag"
+    sums = SignedSums(feed.all_orders, summed, counted=_KEY)
+    totals, state = warehouse.table(RUNNING_TOTALS), {_BUILD: feed.build, _APPLIED: str(feed.last)}
+    known = totals.properties()
+    applied = int(known[_APPLIED]) if known.get(_BUILD) == feed.build else None
+    if applied != feed.last:
+        changes = feed.missed(applied, sums)
+        moves = _by_grain(feed.all_orders if changes is None else changes, sums)
+        moved = moves if changes is None else stack([totals.read(), moves])
+        current = moved.groupBy("grain", *_GRAIN_COLUMNS).agg(*sums.added())
+        totals.overwrite(current.where(F.col(ROWS) > 0), replace_schema=True, properties=state)
+
+    def publish(name: str) -> None:
+        if state.items() <= warehouse.table(name).properties().items():
+            return
+        subtotals = totals.read().where(F.col("grain") == ",".join(_GRAINS[name])).select(
+            *_GRAINS[name],
+            *(sums.total(column).alias(column) for column in summed),
+            sums.count("order_id").alias("orders"),
+        )
+        gold.publish_gold(warehouse, name, state, subtotals)
+
+    in_parallel(warehouse.spark, (partial(publish, name) for name in names))
+
+
+def _by_grain(orders: DataFrame, sums: SignedSums) -> DataFrame:
+    """The orders' parts, summed by all grouping columns and then repeated for each grain."""
+    derived = {"order_time": month_bucket("order_time"), "anomaly_detected": anomaly_detected()}
+    parts = orders.withColumns(derived).select(*_GRAIN_COLUMNS, *sums.parts(F.col(IS_ADDED)))
+
+    def group(grain: tuple[str, ...]) -> Column:
+        kept = (F.when(F.lit(name in grain), F.col(name)).alias(name) for name in _GRAIN_COLUMNS)
+        return F.struct(F.lit(",".join(grain)).alias("grain"), *kept)
+
+    groups = F.inline(F.array(*map(group, sorted({*_GRAINS.values()}))))
+    return parts.groupBy(*_GRAIN_COLUMNS).agg(*sums.added()).select(groups, *sums.part_names)

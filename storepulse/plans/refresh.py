@@ -16,8 +16,9 @@ from storepulse.functions.numbers import parse_number
 from storepulse.operators.relational import stack
 from storepulse.plans.bronze import load_bronze
 from storepulse.plans.gold import GOLD_TABLES, daily_subtotals, publish_gold
+from storepulse.plans.merge import corrected_trend
 from storepulse.plans.silver import publish_silver
-from storepulse.schema import BRONZE, SILVER
+from storepulse.schema import ANOMALY_TREND, BRONZE, SILVER
 from storepulse.session import in_parallel, staged
 from storepulse.sources.csv_export import read_orders, scan_csv
 from storepulse.sources.maintenance import TARGET_FILE_BYTES, cluster, compact
@@ -107,8 +108,13 @@ def lay_out_gold(
 
 
 def _lay_out(warehouse: Warehouse, name: str, target_bytes: int) -> None:
-    """At most one rewrite per table, which never leaves more files than it found."""
-    if columns := GOLD_TABLES[name].cluster_by:
+    """At most one rewrite per table, which never leaves more files than it found.
+
+    While merges keep the daily anomaly table, its layout is their buckets, sorted by day and store.
+    """
+    if name == ANOMALY_TREND and warehouse.table(name).is_defined_by_query():
+        corrected_trend(warehouse).fold()
+    elif columns := GOLD_TABLES[name].cluster_by:
         cluster(warehouse.table(name), columns, target_bytes, split_files=False)
     else:
         compact(warehouse.table(name), target_bytes)

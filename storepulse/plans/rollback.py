@@ -29,16 +29,18 @@ def withdraw_delivery(
     if it has none. Later merges ignore the delivery too. Repeating the call, as after a stop,
     finishes the work and otherwise changes nothing; so does an unknown number.
     """
-    silver = merge.settled_silver(warehouse)
-    faulty = deliveries.where(F.col("delivery_no") == number).select(*_KEY).distinct()
-    if "delivery_no" in silver.read().columns and not faulty.isEmpty():
-        numbers = sorted({*withdrawn_numbers(warehouse), number})
-        silver.set_properties({WITHDRAWN: ",".join(map(str, numbers))})
-        nearby = silver.read(silver.cells().holding_ids(silver.partitions(), faulty))
-        with staged(warehouse.spark, nearby.where(F.col("delivery_no") == number)) as leaving:
-            if not leaving.isEmpty():
-                earlier = standing(warehouse, deliveries).where(F.col("delivery_no") < number)
-                _replace(warehouse, leaving, export, earlier, number)
+    silver, spark = merge.corrected_silver(warehouse), warehouse.spark
+    is_faulty = F.col("delivery_no") == number
+    with staged(spark, deliveries.where(is_faulty).select(*_KEY).distinct()) as named:
+        if "delivery_no" in silver.view.read().columns and not named.isEmpty():
+            numbers = sorted({*withdrawn_numbers(warehouse), number})
+            silver.view.set_properties({WITHDRAWN: ",".join(map(str, numbers))})
+            earlier = standing(warehouse, deliveries).where(F.col("delivery_no") < number)
+            with staged(spark, silver.look_up(named).where(is_faulty)) as leaving:
+                if not leaving.isEmpty():
+                    audit = warehouse.table(WITHDRAWN_ORDERS)
+                    audit.append(leaving, f"delivery-{number:010d}", merge_schema=True)
+                    silver.apply(merge.as_change(_restored(leaving, export, earlier), leaving))
     merge.sync_gold(warehouse)
 
 
@@ -62,12 +64,7 @@ def withdrawal_report(warehouse: Warehouse, number: int) -> DataFrame:
     )
 
 
-def _replace(
-    warehouse: Warehouse, leaving: DataFrame, export: DataFrame, earlier: DataFrame, number: int
-) -> None:
+def _restored(leaving: DataFrame, export: DataFrame, earlier: DataFrame) -> DataFrame:
     redelivered = delivered_orders(matching(earlier, leaving, _KEY))
     versions = stack([redelivered, clean(matching(export, leaving, _KEY))])
-    restored = dedup_by_key(versions, _KEY, [F.desc_nulls_last("delivery_no")])
-    warehouse.table(WITHDRAWN_ORDERS).append(leaving, f"delivery-{number:010d}", merge_schema=True)
-    removed = leaving.withColumn("is_added", F.lit(False))
-    merge.apply_change(warehouse, stack([removed, restored.withColumn("is_added", F.lit(True))]))
+    return dedup_by_key(versions, _KEY, [F.desc_nulls_last("delivery_no")])

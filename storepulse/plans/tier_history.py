@@ -2,20 +2,19 @@
 
 Each store's running totals are stored beside the history. New deliveries move them by the
 difference between the orders they bring and the versions those displace, so no other order is
-shuffled. The totals are exact decimals with counts of the values that no sum could give back.
+shuffled.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.labels import threshold_tiers
-from storepulse.functions.numbers import finite
 from storepulse.operators.relational import matching, stack
+from storepulse.operators.signed_sums import ROWS, SignedSums
 from storepulse.plans.deliveries import delivery_numbers
 from storepulse.plans.silver import earliest_copies, parse_times
 from storepulse.session import staged
@@ -27,9 +26,6 @@ STORE_TOTALS = "gold.store_tier_totals"
 _LAST_STATE = "last_delivery"
 _KEY = ["order_id"]
 _VERSION = ["order_id", "store_id", "sales_amount", "delivery_no"]
-_EXACT = "decimal(38, 10)"
-_EXACT_BELOW = 1e15
-_MEASURES = ("orders", "amounts", "exact", "huge", "not_numbers", "infinite", "minus_infinite")
 
 
 def record_tiers(warehouse: Warehouse, silver: DataFrame, deliveries: DataFrame) -> None:
@@ -42,25 +38,28 @@ def record_tiers(warehouse: Warehouse, silver: DataFrame, deliveries: DataFrame)
     known = sorted({0, *delivery_numbers(deliveries)})
     if known[-1] <= summed:
         return
+    sums = SignedSums(silver, ["sales_amount"])
     if summed < 0:
-        opening = _summed(_measured(silver.withColumn("state", F.lit(0)), sign=1))
+        opening = _summed(_measured(silver, F.lit(0), sums, enters=True), sums)
     else:
         opening = totals.read().withColumn("state", F.lit(summed))
     new_ids = deliveries.where(F.col("delivery_no") > summed).select(*_KEY).distinct()
-    done = {_LAST_STATE: str(known[-1])}
+    spark, done = warehouse.spark, {_LAST_STATE: str(known[-1])}
     with (
-        staged(warehouse.spark, new_ids) as ids,
-        staged(warehouse.spark, stack([opening, moves(silver, deliveries, ids, summed)])) as steps,
+        staged(spark, new_ids) as ids,
+        staged(spark, stack([opening, moves(silver, deliveries, ids, summed, sums)])) as steps,
     ):
         # The history is written first; after a stop in between, only the totals catch up.
         if states := [state for state in known if state > recorded]:
             so_far = history.read() if recorded >= 0 else None
-            extended = extend_history(so_far, tiers_by_state(steps, states), states)
+            extended = extend_history(so_far, tiers_by_state(steps, states, sums), states)
             history.overwrite(extended, properties=done)
-        totals.overwrite(_summed(steps, by=[]), properties=done)
+        totals.overwrite(_summed(steps, sums, by=[]), properties=done)
 
 
-def moves(silver: DataFrame, deliveries: DataFrame, ids: DataFrame, after: int) -> DataFrame:
+def moves(
+    silver: DataFrame, deliveries: DataFrame, ids: DataFrame, after: int, sums: SignedSums
+) -> DataFrame:
     """How each delivery later than `after` moves the stores' totals. `ids` are their orders."""
     named = parse_times(matching(deliveries, ids, _KEY))
     delivered = earliest_copies(named, ["order_id", "delivery_no"]).select(*_VERSION)
@@ -68,57 +67,31 @@ def moves(silver: DataFrame, deliveries: DataFrame, ids: DataFrame, after: int)
     in_turn = Window.partitionBy(*_KEY).orderBy(F.asc_nulls_first("delivery_no"))
     versions = stack([exported.select(*_VERSION), delivered])
     versions = versions.withColumn("until", F.lead("delivery_no").over(in_turn))
-    entering = _measured(versions.withColumn("state", F.col("delivery_no")), sign=1)
-    leaving = _measured(versions.withColumn("state", F.col("until")), sign=-1)
-    return _summed(stack([entering, leaving]).where(F.col("state") > after))
+    entering = _measured(versions, F.col("delivery_no"), sums, enters=True)
+    leaving = _measured(versions, F.col("until"), sums, enters=False)
+    return _summed(stack([entering, leaving]).where(F.col("state") > after), sums)
 
 
-def tiers_by_state(steps: DataFrame, states: list[int]) -> DataFrame:
+def tiers_by_state(steps: DataFrame, states: list[int], sums: SignedSums) -> DataFrame:
     """Each store's `sales` and `tier` in each of `states` that it has orders in, from its moves."""
     reached = steps.select("*", F.posexplode(F.lit(states)).alias("index", "reached"))
     reached = reached.where("state <= reached").withColumn("state", F.col("reached"))
+    sales = sums.total("sales_amount").alias("sales")
     return (
-        _summed(reached, by=["state", "index"])
-        .where(F.col("orders") > 0)
-        .select("store_id", (F.col("index") + 1).alias("step"), "state", _sales().alias("sales"))
+        _summed(reached, sums, by=["state", "index"])
+        .where(F.col(ROWS) > 0)
+        .select("store_id", (F.col("index") + 1).alias("step"), "state", sales)
         .withColumn("tier", threshold_tiers("sales"))
     )
 
 
-def _measured(orders: DataFrame, sign: int) -> DataFrame:
-    amount = F.col("sales_amount")
-    is_small = F.abs(amount) < _EXACT_BELOW
+def _measured(orders: DataFrame, state: Column, sums: SignedSums, enters: bool) -> DataFrame:
+    located = orders.where(F.col("store_id").isNotNull())
+    return located.select("store_id", state.alias("state"), *sums.parts(F.lit(enters)))
 
-    def counted(condition: Column) -> Column:
-        return F.when(condition, sign).otherwise(0).cast("long")
 
-    values = (
-        counted(F.lit(True)),
-        counted(amount.isNotNull()),
-        F.when(is_small, sign * amount).cast(_EXACT),
-        F.when(~is_small, sign * finite(amount)),
-        counted(F.isnan(amount)),
-        counted(amount == math.inf),
-        counted(amount == -math.inf),
-    )
-    measures = (value.alias(name) for value, name in zip(values, _MEASURES))
-    return orders.where(F.col("store_id").isNotNull()).select("store_id", "state", *measures)
-
-
-def _summed(rows: DataFrame, by: Sequence[str] = ("state",)) -> DataFrame:
-    return rows.groupBy("store_id", *by).agg(*(F.sum(name).alias(name) for name in _MEASURES))
-
-
-def _sales() -> Column:
-    """What summing the amounts themselves would give."""
-    rises, falls = F.col("infinite") > 0, F.col("minus_infinite") > 0
-    total = F.coalesce(F.col("exact").cast("double"), F.lit(0)) + F.coalesce("huge", F.lit(0))
-    return (
-        F.when((F.col("not_numbers") > 0) | (rises & falls), math.nan)
-        .when(rises, math.inf)
-        .when(falls, -math.inf)
-        .when(F.col("amounts") > 0, total)
-    )
+def _summed(rows: DataFrame, sums: SignedSums, by: Sequence[str] = ("state",)) -> DataFrame:
+    return rows.groupBy("store_id", *by).agg(*sums.added())
 
 
 def extend_history(history: DataFrame | None, tiers: DataFrame, states: list[int]) -> DataFrame:

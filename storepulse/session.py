@@ -56,6 +56,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like `spark` but for some settings, which concurrent work in `spark` never sees."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if inherited.get(key) != value:
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a new folder that every executor can reach. It is removed when the application ends."""
     folder = Folder(spark, _shared_root(spark)) / f"storepulse-{uuid.uuid4().hex}"

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql.types import StructField
 
 from storepulse.functions.columns import quoted
+from storepulse.sources.buckets import Buckets
 
 # Keeps the library's table properties apart from those of Spark and of the table's users.
 _PREFIX = "storepulse."
@@ -21,6 +22,19 @@ def columns(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
 
 
+def null_column(field: StructField) -> str:
+    return f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
+
+
+def partitioned_by(*keys: str) -> str:
+    return f"PARTITIONED BY ({', '.join(f'{key} string' for key in keys)})"
+
+
+def bucketed_by(buckets: Buckets | None) -> str:
+    keys = buckets and ", ".join(map(quoted, buckets.keys))
+    return f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {buckets.count} BUCKETS" if keys else ""
+
+
 def partition(values: Mapping[str, str]) -> str:
     return f"PARTITION ({', '.join(f'{key} = {text(value)}' for key, value in values.items())})"
 
@@ -49,13 +63,17 @@ def parse_current_versions(query: str) -> tuple[str, dict[str, str]]:
     return found[1], dict(re.findall(r"'([^'/]+)/(\w+)'", found[2]))
 
 
+def property_name(key: str) -> str:
+    return _PREFIX + key
+
+
 def properties(values: Mapping[str, str]) -> str:
-    pairs = (f"{text(_PREFIX + key)} = {text(value)}" for key, value in values.items())
-    return f"TBLPROPERTIES ({', '.join(pairs)})"
+    pairs = (f"{text(property_name(key))} = {text(value)}" for key, value in values.items())
+    return f"TBLPROPERTIES ({', '.join(pairs)})" if values else ""
 
 
 def unset_properties(keys: Iterable[str]) -> str:
-    return f"UNSET TBLPROPERTIES ({', '.join(text(_PREFIX + key) for key in keys)})"
+    return f"UNSET TBLPROPERTIES ({', '.join(text(property_name(key)) for key in keys)})"
 
 
 def own_properties(stored: Mapping[str, str]) -> dict[str, str]:

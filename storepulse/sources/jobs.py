@@ -2,27 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse import schema
+from storepulse.operators.ordered import values_at_positions
 from storepulse.plans import gold
 from storepulse.plans.from_archive import cleaned_orders, restored_export, warehouse_with_bronze
+from storepulse.session import small_frame
 from storepulse.sources.archive import Archive, restore_files
 from storepulse.sources.csv_export import infer_columns, scan_csv
 from storepulse.sources.inventory import list_files, source_name
 from storepulse.sources.maintenance import cluster, with_file_numbers
+from storepulse.sources.skipping import rows_scanned
 from storepulse.sources.warehouse import Warehouse
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV export as Spark reads it unaided: names from the header, types inferred."""
-    return scan_csv(spark, restored_export(Warehouse.temporary(spark), folder))
+    """The CSV export without a given schema: names from each file's header, types inferred."""
+    return scan_csv(spark, restored_export(Warehouse.temporary(spark), folder, own_headers=True))
 
 
 def csv_schema_inference(spark: SparkSession, folder: str) -> DataFrame:
     """Each column of the CSV export with the narrowest type that fits all its fields."""
-    return infer_columns(spark, restored_export(Warehouse.temporary(spark), folder))
+    landing = restored_export(Warehouse.temporary(spark), folder, own_headers=True)
+    return infer_columns(spark, landing)
 
 
 def table_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,6 +52,28 @@ def zorder_by_columns(spark: SparkSession, folder: str) -> DataFrame:
     return _clustered_gold(spark, folder, schema.ANOMALY_TREND, min_files=16)
 
 
+def zorder_skipping(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that a filter on one store or one day scans, before and after Z-ordering.
+
+    The filters are those for the median store and the median day of the daily anomaly table.
+    """
+    table = Warehouse.temporary(spark).table(schema.ANOMALY_TREND)
+    table.overwrite(gold.anomaly_trend(cleaned_orders(spark, folder)))
+    columns = gold.GOLD_TABLES[schema.ANOMALY_TREND].cluster_by
+
+    def is_median(column: str) -> Column:
+        found = values_at_positions(table.read(), [], column, {"median": lambda n: n / 2})
+        return F.col(column) == F.lit(found.first().median)
+
+    filters = {column: is_median(column) for column in columns}
+    matched = [table.read().where(wanted).count() for wanted in filters.values()]
+    before = [rows_scanned(table.read().where(wanted)) for wanted in filters.values()]
+    cluster(table, columns, min_files=16)
+    after = [rows_scanned(table.read().where(wanted)) for wanted in filters.values()]
+    ddl = "filter_column string, matching_rows long, scanned_before long, scanned_after long"
+    return small_frame(spark, zip(filters, matched, before, after), ddl)
+
+
 def _clustered_gold(spark: SparkSession, folder: str, name: str, min_files: int) -> DataFrame:
     table, definition = Warehouse.temporary(spark).table(name), gold.GOLD_TABLES[name]
     table.overwrite(definition.build(cleaned_orders(spark, folder)))

@@ -1,11 +1,12 @@
 """Compacting and clustering stored tables. Rows, schema and table name never change.
 
 A partitioned table is handled partition by partition, and files that are already laid out are
-left alone. So after a merge, only the periods that it rewrote cost anything.
+left alone. So after a backfill, only the periods that it rewrote cost anything.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 import zlib
@@ -13,15 +14,22 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.clustering import cluster_by_range, cluster_by_zorder
-from storepulse.session import in_parallel, small_frame
+from storepulse.session import in_parallel, sibling_session, small_frame
+from storepulse.sources.catalog_tables import CatalogTable
 from storepulse.sources.inventory import list_files
 from storepulse.sources.warehouse import Table
 
+log = logging.getLogger(__name__)
+
+AnyTable = Table | CatalogTable
+
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# By what share of the target the input of a packed file may miss it.
+SIZE_TOLERANCE = 0.125
 _CLUSTERED_BY = "clustered_by"
 _SCHEME = r"^\w+:/+"
 
@@ -37,42 +45,54 @@ class Footprint:
         return max(1, math.ceil(self.size / target_bytes))
 
 
-def footprint(table: Table, partition: str | None = None, below: float = math.inf) -> Footprint:
+def footprint(table: AnyTable, partition: str | None = None, below: float = math.inf) -> Footprint:
     """The files of a plain table or of one partition, or those of them `below` a size."""
-    return _footprints(table, partition, below)[0]
+    return _footprints(table, partition, F.col("length") < below)[0]
 
 
-def _footprints(table: Table, partition: str | None, *limits: float) -> list[Footprint]:
-    """The files below each of several sizes, from one listing."""
-    lengths = (F.when(F.col("length") < limit, F.col("length")) for limit in limits)
+def _footprints(table: AnyTable, partition: str | None, *kinds: Column) -> list[Footprint]:
+    """The files whose `length` meets each of several conditions, from one listing."""
+    lengths = (F.when(kind, F.col("length")) for kind in kinds)
     totals = (F.struct(F.count(length), F.coalesce(F.sum(length), F.lit(0))) for length in lengths)
-    files = list_files(table.spark, table.location(partition))
-    return [Footprint(*found) for found in files.agg(*totals).first()]
+    return [Footprint(*found) for found in _files(table, partition).agg(*totals).first()]
+
+
+def _files(table: AnyTable, partition: str | None) -> DataFrame:
+    if isinstance(table, Table):
+        return list_files(table.spark, table.location(partition))
+    # Another catalog does not show its files' sizes, so they are taken to be equal.
+    files = table.read().select(F.input_file_name()).distinct().count()
+    size = table.size() or files * TARGET_FILE_BYTES
+    return table.spark.range(files).withColumn("length", F.lit(size // max(files, 1)))
 
 
-def compact(table: Table, target_bytes: int = TARGET_FILE_BYTES) -> bool:
-    """Rewrite many small files as few of about `target_bytes`. Returns whether it did.
+def compact(table: AnyTable, target_bytes: int = TARGET_FILE_BYTES) -> bool:
+    """Pack many small files into few of about `target_bytes`. Returns whether it did.
 
     Files under half of that size are undersized, and a partition is rewritten if its undersized
-    files would fit in fewer, however many full ones lie beside them. Those are rewritten too, as
-    a partition is one folder. A clustered table stays clustered; any other is repacked without a
-    shuffle.
+    files would fit in fewer, however many full ones lie beside them. Those are copied along, as a
+    partition is one folder. A clustered table stays clustered.
     """
     clustered_by = table.properties().get(_CLUSTERED_BY)
-    columns = clustered_by.split(",") if clustered_by else []
+    columns, length = clustered_by.split(",") if clustered_by else [], F.col("length")
 
     def arrange(rows: DataFrame, partition: str | None) -> DataFrame | None:
-        undersized, everything = _footprints(table, partition, target_bytes / 2, math.inf)
+        kinds = length < target_bytes / 2, ~_packs_well(length, target_bytes), F.lit(True)
+        undersized, misfits, everything = _footprints(table, partition, *kinds)
         if undersized.files <= undersized.files_needed(target_bytes):
             return None
-        files = everything.files_needed(target_bytes)
-        return _clustered(rows, columns, files) if columns else _repacked(rows, files)
+        log.info("%s: rewriting %d files, %d bytes", table.name, everything.files, everything.size)
+        if columns:
+            return _clustered(rows, columns, everything.files_needed(target_bytes))
+        if isinstance(table, CatalogTable):
+            return rows.repartition(everything.files_needed(target_bytes))
+        return _packed(table, partition, target_bytes, round(misfits.size / target_bytes))
 
     return _rewrite(table, _layout_name(columns, target_bytes), arrange)
 
 
 def cluster(
-    table: Table,
+    table: AnyTable,
     columns: Sequence[str],
     target_bytes: int = TARGET_FILE_BYTES,
     min_files: int = 1,
@@ -113,14 +133,14 @@ def _layout_name(columns: Sequence[str], target_bytes: int, min_files: int = 1)
 
 
 def _rewrite(
-    table: Table, layout: str, arrange: Callable[[DataFrame, str | None], DataFrame | None]
+    table: AnyTable, layout: str, arrange: Callable[[DataFrame, str | None], DataFrame | None]
 ) -> bool:
     """Rewrite whatever does not have `layout` yet, unless `arrange` declines."""
 
     def plan(partition: str | None) -> DataFrame | None:
         if table.has_layout(partition, layout):
             return None
-        return arrange(table.read(None if partition is None else [partition]), partition)
+        return arrange(table.read() if partition is None else table.read([partition]), partition)
 
     units = table.partitions() if table.is_partitioned() else [None]
     plans = in_parallel(table.spark, (partial(plan, unit) for unit in units))
@@ -135,7 +155,26 @@ def _clustered(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame
     return cluster_by_zorder(rows, columns, files)
 
 
-def _repacked(rows: DataFrame, files: int) -> DataFrame:
-    """Merge the scan's partitions; shuffle only if it has fewer than the files wanted."""
-    enough = files == 1 or rows.rdd.getNumPartitions() >= files
-    return rows.coalesce(files) if enough else rows.repartition(files)
+def _packs_well(length: Column, target_bytes: int) -> Column:
+    """Whether a file is about full, or so small that a pack which cannot take it is about full."""
+    leeway = SIZE_TOLERANCE * target_bytes
+    return (length <= 2 * leeway) | (F.abs(length - target_bytes) <= leeway)
+
+
+def _packed(table: Table, partition: str | None, target_bytes: int, redealt: int) -> DataFrame:
+    """The rows in one partition per new file.
+
+    Spark's scan packs whole files into tasks, largest first, which needs no shuffle. Only the
+    files that would leave a pack half empty or overfull are shuffled, into `redealt` even parts.
+    """
+    packing = {
+        "spark.sql.files.maxPartitionBytes": str(math.ceil((1 + SIZE_TOLERANCE) * target_bytes)),
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.files.minPartitionNum": "1",
+    }
+    reader = sibling_session(table.spark, packing).read.schema(table.read().schema)
+    rows = reader.load(table.location(partition), table.table_format())
+    if not redealt:
+        return rows
+    packs_well = _packs_well(rows.metadataColumn("_metadata")["file_size"], target_bytes)
+    return rows.where(packs_well).union(rows.where(~packs_well).repartition(redealt))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,24 +10,10 @@ from storepulse.operators.relational import not_matching, stack
 from storepulse.sources.warehouse import Table
 
 
-def replace_keys(
-    table: Table,
-    keys: Sequence[str],
-    touched: DataFrame,
-    fresh: DataFrame,
-    periods: Collection[str],
-) -> None:
-    """Replace the rows with a key in `touched` by `fresh`; a key without a fresh row is deleted.
-
-    `periods` must cover the old and the fresh rows. Repeating the call changes nothing.
-    """
-    kept = not_matching(table.read(periods), touched, keys)
-    table.replace_periods(stack([kept, fresh]), periods, merge_schema=True)
-
-
 def upsert(table: Table, keys: Sequence[str], rows: DataFrame, time: str) -> None:
     """Insert or update rows whose key includes the column `time`, creating the table if needed."""
     if not table.exists():
         table.overwrite(rows, period_from=time)
     elif periods := table.warehouse.periods_in(rows, time):
-        replace_keys(table, keys, rows, rows, periods)
+        kept = not_matching(table.read(periods), rows, keys)
+        table.replace_periods(stack([kept, rows]), periods, merge_schema=True)

@@ -4,9 +4,9 @@ Overwriting a file table in place deletes it first. Here every write goes to a n
 only then is the catalog pointed at it. Until that moment readers see the old rows, and a table
 can be rebuilt from its own content. Each table is meant to have one writer at a time.
 
-A table is plain, or partitioned by load if it only grows, or by period if it is corrected. The
-last kind is a view that selects the current version of each partition from a backing table, so
-that one statement switches any number of partitions.
+A table is plain or bucketed, or partitioned by load if it only grows, or by period if whole periods
+get replaced. The last kind is a view that selects the current version of each partition from a
+backing table, so that one statement switches any number of partitions.
 """
 
 from __future__ import annotations
@@ -21,34 +21,34 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from storepulse.folders import Folder
 from storepulse.functions.columns import ColumnOrName, as_column, quoted
 from storepulse.session import configure, in_parallel, scratch_folder
 from storepulse.sources import ddl
-from storepulse.sources.cells import PERIOD_FORMATS, Cells, IdRanges, period_label
+from storepulse.sources.buckets import Buckets
+from storepulse.sources.catalog_tables import CatalogTable
+from storepulse.sources.periods import PERIOD_FORMATS, period_label
 from storepulse.sources.retention import OwnVersions
+from storepulse.sources.schemas import LOAD, conform
 
-LOAD = "stored_in_load"
 PERIOD = "stored_in_period"
 VERSION = "stored_in_version"
 INITIAL_LOAD = "initial"
 SESSION_CATALOG = "spark_catalog"
-
-
-class SchemaMismatch(ValueError):
-    """The data has an unknown column, or a known one with another type."""
+# The property of a table whose files, and the list of them, belong to a stream's file sink.
+FILE_SINK = "file_sink"
 
 
 class Warehouse:
     """The bronze, silver and gold schemas of one namespace, with their files under `root`.
 
     With namespace `shop`, the table `gold.monthly_sales` is `shop_gold.monthly_sales` in `catalog`.
-    `table_format` names one of Spark's file sources, such as `parquet` or `orc`. `grain` is the
-    period, `month` or `day`, by which corrected tables are partitioned. Files that this object
-    wrote and later replaced are removed after `keep_replaced`, which should exceed the longest
-    query.
+    In the session's catalog, `table_format` names a file source such as `parquet` or `orc`; in
+    another, whatever that takes. `grain` is the period, `month` or `day`, of tables that are
+    partitioned by one. Files that this object wrote and later replaced are removed after
+    `keep_replaced`, which should exceed the longest query.
     """
 
     def __init__(
@@ -80,10 +80,17 @@ class Warehouse:
         namespace = f"run_{uuid.uuid4().hex[:12]}"
         return cls(spark, scratch_folder(spark).path, namespace, grain, **target)
 
-    def table(self, name: str) -> Table:
+    def table(self, name: str) -> Table | CatalogTable:
         """The table `layer.name`, whether or not it exists yet."""
         layer, table = name.split(".")
-        return Table(self, f"{self.namespace}_{layer}" if self.namespace else layer, table)
+        schema = f"{self.namespace}_{layer}" if self.namespace else layer
+        if self.catalog == SESSION_CATALOG:
+            return Table(self, schema, table)
+        return CatalogTable(self.spark, self.catalog, schema, table, self.table_format)
+
+    def require_session_catalog(self, work: str) -> None:
+        if self.catalog != SESSION_CATALOG:
+            raise ValueError(f"{work} need the session's catalog, not {self.catalog!r}")
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
@@ -99,13 +106,14 @@ class Warehouse:
 
 @dataclass(frozen=True)
 class _Entry:
-    """What the catalog holds for a table. For a view, all but `versions` is its backing table's."""
+    """What the catalog holds for a table. With `versions`, the rest is the backing table's."""
 
     sql: str
-    location: str
+    location: str | None
     table_format: str
-    is_external: bool
+    kind: str
     partition_column: str | None
+    buckets: Buckets | None
     properties: dict[str, str]
     versions: dict[str, str] | None
 
@@ -120,7 +128,7 @@ class Table:
         self._schema = schema
         self._table = table
         self._schema_sql = f"{quoted(warehouse.catalog)}.{quoted(schema)}"
-        self._sql = self._sibling(table)
+        self.sql = self._sibling(table)
         self._successor_sql = self._sibling(f"{table}__next")
 
     @property
@@ -131,7 +139,7 @@ class Table:
     # Reading
 
     def exists(self) -> bool:
-        if self.spark.catalog.tableExists(self._sql):
+        if self.spark.catalog.tableExists(self.sql):
             return True
         # Only a stop between the last two statements of `_take_name` leaves just the successor.
         if self.spark.catalog.tableExists(self._successor_sql):
@@ -142,7 +150,7 @@ class Table:
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All rows, or those of some partitions, without the partition column."""
         self.exists()
-        rows = self.spark.table(self._sql)
+        rows = self.spark.table(self.sql)
         if partitions is not None:
             column = PERIOD if PERIOD in rows.columns else LOAD
             rows = rows.where(F.col(column).isin(list(partitions)))
@@ -155,16 +163,18 @@ class Table:
         """Whether the table is partitioned by periods of the warehouse's grain."""
         return self.properties().get("grain") == self.warehouse.grain
 
-    def cells(self) -> Cells:
-        """How a table that is stored by period assigns rows to its partitions."""
-        return Cells.from_properties(self.properties())
+    def is_defined_by_query(self) -> bool:
+        return self.exists() and self._entry().kind == "VIEW"
+
+    def buckets(self) -> Buckets | None:
+        return self._entry().buckets
 
     def partitions(self) -> list[str]:
-        """Names of the stored loads or cells, ascending."""
+        """Names of the stored loads or periods, ascending."""
         entry = self._entry() if self.exists() else None
         if entry is None or entry.partition_column != LOAD:
             return sorted(entry and entry.versions or ())
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._sql}").collect()
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.sql}").collect()
         return sorted(_partition_value(row[0]) for row in listed)
 
     def location(self, partition: str | None = None) -> str:
@@ -189,7 +199,7 @@ class Table:
         """
         folder = self.folder
         in_use = [self.location(partition) for partition in self.partitions() or [None]]
-        current = {folder.child_holding(location) for location in in_use}
+        current = {folder.child_holding(location) for location in in_use if location}
         return [f"{folder.path}/{name}" for name in folder.subfolders() if name not in current]
 
     # Replacing all rows
@@ -201,7 +211,7 @@ class Table:
         merge_schema: bool = False,
         replace_schema: bool = False,
         period_from: str | None = None,
-        id_ranges: IdRanges | None = None,
+        buckets: Buckets | None = None,
         properties: Mapping[str, str] | None = None,
     ) -> None:
         """Create the table or replace all its rows.
@@ -209,40 +219,57 @@ class Table:
         Columns are matched by name, and stored ones that `df` lacks become null. A new column is
         refused unless `merge_schema`, and a changed type too, unless `replace_schema` makes the
         table take `df`'s columns as they are. With `period_from`, the table is partitioned by the
-        period of that column and any `id_ranges`, ready for `replace_periods`.
+        period of that column, ready for `replace_periods`. Else it can be dealt into `buckets`.
         """
         properties = dict(properties or {})
         current = self._entry() if self.exists() else None
         keeps_schema = current and not (replace_schema and df.dtypes != self.read().dtypes)
         rows, added = self._conform(df, merge_schema) if keeps_schema else (df, [])
         if period_from:
-            cells = Cells(period_from, self.warehouse.grain, id_ranges)
-            properties |= cells.properties()
-            self._install_cells(rows.schema, properties, self._stage_cells(rows, cells))
+            properties |= {"period_from": period_from, "grain": self.warehouse.grain}
+            self._install_periods(rows.schema, properties, self._stage_periods(rows, period_from))
             return
-        written = self._stage(rows).path
-        if keeps_schema and not current.partition_column and self._is_own_format(current):
+        written = self._stage(rows, buckets=buckets).path
+        is_alike = keeps_schema and self._is_own_format(current) and current.buckets == buckets
+        if is_alike and not current.partition_column:
             if current.properties:
                 self._alter(ddl.unset_properties(current.properties))
             self._add_columns(added)
             self._alter(f"SET LOCATION {ddl.text(written)}")
             self.set_properties(properties)
         else:
-            self._install(rows.schema, written, properties)
+            self._install(rows.schema, written, properties, buckets=buckets)
         self.warehouse.versions.switched(self.name, {None: written}, whole_table=True)
 
-    def attach(self, path: str) -> None:
+    def attach(self, path: str, schema: StructType | None = None, **properties: str) -> None:
         """Make existing data in the warehouse's format the table's content, without owning it."""
         location = Folder(self.spark, path).path
         self.warehouse.versions.spare(location)
-        self._install(self.spark.read.load(location, self.warehouse.table_format).schema, location)
+        schema = schema or self.spark.read.load(location, self.warehouse.table_format).schema
+        self._install(schema, location, properties)
+
+    def define(self, query: str, properties: Mapping[str, str]) -> None:
+        """Make the table a view. If it already is such a view, its other properties stay."""
+        if self.is_defined_by_query():
+            self._run(f"ALTER VIEW {self.sql} AS {query}")
+            self.set_properties(properties)
+        else:
+            self._install_view(f"{ddl.properties(properties)} AS {query}")
+            self.warehouse.versions.switched(self.name, {}, whole_table=True)
 
     def set_properties(self, properties: Mapping[str, str]) -> None:
         if properties:
-            self._alter(f"SET {ddl.properties(properties)}", self._entry().sql)
+            entry = self._entry()
+            kind = "VIEW" if entry.kind == "VIEW" else "TABLE"
+            self._run(f"ALTER {kind} {entry.sql} SET {ddl.properties(properties)}")
 
     # Adding loads
 
+    def clear_loads(self, schema: StructType) -> None:
+        """Make this an empty table that takes loads."""
+        self._install(schema, self.folder.path, loads={})
+        self.warehouse.versions.switched(self.name, {}, whole_table=True)
+
     def append(self, df: DataFrame, load_id: str, *, merge_schema: bool = False) -> bool:
         """Add rows as one load, all or none. Returns False if that load is already stored."""
         if self._has_load(load_id):
@@ -298,20 +325,22 @@ class Table:
         if not self.is_by_period():
             raise ValueError(f"{self.name} is not partitioned by {self.warehouse.grain}")
         rows, added = self._conform(df, merge_schema)
-        written = self._stage_cells(rows, self.cells())
+        written = self._stage_periods(rows, self.properties()["period_from"])
         if strays := written.keys() - set(periods):
             raise ValueError(f"rows fall outside the periods being replaced: {sorted(strays)}")
-        self._switch_cells(dict.fromkeys(periods) | written, added)
+        self._switch_periods(dict.fromkeys(periods) | written, added)
 
     # Rearranging files
 
     def rewrite(self, frames: Mapping[str | None, DataFrame], layout: str) -> None:
         """Switch partitions, or under None a plain table, to new files that hold the same rows."""
+        entry = self._writable_entry()
+        if entry.buckets:
+            raise ValueError(f"{self.name} is bucketed; only an overwrite changes that")
         stages = (partial(self._stage, rows, layout=layout) for rows in frames.values())
         written = dict(zip(frames, (folder.path for folder in in_parallel(self.spark, stages))))
-        entry = self._writable_entry()
         if entry.versions is not None:
-            self._switch_cells(written)
+            self._switch_periods(written)
             return
         for name, path in written.items():
             self._alter(f"{_scope(entry, name)} SET LOCATION {ddl.text(path)}")
@@ -324,26 +353,20 @@ class Table:
     # Writing files
 
     def _conform(self, df: DataFrame, merge_schema: bool) -> tuple[DataFrame, list[StructField]]:
-        """`df` in the stored column order, and the columns that it adds."""
-        offered = {field.name.lower(): field for field in df.schema}
-        columns = []
-        for field in self.read().schema:
-            stored_type = field.dataType.simpleString()
-            match = offered.pop(field.name.lower(), None)
-            if match and (new_type := match.dataType.simpleString()) != stored_type:
-                raise SchemaMismatch(f"{self.name}.{field.name} is {stored_type}, not {new_type}")
-            value = quoted(match.name) if match else f"CAST(NULL AS {stored_type})"
-            columns.append(f"{value} AS {quoted(field.name)}")
-        added = list(offered.values())
-        if added and not merge_schema:
-            raise SchemaMismatch(f"{self.name} has no column {[field.name for field in added]}")
-        return df.selectExpr(*columns, *(quoted(field.name) for field in added)), added
-
-    def _stage(self, df: DataFrame, *partition_by: str, layout: str = "plain") -> Folder:
-        """Write to a new folder that nothing reads yet."""
+        return conform(df, self.name, self.read().schema, merge_schema)
+
+    def _stage(
+        self, df: DataFrame, *by: str, layout: str = "plain", buckets: Buckets | None = None
+    ) -> Folder:
+        """Write to a new folder that nothing reads yet, with subfolders `by` some columns."""
         staging = self.folder / f"{uuid.uuid4().hex}.{layout}"
         try:
-            df.write.partitionBy(*partition_by).save(staging.path, self.warehouse.table_format)
+            if buckets:
+                # Spark writes buckets only for a table. Dropping an external one leaves its files.
+                buckets.save(df, draft := self._draft(), staging.path, self.warehouse.table_format)
+                self._run(f"DROP TABLE {draft}")
+            else:
+                df.write.partitionBy(*by).save(staging.path, self.warehouse.table_format)
         except Exception:
             staging.remove()
             raise
@@ -354,15 +377,21 @@ class Table:
         names = [name for name in staging.subfolders() if name.startswith(f"{column}=")]
         return {_partition_value(name): f"{staging.path}/{name}" for name in names}
 
-    def _stage_cells(self, df: DataFrame, cells: Cells) -> dict[str, str]:
-        by_cell = df.withColumn(PERIOD, cells.name()).hint("rebalance", PERIOD)
-        return self._stage_partitions(by_cell, PERIOD)
+    def _stage_periods(self, df: DataFrame, time: str) -> dict[str, str]:
+        by_period = df.withColumn(PERIOD, self.warehouse.period_of(time)).hint("rebalance", PERIOD)
+        return self._stage_partitions(by_period, PERIOD)
 
     # Talking to the catalog
 
     def _sibling(self, table: str) -> str:
         return f"{self._schema_sql}.{quoted(table)}"
 
+    def _draft(self, prefix: str = "draft") -> str:
+        """An unused name in the table's schema, which is created if it is missing."""
+        folder = ddl.text(f"{self.warehouse.root.path}/{self._schema}")
+        self._run(f"CREATE SCHEMA IF NOT EXISTS {self._schema_sql} LOCATION {folder}")
+        return self._sibling(f"{prefix}_{uuid.uuid4().hex[:12]}")
+
     def _run(self, statement: str) -> None:
         """Every change to the catalog goes through here."""
         self.spark.sql(statement)
@@ -371,16 +400,18 @@ class Table:
         return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {target} AS JSON").head()[0])
 
     def _entry(self) -> _Entry:
-        sql, facts, versions = self._sql, self._describe(self._sql), None
-        if facts["type"] == "VIEW":
+        sql, facts, versions = self.sql, self._describe(self.sql), None
+        if facts["type"] == "VIEW" and not ddl.own_properties(facts.get("table_properties", {})):
             sql, versions = ddl.parse_current_versions(facts["view_text"])
             facts = self._describe(sql)
+        bucket_keys = tuple(facts.get("bucket_columns", ()))
         return _Entry(
             sql=sql,
-            location=facts["location"],
-            table_format=facts["provider"].lower(),
-            is_external=facts["type"] == "EXTERNAL",
+            location=facts.get("location"),
+            table_format=facts.get("provider", "a view").lower(),
+            kind=facts["type"],
             partition_column=next(iter(facts.get("partition_columns", [])), None),
+            buckets=Buckets(bucket_keys, int(facts["num_buckets"])) if bucket_keys else None,
             properties=ddl.own_properties(facts.get("table_properties", {})),
             versions=versions,
         )
@@ -392,17 +423,19 @@ class Table:
         entry = self._entry()
         if not self._is_own_format(entry):
             raise ValueError(f"{self.name} is {entry.table_format}; only an overwrite changes that")
+        if FILE_SINK in entry.properties:
+            raise ValueError(f"the files of {self.name} belong to its stream")
         return entry
 
     def _has_load(self, load_id: str) -> bool:
         if not self.is_partitioned():
             return False
-        listing = f"SHOW PARTITIONS {self._sql} {ddl.partition({LOAD: load_id})}"
+        listing = f"SHOW PARTITIONS {self.sql} {ddl.partition({LOAD: load_id})}"
         return bool(self.spark.sql(listing).collect())
 
     def _alter(self, clause: str, target: str | None = None) -> None:
-        self._run(f"ALTER TABLE {target or self._sql} {clause}")
-        self.spark.catalog.refreshTable(target or self._sql)
+        self._run(f"ALTER TABLE {target or self.sql} {clause}")
+        self.spark.catalog.refreshTable(target or self.sql)
 
     def _add_columns(self, fields: list[StructField], target: str | None = None) -> None:
         if fields:
@@ -426,19 +459,10 @@ class Table:
             self._install(schema, self.folder.path, loads=initial | loads)
         self.warehouse.versions.switched(self.name, loads)
 
-    def _create(
-        self, sql: str, schema: StructType, location: str, properties: Mapping[str, str], *keys: str
-    ) -> None:
+    def _create(self, sql: str, fields: list[StructField], location: str, *clauses: str) -> None:
         self.folder.create()
-        schema_folder = ddl.text(f"{self.warehouse.root.path}/{self._schema}")
-        self._run(f"CREATE SCHEMA IF NOT EXISTS {self._schema_sql} LOCATION {schema_folder}")
-        fields = [*schema, *(StructField(key, StringType()) for key in keys)]
-        clauses = f"USING {quoted(self.warehouse.table_format)} LOCATION {ddl.text(location)}"
-        if keys:
-            clauses += f" PARTITIONED BY ({', '.join(keys)})"
-        if properties:
-            clauses += f" {ddl.properties(properties)}"
-        self._run(f"CREATE TABLE {sql} ({ddl.columns(fields)}) {clauses}")
+        source = f"USING {quoted(self.warehouse.table_format)} LOCATION {ddl.text(location)}"
+        self._run(f"CREATE TABLE {sql} ({ddl.columns(fields)}) {source} {' '.join(clauses)}")
 
     def _install(
         self,
@@ -446,42 +470,43 @@ class Table:
         location: str,
         properties: Mapping[str, str] | None = None,
         loads: Mapping[str, str] | None = None,
+        buckets: Buckets | None = None,
     ) -> None:
         """Register written files under the table's name, in place of any earlier definition."""
-        if loads is None and not self.exists():
-            self._create(self._sql, schema, location, properties or {})
-            return
-        draft = self._sibling(f"draft_{uuid.uuid4().hex}")
-        self._create(draft, schema, location, properties or {}, *([] if loads is None else [LOAD]))
+        draft = self._draft()
+        target = draft if loads or self.exists() else self.sql
+        layout = ddl.bucketed_by(buckets) if loads is None else ddl.partitioned_by(LOAD)
+        self._create(target, schema.fields, location, layout, ddl.properties(properties or {}))
         if loads:
             specs = [({LOAD: load_id}, path) for load_id, path in loads.items()]
             self._alter(ddl.add_partitions(specs), draft)
+        if target == draft:
+            self._take_name(draft)
+
+    def _install_view(self, definition: str) -> None:
+        self._run(f"CREATE VIEW {(draft := self._draft())} {definition}")
         self._take_name(draft)
 
-    def _install_cells(
+    def _install_periods(
         self, schema: StructType, properties: Mapping[str, str], written: Mapping[str, str]
     ) -> None:
-        """Register written cells in a new backing table, and point the view at that."""
+        """Register written periods in a new backing table, and point the view at that."""
         current = self._entry() if self.exists() else None
-        backing = self._sibling(f"{self._table}__{uuid.uuid4().hex[:12]}")
-        self._create(backing, schema, self.folder.path, properties, PERIOD, VERSION)
+        backing, layout = self._draft(f"{self._table}_"), ddl.partitioned_by(PERIOD, VERSION)
+        self._create(backing, schema.fields, self.folder.path, layout, ddl.properties(properties))
         query = ddl.current_versions(backing, PERIOD, VERSION, self._register(backing, written))
         cleanup = None
-        if current is None:
-            self._run(f"CREATE VIEW {self._sql} AS {query}")
-        elif current.versions is not None:
-            self._run(f"ALTER VIEW {self._sql} AS {query}")
+        if current and current.versions is not None:
+            self._run(f"ALTER VIEW {self.sql} AS {query}")
             cleanup = partial(self._run, f"DROP TABLE IF EXISTS {current.sql}")
         else:
-            draft = self._sibling(f"draft_{uuid.uuid4().hex}")
-            self._run(f"CREATE VIEW {draft} AS {query}")
-            self._take_name(draft)
+            self._install_view(f"AS {query}")
         self.warehouse.versions.switched(self.name, written, whole_table=True, cleanup=cleanup)
 
-    def _switch_cells(
+    def _switch_periods(
         self, written: Mapping[str, str | None], added: Collection[StructField] = ()
     ) -> None:
-        """Point the view at new folders for some cells; a cell with None is dropped."""
+        """Point the view at new folders for some periods; one with None is dropped."""
         entry = self._writable_entry()
         # A call that stopped before the switch may already have widened the backing table.
         stored = self.spark.table(entry.sql).columns if added else []
@@ -489,7 +514,7 @@ class Table:
         kept = {name: version for name, version in entry.versions.items() if name not in written}
         versions = kept | self._register(entry.sql, written)
         query = ddl.current_versions(entry.sql, PERIOD, VERSION, versions)
-        self._run(f"ALTER VIEW {self._sql} AS {query}")
+        self._run(f"ALTER VIEW {self.sql} AS {query}")
         # Queries that began before the switch still select the old versions, so those stay a while.
         replaced = entry.versions.keys() - kept.keys()
         old = [{PERIOD: name, VERSION: entry.versions[name]} for name in replaced]
@@ -497,7 +522,7 @@ class Table:
         self.warehouse.versions.switched(self.name, written, cleanup=cleanup)
 
     def _register(self, backing: str, written: Mapping[str, str | None]) -> dict[str, str]:
-        """Add cells to a backing table as a new version, which no view selects yet."""
+        """Add periods to a backing table as a new version, which no view selects yet."""
         version = uuid.uuid4().hex[:12]
         specs = [({PERIOD: name, VERSION: version}, path) for name, path in written.items() if path]
         if specs:
@@ -514,12 +539,12 @@ class Table:
             self._rename(draft, self._table)
             return
         current = self._entry()
-        if not current.is_external:
+        if current.kind == "MANAGED":
             raise ValueError(f"{self.name} is a managed table; replacing it would delete its files")
         if self.spark.catalog.tableExists(self._successor_sql):
             self._run(f"DROP {self._kind(self._successor_sql)} {self._successor_sql}")
         self._rename(draft, f"{self._table}__next")
-        self._run(f"DROP {self._kind(self._sql)} {self._sql}")
+        self._run(f"DROP {self._kind(self.sql)} {self.sql}")
         self.exists()
         if current.versions is not None:
             self._run(f"DROP TABLE {current.sql}")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from storepulse.session import staged
 from storepulse.sources.messages import order_messages
 from storepulse.sources.upserts import upsert
 from storepulse.sources.warehouse import Table, Warehouse
-from storepulse.streaming.runner import append_batch, start
+from storepulse.streaming.runner import append_batch, start, start_appending
 
 TEMPERATURE_ALERTS = "gold.temperature_alerts"
 TEMPERATURE_BASELINES = "gold.temperature_baselines"
@@ -120,8 +119,7 @@ def flag_deviations(
             (out_of_range_flag("temperature") == 0).alias("inside_limits"),
         )
     )
-    table = warehouse.table(TEMPERATURE_DEVIATIONS)
-    return start(deviations, table, partial(append_batch, table), interval)
+    return start_appending(deviations, warehouse.table(TEMPERATURE_DEVIATIONS), interval)
 
 
 def incidents(flagged: DataFrame) -> DataFrame:

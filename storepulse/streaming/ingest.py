@@ -13,7 +13,7 @@ from storepulse.session import in_parallel, staged
 from storepulse.sources.csv_export import stream_orders
 from storepulse.sources.messages import parse_messages
 from storepulse.sources.warehouse import Warehouse
-from storepulse.streaming.runner import append_batch, start
+from storepulse.streaming.runner import append_batch, start, start_appending
 
 HUB_MESSAGES = "bronze.hub_messages"
 HUB_ORDERS = "bronze.hub_orders"
@@ -34,8 +34,7 @@ def ingest_messages(
     warehouse: Warehouse, messages: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
     """Append every message, malformed ones too, to a bronze table that cleaning can read."""
-    table = warehouse.table(HUB_MESSAGES)
-    return start(bronze_rows(messages), table, partial(append_batch, table), interval)
+    return start_appending(bronze_rows(messages), warehouse.table(HUB_MESSAGES), interval)
 
 
 def ingest_csv_folder(
@@ -45,9 +44,8 @@ def ingest_csv_folder(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append the orders of each CSV file that arrives in `folder`, with the file's name."""
-    table = warehouse.table(CSV_ORDERS)
     orders = stream_orders(warehouse.spark, folder, files_per_batch)
-    return start(orders, table, partial(append_batch, table), interval)
+    return start_appending(orders, warehouse.table(CSV_ORDERS), interval)
 
 
 def file_totals(csv_orders: DataFrame) -> DataFrame:

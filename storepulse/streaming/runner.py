@@ -6,15 +6,18 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from storepulse.folders import Folder
 from storepulse.session import session_settings
-from storepulse.sources.warehouse import Table
+from storepulse.sources.warehouse import FILE_SINK, Table
 
 LOADS_PER_FOLD = 100
 
 # No stream here waits for a watermark to emit rows, so a batch without data would write nothing.
 _QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# Where the file sink lists the files of its batches.
+_SINK_LOG = "_spark_metadata"
 # A query copies the session's settings as it starts, so two must not start at the same moment.
 _STARTING = threading.Lock()
 
@@ -44,15 +47,7 @@ def start(
         query_id = target.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         write(batch, f"{query_id}-{batch_id:010d}")
 
-    checkpoint = target.warehouse.root / "checkpoints" / target.name
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = (
-        stream.writeStream.queryName(target.name)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint.path)
-        .trigger(**trigger)
-        .foreachBatch(process)
-    )
+    writer = _writer(stream, target, interval).outputMode(output_mode).foreachBatch(process)
     settings = dict(_QUERY_SETTINGS)
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
@@ -60,6 +55,40 @@ def start(
         return writer.start()
 
 
+def start_appending(
+    stream: DataFrame, target: Table, interval: str | None = None
+) -> StreamingQuery:
+    """Append a stream to a table of its own, exactly once, through Spark's file sink.
+
+    The sink lists the files of each finished batch, and readers see no others. The catalog entry
+    never changes, and a lost one is made anew, so resuming needs no lasting metastore.
+    """
+    writer, files = _writer(stream, target, interval), target.folder / "stream"
+    if not target.exists():
+        files.create()
+        target.attach(files.path, stream.schema, **{FILE_SINK: "true"})
+    elif FILE_SINK not in target.properties():
+        raise RuntimeError(f"{target.name} holds rows that this stream did not write")
+    # The sink would take the first batches of a new checkpoint for repeats, and skip them.
+    if (files / _SINK_LOG).exists() and not _checkpoint(target).exists():
+        raise RuntimeError(f"{target.name} has been written to, but its checkpoint is gone")
+    _checkpoint(target).create()
+    with _STARTING:
+        return writer.toTable(target.sql, target.warehouse.table_format, "append")
+
+
+def _checkpoint(target: Table) -> Folder:
+    return target.warehouse.root / "checkpoints" / target.name
+
+
+def _writer(stream: DataFrame, target: Table, interval: str | None) -> DataStreamWriter:
+    if not isinstance(target, Table):
+        raise ValueError("streams need the session's catalog")
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    named = stream.writeStream.queryName(target.name).trigger(**trigger)
+    return named.option("checkpointLocation", _checkpoint(target).path)
+
+
 def append_batch(table: Table, batch: DataFrame, load_id: str) -> None:
     """Store a batch of `start` as one load, and now and then fold the earlier ones together.
 

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from itertools import count
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.plans.silver import clean
 from storepulse.session import small_frame
 from storepulse.sources.messages import MESSAGE_SCHEMA
+from storepulse.sources.warehouse import Table
 
 Rows = DataFrame | Iterable[Sequence]
 
@@ -68,6 +72,18 @@ def failing(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, F.raise_error("made to fail").cast(df.schema[column].dataType))
 
 
+def stop_after(patched: pytest.MonkeyPatch, steps_done: int) -> None:
+    """Let that many statements reach the catalog, and fail all later ones."""
+    steps, run = count(), Table._run
+
+    def stopping(table: Table, statement: str) -> None:
+        if next(steps) >= steps_done:
+            raise KeyboardInterrupt
+        run(table, statement)
+
+    patched.setattr(Table, "_run", stopping)
+
+
 def rows_of(rows: Rows) -> list[tuple]:
     """Rows sorted by their exact values first, so that rounding errors cannot reorder them."""
 
@@ -111,3 +127,9 @@ def assert_matches_sql(df: DataFrame, archive: str, sql: str) -> None:
 
 def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def shuffled_scans(df: DataFrame) -> list[str]:
+    """The scans whose rows go into a shuffle with only filters and projections in between."""
+    shuffled = r"\bExchange .*\n(?:.*- (?:Filter|Project) .*\n)*.*(FileScan .*)"
+    return re.findall(shuffled, plan_of(df))

@@ -3,7 +3,7 @@
 import math
 from collections import Counter, defaultdict
 from datetime import datetime
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from storepulse.plans import gold, refresh
 from storepulse.plans.from_archive import cleaned_orders
 from storepulse.session import session_settings, small_frame
 from storepulse.sources import jobs
+from storepulse.sources.inventory import list_files
 from storepulse.sources.maintenance import cluster, compact, footprint, with_file_numbers
 from storepulse.sources.warehouse import Table
 from tests.support import assert_matches_sql, assert_rows, failing, rows_of
@@ -112,6 +113,24 @@ def test_tiny_files_are_compacted_even_among_more_full_ones(spark, warehouse):
     assert not compact(table, target)
 
 
+@pytest.mark.parametrize(
+    "sizes",
+    [[100] * 3 + [2] * 50, [330, 60, 60, 55, 55, 40] + [5] * 40, [100, 95, 20, 20] + [10] * 16],
+)
+def test_uneven_files_are_packed_to_near_the_target(spark, warehouse, sizes):
+    """The sizes are in hundredths of the target."""
+    table, ends = warehouse.table("gold.figures"), list(accumulate(500 * size for size in sizes))
+    file_no = F.size(F.filter(F.lit(ends), lambda end: end <= F.col("id")))
+    rows = spark.range(ends[-1]).repartitionById(len(sizes), file_no)
+    table.overwrite(rows.select(F.xxhash64("id").alias("number")))
+    target, digest = footprint(table).size * 100 // sum(sizes), F.bit_xor("number")
+    before = rows_of(table.read().agg(F.count("*"), digest))
+    assert footprint(table).files == len(sizes) and compact(table, target)
+    lengths = [row.length for row in list_files(spark, table.location()).collect()]
+    assert all(0.7 * target < length < 1.15 * target for length in lengths)
+    assert_rows(table.read().agg(F.count("*"), digest), before)
+
+
 def test_files_of_different_partitions_get_different_numbers(scattered):
     scattered.overwrite(scattered.read(), period_from="time")
     files = by_file(with_file_numbers(scattered), "time")
@@ -171,6 +190,13 @@ def test_z_order_lets_either_column_skip_files(spark, sample_archive):
         assert share_of_files_read(by_file(clustered, column)) <= 0.5
 
 
+def test_z_order_makes_a_filter_on_either_column_scan_fewer_rows(spark, sample_archive):
+    found = jobs.zorder_skipping(spark, sample_archive).collect()
+    assert [row.filter_column for row in found] == ["store_id", "day"]
+    for row in found:
+        assert 0 < row.matching_rows <= row.scanned_after <= 0.6 * row.scanned_before
+
+
 def test_z_order_keeps_null_keys(spark, awkward_archive):
     clustered = jobs.zorder_by_columns(spark, awkward_archive).drop("file_no")
     assert_matches_sql(clustered, awkward_archive, expected.composed("anomaly_trend"))

@@ -1,17 +1,32 @@
 """Deliveries: what they replace, what they leave alone, and stops in between."""
 
 import math
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from storepulse import schema
 from storepulse.plans import bronze, deliveries, gold, merge, refresh, rollback, tier_history
+from storepulse.plans.silver import clean
 from storepulse.quality.reconciliation import gold_mismatches, reconcile_layers
+from storepulse.sources import corrections
+from storepulse.sources.archive import Archive
 from storepulse.sources.warehouse import Table, Warehouse
-from tests.support import assert_rows, delivery, failing, order, orders, rows_of, silver_orders
+from tests.support import (
+    assert_rows,
+    delivery,
+    failing,
+    order,
+    orders,
+    rows_of,
+    silver_orders,
+    stop_after,
+)
 
 EXPORT = [
     order(1, order_time="2024-01-10 09:00", anomaly_flag=1),
@@ -39,6 +54,7 @@ def final_rows(spark, delivered):
 def assert_gold_is_current(warehouse):
     silver = warehouse.read(schema.SILVER)
     for name, table in gold.GOLD_TABLES.items():
+        assert warehouse.read(name).dtypes == table.build(silver).dtypes
         assert_rows(warehouse.read(name), table.build(silver))
 
 
@@ -51,18 +67,18 @@ def test_deliveries_may_come_in_any_order_and_again(spark, warehouse, delivered,
     assert merged.columns == [*schema.SILVER_COLUMNS, "device_id", "delivery_no"]
 
 
-@pytest.mark.parametrize("grain", ["month", "day"])
-def test_gold_follows_and_untouched_periods_keep_their_files(spark, delivered, grain):
-    warehouse = Warehouse.temporary(spark, grain)
+@pytest.mark.parametrize("after_each", [False, True])
+def test_gold_follows_and_no_stored_file_is_rewritten(spark, warehouse, delivered, after_each):
     merge.start_silver(warehouse, silver_orders(spark, EXPORT))
     merge.sync_gold(warehouse)
-    tables = [warehouse.table(name) for name in (schema.SILVER, schema.ANOMALY_TREND)]
-    january = [table.location(table.partitions()[0]) for table in tables]
+    long_tables = schema.SILVER, schema.ANOMALY_TREND
+    before = {name: set(warehouse.read(name).inputFiles()) for name in long_tables}
     for offered in delivered:
         deliveries.merge_deliveries(warehouse, offered)
-    merge.sync_gold(warehouse)
-    assert_gold_is_current(warehouse)
-    assert [table.location(table.partitions()[0]) for table in tables] == january
+        if after_each or offered is delivered[-1]:
+            merge.sync_gold(warehouse)
+            assert_gold_is_current(warehouse)
+    assert all(before[name] < set(warehouse.read(name).inputFiles()) for name in long_tables)
 
 
 def test_merges_and_full_refreshes_can_alternate(spark, warehouse, delivered):
@@ -82,18 +98,6 @@ def test_a_failed_merge_keeps_the_last_good_table(spark, warehouse, delivered):
     assert_rows(warehouse.read(schema.SILVER), silver_orders(spark, EXPORT))
 
 
-def stop_after(patched, steps_done):
-    """Let that many statements reach the catalog, and fail all later ones."""
-    steps, run = count(), Table._run
-
-    def stopping(table, statement):
-        if next(steps) >= steps_done:
-            raise KeyboardInterrupt
-        run(table, statement)
-
-    patched.setattr(Table, "_run", stopping)
-
-
 @pytest.mark.parametrize("starts_plain", [False, True])
 def test_a_merge_stopped_at_any_catalog_step_leaves_silver_old_or_new(
     spark, delivered, final_rows, monkeypatch, starts_plain
@@ -139,57 +143,72 @@ def test_a_merge_stopped_at_any_catalog_step_is_finished_by_the_next(
     assert_gold_is_current(warehouse)
 
 
-def test_a_small_batch_leaves_most_files_of_its_periods_alone(spark, warehouse):
-    def time_of(order_id):
-        return None if order_id % 20 == 0 else str(date(2024, 1, 1) + timedelta(order_id // 20))
-
-    export = silver_orders(spark, [order(n, order_time=time_of(n)) for n in range(1200)])
-    merge.start_silver(warehouse, export, rows_per_range=60)
-    before = set(warehouse.read(schema.SILVER).inputFiles())
-    late, untimed = order(101, order_time=time_of(101), quantity=9), order(1300, order_time=None)
-    batch = delivery(spark, 1, [late, untimed, order(1199, order_time="2024-02-29")])
-    deliveries.merge_deliveries(warehouse, batch)
-    assert len(before) > 40 and len(before - set(warehouse.read(schema.SILVER).inputFiles())) == 2
-    assert_rows(warehouse.read(schema.SILVER), deliveries.with_deliveries(export, batch))
+def rows_on_disk(folder):
+    files = Path(folder.path.removeprefix("file:")).rglob("*.parquet")
+    return sum(pq.read_metadata(file).num_rows for file in files)
 
 
-def test_a_one_day_batch_reads_only_that_day_of_silver_for_gold(spark, monkeypatch):
-    warehouse = Warehouse.temporary(spark, "day")
-    merge.start_silver(warehouse, silver_orders(spark, EXPORT))
+def test_a_real_delivery_costs_its_own_size_and_gold_does_not_read_silver(
+    spark, warehouse, data_dir
+):
+    archive = Archive(spark, str(data_dir / "sf0.1"))
+    merge.start_silver(warehouse, clean(archive.orders()))
     merge.sync_gold(warehouse)
-    deliveries.merge_deliveries(warehouse, delivery(spark, 1, [order(9, order_time="2024-03-10")]))
-    silver, read, scanned = warehouse.table(schema.SILVER), Table.read, []
-
-    def watched(table, partitions=None):
-        if table.name == silver.name:
-            scanned.append(partitions)
-        return read(table, partitions)
-
-    with monkeypatch.context() as patched:
-        patched.setattr(Table, "read", watched)
-        merge.sync_gold(warehouse)
-    assert scanned == [["2024-03-10_0"]]
+    layers = [warehouse.root / f"{warehouse.namespace}_{name}" for name in ("silver", "gold")]
+    before = list(map(rows_on_disk, layers))
+    first = archive.deliveries().where("delivery_no = 1")
+    deliveries.merge_deliveries(warehouse, first)
+    base = merge.corrected_silver(warehouse).base
+    location = base.location()
+    spark.sql(f"ALTER TABLE {base.sql} SET LOCATION '{location}.out-of-reach'")
+    merge.sync_gold(warehouse)
+    spark.sql(f"ALTER TABLE {base.sql} SET LOCATION '{location}'")
+    for layer, rows in zip(layers, before):
+        assert 0 < rows_on_disk(layer) - rows < 1.5 * first.count() < rows / 20
     assert_gold_is_current(warehouse)
 
 
-def test_changes_are_kept_only_while_needed_and_a_lagging_table_is_rebuilt(
+def test_gold_follows_across_a_fold_and_is_rebuilt_when_changes_are_gone(
     spark, warehouse, delivered, monkeypatch
 ):
-    changes = warehouse.table(merge.CHANGES)
+    monkeypatch.setattr(corrections, "MIN_FOLD_ROWS", 1)
     merge.start_silver(warehouse, silver_orders(spark, EXPORT))
     merge.sync_gold(warehouse)
-    monkeypatch.setattr(merge, "MAX_KEPT_CHANGES", 1)
+    silver = merge.corrected_silver(warehouse)
     for offered in delivered:
         deliveries.merge_deliveries(warehouse, offered)
-    assert changes.partitions() == ["0000000002"]
+    assert silver.corrections.partitions() == ["0000000002"] and silver.changes_after(0) is None
     merge.sync_gold(warehouse)
-    assert changes.partitions() == []
-    deliveries.merge_deliveries(warehouse, delivery(spark, 3, [order(77)]))
+    assert_gold_is_current(warehouse)
+    deliveries.merge_deliveries(warehouse, delivery(spark, 3, [order(77), order(1), order(3)]))
+    assert not silver.fold() and silver.changes_after(2).count() == 5
     merge.sync_gold(warehouse)
     assert warehouse.read(schema.SILVER).where("order_id = 77").count() == 1
     assert_gold_is_current(warehouse)
 
 
+def test_wild_amounts_leave_gold_without_a_trace(spark, warehouse):
+    amounts = [0.1, 1e300, 1e16, math.inf, -math.inf, math.nan]
+    export = [order(number, sales_amount=amount) for number, amount in enumerate(amounts)]
+    merge.start_silver(warehouse, silver_orders(spark, export))
+    merge.sync_gold(warehouse)
+    for number, (ids, total) in enumerate([((5, 4), math.inf), ((3, 1), 1e16), ((2,), 0.1)], 1):
+        voided = [order(order_id, sales_amount=None) for order_id in ids]
+        deliveries.merge_deliveries(warehouse, delivery(spark, number, voided))
+        merge.sync_gold(warehouse, [schema.ANOMALY_TREND, schema.STORE_PERFORMANCE])
+        assert warehouse.read(schema.ANOMALY_TREND).first().sales == total
+        assert warehouse.read(schema.STORE_PERFORMANCE).first().total_sales == total
+
+
+def test_exact_money_keeps_its_type_through_merges(spark, warehouse):
+    money = {"sales_amount": F.col("sales_amount").cast("decimal(12,2)")}
+    merge.start_silver(warehouse, silver_orders(spark, [order(1), order(2)]).withColumns(money))
+    merge.sync_gold(warehouse)
+    deliveries.merge_deliveries(warehouse, delivery(spark, 1, FIRST).withColumns(money))
+    merge.sync_gold(warehouse)
+    assert_gold_is_current(warehouse)
+
+
 def test_withdrawn_deliveries_leave_no_trace_even_after_a_stop(
     spark, warehouse, delivered, monkeypatch
 ):
@@ -294,8 +313,8 @@ def test_tier_history_takes_wild_amounts_back_out_and_reads_only_named_orders(sp
     tier_history.record_tiers(warehouse, silver_orders(spark, exported[1:]), first.union(second))
     wanted = [("S1", 0, 1, "High", math.nan), ("S1", 1, None, "Low", -math.inf)]
     assert_rows(warehouse.read(tier_history.TIER_HISTORY), wanted)
-    totals = warehouse.read(tier_history.STORE_TOTALS).select("orders", "amounts", "exact")
-    assert_rows(totals, [(3, 2, 20000)])
+    parts = "_rows", "_sales_amount_values", "_sales_amount_exact"
+    assert_rows(warehouse.read(tier_history.STORE_TOTALS).select(*parts), [(3, 2, 20000)])
 
 
 def test_stale_gold_is_reported(spark):

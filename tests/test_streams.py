@@ -1,6 +1,7 @@
 """Streams across restarts, stops between two writes, and late or repeated messages."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from storepulse import schema
 from storepulse.plans import gold
 from storepulse.plans.silver import clean
 from storepulse.sources.csv_export import HEADER
+from storepulse.sources.maintenance import compact
 from storepulse.sources.messages import stream_messages
 from storepulse.sources.warehouse import Table, Warehouse
 from storepulse.streaming import alerts, ingest, layers, monitors, runner
@@ -35,10 +37,10 @@ class Hub:
     def run_until_write_of(self, name, monkeypatch):
         stage = Table._stage
 
-        def stopping(table, *args):
-            if table.name == self.warehouse.table(name).name:
+        def stopping(table, *args, **options):
+            if table.name.partition("__")[0] == self.warehouse.table(name).name:
                 raise RuntimeError("stopped")
-            return stage(table, *args)
+            return stage(table, *args, **options)
 
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
             patched.setattr(Table, "_stage", stopping)
@@ -72,7 +74,7 @@ def test_a_repeated_batch_adds_nothing_and_bronze_can_be_cleaned(warehouse):
 
 def test_earlier_loads_are_folded_without_losing_or_doubling_a_message(warehouse, monkeypatch):
     monkeypatch.setattr(runner, "LOADS_PER_FOLD", 2)
-    hub, table = Hub(warehouse, ingest.ingest_messages), warehouse.table(ingest.HUB_MESSAGES)
+    hub, table = Hub(warehouse, ingest.route_messages), warehouse.table(ingest.HUB_ORDERS)
     for order_id in range(4):
         hub.send(at("10:00"), order(order_id)).run()
     first_fold = table.location(table.partitions()[0])
@@ -86,7 +88,7 @@ def test_earlier_loads_are_folded_without_losing_or_doubling_a_message(warehouse
     wanted = [(order_id,) for order_id in range(5)]
     assert_rows(table.read().select("order_id"), wanted)
     hub.run()
-    hub.forget_last_commit(ingest.HUB_MESSAGES, 4)
+    hub.forget_last_commit(ingest.DEAD_LETTERS, 4)
     hub.run()
     assert_rows(table.read().select("order_id"), wanted)
     assert len(table.partitions()) == len(table.read().inputFiles()) == 3
@@ -94,21 +96,51 @@ def test_earlier_loads_are_folded_without_losing_or_doubling_a_message(warehouse
 
 
 def test_a_lost_checkpoint_repeats_messages_rather_than_skipping_new_ones(warehouse):
-    hub = Hub(warehouse, ingest.ingest_messages)
+    hub = Hub(warehouse, ingest.route_messages)
     hub.send(at("10:00"), order(1)).run()
     (warehouse.root / "checkpoints").remove()
     hub.send(at("11:00"), order(2)).run()
-    assert_rows(warehouse.read(ingest.HUB_MESSAGES).select("order_id"), [(1,), (1,), (2,)])
+    assert_rows(warehouse.read(ingest.HUB_ORDERS).select("order_id"), [(1,), (1,), (2,)])
 
 
 def test_a_stream_refuses_to_resume_without_its_table(spark, warehouse):
-    hub = Hub(warehouse, ingest.ingest_messages)
+    hub = Hub(warehouse, ingest.route_messages)
     hub.send(at("10:00"), order(1)).run()
-    spark.sql(f"DROP TABLE {warehouse.table(ingest.HUB_MESSAGES).name}")
+    spark.sql(f"DROP TABLE {warehouse.table(ingest.DEAD_LETTERS).name}")
     with pytest.raises(StreamingQueryException, match="not in the catalog"):
         hub.send(at("11:00"), order(2)).run()
 
 
+def test_the_file_sink_leaves_the_catalog_alone_and_hides_unfinished_files(
+    spark, warehouse, monkeypatch
+):
+    hub, table = Hub(warehouse, ingest.ingest_messages), warehouse.table(ingest.HUB_MESSAGES)
+    hub.send(at("10:00"), order(0)).run()
+    # Stands for the file of a task whose batch never finished.
+    written = Path(table.read().inputFiles()[0].removeprefix("file:"))
+    written.with_name("part-orphan.parquet").write_bytes(written.read_bytes())
+    monkeypatch.setattr(Table, "_run", lambda _, statement: pytest.fail(statement))
+    for order_id in (1, 2):
+        hub.send(at("10:00"), order(order_id)).run()
+        assert_rows(spark.table(table.name).select("order_id"), zip(range(order_id + 1)))
+    with pytest.raises(ValueError, match="belong to its stream"):
+        compact(table)
+
+
+def test_the_file_sink_resumes_without_its_table_but_not_without_its_checkpoint(spark, warehouse):
+    hub, table = Hub(warehouse, ingest.ingest_messages), warehouse.table(ingest.HUB_MESSAGES)
+    hub.send(at("10:00"), order(1)).run()
+    spark.sql(f"DROP TABLE {table.name}")
+    hub.send(at("11:00"), order(2)).run()
+    (warehouse.root / "checkpoints").remove()
+    with pytest.raises(RuntimeError, match="checkpoint is gone"):
+        hub.send(at("12:00"), order(3)).run()
+    assert_rows(table.read().select("order_id"), [(1,), (2,)])
+    table.overwrite(table.read())
+    with pytest.raises(RuntimeError, match="did not write"):
+        hub.run()
+
+
 def test_each_csv_file_is_loaded_once(warehouse, tmp_path):
     for name in ("a b.csv", "c.csv", None):
         if name:
