@@ -13,6 +13,9 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantT
 from storepulse.functions.columns import ColumnOrName, as_column, quoted
 from storepulse.session import materialize
 
+# The 64-bit words of a sieve, and so the most rows that it broadcasts.
+SIEVE_WORDS = 2**20
+
 
 def ascending(*columns: ColumnOrName) -> list[Column]:
     """The library's standard sort order: ascending with nulls last."""
@@ -134,3 +137,17 @@ def matching(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
 def not_matching(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of `df` whose key does not occur in `other`."""
     return join_on_keys(df, other.select(*keys), keys, "left_anti")
+
+
+def sieved(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """All rows of `df` whose `key` occurs in `other`, and some more, without shuffling `df`.
+
+    Put before an exact join, it spares wide rows that shuffle. The sieve is a bitmap of bounded
+    size: with a million keys one in seventy other rows passes, and with a billion nearly all do.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(as_column(key)), 6), F.lit(SIEVE_WORDS))
+    bit = F.pmod(F.xxhash64(as_column(key)), F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    sieve = other.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.getbit("_bits", bit) > 0)
+    return df.join(F.broadcast(sieve), passes, "left_semi")

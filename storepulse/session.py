@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -22,9 +24,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # With this on, Spark 4.1 takes a union of bucketed scans to be bucketed, and groups it wrongly.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 CONCURRENT_ACTIONS = 8
 
+# The scratch folders made so far by the innermost running function that `stores_only_its_result`.
+_INTERMEDIATES: ContextVar[list[Folder] | None] = ContextVar("intermediates", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -66,11 +73,16 @@ def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSe
     return sibling
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
-    """Make a new folder that every executor can reach. It is removed when the application ends."""
+def scratch_folder(spark: SparkSession, lasting: bool = False) -> Folder:
+    """Make a new folder that every executor can reach. It is removed when the application ends.
+
+    Unless it is `lasting`, one made inside `stores_only_its_result` goes when that call returns.
+    """
     folder = Folder(spark, _shared_root(spark)) / f"storepulse-{uuid.uuid4().hex}"
     folder.create()
     folder.remove_on_exit()
+    if not lasting and (made := _INTERMEDIATES.get()) is not None:
+        made.append(folder)
     return folder
 
 
@@ -85,13 +97,13 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into shared storage and read it from there.
+def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `df` once into shared storage and read it from there, in its session or `spark`.
 
     Unlike a cache, the copy survives the loss of an executor, and its known size lets Spark
     decide whether a join against it can be a broadcast.
     """
-    return _copy_to(scratch_folder(df.sparkSession), df)
+    return _copy_to(scratch_folder(spark or df.sparkSession), df)
 
 
 @contextmanager
@@ -104,6 +116,23 @@ def staged(spark: SparkSession, df: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+def stores_only_its_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Materialize what a function returns, and then remove all other scratch that it made."""
+
+    @wraps(compute)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        made: list[Folder] = []
+        inside = copy_context()
+        inside.run(_INTERMEDIATES.set, made)
+        try:
+            return materialize(inside.run(compute, *args, **kwargs))
+        finally:
+            for folder in made:
+                folder.remove()
+
+    return run
+
+
 def _copy_to(folder: Folder, df: DataFrame) -> DataFrame:
     path = (folder / "rows").path
     df.write.parquet(path)

@@ -8,7 +8,9 @@ ranges in which the batch's keys lie, which lets the scan skip most of each sort
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType
 
-from storepulse.functions.columns import as_column
+from storepulse.functions.columns import as_column, quoted
 from storepulse.operators.relational import dedup_by_key, matching, not_matching
 from storepulse.session import materialize
+from storepulse.sources import ddl
 
 KEY_RANGES = 16
 
@@ -38,11 +41,37 @@ class Buckets:
         """One bucket for each of the session's shuffle partitions."""
         return cls(tuple(keys), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    def save(self, df: DataFrame, name: str, path: str, file_format: str) -> None:
-        """Write a new external table."""
-        dealt = df.repartition(self.count, *map(as_column, self.keys))
-        writer = dealt.write.bucketBy(self.count, *self.keys).sortBy(*self.keys)
-        writer.saveAsTable(name, file_format, path=path)
+    def clause(self) -> str:
+        """The buckets as part of a `CREATE TABLE` statement."""
+        keys = ", ".join(map(quoted, self.keys))
+        return f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.count} BUCKETS"
+
+    def deal(self, df: DataFrame) -> DataFrame:
+        """The rows in one partition per bucket."""
+        return df.repartition(self.count, *map(as_column, self.keys))
+
+    def write(self, df: DataFrame, path: str, source: str = "parquet", draft: str = "") -> None:
+        """Write a new folder. Spark does that only for a table, so one called `draft` is made."""
+        writer = self.deal(df).write.bucketBy(self.count, *self.keys).sortBy(*self.keys)
+        with _external_table(df.sparkSession, draft) as name:
+            writer.saveAsTable(name, source, path=path)
+
+    def read(self, spark: SparkSession, path: str, columns: str) -> DataFrame:
+        """Parquet files that `write` made, such that Spark knows their buckets."""
+        with _external_table(spark) as name:
+            source = f"USING parquet {self.clause()} LOCATION {ddl.text(path)}"
+            spark.sql(f"CREATE TABLE {name} ({columns}) {source}")
+            return spark.table(name)
+
+
+@contextmanager
+def _external_table(spark: SparkSession, name: str = "") -> Iterator[str]:
+    """A name that is dropped from the catalog after the block, which leaves the table's files."""
+    name = name or f"draft_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql.types import StructField
 
 from storepulse.functions.columns import quoted
-from storepulse.sources.buckets import Buckets
 
 # Keeps the library's table properties apart from those of Spark and of the table's users.
 _PREFIX = "storepulse."
@@ -30,11 +29,6 @@ def partitioned_by(*keys: str) -> str:
     return f"PARTITIONED BY ({', '.join(f'{key} string' for key in keys)})"
 
 
-def bucketed_by(buckets: Buckets | None) -> str:
-    keys = buckets and ", ".join(map(quoted, buckets.keys))
-    return f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {buckets.count} BUCKETS" if keys else ""
-
-
 def partition(values: Mapping[str, str]) -> str:
     return f"PARTITION ({', '.join(f'{key} = {text(value)}' for key, value in values.items())})"
 

@@ -362,9 +362,7 @@ class Table:
         staging = self.folder / f"{uuid.uuid4().hex}.{layout}"
         try:
             if buckets:
-                # Spark writes buckets only for a table. Dropping an external one leaves its files.
-                buckets.save(df, draft := self._draft(), staging.path, self.warehouse.table_format)
-                self._run(f"DROP TABLE {draft}")
+                buckets.write(df, staging.path, self.warehouse.table_format, self._draft())
             else:
                 df.write.partitionBy(*by).save(staging.path, self.warehouse.table_format)
         except Exception:
@@ -475,7 +473,7 @@ class Table:
         """Register written files under the table's name, in place of any earlier definition."""
         draft = self._draft()
         target = draft if loads or self.exists() else self.sql
-        layout = ddl.bucketed_by(buckets) if loads is None else ddl.partitioned_by(LOAD)
+        layout = buckets.clause() if buckets else "" if loads is None else ddl.partitioned_by(LOAD)
         self._create(target, schema.fields, location, layout, ddl.properties(properties or {}))
         if loads:
             specs = [({LOAD: load_id}, path) for load_id, path in loads.items()]

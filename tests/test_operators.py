@@ -134,3 +134,10 @@ def test_an_unordered_preview_returns_input_rows(spark):
     rows = events(7)
     shown = relational.limit_preview(frame(spark, rows), repeatable=False).collect()
     assert len(shown) == 5 and {tuple(row) for row in shown} <= set(rows)
+
+
+def test_a_sieve_passes_every_wanted_key_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("nullif(id, 0) AS id")
+    wanted = rows.where("id IS NULL OR id % 100 = 0")
+    passed = relational.sieved(rows, wanted, "id")
+    assert wanted.exceptAll(passed).isEmpty() and passed.count() < 2050
