@@ -2,5 +2,6 @@
 
 Unless they say otherwise, operators take a frame with an integer `doc_id` and a string `text`.
 They ignore other columns, whatever their names, and filters hand them back unchanged. A null text
-is an empty text. Ids may be null or repeat: every input row has a result of its own.
+is an empty text. Ids may be null or repeat: every input row has a result of its own, and an empty
+table gives no rows. A text is never cut short; it must fit a task's memory some times over.
 """

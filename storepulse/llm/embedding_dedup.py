@@ -23,7 +23,7 @@ from storepulse.llm.tiles import in_tiles
 from storepulse.llm.vectors import is_finite_vector, matrix_of, moments, usual_length
 from storepulse.llm.workers import prepare_workers
 from storepulse.operators.relational import join_summary
-from storepulse.session import materialize, staged
+from storepulse.session import staged, stores_only_its_result
 
 THRESHOLD = 0.98
 # Entries of all vectors in a block, 8 MB as doubles. A task holds two blocks at a time.
@@ -67,7 +67,7 @@ def similar_embeddings(
         staged(spark, numbered) as nodes,
         staged(spark, _links(nodes, axes, threshold, block_entries)) as links,
     ):
-        linked = materialize(_linked_vectors(nodes, links))
+        linked = _linked_vectors(nodes, links)
     component = F.coalesce("component_id", vec_id)
     return rows.select("row", "key").join(linked, "key", "left").select(
         "row",
@@ -215,6 +215,7 @@ def _unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
             leaders[:] = further
 
 
+@stores_only_its_result
 def _linked_vectors(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """`key`, `n_links` and `component_id` of the distinct vectors that have a link or a copy."""
     roots = connected_components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from storepulse.llm.documents import lower_ascii, text_of
 from storepulse.llm.tiles import in_tiles
-from storepulse.session import materialize, staged
+from storepulse.session import materialize, stores_only_its_result
 
 LETTERS = r"[A-Za-zÀ-ÿ]"
 MIN_LENGTH = 5
@@ -53,6 +52,7 @@ def count_words(
     return long_enough.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
 
 
+@stores_only_its_result
 def group_variants(
     counts: DataFrame, dominance: float = DOMINANCE, block_words: int = BLOCK_WORDS
 ) -> DataFrame:
@@ -66,29 +66,28 @@ def group_variants(
     """
     if dominance <= 1:
         raise ValueError("a form must be commoner than its word")
-    spark = counts.sparkSession
     named = counts.where(F.length("word") > 0).groupBy("word").agg(F.sum("n").alias("n"))
-    with staged(spark, named.where(F.col("n") > 0)) as words:
-        ends = (
-            F.struct(F.col(word).alias("word"), (-F.col(n)).alias("rank"), F.col(to).alias("near"))
-            for word, to, n in (("word", "other", "other_n"), ("other", "word", "n"))
-        )
-        neighbours = (
-            near_pairs(words, block_words)
-            .select(F.inline(F.array(*ends)))
-            .groupBy("word")
-            .agg(F.count("*").alias("n_near"), F.min(F.struct("rank", "near")).alias("best"))
-        )
-        form = F.when(-F.col("best.rank") >= dominance * F.col("n"), F.col("best"))
-        forms = words.join(neighbours, "word", "left").select(
-            "word",
-            form["near"].alias("form"),
-            F.coalesce(form["near"], "word").alias("root"),
-            "n",
-            F.coalesce("n_near", F.lit(0)).alias("n_near"),
-            (-form["rank"]).alias("form_n"),
-        )
-        return _with_roots(forms)
+    words = materialize(named.where(F.col("n") > 0))
+    ends = (
+        F.struct(F.col(word).alias("word"), (-F.col(n)).alias("rank"), F.col(to).alias("near"))
+        for word, to, n in (("word", "other", "other_n"), ("other", "word", "n"))
+    )
+    neighbours = (
+        near_pairs(words, block_words)
+        .select(F.inline(F.array(*ends)))
+        .groupBy("word")
+        .agg(F.count("*").alias("n_near"), F.min(F.struct("rank", "near")).alias("best"))
+    )
+    form = F.when(-F.col("best.rank") >= dominance * F.col("n"), F.col("best"))
+    forms = words.join(neighbours, "word", "left").select(
+        "word",
+        form["near"].alias("form"),
+        F.coalesce(form["near"], "word").alias("root"),
+        "n",
+        F.coalesce("n_near", F.lit(0)).alias("n_near"),
+        (-form["rank"]).alias("form_n"),
+    )
+    return _with_roots(forms)
 
 
 def near_pairs(words: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -161,12 +160,10 @@ def _single_edits(words: np.ndarray, others: np.ndarray) -> tuple[np.ndarray, np
 
 def _with_roots(forms: DataFrame) -> DataFrame:
     """Replace each root by its own root until none moves; a round halves the longest chain."""
-    spark = forms.sparkSession
-    with ExitStack() as scratch:
-        while True:
-            rows = scratch.enter_context(staged(spark, forms))
-            onward = rows.where("root != word").selectExpr("word AS root", "root AS further")
-            if rows.join(onward, "root", "left_semi").isEmpty():
-                return materialize(rows)
-            jumped = rows.join(onward, "root", "left")
-            forms = jumped.withColumn("root", F.coalesce("further", "root")).select(*rows.columns)
+    while True:
+        rows = materialize(forms)
+        onward = rows.where("root != word").selectExpr("word AS root", "root AS further")
+        if rows.join(onward, "root", "left_semi").isEmpty():
+            return rows
+        jumped = rows.join(onward, "root", "left")
+        forms = jumped.withColumn("root", F.coalesce("further", "root")).select(*rows.columns)

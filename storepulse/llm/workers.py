@@ -32,7 +32,8 @@ def prepare_workers(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as bundle:
         for module in _PACKAGE.rglob("*.py"):
             bundle.write(module, module.relative_to(_PACKAGE.parent))
-    context.addPyFile(scratch_folder(spark).add_file(f"{_PACKAGE.name}.zip", archive.getvalue()))
+    folder = scratch_folder(spark, lasting=True)
+    context.addPyFile(folder.add_file(f"{_PACKAGE.name}.zip", archive.getvalue()))
     _supplied_applications.add(context.applicationId)
 
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from storepulse.session import small_frame
 
+Rows = Sequence[Sequence]
+
 # Names that the operators use for columns of their own.
 CLASHING = (
     "row row_key text_hash digest hash lines dropped score raw features node size shard segment "
@@ -67,8 +69,8 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     return frame.withColumns({name: F.lit("extra") for name in CLASHING})
 
 
-def write_corpus(folder: Path, docs: Sequence[Sequence], items: Sequence[Sequence] = ()) -> str:
-    def write(name: str, rows: Sequence[Sequence], **types: pa.DataType) -> None:
+def write_corpus(folder: Path, docs: Rows, items: Rows = (), labels: Rows = ()) -> str:
+    def write(name: str, rows: Rows, **types: pa.DataType) -> None:
         records = [dict(zip(types, row)) for row in rows]
         pq.write_table(pa.Table.from_pylist(records, pa.schema(types)), folder / f"{name}.parquet")
 
@@ -76,7 +78,7 @@ def write_corpus(folder: Path, docs: Sequence[Sequence], items: Sequence[Sequenc
     described = [(*row, None, len(row[1] or ""), "extra") for row in docs]
     write("documents", described, doc_id=number, text=text, source=text, n_chars=number, row=text)
     write("benchmark", items, item_id=number, text=text)
-    write("labels", [], doc_id=number, toxic=pa.int32())
+    write("labels", labels, doc_id=number, toxic=pa.int32())
     write("pages", [(*row, None) for row in docs], page_id=number, html=text, url=text)
     return str(folder)
 

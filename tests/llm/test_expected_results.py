@@ -1,21 +1,74 @@
-"""The jobs that SQL can state, against that SQL on another engine."""
+"""The jobs that SQL can state, against that SQL on another engine and against plain Python."""
+
+import hashlib
+from collections import defaultdict
 
 import pytest
 
 from storepulse.llm import expected, jobs
-from tests.llm.support import run_sql
+from tests.llm.support import lower_ascii, read_rows, run_sql, words_of
 from tests.support import assert_rows
 
+
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def largest(ids):
+    return max(set(ids) - {None}, default=None)
+
+
+def plain_exact_copies(docs, _):
+    copies = defaultdict(list)
+    for doc_id, text in docs:
+        copies[lower_ascii(text)].append(doc_id)
+    for text, ids in copies.items():
+        yield from ((own, largest(ids), len(ids), own == largest(ids), sha256(text)) for own in ids)
+
+
+def plain_repeated_lines(docs, _):
+    def holders_of(line):
+        key = lower_ascii(line.strip(" \t\n\x0b\x0c\r"))
+        return holders[key] if len(key) >= 20 else set()
+
+    holders, split = defaultdict(set), [(own, (text or "").split("\n")) for own, text in docs]
+    for own, lines in split:
+        for line in lines:
+            holders_of(line).add(own)
+    for own, lines in split:
+        kept = [line for line in lines if len(ids := holders_of(line)) < 3 or own == largest(ids)]
+        yield own, len(lines), len(lines) - len(kept), sha256("\n".join(kept))
+
+
+def plain_benchmark_overlap(docs, items):
+    windows = defaultdict(set)
+    for item_id, text in items:
+        words = words_of(text)
+        for start in range(max(len(words) - 9, 1) if words else 0):
+            windows[tuple(words[start : start + 10])].add("" if item_id is None else str(item_id))
+    widths = set(map(len, windows))
+    for doc_id, text in docs:
+        words, hit, found = words_of(text), set(), set()
+        for width in widths:
+            for start in range(len(words) - width + 1):
+                if owners := windows.get(tuple(words[start : start + width])):
+                    hit, found = hit | {*range(start, start + width)}, found | owners
+        yield doc_id, len(words), len(hit), len(found), sha256(",".join(sorted(found))), bool(hit)
+
+
 STATED = {
-    jobs.benchmark_overlap: expected.BENCHMARK_OVERLAP,
-    jobs.repeated_lines: expected.REPEATED_LINES,
-    jobs.exact_copies: expected.EXACT_COPIES,
+    jobs.benchmark_overlap: (expected.BENCHMARK_OVERLAP, plain_benchmark_overlap),
+    jobs.repeated_lines: (expected.REPEATED_LINES, plain_repeated_lines),
+    jobs.exact_copies: (expected.EXACT_COPIES, plain_exact_copies),
 }
 
 
 @pytest.mark.parametrize("job", STATED)
-def test_job_returns_what_its_sql_states(spark, corpus, job):
-    columns, rows = run_sql(corpus, STATED[job])
+def test_job_returns_what_its_sql_and_plain_python_state(spark, corpus, job):
+    sql, plain = STATED[job]
+    columns, rows = run_sql(corpus, sql)
     result = job(spark, corpus)
     assert result.columns == columns
-    assert_rows(result, rows)
+    assert_rows(found := result.collect(), rows)
+    docs = read_rows(corpus, "documents", "doc_id", "text")
+    assert_rows(found, plain(docs, read_rows(corpus, "benchmark", "item_id", "text")))
