@@ -22,7 +22,8 @@ def benchmark_hits(
     many other words may interrupt an occurrence, and they count as hit too.
 
     Null texts have no words, so they neither hit nor are hit. Item ids are compared as strings;
-    rows that share one are one item, and a null id is the empty string.
+    rows that share one are one item, and a null id is the empty string. Repeated documents each get
+    their row, and an empty table gives none.
     """
     index = InvertedIndex.build(docs, (scratch_folder(docs.sparkSession) / "postings").path)
     return hits_in_index(index, benchmark, window, slop)

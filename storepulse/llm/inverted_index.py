@@ -5,9 +5,10 @@ the most common word are never one large list. In a segment the documents' words
 through, and each term has one row with the gaps between its positions. The row of the empty term
 lists the segment's documents.
 
-A search reads only the postings of the queries' terms. In each segment it starts every phrase
-from its rarest term, and intersects that list with the other terms' lists, shifted by their
-offsets in the phrase, in order of rising frequency.
+A search scans the index once and shuffles nothing: a segment is searched by the task that reads its
+file, which passes on little more than the postings of the queries' terms. Every phrase starts from
+its rarest term, whose list is intersected with the other terms' lists, shifted by their offsets in
+the phrase, in order of rising frequency.
 """
 
 from __future__ import annotations
@@ -15,20 +16,25 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, partial
+from itertools import groupby, pairwise
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm.arrays import lists, offsets_of, owners, ranges, row_spans, values_of
 from storepulse.llm.documents import row_key, text_of
+from storepulse.llm.files import open_mapped
 from storepulse.llm.words import split_words
-from storepulse.llm.workers import Batches, Columns, arrow_schema, map_partitions, prepare_workers
-from storepulse.session import materialize
+from storepulse.llm.workers import Batches, Columns, map_batches, map_partitions
+from storepulse.operators.relational import sieved
+from storepulse.session import materialize, sibling_session, staged
 
 QUERY_BLOCK_BYTES = 4 * 1024 * 1024
 CANDIDATES_AT_ONCE = 1_000_000
@@ -38,11 +44,16 @@ INDEX_SCHEMA = (
 )
 MATCH_SCHEMA = "segment long, slot int, query_id string, start long, end long"
 _TERM = 1 << 32
+# A task reads one whole file, so that it has all rows of that file's segments.
+_WHOLE_FILES = dict.fromkeys(
+    ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], "1t"
+)
 
 
 @dataclass(frozen=True)
 class InvertedIndex:
     rows: DataFrame
+    path: str
 
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> InvertedIndex:
@@ -54,7 +65,7 @@ class InvertedIndex:
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> InvertedIndex:
-        return cls(spark.read.schema(INDEX_SCHEMA).parquet(path))
+        return cls(spark.read.schema(INDEX_SCHEMA).parquet(path), path)
 
     def documents(self) -> DataFrame:
         """`row_key` and `n_words` of each indexed row, which `segment` and `slot` identify."""
@@ -77,33 +88,21 @@ class InvertedIndex:
         Overlapping matches of one query are merged. A query without words matches nothing, and a
         null id is the empty string.
 
-        The queries reach the executors in blocks of about `block_bytes`, one after another.
+        The tasks read the queries from shared storage, in blocks of about `block_bytes`.
         """
+        spark = self.rows.sparkSession
         query_id = F.coalesce(F.col("query_id").cast("string"), F.lit("")).alias("query_id")
         queries = queries.select(query_id, text_of().alias("text")).distinct()
         total = queries.agg(F.sum(F.octet_length("text") + F.octet_length("query_id") + 8)).first()
-        blocks = max(math.ceil((total[0] or 0) / block_bytes), 1)
-        block_no = F.pmod(F.xxhash64("query_id", "text"), F.lit(blocks))
-        in_turn = (queries.where(block_no == number).toArrow() for number in range(blocks))
-        found = [materialize(self._search_block(block, window, slop)) for block in in_turn]
-        return reduce(DataFrame.union, found)
-
-    def _search_block(self, queries: pa.Table, window: int | None, slop: int) -> DataFrame:
-        spark = self.rows.sparkSession
-        prepare_workers(spark)
-        phrases = Phrases.of(queries, window)
-        shared = spark.sparkContext.broadcast(phrases)
-        schema = arrow_schema(MATCH_SCHEMA)
-
-        def search_segment(rows: pa.Table) -> pa.Table:
-            return pa.table(_search_segment(rows, shared.value, slop), schema)
-
-        terms = pa.table({"term": pa.concat_arrays([pa.array([""]), phrases.vocabulary])})
-        wanted = F.broadcast(spark.createDataFrame(terms, "term string"))
-        postings = self.rows.join(wanted, "term", "left_semi").select(
-            "segment", "term", "gaps", F.col("documents.n_words").alias("lengths")
-        )
-        return postings.groupBy("segment").applyInArrow(search_segment, MATCH_SCHEMA)
+        n_blocks = max(math.ceil((total[0] or 0) / block_bytes), 1)
+        with staged(spark, queries.repartition(n_blocks)) as blocks:
+            stored = self.open(sibling_session(spark, _WHOLE_FILES), self.path).rows
+            postings = sieved(stored, map_batches(blocks, _terms, "term string"), "term").select(
+                "segment", "term", "gaps", F.col("documents.n_words").alias("lengths")
+            )
+            files = [unquote(file) for file in blocks.inputFiles()]
+            search = partial(_search, block_files=files, window=window, slop=slop)
+            return materialize(map_partitions(postings, search, MATCH_SCHEMA), spark)
 
 
 @dataclass(frozen=True)
@@ -148,6 +147,31 @@ def _segments(batches: Batches) -> Iterator[Columns]:
         }
 
 
+def _terms(queries: pa.RecordBatch) -> Columns:
+    """The queries' words, and the empty term."""
+    words = split_words(queries["text"]).vocabulary.cast(pa.string())
+    return {"term": pa.concat_arrays([pa.array([""]), words])}
+
+
+def _search(
+    postings: Batches, block_files: list[str], window: int | None, slop: int
+) -> Iterator[Columns]:
+    @lru_cache(maxsize=2)
+    def phrases_in(file: str) -> Phrases:
+        with open_mapped(file) as stored:
+            return Phrases.of(pq.ParquetFile(stored).read(use_threads=False), window)
+
+    def pieces(batch: pa.RecordBatch) -> Batches:
+        cuts = np.flatnonzero(np.diff(batch["segment"].to_numpy(), prepend=-1, append=-1))
+        return (batch[start:end] for start, end in pairwise(cuts))
+
+    in_order = (piece for batch in postings for piece in pieces(batch))
+    for _, parts in groupby(in_order, lambda piece: piece["segment"][0]):
+        segment = pa.Table.from_batches(parts).combine_chunks()
+        for file in block_files:
+            yield _search_segment(segment, phrases_in(file), slop)
+
+
 def _search_segment(rows: pa.Table, phrases: Phrases, slop: int) -> Columns:
     document_starts = offsets_of(values_of(rows["lengths"].combine_chunks())[0])
     held = pc.index_in(phrases.vocabulary, value_set=rows["term"].combine_chunks())
