@@ -3,7 +3,7 @@
 What is known about lines lives in levelled, sorted runs of line hashes. Each batch of documents
 is merge-anti-joined with the runs and adds what they do not already settle as a new run. When a
 level is full its runs are merged into one run of the next, so a hash is rewritten only once per
-level and a batch meets only a few runs.
+level and a batch meets only a few runs. All runs are bucketed alike, so no join shuffles one.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from storepulse.folders import Folder
 from storepulse.llm.documents import keyed_rows, lower_ascii, row_key, text_of
 from storepulse.session import materialize, scratch_folder
+from storepulse.sources.buckets import Buckets
 
 MIN_LENGTH = 20
 MIN_DOCUMENTS = 3
@@ -46,6 +47,8 @@ class LineRuns:
     runs_per_level: int = RUNS_PER_LEVEL
     runs: tuple[Run, ...] = ()
     version: int = 0
+    # By default, the session's shuffle partitions when the first batch is added.
+    bucket_count: int | None = None
 
     def __post_init__(self) -> None:
         if self.runs_per_level < 2:
@@ -57,14 +60,21 @@ class LineRuns:
             F.count_distinct(F.struct("row_key.doc_id")).alias("documents"),
             F.max("row_key.doc_id").alias("owner"),
         )
+        entries = self.buckets.deal(entries)
         for run in self.runs:
-            entries = self._unsettled(entries, run)
+            entries = self.unsettled(entries, run)
         runs = [*self.runs, self._write(entries, 0)]
         level = 0
         while len(full := [run for run in runs if run.level == level]) >= self.runs_per_level:
             level += 1
             runs[-len(full) :] = [self._write(self._merged(full), level)]
-        return replace(self, runs=tuple(runs), version=self.version + 1)
+        count = self.buckets.count
+        return replace(self, runs=tuple(runs), version=self.version + 1, bucket_count=count)
+
+    @property
+    def buckets(self) -> Buckets:
+        usual = Buckets.sized_for(self.folder.spark, ["hash"])
+        return replace(usual, count=self.bucket_count or usual.count)
 
     def repeated(self) -> DataFrame:
         """`hash` and `owner` of the lines that enough documents hold."""
@@ -78,6 +88,7 @@ class LineRuns:
             F.lit(self.version).alias("version"),
             F.lit(self.min_documents).alias("min_documents"),
             F.lit(self.runs_per_level).alias("runs_per_level"),
+            F.lit(self.buckets.count).alias("bucket_count"),
             F.array(*runs).cast("array<struct<level int, path string>>").alias("runs"),
         )
         listing.write.mode("append").parquet((self.folder / "versions").path)
@@ -88,26 +99,26 @@ class LineRuns:
         folder = Folder(spark, path)
         last = spark.read.parquet((folder / "versions").path).orderBy(F.desc("version")).first()
         runs = tuple(Run(*run) for run in last.runs)
-        return cls(folder, last.min_documents, last.runs_per_level, runs, last.version)
+        return cls(folder, **(last.asDict() | {"runs": runs}))
 
-    def _unsettled(self, entries: DataFrame, run: Run) -> DataFrame:
+    def unsettled(self, entries: DataFrame, run: Run) -> DataFrame:
         """Drop the entries that can change neither the verdict on their line nor its owner."""
-        settled = self._read([run]).where(F.col("documents") >= self.min_documents)
+        stored = self.buckets.read(self.folder.spark, run.path, RUN_SCHEMA)
+        settled = stored.where(F.col("documents") >= self.min_documents)
         known = settled.select(F.col("hash").alias("known"), F.col("owner").alias("known_owner"))
         outranked = F.col("owner").isNull() | (F.col("owner") <= F.col("known_owner"))
         same_line = F.col("hash") == F.col("known")
         return entries.join(known.hint("merge"), same_line & outranked, "left_anti")
 
     def _merged(self, runs: Sequence[Run]) -> DataFrame:
+        """Read as plain files, since Spark 4.1 can group a union of bucketed scans wrongly."""
+        stored = self.folder.spark.read.schema(RUN_SCHEMA).parquet(*(run.path for run in runs))
         totals = F.sum("documents").alias("documents"), F.max("owner").alias("owner")
-        return self._read(runs).groupBy("hash").agg(*totals)
-
-    def _read(self, runs: Sequence[Run]) -> DataFrame:
-        return self.folder.spark.read.schema(RUN_SCHEMA).parquet(*(run.path for run in runs))
+        return stored.groupBy("hash").agg(*totals)
 
     def _write(self, entries: DataFrame, level: int) -> Run:
         run = Run(level, (self.folder / f"level-{level}-{uuid.uuid4().hex[:16]}").path)
-        entries.sortWithinPartitions("hash").write.parquet(run.path)
+        self.buckets.write(entries, run.path)
         return run
 
 
@@ -137,7 +148,8 @@ def drop_repeated_lines(
     without white space at its ends and with A-Z lower-cased. A key of at least `min_length` code
     points that at least `min_documents` documents hold stays only in the one with the largest id,
     as often as it occurs there. Rows that share an id count as one document, as do all rows
-    without an id, which rank lowest. Every row is returned, even if none of its lines is left.
+    without an id, which rank lowest. Every row is returned, even if none of its lines is left, and
+    an empty table gives none.
 
     The documents enter the runs in `batches` ranges of ids, largest first, so that most repeated
     lines are settled early. The result does not depend on the number of batches.

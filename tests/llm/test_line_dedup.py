@@ -1,7 +1,7 @@
 from storepulse.folders import Folder
 from storepulse.llm.line_dedup import LineRuns, apply_runs, drop_repeated_lines, hashed_lines
 from tests.llm.support import BOILERPLATE, documents, prose
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, plan_of, shuffled_scans
 
 
 def kept_texts(cleaned):
@@ -56,3 +56,11 @@ def test_a_batch_adds_nothing_for_lines_that_the_runs_have_settled(spark, tmp_pa
     runs = runs.add(hashed_lines(documents(spark, [(n, BOILERPLATE) for n in (7, 8, 9)])))
     runs = runs.add(hashed_lines(documents(spark, [(1, BOILERPLATE), (2, prose(1, 10))])))
     assert [row.owner for row in spark.read.parquet(runs.runs[-1].path).collect()] == [2]
+
+
+def test_stored_runs_are_joined_without_a_shuffle(spark, tmp_path):
+    lines = hashed_lines(documents(spark, [(n, BOILERPLATE) for n in (7, 8, 9)]))
+    runs = LineRuns(Folder(spark, str(tmp_path)), bucket_count=3).add(lines)
+    entries = runs.buckets.deal(lines.selectExpr("hash", "row_key.doc_id AS owner"))
+    joined = runs.unsettled(entries, runs.runs[0])
+    assert "SortMergeJoin" in plan_of(joined) and not shuffled_scans(joined)
