@@ -2,22 +2,25 @@
 
 1. Texts with the same set of shingles become one node, so copies cost nothing further.
 2. The chosen-path search proposes overlapping groups of nodes (`chosen_path`).
-3. Each node moves into one large group nearby, its home, and large homes are cut into blocks.
-   Two blocks whose homes met in some group form a tile. Tiles are bounded, and no pair of nodes
-   lies in two of them, however often the runs found it.
-4. A tile computes exact similarities, but gives out only one row per node: its number of links
+3. Each node moves into one large group nearby, its home. A large home gets a pivot, and the nodes
+   within half the allowed distance of it are its core. By the triangle inequality all of those are
+   linked with each other, so they are counted rather than compared.
+4. Cores and the rest of each home are cut into blocks. Two blocks that met in some group form a
+   tile, unless they are of one core. Tiles are bounded, and no pair of nodes lies in two of them.
+5. A tile computes exact similarities, but gives out only one row per node: its number of links
    and one node that it is connected with. Pairs never leave the task.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.llm.chosen_path import SMALL_BUCKET, candidate_groups, linked_roots
@@ -25,21 +28,24 @@ from storepulse.llm.components import connected_components
 from storepulse.llm.documents import keyed_rows, row_key, text_of
 from storepulse.llm.shingles import overlaps, shingle_sets, signature
 from storepulse.llm.workers import Columns, arrow_schema, map_batches
-from storepulse.operators.relational import join_summary
-from storepulse.session import materialize
+from storepulse.operators.relational import join_summary, sieved
+from storepulse.session import materialize, stores_only_its_result
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 RECALL = 0.99
 BLOCK_BYTES = 4 * 1024 * 1024
 BLOCK_NODES = 1024
+# A pivot holds the shingles that most of this many nodes have. It decides no link, only the cost.
+PIVOT_NODES = 9
 SKETCH_SCHEMA = (
-    "row_key struct<doc_id long, text_hash long>, text_key binary, text_bytes long, "
-    "set_key binary, signature binary"
+    "row_key struct<doc_id long, text_hash long>, text_bytes long, set_key binary, signature binary"
 )
+CORE_SCHEMA = "home long, node long, copies long"
 TILE_SCHEMA = "node long, links long, neighbour long"
 
 
+@stores_only_its_result
 def similar_documents(
     docs: DataFrame,
     threshold: float = THRESHOLD,
@@ -60,13 +66,12 @@ def similar_documents(
     words is linked only to identical texts. An empty table gives no rows.
     """
     keyed = docs.select(row_key().alias("row_key"), text_of().alias("text"))
-    keyed = keyed.withColumn("text_key", _text_key())
     rows = materialize(map_batches(keyed, partial(_sketch, width=width), SKETCH_SCHEMA))
     rank = F.struct(F.isnull("row_key.doc_id").alias("unnamed"), "row_key")
     nodes = materialize(
         rows.groupBy("set_key")
         .agg(
-            F.min(F.struct("text_bytes", "text_key", "signature")).alias("shortest"),
+            F.min(F.struct("text_bytes", "row_key", "signature")).alias("shortest"),
             F.count("*").alias("copies"),
             F.min(rank).alias("first"),
         )
@@ -74,13 +79,19 @@ def similar_documents(
         .drop("shortest")
     )
     groups = candidate_groups(nodes, threshold, recall, small_bucket)
-    tiles = _tiles(groups, nodes, keyed.select("text_key", "text"), block_nodes)
+    facts = nodes.select("node", "row_key", "text_bytes", "copies")
+    housed = materialize(_homes(groups).join(facts, "node"))
+    texts = sieved(keyed, housed, "row_key").dropDuplicates(["row_key"])
+    housed = materialize(housed.join(texts, "row_key"))
+    core = materialize(_cores(_in_blocks(housed, ["home"], block_nodes), threshold, width))
+    tiles = _tiles(housed, core, block_nodes)
     schema = arrow_schema(TILE_SCHEMA)
 
     def verify(tile: pa.Table) -> pa.Table:
         return pa.table(_verify(tile.sort_by("node"), threshold, width), schema)
 
-    linked = materialize(tiles.groupBy("left", "right").applyInArrow(verify, TILE_SCHEMA))
+    compared = tiles.groupBy("left", "right").applyInArrow(verify, TILE_SCHEMA)
+    linked = materialize(compared.union(_core_links(core)))
     return rows.join(_classes(nodes, linked), "set_key").select(
         "row_key",
         F.col("first.row_key.doc_id").alias("class_id"),
@@ -99,15 +110,10 @@ def keep_one_per_class(docs: DataFrame, **settings) -> DataFrame:
     return once.join(chosen, "row_key", "left_semi").select("row.*")
 
 
-def _text_key() -> Column:
-    return F.unhex(F.left(F.sha2("text", 256), F.lit(32)))
-
-
 def _sketch(batch: pa.RecordBatch, width: int) -> Columns:
     sets = shingle_sets(batch["text"], width)
     return {
         "row_key": batch["row_key"],
-        "text_key": batch["text_key"],
         "text_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
         "set_key": [xxhash.xxh3_128_digest(members) for members in sets],
         "signature": [signature(members) for members in sets],
@@ -130,26 +136,66 @@ def _homes(groups: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(groups: DataFrame, nodes: DataFrame, texts: DataFrame, block_nodes: int) -> DataFrame:
-    """Each tile's nodes with their texts. A tile is named by its `left` and `right` block."""
-    facts = nodes.select("node", "text_key", "text_bytes", "copies")
-    housed = materialize(_homes(groups).join(facts, "node"))
+def _in_blocks(housed: DataFrame, keys: list[str], block_nodes: int) -> DataFrame:
+    """Add how many `blocks` the nodes with the same `keys` fill, and the `number` of each one's."""
     share = F.greatest(F.col("text_bytes") / BLOCK_BYTES, F.lit(1 / block_nodes))
-    blocks = housed.groupBy("home").agg(F.ceil(F.sum(share)).alias("blocks"))
-    block = F.struct("home", F.pmod(F.xxhash64("node"), "blocks").alias("number"))
-    housed = join_summary(housed, blocks, ["home"]).withColumn("block", block)
+    blocks = housed.groupBy(*keys).agg(F.ceil(F.sum(share)).alias("blocks"))
+    number = F.pmod(F.xxhash64("node"), "blocks")
+    return join_summary(housed, blocks, keys).withColumn("number", number)
+
+
+def _cores(blocked: DataFrame, threshold: float, width: int) -> DataFrame:
+    """`home`, `node` and `copies` of the nodes in the core of each home of several blocks."""
 
-    met = housed.select(F.explode("groups").alias("group"), "block").distinct()
+    def near_pivot(block: pa.Table) -> pa.Table:
+        sets, votes = shingle_sets(block["text"].combine_chunks(), width), block["votes"].to_numpy()
+        shingles, counts = np.unique(np.concatenate([*compress(sets, votes)]), return_counts=True)
+        pivot = shingles[2 * counts > votes.sum()]
+        shared = np.array([len(np.intersect1d(own, pivot, assume_unique=True)) for own in sets])
+        similarity = shared / (np.array([len(own) for own in sets]) + len(pivot) - shared)
+        is_core = ~votes & (similarity > (1 + threshold) / 2 + 1e-12)
+        return block.select(["home", "node", "copies"]).filter(is_core)
+
+    large = blocked.where(F.col("blocks") > 1).withColumn("votes", F.lit(False))
+    draw = F.row_number().over(Window.partitionBy("home").orderBy(F.xxhash64("node"), "node"))
+    voters = large.withColumn("draw", draw).where(F.col("draw") <= PIVOT_NODES).drop("draw")
+    everywhere = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    voters = voters.withColumn("votes", F.lit(True)).withColumn("number", everywhere)
+    rows = large.union(voters).select("home", "number", "node", "copies", "text", "votes")
+    return rows.groupBy("home", "number").applyInArrow(near_pivot, CORE_SCHEMA)
+
+
+def _core_links(core: DataFrame) -> DataFrame:
+    """What a tile that held a whole core would give out."""
+    whole = core.groupBy("home").agg(F.sum("copies").alias("rows"), F.min("node").alias("first"))
+    return join_summary(core, whole, ["home"]).selectExpr("node", "rows - copies", "first")
+
+
+def _tiles(housed: DataFrame, core: DataFrame, block_nodes: int) -> DataFrame:
+    """Each tile's nodes with their texts. A tile is named by its `left` and `right` block."""
+    marked = housed.drop("text").join(core.selectExpr("node", "true AS is_core"), "node", "left")
+    winged = marked.withColumn("wing", F.struct("home", F.isnotnull("is_core").alias("is_core")))
+    blocked = _in_blocks(materialize(winged), ["wing"], block_nodes)
+    blocked = blocked.withColumn("block", F.struct("wing", "number"))
+
+    memberships = blocked.select(F.explode("groups").alias("group"), "wing", "block")
+    met = materialize(memberships.distinct())
+    left = met.withColumnsRenamed({"wing": "left_wing", "block": "left"})
+    right = met.withColumnsRenamed({"wing": "right_wing", "block": "right"})
     pairs = (
-        met.withColumnRenamed("block", "left")
-        .join(met.withColumnRenamed("block", "right"), "group")
+        left.drop("left")
+        .distinct()
+        .join(right.drop("right").distinct(), "group")
+        .where("left_wing < right_wing OR left_wing = right_wing AND NOT left_wing.is_core")
+        .join(left, ["group", "left_wing"])
+        .join(right, ["group", "right_wing"])
         .where(F.col("left") <= F.col("right"))
         .select("left", "right")
         .distinct()
     )
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    with_texts = housed.join(texts.dropDuplicates(["text_key"]), "text_key")
-    return sides.join(with_texts, "block").select(
+    seats = sides.join(blocked.select("block", "node"), "block")
+    return seats.join(housed, "node").select(
         "left",
         "right",
         "node",

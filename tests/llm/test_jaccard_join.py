@@ -3,7 +3,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from storepulse.llm import chosen_path, jobs
+from storepulse.llm import chosen_path, jaccard_join, jobs
 from storepulse.llm.components import connected_components
 from storepulse.llm.jaccard_join import keep_one_per_class, similar_documents
 from storepulse.session import small_frame
@@ -69,6 +69,22 @@ def test_large_groups_are_tiled_without_losing_or_doubling_a_link(spark):
     assert_rows(found, brute_force(rows))
 
 
+def test_close_copies_of_one_text_fill_tiles_in_proportion_to_their_number(spark, monkeypatch):
+    tiles, seats = jaccard_join._tiles, []
+
+    def counting(*args):
+        seats.append((found := tiles(*args)).count())
+        return found
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counting)
+    for copies in (100, 400):
+        edits = [3, 4, 5, 6] + [1, 2] * (copies // 2)
+        rows = [(seed, edited(prose(1, 200), seed, count)) for seed, count in enumerate(edits)]
+        found = classes_of(documents(spark, rows), recall=0.9999, block_nodes=16)
+        assert_rows(found, brute_force(rows))
+    assert seats[1] <= 5 * seats[0] and seats[1] < 2 * len(rows)
+
+
 def test_pairs_right_at_the_threshold_are_found_and_those_just_below_are_not(spark):
     rows = []
     for pair in range(200):
