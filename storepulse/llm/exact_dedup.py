@@ -13,15 +13,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm.arrays import bytes_of, lists
-from storepulse.llm.documents import texts
+from storepulse.llm.documents import lower_ascii, texts
 from storepulse.llm.perfect_hash import PerfectHash
 from storepulse.llm.workers import arrow_schema, prepare_workers
-from storepulse.operators.relational import join_summary
+from storepulse.operators.relational import join_summary, matching, sieved
 from storepulse.session import materialize, scratch_folder
 
 DIGESTS_PER_SHARD = 250_000
@@ -105,9 +104,7 @@ class DigestIndex:
 
 def digested(docs: DataFrame) -> DataFrame:
     """`doc_id`, the `text` with A-Z lower-cased, and the SHA-256 `digest` of that."""
-    prepare_workers(docs.sparkSession)
-    lower = F.arrow_udf(_lower_ascii, "string")
-    lowered = texts(docs).withColumn("text", lower("text"))
+    lowered = texts(docs).withColumn("text", lower_ascii(F.col("text")))
     return lowered.withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
@@ -118,21 +115,35 @@ def match_history(docs: DataFrame, history: DataFrame, index: DigestIndex) -> Da
     own id; a row with the winner's id and digest is the winner. The other rows are grouped by
     digest and get the largest id of their group. A group's size counts the rows of `docs` only.
     """
-    keys = materialize(docs.select("doc_id", "digest"))
-    members = materialize(index.lookup(keys))
-    is_winner = F.col("doc_id").eqNullSafe(F.col("winner"))
-    # Only the winners that some other row claims to repeat have their texts fetched.
-    claimed = keys.join(members, "digest").where(~is_winner).select("digest", "winner").distinct()
-    stored = history.select("digest", F.struct("doc_id").alias("locator"), "text")
-    located = claimed.select("digest", F.struct(F.col("winner").alias("doc_id")).alias("locator"))
-    fetched = stored.join(located, ["digest", "locator"]).groupBy("digest")
-    slots = members.join(fetched.agg(F.min("text").alias("winner_text")), "digest", "left")
-    is_repeat = F.col("is_member") & (is_winner | (F.col("text") == F.col("winner_text")))
-    checked = materialize(
-        join_summary(docs, slots.withColumn("is_member", F.lit(True)), ["digest"], "left").select(
-            "doc_id", "digest", F.coalesce(is_repeat, F.lit(False)).alias("in_history"), "winner"
-        )
-    )
+    return _matched(_stored_keys(docs), docs, history, index)
+
+
+def _stored_keys(docs: DataFrame) -> DataFrame:
+    """`variant` tells different texts apart even if their digests should be equal."""
+    return materialize(docs.select("doc_id", "digest", F.xxhash64("text").alias("variant")))
+
+
+def _refuted(claims: DataFrame, docs: DataFrame, history: DataFrame) -> DataFrame:
+    """`digest` and `variant` of the claimed repeats whose bytes differ from their winner's.
+
+    Of all texts, only the distinct ones among those repeats and their winners are shuffled.
+    """
+    located = claims.select("digest", F.col("winner").alias("doc_id")).distinct()
+    winners = matching(sieved(history, located, "doc_id").distinct(), located, ["digest", "doc_id"])
+    repeats = sieved(docs, claims, "doc_id").select("digest", "text").distinct()
+    differing = repeats.join(winners, ["digest", "text"], "left_anti")
+    return differing.select("digest", F.xxhash64("text").alias("variant")).distinct()
+
+
+def _matched(keys: DataFrame, docs: DataFrame, history: DataFrame, index: DigestIndex) -> DataFrame:
+    members = materialize(index.lookup(keys)).withColumn("is_member", F.lit(True))
+    found = materialize(keys.join(members, "digest", "left"))
+    is_member, is_winner = F.isnotnull("is_member"), F.col("doc_id").eqNullSafe(F.col("winner"))
+    refuted = _refuted(found.where(is_member & ~is_winner), docs, history)
+    refuted = refuted.withColumn("differs", F.lit(True))
+    in_history = (is_member & (is_winner | F.isnull("differs"))).alias("in_history")
+    checked = join_summary(found, refuted, ["digest", "variant"], "left")
+    checked = checked.select("doc_id", "digest", in_history, "winner")
     candidate = F.when(F.col("in_history"), F.col("winner")).otherwise(F.col("doc_id"))
     groups = checked.groupBy("digest", "in_history").agg(
         F.max(candidate).alias("keep_id"), F.count("*").alias("group_size")
@@ -152,17 +163,14 @@ def exact_duplicates(docs: DataFrame, digests_per_shard: int = DIGESTS_PER_SHARD
     """
     rows = digested(docs)
     middle = texts(docs).agg(F.percentile_approx("doc_id", 0.5, 100)).first()[0]
-    history = rows.where(F.col("doc_id") >= F.lit(middle))
+    keys, is_history = _stored_keys(rows), F.col("doc_id") >= F.lit(middle)
     path = (scratch_folder(docs.sparkSession) / "digests").path
-    matched = match_history(rows, history, DigestIndex.build(history, path, digests_per_shard))
+    index = DigestIndex.build(keys.where(is_history), path, digests_per_shard)
+    matched = _matched(keys, rows, rows.where(is_history), index)
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id"))
     return matched.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "digest")
 
 
-def _lower_ascii(text: pa.Array) -> pa.Array:
-    return pc.ascii_lower(text)
-
-
 def _shard(shards: int) -> Column:
     return F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("long")
 
