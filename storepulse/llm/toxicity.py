@@ -7,6 +7,7 @@ of all folds' trees. Only the text is ever an input.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -25,6 +26,8 @@ from storepulse.llm.toxicity_features import FEATURES, FOLDS, Lexicon, features
 from storepulse.llm.workers import prepare_workers
 from storepulse.session import in_parallel, materialize
 
+log = logging.getLogger(__name__)
+
 MAX_LABELLED_ROWS = 30_000
 TREES = 14
 TREE_DEPTH = 4
@@ -53,8 +56,8 @@ class ToxicityModel:
 
         Null ids and null labels are ignored. An id with conflicting labels is toxic, and one with
         several texts gives one of them. Exact copies, and most near ones, count once. If the labels
-        are too few for every fold's trees to see both classes, every text gets the smoothed share
-        of toxic labels, which is 0.5 without any.
+        are too few for every fold's trees to see both classes, there is nothing to tell texts apart
+        by. The model then rejects none: all score the smoothed share of toxic labels, at most 0.5.
         """
         spark = docs.sparkSession
         sample = _labelled_sample(docs, labels, max_rows)
@@ -63,7 +66,9 @@ class ToxicityModel:
             rows[fold, label] = count
         lexicon = Lexicon.learn(sample, rows)
         if not (rows.sum(axis=0) - rows).all():
-            return cls(lexicon, [], [0.0], [float((rows[:, 1].sum() + 1) / (rows.sum() + 2))])
+            clean, toxic = rows.sum(axis=0).tolist()
+            log.warning("%d clean and %d toxic labels are too few to reject any text", clean, toxic)
+            return cls(lexicon, [], [0.0], [min((toxic + 1) / (clean + toxic + 2), 0.5)])
 
         vector = _feature_vector(sample, lexicon, F.col("text"), F.col("fold"))
         described = materialize(sample.select("doc_id", "fold", "label", vector.alias("features")))
@@ -88,6 +93,7 @@ class ToxicityModel:
         """Each input row as the struct `row`, with its `score` from 0 to 1.
 
         Whole texts are read. Null and empty texts are scored as texts without any feature.
+        Repeated rows get equal scores, and an empty table gives no rows.
         """
         rows = docs.select(F.struct("*").alias("row"))
         if not self.trees:
@@ -117,7 +123,9 @@ class ToxicityModel:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of `docs` that score below `threshold`, with all their columns."""
+    """The rows of `docs` that score below `threshold`; all of them if the model has no trees."""
+    if not model.trees:
+        return docs
     return model.score(docs).where(F.col("score") < threshold).select("row.*")
 
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storepulse.llm.arrays import binaries, bytes_of, owners
+from storepulse.llm.arrays import binaries, bytes_of, owners, values_of
 from storepulse.llm.words import split_words
 from storepulse.llm.workers import Columns, map_batches
 
@@ -27,13 +27,16 @@ SECOND_PERSON = """
     you your yours yourself du dich dir dein deine euch tu toi vous votre tú usted ustedes vosotros
 """.split()
 # Digits and signs that are written in place of letters, and those letters.
-STAND_INS, STOOD_FOR = "013457@$", "oieastas"
+STAND_INS, STOOD_FOR = "013457@$!*", "oieastasi*"
+# Those of them that are plain punctuation unless they have letters on both sides.
+PUNCTUATION = "!*"
 
 FOLDS = 3
 STEM_LENGTHS = (4, 6)
 PROXIMITY_WORDS = 5
 LOCAL_WORDS = 100
-MAX_LEXICON = 50_000
+# A stand-in at either end of a token needs this many letters beside it, unlike `1st` or `mp3`.
+MIN_PLAIN_LETTERS = 3
 MIN_PRECISION = 0.6
 # How unlikely a term's lean towards toxic texts must be by chance, as minus the logarithm.
 LIKELY_EVIDENCE, SURE_EVIDENCE = 5.5, 12.0
@@ -53,6 +56,7 @@ FEATURES = [
 ]
 
 _UNMASK = bytes.maketrans(STAND_INS.encode(), STOOD_FOR.encode())
+_IS_STAND_IN = bytes(byte in STAND_INS.encode() for byte in range(256))
 
 
 @dataclass(frozen=True)
@@ -68,7 +72,10 @@ class Lexicon:
 
     @classmethod
     def learn(cls, labelled: DataFrame, rows: np.ndarray) -> Lexicon:
-        """From `text`, `label` and `fold`. `rows[fold, label]` is the number of such rows."""
+        """From `text`, `label` and `fold`. `rows[fold, label]` is the number of such rows.
+
+        Every term with enough evidence is kept, so only the labelled sample bounds their number.
+        """
         cells = [f"n_{fold}_{label}" for fold in range(FOLDS) for label in (0, 1)]
         schema = ", ".join(["term string", *(f"{cell} int" for cell in cells)])
         counts = (
@@ -80,12 +87,10 @@ class Lexicon:
         found = (
             counts.select("term", evidence.alias("evidence"))
             .where(F.array_max("evidence") >= LIKELY_EVIDENCE)
-            .orderBy(F.array_max("evidence").desc(), "term")
-            .limit(MAX_LEXICON)
-            .collect()
+            .toArrow()
         )
-        by_term = np.array([row.evidence for row in found], np.float32).reshape(-1, FOLDS + 1)
-        return cls(pa.array([row.term for row in found], pa.string()), by_term.T)
+        by_term = values_of(found["evidence"].combine_chunks())[0].reshape(-1, FOLDS + 1)
+        return cls(found["term"].combine_chunks(), by_term.T.astype(np.float32))
 
     def evidence_for(self, vocabulary: pa.Array) -> np.ndarray:
         """For each fold and word, the most evidence of the word itself or of a stem of it."""
@@ -146,12 +151,20 @@ def features(texts: pa.Array, folds: np.ndarray, lexicon: Lexicon) -> np.ndarray
 
 
 def _masked_letters(data: np.ndarray, bounds: np.ndarray, letter: np.ndarray) -> np.ndarray:
-    """The places where a stand-in or a star has a letter of the same text on either side."""
-    enclosed = np.zeros(len(data), bool)
-    enclosed[1:-1] = letter[:-2] & ~letter[1:-1] & letter[2:]
-    enclosed[bounds[bounds < len(data)]] = enclosed[bounds[bounds > 0] - 1] = False
-    places = np.flatnonzero(enclosed)
-    return places[np.isin(data[places], list(f"{STAND_INS}*".encode()))]
+    """The places of the stand-ins that are part of a word, as in `1diot`, `f00l` or `stup!d`."""
+    stand_in = np.frombuffer(data.tobytes().translate(_IS_STAND_IN), bool)
+    inside = letter | stand_in
+    continues = np.concatenate([[False], inside])
+    continues[bounds] = False
+    token_starts = np.append(np.flatnonzero(inside & ~continues[:-1]), len(data))
+    letters = np.zeros(len(data) + 1, np.int32)
+    np.cumsum(letter, dtype=np.int32, out=letters[1:])
+    places = np.flatnonzero(stand_in)
+    next_token = np.searchsorted(token_starts, places, "right")
+    before = letters[places] - letters[token_starts[next_token - 1]]
+    after = letters[token_starts[next_token]] - letters[places]
+    may_be_outer = ~np.isin(data[places], list(PUNCTUATION.encode()))
+    return places[(before > 0) & (after > 0) | may_be_outer & (before + after >= MIN_PLAIN_LETTERS)]
 
 
 def _forms(vocabulary: pa.Array) -> list[pa.Array]:

@@ -65,6 +65,14 @@ def test_without_both_classes_every_text_gets_the_smoothed_share(spark, awkward_
     assert {row.score for row in model.score(docs).collect()} == {0.25}
 
 
+def test_labels_of_only_toxic_texts_drop_no_document(spark, caplog):
+    docs = documents(spark, [(n, prose(n, 80) if n % 2 else insulting(n)) for n in range(40)])
+    model = ToxicityModel.fit(docs, small_frame(spark, [(n, 1) for n in range(0, 40, 2)], LABELS))
+    assert {row.score for row in model.score(docs).collect()} == {0.5}
+    assert drop_toxic(docs, model, threshold=0.1).count() == 40
+    assert "0 clean and 20 toxic labels" in caplog.text
+
+
 def test_the_ordinary_words_of_a_much_copied_toxic_text_are_no_insults(spark):
     copies = [(n, f"{insulting(0)} harmless {n}") for n in range(20)]
     docs = documents(spark, copies + [(n, prose(n, 80)) for n in range(20, 120)])
@@ -82,3 +90,11 @@ def test_features_see_through_stand_ins_and_stay_within_their_text():
     assert found["second_person_proximity"] == pytest.approx([2 / 3, 0, 0, 0, 0, 0])
     assert found["obfuscation_rate"] == pytest.approx([1 / 3, 0, 0, 0, 0, 0])
     assert found["capitals_rate"][0] == 6 / 17 and found["exclamation_rate"][0] == 2 / 17
+
+
+def test_stand_ins_anywhere_in_a_word_are_unmasked_but_numbers_and_punctuation_are_not():
+    masked, plain = "1diot f00l a$$hole stup!d garbag3".split(), "1st $100 wow! *bold*".split()
+    lexicon = Lexicon(pa.array([], pa.string()), np.zeros((FOLDS + 1, 0), np.float32))
+    matrix = features(pa.array(masked + plain), np.zeros(9, int), lexicon)
+    for name in ("seed_density", "obfuscation_rate"):
+        assert (matrix[:, FEATURES.index(name)] > 0).tolist() == [True] * 5 + [False] * 4
