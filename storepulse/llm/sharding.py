@@ -8,6 +8,7 @@ in their shards.
 from __future__ import annotations
 
 import heapq
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -20,33 +21,35 @@ from storepulse.session import materialize, scratch_folder, small_frame
 
 VIRTUAL_SLOTS = 8192
 RECORD_OVERHEAD = 8
-LANES = 16
-MAP_SCHEMA = "version int, shards int, shard_of_slot array<int>, spread_texts array<long>"
+MAP_SCHEMA = "version int, shards int, shard_of_slot array<int>, spreads_copies boolean"
 
 
 @dataclass(frozen=True)
 class SlotMap:
     """One version of the map.
 
-    Equal texts share a slot. The exception are the `spread_texts`, hashes of the texts whose copies
-    would overfill a shard; their records are hashed by id. There are fewer of them than shards.
+    Equal texts share a slot, however many there are. No shard then exceeds its share by more than
+    the heaviest slot. With `spreads_copies`, the id is hashed too: copies part, and a text that
+    makes up much of the corpus no longer overfills a shard.
     """
 
     version: int
     shards: int
     shard_of_slot: list[int]
-    spread_texts: list[int]
+    spreads_copies: bool
 
     @classmethod
-    def plan(cls, records: DataFrame, shards: int, slots: int = VIRTUAL_SLOTS) -> SlotMap:
+    def plan(
+        cls,
+        records: DataFrame,
+        shards: int,
+        slots: int = VIRTUAL_SLOTS,
+        spread_copies: bool = False,
+    ) -> SlotMap:
         """The first version, for `measured` records."""
         if not 0 < shards <= slots:
             raise ValueError("there must be at least one shard, and a slot for each")
-        total = records.agg(F.sum("size")).first()[0] or 0
-        groups = records.groupBy("text_hash").agg(F.sum("size").alias("size"))
-        oversized = groups.where(F.col("size") > total / shards).collect()
-        spread = sorted(group.text_hash for group in oversized)
-        return cls(0, shards, [-1] * slots, spread).rebalanced(records)
+        return cls(0, shards, [-1] * slots, spread_copies).rebalanced(records)
 
     def rebalanced(self, records: DataFrame, shards: int | None = None) -> SlotMap:
         """The next version, for grown data or another number of shards.
@@ -82,8 +85,7 @@ class SlotMap:
 
     def virtual_slot(self) -> Column:
         """The slot of a `measured` record."""
-        spread = F.col("text_hash").isin(self.spread_texts)
-        key = F.when(spread, F.xxhash64("text_hash", "doc_id")).otherwise(F.col("text_hash"))
+        key = F.xxhash64("text_hash", "doc_id") if self.spreads_copies else F.col("text_hash")
         return F.pmod(key, F.lit(len(self.shard_of_slot))).cast("int")
 
     def assign(self, records: DataFrame) -> DataFrame:
@@ -95,7 +97,7 @@ class SlotMap:
         return slotted.join(F.broadcast(table), "virtual_slot")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        row = self.version, self.shards, self.shard_of_slot, self.spread_texts
+        row = self.version, self.shards, self.shard_of_slot, self.spreads_copies
         small_frame(spark, [row], MAP_SCHEMA).write.mode("append").parquet(path)
 
     @classmethod
@@ -118,14 +120,19 @@ def measured(docs: DataFrame, *extra: Column) -> DataFrame:
 
 
 def shard_documents(
-    docs: DataFrame, shards: int, map_path: str | None = None, slots: int = VIRTUAL_SLOTS
+    docs: DataFrame,
+    shards: int,
+    map_path: str | None = None,
+    slots: int = VIRTUAL_SLOTS,
+    spread_copies: bool = False,
 ) -> DataFrame:
     """For each row: `doc_id`, `size`, `text_crc32`, `virtual_slot`, `shard` and `position`.
 
     If `map_path` already holds a map, it is rebalanced; else one is planned. Either way the new
     version is stored there. Positions count from 0 within each shard, without gaps. A null text
-    has no bytes. Rows that agree in both id and text share a shard, and take consecutive
-    positions. With fewer texts than shards, some stay empty.
+    has no bytes. Equal texts share a shard unless `spread_copies`, which must be as in the stored
+    map. Rows that agree in both id and text always do, and take consecutive positions. With fewer
+    texts than shards some stay empty, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     map_path = map_path or (scratch_folder(spark) / "slot-map").path
@@ -133,7 +140,9 @@ def shard_documents(
     if Folder(spark, map_path).exists():
         slot_map = SlotMap.load(spark, map_path).rebalanced(records, shards)
     else:
-        slot_map = SlotMap.plan(records, shards, slots)
+        slot_map = SlotMap.plan(records, shards, slots, spread_copies)
+    if bool(slot_map.spreads_copies) != spread_copies:
+        raise ValueError(f"the map in {map_path} treats copies differently; all records would move")
     slot_map.save(spark, map_path)
     placed = _with_positions(slot_map.assign(records))
     return placed.select("doc_id", "size", "text_crc32", "virtual_slot", "shard", "position")
@@ -146,12 +155,20 @@ def write_shards(docs: DataFrame, slot_map: SlotMap, path: str) -> None:
 
 
 def _with_positions(assigned: DataFrame) -> DataFrame:
-    """Number rows within small cells, and shift each cell by the rows of the cells before it."""
+    """Number rows within small cells, and shift each cell by the rows of the cells before it.
+
+    A slot is cut into as many lanes as it has times the rows of an average one.
+    """
     cell = ["shard", "virtual_slot", "lane"]
-    laned = assigned.withColumn("lane", F.pmod(F.xxhash64("doc_id"), F.lit(LANES)))
+    rows = dict(assigned.groupBy("virtual_slot").count().collect())
+    average = sum(rows.values()) / max(len(rows), 1)
+    widths = ((slot, math.ceil(count / average)) for slot, count in rows.items())
+    lanes = F.broadcast(small_frame(assigned.sparkSession, widths, "virtual_slot int, lanes int"))
+    lane = F.pmod(F.xxhash64("doc_id"), "lanes")
+    laned = assigned.join(lanes, "virtual_slot").withColumn("lane", lane)
     so_far = Window.partitionBy("shard").orderBy("virtual_slot", "lane")
     base = F.sum("count").over(so_far) - F.col("count")
     bases = laned.groupBy(cell).count().select(*cell, base.alias("base"))
     place = F.row_number().over(Window.partitionBy(cell).orderBy("doc_id", "text_hash")) - 1
-    # At most one row for each slot and lane.
+    # There are at most twice as many cells as slots.
     return laned.join(F.broadcast(bases), cell).withColumn("position", F.col("base") + place)

@@ -1,6 +1,8 @@
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
+
 from storepulse.llm import jobs
 from storepulse.llm.sharding import SlotMap, measured, shard_documents, write_shards
 from tests.llm.support import documents, prose, read_rows
@@ -39,9 +41,22 @@ def test_shards_have_nearly_equal_bytes_and_keep_equal_texts_together(spark, sam
     assert len({(row.size, row.text_crc32, row.shard) for row in placed}) == len(texts)
 
 
-def test_a_text_whose_copies_overfill_a_shard_is_spread(spark):
+@pytest.mark.parametrize("spread_copies", [False, True])
+def test_a_hot_text_is_treated_alike_under_a_new_and_a_stored_map(spark, tmp_path, spread_copies):
     docs = documents(spark, [(n, prose(n if n % 3 else 0, 20)) for n in range(3000)])
-    assert spread(bytes_by_shard(shard_documents(docs, 24).collect())) < 1.02
+    stored = str(tmp_path / "map")
+    shard_documents(docs.where("doc_id % 3 > 0"), 24, stored, spread_copies=spread_copies)
+    for path in (None, stored):
+        placed = shard_documents(docs, 24, path, spread_copies=spread_copies).collect()
+        loads = bytes_by_shard(placed)
+        if not spread_copies:
+            (crowded,) = {row.shard for row in placed if row.doc_id % 3 == 0}
+            positions = sorted(row.position for row in placed if row.shard == crowded)
+            assert positions == list(range(len(positions))) and len(positions) < 1005
+            del loads[crowded]
+        assert spread(loads) < 1.02
+    with pytest.raises(ValueError, match="treats copies differently"):
+        shard_documents(docs, 24, stored, spread_copies=not spread_copies)
 
 
 def test_rebalancing_moves_little_and_keeps_the_old_version(spark, tmp_path):
