@@ -9,7 +9,7 @@ import pytest
 
 from storepulse.llm import jobs
 from storepulse.llm.secret_scan import Novelty, corpus_identifiers, find_spans, scan_secrets
-from tests.llm.support import documents, prose, read_rows
+from tests.llm.support import documents, prose, read_rows, write_corpus
 from tests.support import assert_rows
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
@@ -93,3 +93,11 @@ def test_names_that_the_corpus_uses_are_not_novel(spark, novelty):
     assert corpus_identifiers(docs) == [name]
     assert novel_in(f"auth({name})", novelty) == [name]
     assert not any(row.spans for row in scan_secrets(docs).collect())
+    for most, reported in ((0, 1), (None, 0)):
+        assert scan_secrets(docs, max_identifiers=most).where("size(spans) > 0").count() == reported
+
+
+def test_the_job_lists_novel_spans_beside_those_of_the_patterns(spark, tmp_path):
+    text = f"id {'0f' * 8}\nAuthorization: Bearer {made_up_key(3, 40)}"
+    found = jobs.secret_spans(spark, write_corpus(tmp_path, [(1, text), (2, prose(1, 50))]))
+    assert_rows(found.select("doc_id", "spans"), [(1, "hex:3:19,novel:42:82"), (2, "")])
