@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import accumulate, chain
 from pathlib import Path
 
@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +45,7 @@ WINDOW_STRIDE = 128
 ROWS_PER_QUERY = 200_000
 # Encoding takes some thirty times the memory of its text.
 SLICE_BYTES = 3 * 1024 * 1024
+_SPACED_WORD = regex.compile(rb" [!-~]")
 
 # A row is a token over the bytes from `start` to `stop`, with the token that follows it. The merged
 # token takes over the right row of its pair, so only the row before the pair must be told.
@@ -75,13 +77,49 @@ FROM tokens JOIN vocabulary USING (token) GROUP BY part ORDER BY part
 """
 
 
+class Splitter:
+    """Cuts texts into words by a pattern, with letters and digits as tiktoken knows them.
+
+    The two regex engines follow different versions of Unicode. A code point that they class
+    differently is matched as a stand-in, on which they agree.
+    """
+
+    # For each class, a long-standing member that no pattern singles out; then one of neither.
+    _STAND_INS, _UNCLASSED = {r"\p{L}": "ª", r"\p{N}": "²"}, "\uffff"
+
+    def __init__(self, pattern: str):
+        self._pattern = regex.compile(pattern)
+        single_bytes = {bytes([byte]): byte for byte in range(256)}
+        bare = partial(tiktoken.Encoding, mergeable_ranks=single_bytes, special_tokens={})
+        self._classes = [(regex.compile(at), bare(at, pat_str=at)) for at in self._STAND_INS]
+        self._agreed: set[str] = set()
+        self._disputed: dict[int, str] = {}
+
+    def split(self, text: str) -> list[str]:
+        if text.isascii() or self._agreed.issuperset(text):
+            return self._pattern.findall(text)
+        for character in set(text) - self._agreed:
+            self._compare(character)
+        found = self._pattern.finditer(text.translate(self._disputed))
+        return [text[match.start() : match.end()] for match in found]
+
+    def _compare(self, character: str) -> None:
+        ours = [own.pattern for own, _ in self._classes if own.match(character)]
+        theirs = [other.name for _, other in self._classes if other.encode_ordinary(character)]
+        if ours == theirs:
+            self._agreed.add(character)
+        else:
+            stand_in = self._STAND_INS[theirs[0]] if theirs else self._UNCLASSED
+            self._disputed[ord(character)] = stand_in
+
+
 class BytePairCodec:
     """One vocabulary in one process. Its database lives in memory and uses a single thread."""
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         entries = map(bytes.split, rank_file.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, entries)}
-        self._pattern = regex.compile(pattern)
+        self._splitter = Splitter(pattern)
         self._cuts_at_spaces = pattern == SPLIT_PATTERN
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._tokens = pa.array(ranks.keys(), pa.binary())
@@ -104,27 +142,36 @@ class BytePairCodec:
 
     def encode(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids and their offsets, for texts that hold no null."""
-        if self._cuts_at_spaces:
-            return self._chunks.encode(*cut_before_spaces(batch))
-        return values_of(self._encode_chunks(batch))
+        if not self._cuts_at_spaces:
+            return values_of(self._encode_chunks(batch))
+        data, bounds = bytes_of(batch)
+        cuts = np.union1d(bounds, _word_starts(data))
+        pieces, ids, counts = binaries(data, cuts), [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for first, last in row_spans(cuts, 2 * SLICE_BYTES):
+            found, offsets = self._chunks.encode(*cut_before_spaces(pieces[first:last]))
+            ids.append(found)
+            counts.append(np.diff(offsets))
+        piece_offsets = offsets_of(np.concatenate(counts))
+        return np.concatenate(ids), piece_offsets[np.searchsorted(cuts, bounds)]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
         """The bytes of each row of ids. An id outside the vocabulary raises."""
-        lengths = self._lengths.take(ids, mode="clip")
-        if not lengths.all() or ids.min(initial=0) < 0 or ids.max(initial=0) >= len(self._lengths):
-            raise ValueError("an id is not in the vocabulary")
-        decoded = [np.zeros(0, np.uint8)]
-        # A part is a row, or as much of it as lies in one query.
-        rows = owners(offsets).astype(np.int32)
+        decoded, sizes = [np.zeros(0, np.uint8)], np.zeros(len(offsets) - 1, np.int64)
         for first in range(0, len(ids), ROWS_PER_QUERY):
-            part, token = rows[first : first + ROWS_PER_QUERY], ids[first : first + ROWS_PER_QUERY]
-            position = np.arange(len(token), dtype=np.int32)
+            token = ids[first : first + ROWS_PER_QUERY]
+            lengths = self._lengths.take(token, mode="clip")
+            if not lengths.all() or token.min() < 0 or token.max() >= len(self._lengths):
+                raise ValueError("an id is not in the vocabulary")
+            # A part is a row, or as much of it as lies in one query.
+            bounds = np.clip(offsets - first, 0, len(token))
+            part, position = owners(bounds).astype(np.int32), np.arange(len(token), dtype=np.int32)
             parts = self._query(DECODE_SQL, "tokens", part=part, position=position, token=token)
             decoded.append(bytes_of(parts["decoded"].combine_chunks())[0])
-        return binaries(np.concatenate(decoded), offsets_of(lengths)[offsets])
+            sizes += np.diff(offsets_of(lengths)[bounds])
+        return binaries(np.concatenate(decoded), offsets_of(sizes))
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
-        split = [self._pattern.findall(chunk) for chunk in chunks.cast(pa.string()).to_pylist()]
+        split = [self._splitter.split(chunk) for chunk in chunks.cast(pa.string()).to_pylist()]
         words = pa.array(chain.from_iterable(split), pa.string()).cast(pa.binary())
         return lists(*self._words.encode(words, offsets_of([len(found) for found in split])))
 
@@ -190,6 +237,14 @@ class BytePairCodec:
             self._database.unregister(name)
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Places about a slice apart at which the usual pattern always starts a word."""
+    starts = [0]
+    while found := _SPACED_WORD.search(data, starts[-1] + SLICE_BYTES):
+        starts.append(found.start())
+    return np.array(starts)
+
+
 def _windows(word: bytes) -> range:
     return range(0, len(word) - WINDOW_BYTES + WINDOW_STRIDE, WINDOW_STRIDE)
 
@@ -250,6 +305,8 @@ def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> Da
 
     Null and empty texts have no ids, and the names of special tokens are ordinary text. The rank
     file need only be readable where this function is called. `pattern` has no capturing group.
+    Repeated rows get the same ids, and an empty table gives no rows. With the usual pattern, a very
+    long text is encoded slice by slice.
     """
 
     def transform(codec: BytePairCodec, batch: pa.RecordBatch) -> Columns:

@@ -63,6 +63,23 @@ def test_very_long_words_are_spliced_exactly(coders):
     assert_same_ids_and_bytes(coders, [*runs, *noise, "a" * 193, " " * 700 + "x", "z" * 500_000])
 
 
+def test_every_code_point_is_split_off_as_by_tiktoken(coders):
+    splitter, library = byte_bpe.Splitter(SPLIT_PATTERN), coders[1]
+    text = "".join(f"{chr(point)}'s" for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    # Only a letter or a digit leaves the apostrophe to the ending, which is then one token.
+    (ending,) = library.encode_ordinary("'s")
+    assert splitter.split(text).count("'s") == library.encode_ordinary(text).count(ending)
+    recent = "\u0c5c\u1c89\U00010d40\U00011de0\U000323b0"
+    assert_same_ids_and_bytes(coders, [f"a{new}'s 1{new}2 {new}{new}x" for new in recent])
+
+
+def test_long_texts_are_encoded_and_decoded_slice_by_slice(coders, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "SLICE_BYTES", 50)
+    monkeypatch.setattr(byte_bpe, "ROWS_PER_QUERY", 70)
+    noise = "".join(random.Random(1).choices("aé'st1.   \n日", k=1500))
+    assert_same_ids_and_bytes(coders, ["", noise, "", "x" * 150 + " ", "y z", ""])
+
+
 def test_another_vocabulary_and_pattern():
     coders = both_coders("byte_bpe_multi_50k.tiktoken", r"\p{L}+ \p{L}+|\s+|\S")
     assert_same_ids_and_bytes(coders, ["Grüße aus Köln, mañana à l'été", ""])
