@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.llm import decontamination, jaccard_join, jobs, line_dedup, toxicity
-from storepulse.session import configure, materialize
+from storepulse.session import configure, stores_only_its_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model fitted on the folder's labels rejects. Without labels, nothing goes."""
+    """Drop what a model fitted on the folder's labels rejects; nothing, without both classes."""
     return toxicity.drop_toxic(docs, jobs.fit_toxicity(docs, sf_dir))
 
 
@@ -56,7 +56,15 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
-    docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return _after_stages(spark, sf_dir, len(STAGES))
+
+
+@stores_only_its_result
+def _after_stages(spark: SparkSession, sf_dir: str, count: int) -> DataFrame:
+    """Once a stage's result is stored, its input and its intermediates are removed."""
+    if count > 1:
+        docs = _after_stages(spark, sf_dir, count - 1)
+    else:
+        docs = jobs.read_table(spark, sf_dir, "documents")
+    _, stage = STAGES[count - 1]
+    return stage(spark, docs, sf_dir)

@@ -53,7 +53,8 @@ def _weighted_cuts(df: DataFrame, column: str, partitions: int) -> list[tuple[ob
     """
     size = max(SAMPLE_ROWS, SAMPLE_ROWS_PER_PARTITION * partitions)
     values = df.select(as_column(column).alias("value"))
-    rows, distinct = values.agg(F.count("*"), F.approx_count_distinct("value")).first()
+    rows = values.count()
+    distinct = values.agg(F.approx_count_distinct("value")).first()[0] if rows > size else rows
     of_rows = values.sample(min(size / max(rows, 1), 1.0), 0).withColumn("is_row", F.lit(True))
     one_in = math.ceil((distinct + 1) / size)
     of_values = values.where(F.pmod(F.xxhash64("value"), F.lit(one_in)) == 0).distinct()

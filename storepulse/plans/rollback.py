@@ -32,7 +32,7 @@ def withdraw_delivery(
     silver, spark = merge.corrected_silver(warehouse), warehouse.spark
     is_faulty = F.col("delivery_no") == number
     with staged(spark, deliveries.where(is_faulty).select(*_KEY).distinct()) as named:
-        if "delivery_no" in silver.view.read().columns and not named.isEmpty():
+        if "delivery_no" in silver.corrections.read().columns and not named.isEmpty():
             numbers = sorted({*withdrawn_numbers(warehouse), number})
             silver.view.set_properties({WITHDRAWN: ",".join(map(str, numbers))})
             earlier = standing(warehouse, deliveries).where(F.col("delivery_no") < number)

@@ -38,8 +38,9 @@ class Buckets:
 
     @classmethod
     def sized_for(cls, spark: SparkSession, keys: Sequence[str]) -> Buckets:
-        """One bucket for each of the session's shuffle partitions."""
-        return cls(tuple(keys), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        """One bucket for each of the session's shuffle partitions, as far as Spark allows."""
+        limits = "spark.sql.shuffle.partitions", "spark.sql.sources.bucketing.maxBuckets"
+        return cls(tuple(keys), min(int(spark.conf.get(limit)) for limit in limits))
 
     def clause(self) -> str:
         """The buckets as part of a `CREATE TABLE` statement."""
