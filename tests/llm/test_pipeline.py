@@ -1,11 +1,12 @@
 import hashlib
+from pathlib import Path
 
 import pytest
 
 import corpus_pipeline
 from storepulse.llm import jobs
-from storepulse.session import materialize
-from tests.llm.support import BOILERPLATE, prose
+from storepulse.session import materialize, scratch_folder
+from tests.llm.support import AWKWARD_DOCUMENTS, BOILERPLATE, prose, write_corpus
 
 
 def test_each_stage_removes_what_was_planted_for_it(spark, sample_corpus):
@@ -45,3 +46,16 @@ def test_odd_and_empty_tables_pass_through_all_stages(request, spark, source):
     kept = sorted(row.doc_id for row in result.collect())
     # Rows 6, 7, 8 and two of those with id 5 hold benchmark items; the others that go are copies.
     assert kept == ([-3, 1, 3, 4, 5, 9, 11] if source == "awkward_corpus" else [])
+
+
+def test_odd_rows_pass_real_trees_and_only_the_result_stays_in_scratch_space(spark, tmp_path):
+    # Made-up insults.
+    labelled = [(100 + n, prose(n, 40) + " you stupid idiot" * (n % 3 == 0)) for n in range(60)]
+    labels = [(100 + n, int(n % 3 == 0)) for n in range(60)] + [(1, 0), (5, None), (None, 1)]
+    corpus = write_corpus(tmp_path, AWKWARD_DOCUMENTS + labelled, labels=labels)
+    scratch = Path(scratch_folder(spark).path.removeprefix("file:")).parent
+    before = set(scratch.glob("*/rows"))
+    kept = {row.doc_id for row in corpus_pipeline.run(spark, corpus).collect()}
+    assert kept & set(range(100, 160)) == {100 + n for n in range(60) if n % 3}
+    assert {-3, 1, 3, 5, 6, 11, 2**62} <= kept
+    assert len(set(scratch.glob("*/rows")) - before) == 1
