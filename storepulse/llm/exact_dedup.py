@@ -20,7 +20,7 @@ from storepulse.llm.arrays import bytes_of, lists
 from storepulse.llm.documents import lower_ascii, texts
 from storepulse.llm.perfect_hash import PerfectHash
 from storepulse.llm.workers import arrow_schema, prepare_workers
-from storepulse.operators.relational import join_summary, matching, sieved
+from storepulse.operators.relational import join_summary, matching, not_matching, sieved
 from storepulse.session import materialize, scratch_folder
 
 DIGESTS_PER_SHARD = 250_000
@@ -104,8 +104,7 @@ class DigestIndex:
 
 def digested(docs: DataFrame) -> DataFrame:
     """`doc_id`, the `text` with A-Z lower-cased, and the SHA-256 `digest` of that."""
-    lowered = texts(docs).withColumn("text", lower_ascii(F.col("text")))
-    return lowered.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    return _lowered(texts(docs)).withColumn("digest", F.unhex(F.sha2("text", 256)))
 
 
 def match_history(docs: DataFrame, history: DataFrame, index: DigestIndex) -> DataFrame:
@@ -126,13 +125,18 @@ def _stored_keys(docs: DataFrame) -> DataFrame:
 def _refuted(claims: DataFrame, docs: DataFrame, history: DataFrame) -> DataFrame:
     """`digest` and `variant` of the claimed repeats whose bytes differ from their winner's.
 
-    Of all texts, only the distinct ones among those repeats and their winners are shuffled.
+    Of all texts, only those repeats and their winners are lower-cased again and shuffled.
     """
-    located = claims.select("digest", F.col("winner").alias("doc_id")).distinct()
-    winners = matching(sieved(history, located, "doc_id").distinct(), located, ["digest", "doc_id"])
-    repeats = sieved(docs, claims, "doc_id").select("digest", "text").distinct()
-    differing = repeats.join(winners, ["digest", "text"], "left_anti")
-    return differing.select("digest", F.xxhash64("text").alias("variant")).distinct()
+    wanted = claims.select("digest", "variant", F.col("winner").alias("doc_id")).distinct()
+    winners = _lowered(sieved(texts(history), wanted, "doc_id")).distinct()
+    repeats = _lowered(sieved(texts(docs), claims, "doc_id")).select("text").distinct()
+    claimed = repeats.withColumn("variant", F.xxhash64("text")).join(wanted, "variant")
+    differing = not_matching(claimed, winners, ["doc_id", "text"])
+    return differing.select("digest", "variant").distinct()
+
+
+def _lowered(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("text", lower_ascii(F.col("text")))
 
 
 def _matched(keys: DataFrame, docs: DataFrame, history: DataFrame, index: DigestIndex) -> DataFrame:
