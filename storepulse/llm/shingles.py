@@ -9,7 +9,7 @@ import pyarrow as pa
 import xxhash
 
 from storepulse.llm.arrays import offsets_of, owners, ranges, scramble
-from storepulse.llm.words import split_words
+from storepulse.llm.words import split_words, text_slices
 
 SIGNATURE_LENGTH = 128
 SHINGLES_AT_ONCE = 1024
@@ -23,6 +23,10 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     A text of fewer words is one shingle. A text without words is one shingle of all its bytes, so
     it is similar only to identical texts.
     """
+    return [found for part in text_slices(texts) for found in _shingle_sets(texts[part], width)]
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = split_words(texts)
     starts = offsets_of(words.counts + width)
     padded = np.zeros(starts[-1] + width, np.uint64)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -13,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.arrays import binaries, bytes_of, owners, values_of
-from storepulse.llm.words import split_words
-from storepulse.llm.workers import Columns, map_batches
+from storepulse.llm.words import split_words, text_slices
+from storepulse.llm.workers import Batches, Columns, map_partitions
 
 # Everyday insults and profanity, so that the model has a start with few labels.
 SEED_LEXICON = """
@@ -78,8 +79,13 @@ class Lexicon:
         """
         cells = [f"n_{fold}_{label}" for fold in range(FOLDS) for label in (0, 1)]
         schema = ", ".join(["term string", *(f"{cell} int" for cell in cells)])
+
+        def count(batches: Batches) -> Iterator[Columns]:
+            for batch in batches:
+                yield from (_count_terms(batch[part], cells) for part in text_slices(batch["text"]))
+
         counts = (
-            map_batches(labelled, lambda batch: _count_terms(batch, cells), schema)
+            map_partitions(labelled, count, schema)
             .groupBy("term")
             .agg(*(F.sum(cell).alias(cell) for cell in cells))
         )
@@ -101,6 +107,13 @@ class Lexicon:
 
 def features(texts: pa.Array, folds: np.ndarray, lexicon: Lexicon) -> np.ndarray:
     """A row of `FEATURES` for each text; all zero for an empty one."""
+    matrix = np.zeros((len(texts), len(FEATURES)))
+    for part in text_slices(texts):
+        matrix[part] = _features(texts[part], folds[part], lexicon)
+    return matrix
+
+
+def _features(texts: pa.Array, folds: np.ndarray, lexicon: Lexicon) -> np.ndarray:
     data, bounds = bytes_of(texts)
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
     masked = _masked_letters(data, bounds, letter)

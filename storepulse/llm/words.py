@@ -6,14 +6,17 @@ A word is a longest run of ASCII letters, digits and non-ASCII characters, with
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from storepulse.llm.arrays import binaries, bytes_of
+from storepulse.llm.arrays import binaries, bytes_of, row_spans
 
+# Working on words takes ten to twenty times the memory of their text.
+SLICE_BYTES = 1024 * 1024
 _WORD_BYTES = {*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)}
 _FOLD = bytes(byte if byte in _WORD_BYTES else 0 for byte in range(0x100)).lower()
 
@@ -36,6 +39,11 @@ class Words:
         return np.fromiter(distinct, np.uint64, len(self.vocabulary))[self.terms]
 
 
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """Runs of whole texts that are small enough to be split into words at once."""
+    return (slice(first, last) for first, last in row_spans(bytes_of(texts)[1], SLICE_BYTES))
+
+
 def split_words(texts: pa.Array) -> Words:
     data, bounds = bytes_of(texts)
     folded = np.frombuffer(data.tobytes().translate(_FOLD), np.uint8)
