@@ -139,15 +139,16 @@ def not_matching(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFr
     return join_on_keys(df, other.select(*keys), keys, "left_anti")
 
 
-def sieved(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+def sieved(df: DataFrame, other: DataFrame, key: str, passing: bool = True) -> DataFrame:
     """All rows of `df` whose `key` occurs in `other`, and some more, without shuffling `df`.
 
     Put before an exact join, it spares wide rows that shuffle. The sieve is a bitmap of bounded
     size: with a million keys one in seventy other rows passes, and with a billion nearly all do.
+    Without `passing`, the result is the remaining rows, none of which has a key of `other`.
     """
     word = F.pmod(F.shiftright(F.xxhash64(as_column(key)), 6), F.lit(SIEVE_WORDS))
     bit = F.pmod(F.xxhash64(as_column(key)), F.lit(64)).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
     sieve = other.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     passes = (word == F.col("_word")) & (F.getbit("_bits", bit) > 0)
-    return df.join(F.broadcast(sieve), passes, "left_semi")
+    return df.join(F.broadcast(sieve), passes, "left_semi" if passing else "left_anti")

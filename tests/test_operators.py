@@ -141,3 +141,4 @@ def test_a_sieve_passes_every_wanted_key_and_few_others(spark):
     wanted = rows.where("id IS NULL OR id % 100 = 0")
     passed = relational.sieved(rows, wanted, "id")
     assert wanted.exceptAll(passed).isEmpty() and passed.count() < 2050
+    assert passed.union(relational.sieved(rows, wanted, "id", passing=False)).count() == 200_000
