@@ -103,11 +103,12 @@ def similar_documents(
 
 def keep_one_per_class(docs: DataFrame, **settings) -> DataFrame:
     """One row of each class of `similar_documents`, its representative, with all its columns."""
-    chosen = similar_documents(docs, **settings).where("representative")
-    chosen = materialize(chosen.select("row_key").distinct())
-    # Repeats of a row are dropped before the shuffle, which the join then reuses.
-    once = keyed_rows(docs).dropDuplicates(["row_key"])
-    return once.join(chosen, "row_key", "left_semi").select("row.*")
+    shared = similar_documents(docs, **settings).where(F.col("class_size") > 1)
+    # Most rows are a class of their own, and pass without a shuffle.
+    alone = sieved(keyed_rows(docs), shared, "row_key", passing=False)
+    once = sieved(keyed_rows(docs), shared, "row_key").dropDuplicates(["row_key"])
+    outranked = shared.where(~F.col("representative")).select("row_key").distinct()
+    return alone.union(once.join(outranked, "row_key", "left_anti")).select("row.*")
 
 
 def _sketch(batch: pa.RecordBatch, width: int) -> Columns:

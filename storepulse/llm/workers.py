@@ -47,6 +47,8 @@ def map_partitions(
     def run(batches: Batches) -> Batches:
         for columns in transform(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, schema)
+        # The worker outlives its task, and would hold on to freed memory while the JVM needs it.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, ddl)
 
