@@ -35,16 +35,17 @@ from storepulse.llm.arrays import (
     values_of,
 )
 from storepulse.llm.documents import texts
-from storepulse.llm.word_cache import CACHE_BYTES, WordCache, cut_before_spaces
+from storepulse.llm.word_cache import WordCache, cut_before_spaces
 from storepulse.llm.workers import Batches, Columns, map_partitions
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WINDOW_BYTES = 192
 WINDOW_STRIDE = 128
-ROWS_PER_QUERY = 200_000
+ROWS_PER_QUERY = 100_000
+CACHE_BYTES = 24 * 1024 * 1024
 # Encoding takes some thirty times the memory of its text.
-SLICE_BYTES = 3 * 1024 * 1024
+SLICE_BYTES = 1536 * 1024
 _SPACED_WORD = regex.compile(rb" [!-~]")
 
 # A row is a token over the bytes from `start` to `stop`, with the token that follows it. The merged
@@ -296,6 +297,8 @@ def _with_codec(
             for first in range(0, batch.num_rows, step):
                 rows = batch.slice(first, step)
                 yield {"doc_id": rows["doc_id"]} | transform(_codec(ranks.value, pattern), rows)
+                # Each slice replaces the caches' arrays, and Arrow would keep the old ones' memory.
+                pa.default_memory_pool().release_unused()
 
     return map_partitions(df, apply, f"doc_id long, {ddl}")
 
