@@ -20,7 +20,7 @@ from storepulse.llm.arrays import bytes_of, lists
 from storepulse.llm.documents import lower_ascii, texts
 from storepulse.llm.perfect_hash import PerfectHash
 from storepulse.llm.workers import arrow_schema, prepare_workers
-from storepulse.operators.relational import join_summary, matching, not_matching, sieved
+from storepulse.operators.relational import join_summary, not_matching, sieved
 from storepulse.session import materialize, scratch_folder
 
 DIGESTS_PER_SHARD = 250_000
