@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType
 
 from storepulse.functions.anomalies import combined_anomaly_flag, out_of_range_flag
-from storepulse.functions.columns import snake_case
 from storepulse.functions.labels import fill_null_label, threshold_tiers, upper_case
 from storepulse.functions.numbers import finite, parse_number
 from storepulse.functions.times import day_bucket, month_bucket, parse_timestamp, whole_seconds
 from storepulse.session import small_frame
+from storepulse.sources.csv_headers import snake_case
 
 
 def check(spark, expression, value_type, cases):
@@ -104,5 +104,5 @@ def test_only_finite_values_pass(spark):
 
 
 @pytest.mark.parametrize("name", ["OrderID", "Order ID", "orderId", " order_id "])
-def test_header_names_become_snake_case(name):
-    assert snake_case(name) == "order_id"
+def test_header_names_become_snake_case(spark, name):
+    check(spark, snake_case(F.col("value")), "string", [(name, "order_id")])
