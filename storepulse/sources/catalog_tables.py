@@ -30,12 +30,17 @@ class CatalogTable:
         self.name = f"{schema}.{table}"
         self._table, self._format = table, table_format
         self._schema_sql = f"{quoted(catalog)}.{quoted(schema)}"
-        self.sql = f"{self._schema_sql}.{quoted(table)}"
+        self._successor = f"{table}__next"
+        self.sql = self._sibling(table)
 
     def exists(self) -> bool:
-        return self.spark.catalog.tableExists(self.sql)
+        # Only a stop between the last two statements of `_take_name` leaves just the successor.
+        if not self._is_listed(self._table) and self._is_listed(self._successor):
+            self._rename(self._successor, self._table)
+        return self._is_listed(self._table)
 
     def read(self) -> DataFrame:
+        self.exists()
         return self.spark.table(self.sql).drop(LOAD)
 
     def is_partitioned(self) -> bool:
@@ -71,22 +76,20 @@ class CatalogTable:
         """Rows, columns and properties change in one commit, if the catalog can stage a table.
 
         Any other would drop the old table before the write. There the rows go to a draft, which
-        takes the name afterwards; a stop just then leaves the name missing until the next run.
+        takes the name afterwards; after a stop just then, the table's next use finishes that.
         """
         exists = self.exists()
         if exists and not replace_schema:
             df, _ = conform(df, self.name, self.read().schema, merge_schema)
         self._run(f"CREATE NAMESPACE IF NOT EXISTS {self._schema_sql}")
-        is_direct = not exists or self._replaces_atomically()
-        target = self.sql if is_direct else f"{self._schema_sql}.draft_{uuid.uuid4().hex}"
-        writer = df.writeTo(target).using(self._format)
+        target = self._table if not exists or self._replaces_atomically() else _draft_name()
+        writer = df.writeTo(self._sibling(target)).using(self._format)
         # Some catalogs carry properties over to the new table, so the old ones are emptied.
         for key, value in (dict.fromkeys(self.properties(), "") | dict(properties or {})).items():
             writer = writer.tableProperty(ddl.property_name(key), value)
         writer.createOrReplace()
-        if not is_direct:
-            self._run(f"DROP TABLE {self.sql}")
-            self._run(f"ALTER TABLE {target} RENAME TO {quoted(self._table)}")
+        if target != self._table:
+            self._take_name(target)
 
     def append_loads(
         self, df: DataFrame, load_id: Column, *, merge_schema: bool = False
@@ -114,6 +117,23 @@ class CatalogTable:
     def has_layout(self, partition: None, layout: str) -> bool:
         return self.properties().get(_LAYOUT) == layout
 
+    def _take_name(self, draft: str) -> None:
+        """Only a finished draft becomes the successor, and only then does the old table go."""
+        if self._is_listed(self._successor):
+            self._rename(self._successor, _draft_name())
+        self._rename(draft, self._successor)
+        self._run(f"DROP TABLE {self.sql}")
+        self.exists()
+
+    def _sibling(self, table: str) -> str:
+        return f"{self._schema_sql}.{quoted(table)}"
+
+    def _is_listed(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self._sibling(table))
+
+    def _rename(self, table: str, new_name: str) -> None:
+        self._run(f"ALTER TABLE {self._sibling(table)} RENAME TO {quoted(new_name)}")
+
     def _replaces_atomically(self) -> bool:
         statement = f"CREATE OR REPLACE TABLE {self.sql} USING {quoted(self._format)} AS SELECT 1 x"
         return "AtomicReplaceTable" in self._run(f"EXPLAIN {statement}").first()[0]
@@ -124,3 +144,7 @@ class CatalogTable:
 
     def _run(self, statement: str) -> DataFrame:
         return self.spark.sql(statement)
+
+
+def _draft_name() -> str:
+    return f"draft_{uuid.uuid4().hex}"

@@ -72,16 +72,16 @@ def failing(df: DataFrame, column: str) -> DataFrame:
     return df.withColumn(column, F.raise_error("made to fail").cast(df.schema[column].dataType))
 
 
-def stop_after(patched: pytest.MonkeyPatch, steps_done: int) -> None:
+def stop_after(patched: pytest.MonkeyPatch, steps_done: int, kind: type = Table) -> None:
     """Let that many statements reach the catalog, and fail all later ones."""
-    steps, run = count(), Table._run
+    steps, run = count(), kind._run
 
-    def stopping(table: Table, statement: str) -> None:
+    def stopping(table: Table, statement: str) -> DataFrame | None:
         if next(steps) >= steps_done:
             raise KeyboardInterrupt
-        run(table, statement)
+        return run(table, statement)
 
-    patched.setattr(Table, "_run", stopping)
+    patched.setattr(kind, "_run", stopping)
 
 
 def rows_of(rows: Rows) -> list[tuple]:

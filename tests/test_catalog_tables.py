@@ -3,6 +3,7 @@
 import shutil
 import subprocess
 import uuid
+from itertools import count
 from pathlib import Path
 
 import pyspark
@@ -11,10 +12,11 @@ import pytest
 from storepulse import schema
 from storepulse.plans import bronze, deliveries, gold, refresh
 from storepulse.session import small_frame
+from storepulse.sources.catalog_tables import CatalogTable
 from storepulse.sources.maintenance import compact, footprint
 from storepulse.sources.schemas import SchemaMismatch
 from storepulse.sources.warehouse import Warehouse
-from tests.support import assert_rows, delivery, failing, order, orders, silver_orders
+from tests.support import assert_rows, delivery, failing, order, orders, silver_orders, stop_after
 
 CATALOGS = {"staging": "FolderCatalog$Staging", "plain": "FolderCatalog"}
 
@@ -70,6 +72,25 @@ def test_overwrites_keep_their_rules_and_a_failed_one_keeps_the_table(spark, els
     assert table.properties() == {}
 
 
+def test_an_overwrite_stopped_at_any_statement_leaves_the_old_rows_or_the_new(
+    spark, elsewhere, monkeypatch
+):
+    table, stored = elsewhere.table("gold.figures"), -1
+    table.overwrite(small_frame(spark, [(stored,)], "run int"))
+    for steps_done in count():
+        with monkeypatch.context() as patched:
+            stop_after(patched, steps_done, CatalogTable)
+            try:
+                table.overwrite(small_frame(spark, [(steps_done,)], "run int"))
+                break
+            except KeyboardInterrupt:
+                pass
+        (row,) = table.read().collect()
+        assert row.run in (stored, steps_done)
+        stored = row.run
+    assert_rows(table.read(), [(steps_done,)])
+
+
 def test_small_files_are_compacted_once(spark, elsewhere):
     table = elsewhere.table("gold.figures")
     table.overwrite(spark.range(100, numPartitions=10), properties={"run_id": "kept"})
