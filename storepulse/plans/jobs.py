@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse import schema
+from storepulse.operators.change_feed import IS_ADDED
 from storepulse.operators.relational import stack
 from storepulse.plans import (
     bronze,
     deliveries,
     gold,
+    history,
     merge,
     recovery,
     refresh,
@@ -33,7 +35,6 @@ from storepulse.plans.from_archive import (
 from storepulse.session import in_parallel
 from storepulse.sources.archive import Archive
 from storepulse.sources.buckets import Buckets, dedup_against
-from storepulse.sources.corrections import IS_ADDED
 from storepulse.sources.csv_export import read_orders
 from storepulse.sources.warehouse import Warehouse
 
@@ -185,6 +186,28 @@ def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return changes.select(*schema.SILVER_COLUMNS, "device_id", "delivery_no", IS_ADDED)
 
 
+def silver_net_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order that all deliveries together insert or really change, and in which columns."""
+    return history.orders_changed_since(_merged(spark, folder), 0).select(
+        "order_id",
+        "action",
+        F.array_join("changed_columns", ",").alias("changed_columns"),
+        F.col("before.sales_amount").alias("old_sales_amount"),
+        F.col("after.sales_amount").alias("new_sales_amount"),
+        "after.delivery_no",
+    )
+
+
+def silver_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all deliveries, then read silver as it stood after the earlier half of them."""
+    warehouse = _ready_for_merges(spark, folder)
+    earlier, later, _ = _delivery_runs(Archive(spark, folder).deliveries())
+    deliveries.merge_deliveries(warehouse, earlier)
+    halfway = history.latest_change(warehouse)
+    deliveries.merge_deliveries(warehouse, later)
+    return history.silver_as_of(warehouse, halfway)
+
+
 def unseen_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The earliest copy of each delivered order that the stored, bucketed export does not have."""
     stored, key = Warehouse.temporary(spark).table(schema.SILVER), ["order_id"]

@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from storepulse import schema
 from storepulse.functions.anomalies import anomaly_detected
 from storepulse.functions.times import day_bucket, month_bucket
+from storepulse.operators.change_feed import IS_ADDED
 from storepulse.operators.relational import stack
 from storepulse.operators.signed_sums import ROWS, SignedSums
 from storepulse.plans import gold
 from storepulse.session import in_parallel, staged
-from storepulse.sources.corrections import IS_ADDED, CorrectedTable
+from storepulse.sources.corrections import CorrectedTable
 from storepulse.sources.warehouse import Warehouse
 
 RUNNING_TOTALS = "gold.running_totals"

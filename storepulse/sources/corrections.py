@@ -15,14 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.columns import as_column, quoted
+from storepulse.operators.change_feed import CHANGE_NO, IS_ADDED
 from storepulse.operators.relational import stack
 from storepulse.sources import ddl
 from storepulse.sources.buckets import Batch, Buckets
 from storepulse.sources.schemas import LOAD
 from storepulse.sources.warehouse import Warehouse
 
-# In a change: true for a row that enters the table, false for one that leaves it.
-IS_ADDED = "is_added"
 FOLD_SHARE = 0.25
 # Reading this few corrections costs less than any fold would.
 MIN_FOLD_ROWS = 1_000_000
@@ -90,11 +89,15 @@ class CorrectedTable:
             self.view.define(self._query(self._folded(), self.hidden), {})
         self._tidy()
 
-    def changes_after(self, number: int) -> DataFrame | None:
+    def changes_after(self, number: int, numbered: bool = False) -> DataFrame | None:
         """The rows of all later changes, as they were given; None if some are no longer kept."""
         missed = [_load_id(later) for later in range(number + 1, self.last_change() + 1)]
-        is_whole = {*missed} <= {*self.corrections.partitions()}
-        return self.corrections.read(missed) if is_whole else None
+        if not {*missed} <= {*self.corrections.partitions()}:
+            return None
+        rows = self.spark.table(self.corrections.sql).where(F.col(LOAD).isin(missed))
+        if numbered:
+            rows = rows.withColumn(CHANGE_NO, F.col(LOAD).try_cast("long"))
+        return rows.drop(LOAD)
 
     def fold(self) -> bool:
         """Rewrite the base with all corrections in it. Returns whether there were any.
