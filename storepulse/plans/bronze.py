@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from storepulse.operators.relational import limit_preview, row_count
 from storepulse.schema import BRONZE, DELIVERY_SCHEMA
 from storepulse.sources.csv_export import with_types
-from storepulse.sources.csv_headers import read_by_headers
+from storepulse.sources.csv_headers import read_by_headers, with_aliases
 from storepulse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -36,12 +36,18 @@ def load_bronze(
     return loaded
 
 
-def load_by_headers(warehouse: Warehouse, source: str, types: StructType = DELIVERY_SCHEMA) -> int:
+def load_by_headers(
+    warehouse: Warehouse,
+    source: str,
+    types: StructType = DELIVERY_SCHEMA,
+    aliases: Mapping[str, str] | None = None,
+) -> int:
     """`load_bronze` from CSV files of any layouts, with every column that any of them has.
 
-    Names are lower-cased. The columns that `types` names get its types, and all others stay text.
+    Names are lower-cased, and those in `aliases` replaced. The columns that `types` names get its
+    types, and all others stay text.
     """
-    fields = read_by_headers(warehouse.spark, source)
+    fields = read_by_headers(warehouse.spark, source, with_aliases(F.lower, aliases))
     if not fields.columns:
         raise ValueError(f"{source} holds no file with a header")
     return load_bronze(warehouse, with_types(fields, types), replace_schema=True)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
@@ -18,7 +18,7 @@ from storepulse.plans.bronze import load_bronze
 from storepulse.plans.gold import GOLD_TABLES, daily_subtotals, publish_gold
 from storepulse.plans.merge import corrected_trend
 from storepulse.plans.silver import publish_silver
-from storepulse.schema import ANOMALY_TREND, BRONZE, SILVER
+from storepulse.schema import ANOMALY_TREND, BRONZE, ORDER_COLUMNS, SILVER
 from storepulse.session import in_parallel, staged
 from storepulse.sources.csv_export import read_orders, scan_csv
 from storepulse.sources.maintenance import TARGET_FILE_BYTES, cluster, compact
@@ -38,6 +38,7 @@ def refresh_from_csv(
     source: str,
     *,
     infer_schema: bool = False,
+    aliases: Mapping[str, str] | None = None,
     run_id: str | None = None,
     strict: bool = False,
     target_bytes: int = TARGET_FILE_BYTES,
@@ -46,8 +47,16 @@ def refresh_from_csv(
 
     With `infer_schema`, columns are found by their headers, in any order. Bronze then keeps every
     field, in the types inferred for this export, and further columns pass through to silver.
+    `aliases` maps other names in the headers to the usual ones. A `strict` run changes nothing if
+    any file lacks an order column: without `order_id`, all its rows would count as one order.
     """
-    orders = (scan_csv if infer_schema else read_orders)(warehouse.spark, source)
+    if infer_schema:
+        required = ORDER_COLUMNS if strict else ()
+        orders = scan_csv(warehouse.spark, source, aliases=aliases, required=required)
+    elif aliases:
+        raise ValueError("aliases need infer_schema; without it, columns go by their position")
+    else:
+        orders = read_orders(warehouse.spark, source)
     options = {"run_id": run_id, "strict": strict, "target_bytes": target_bytes}
     return refresh(warehouse, orders, replace_schema=infer_schema, **options)
 

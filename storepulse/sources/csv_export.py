@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import operator
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +29,7 @@ from storepulse.sources.csv_headers import (
     has_content,
     read_by_headers,
     snake_case,
+    with_aliases,
 )
 from storepulse.sources.inventory import source_name, unescaped
 
@@ -38,14 +40,22 @@ TEXT_SCHEMA = StructType([StructField(name, StringType()) for name in ORDER_COLU
 INFERRED_TYPES = ("int", "bigint", "double", "date", "timestamp")
 
 
-def scan_csv(spark: SparkSession, path: str, header: bool = True, infer: bool = True) -> DataFrame:
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    header: bool = True,
+    infer: bool = True,
+    aliases: Mapping[str, str] | None = None,
+    required: Sequence[str] = (),
+) -> DataFrame:
     """Any CSV export, each file by its own header, with the names in snake case.
 
     No field is lost: one that fits no narrower type makes its column a string. Inference costs an
-    extra pass over the files, so prefer `read_orders` for the known layout.
+    extra pass over the files, so prefer `read_orders` for the known layout. `aliases` maps other
+    names in the headers to the usual ones, and every header must then have the `required` ones.
     """
     if header:
-        fields = read_by_headers(spark, path, snake_case)
+        fields = read_by_headers(spark, path, with_aliases(snake_case, aliases), required)
     else:
         fields = spark.read.options(**FILE_OPTIONS).csv(path, header=False)
     found = _infer_types(fields).collect() if infer else []

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 Naming = Callable[[Column], Column]
 
 
+class MissingColumns(ValueError):
+    """A file's header lacks a column that all files must have."""
+
+
 def has_content(line: Column) -> Column:
     return line.rlike(_HAS_CONTENT)
 
@@ -33,14 +37,26 @@ def snake_case(name: Column) -> Column:
     return F.lower(F.regexp_replace(words, r"(?U)\W+", "_"))
 
 
-def read_by_headers(spark: SparkSession, path: str, naming: Naming = F.lower) -> DataFrame:
+def with_aliases(naming: Naming, aliases: Mapping[str, str] | None) -> Naming:
+    """`naming`, except that the keys of `aliases`, in any spelling it unites, mean their values."""
+
+    def named(text: Column) -> Column:
+        pairs = ((naming(F.lit(old)), naming(F.lit(new))) for old, new in (aliases or {}).items())
+        return F.coalesce(*(F.when(naming(text) == old, new) for old, new in pairs), naming(text))
+
+    return named
+
+
+def read_by_headers(
+    spark: SparkSession, path: str, naming: Naming = F.lower, required: Sequence[str] = ()
+) -> DataFrame:
     """All fields as text, each under the `naming` of what its own file's header calls it.
 
     A file's first line that is not blank is its header, whatever it holds, and later copies of
     that line are dropped. Names that differ only in case are one column. An empty name becomes
     `_c` and its position from 0, and a repeated one gets `__` and its position. Empty fields and
     columns that a file lacks are null, and surplus fields are dropped. Without any header there
-    are no columns.
+    are no columns. A file that lacks one of the `required` names raises `MissingColumns`.
 
     Headers are matched by Spark, so there may be any number of them; only the column names reach
     the driver. Columns come in the order of the commonest header, and the others after those.
@@ -52,6 +68,8 @@ def read_by_headers(spark: SparkSession, path: str, naming: Naming = F.lower) ->
         usual = layouts.orderBy(F.desc("files"), "header").first()
         if usual is None:
             return spark.range(0).select()
+        if required:
+            _require(files, layouts, required)
         named = layouts.select(F.posexplode("names").alias("place", "name"))
         found = named.groupBy("name").agg(F.min("place"), F.max("place")).collect()
         further = sorted((first, name) for name, first, _ in found if name not in usual.names)
@@ -75,6 +93,14 @@ def read_by_headers(spark: SparkSession, path: str, naming: Naming = F.lower) ->
     return rows.select(*(field(number).alias(name) for number, name in enumerate(names)))
 
 
+def _require(files: DataFrame, layouts: DataFrame, required: Sequence[str]) -> None:
+    missing = F.array_except(F.lit(list(required)), "names").alias("missing")
+    lacking = layouts.select("header", missing).where(F.size("missing") > 0).join(files, "header")
+    if examples := lacking.orderBy("file").take(3):
+        listed = "; ".join(f"{row.file} lacks {', '.join(row.missing)}" for row in examples)
+        raise MissingColumns(f"incomplete headers in {lacking.count()} of the files: {listed}")
+
+
 def _file() -> Column:
     return F.col("_metadata.file_path").alias("file")
 

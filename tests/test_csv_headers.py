@@ -6,12 +6,12 @@ from datetime import date, datetime
 import pytest
 
 from storepulse import schema
-from storepulse.plans import bronze
+from storepulse.plans import bronze, refresh
 from storepulse.plans import jobs as plans
 from storepulse.session import small_frame
 from storepulse.sources import jobs
 from storepulse.sources.csv_export import HEADER, infer_columns, scan_csv
-from storepulse.sources.csv_headers import read_by_headers
+from storepulse.sources.csv_headers import MissingColumns, read_by_headers
 from storepulse.sources.warehouse import Table
 from tests.support import assert_rows, order, orders
 
@@ -55,6 +55,28 @@ def test_spellings_of_one_name_are_one_column(spark, tmp_path):
     assert scan_csv(spark, f"{folder}/c.csv", header=False).collect() == [("Order ID",), ("3",)]
 
 
+def test_aliases_unite_renamed_columns_and_lose_no_field(spark, warehouse, tmp_path):
+    folder = write(
+        tmp_path, a="order_id,quantity\n1,2\n", b="QTY,Ticket\n4,3\n", c="quantity,qty\n5,6\n"
+    )
+    bronze.load_by_headers(warehouse, folder, aliases={"ticket": "order_id", "Qty": "quantity"})
+    loaded = warehouse.read(schema.BRONZE).select("order_id", "quantity", "quantity__1")
+    assert_rows(loaded, [(1, 2, None), (3, 4, None), (None, 5, "6")])
+
+
+def test_a_strict_refresh_names_the_file_whose_header_lacks_a_column(warehouse, tmp_path):
+    rest, renamed = "2024-03-05,S1,North,2,1,19,0,", HEADER.replace("order_id", "Ticket No")
+    folder = write(tmp_path, a=f"{HEADER}\n1,{rest}\n", b=f"{renamed}\n2,{rest}\n3,{rest}\n")
+    aliases = {"TicketNo": "OrderID"}
+    with pytest.raises(MissingColumns, match=r"in 1 of the files: \S+/b.csv lacks order_id$"):
+        refresh.refresh_from_csv(warehouse, folder, infer_schema=True, strict=True)
+    with pytest.raises(ValueError, match="need infer_schema"):
+        refresh.refresh_from_csv(warehouse, folder, aliases=aliases)
+    assert not warehouse.table(schema.BRONZE).exists()
+    refresh.refresh_from_csv(warehouse, folder, infer_schema=True, strict=True, aliases=aliases)
+    assert_rows(warehouse.read(schema.STORE_PERFORMANCE), [("S1", 6.0, "Low")])
+
+
 def test_hundreds_of_different_headers_load_into_one_table(spark, warehouse, tmp_path):
     dice, names = random.Random(0), ["quantity", *"abcdefghi"]
     layouts = [dice.sample(names, dice.randint(4, 10)) for _ in range(300)]
