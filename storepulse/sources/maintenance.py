@@ -30,6 +30,8 @@ AnyTable = Table | CatalogTable
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 # By what share of the target the input of a packed file may miss it.
 SIZE_TOLERANCE = 0.125
+# The share of a partition's files that compacting must save to be worth rewriting them all.
+MIN_SAVING = 0.05
 _CLUSTERED_BY = "clustered_by"
 _SCHEME = r"^\w+:/+"
 
@@ -66,12 +68,15 @@ def _files(table: AnyTable, partition: str | None) -> DataFrame:
     return table.spark.range(files).withColumn("length", F.lit(size // max(files, 1)))
 
 
-def compact(table: AnyTable, target_bytes: int = TARGET_FILE_BYTES) -> bool:
+def compact(
+    table: AnyTable, target_bytes: int = TARGET_FILE_BYTES, min_saving: float = MIN_SAVING
+) -> bool:
     """Pack many small files into few of about `target_bytes`. Returns whether it did.
 
-    Files under half of that size are undersized, and a partition is rewritten if its undersized
-    files would fit in fewer, however many full ones lie beside them. Those are copied along, as a
-    partition is one folder. A clustered table stays clustered.
+    Files under half of that size are undersized, and a partition is rewritten if packing those
+    saves more than the share `min_saving` of all its files. The full ones are copied along, as a
+    partition is one folder, so fewer than 1 / `min_saving` files are rewritten for each one saved.
+    A clustered table stays clustered.
     """
     clustered_by = table.properties().get(_CLUSTERED_BY)
     columns, length = clustered_by.split(",") if clustered_by else [], F.col("length")
@@ -79,7 +84,8 @@ def compact(table: AnyTable, target_bytes: int = TARGET_FILE_BYTES) -> bool:
     def arrange(rows: DataFrame, partition: str | None) -> DataFrame | None:
         kinds = length < target_bytes / 2, ~_packs_well(length, target_bytes), F.lit(True)
         undersized, misfits, everything = _footprints(table, partition, *kinds)
-        if undersized.files <= undersized.files_needed(target_bytes):
+        saved = undersized.files - undersized.files_needed(target_bytes)
+        if saved <= min_saving * everything.files:
             return None
         log.info("%s: rewriting %d files, %d bytes", table.name, everything.files, everything.size)
         if columns:

@@ -102,6 +102,16 @@ def test_tied_values_leave_no_file_with_half_of_the_distinct_ones(spark, warehou
     assert_ranges_ascend(files)
 
 
+def test_two_stray_files_do_not_have_many_full_ones_rewritten(spark, warehouse):
+    table = warehouse.table("gold.figures")
+    full, tiny = spark.range(90_000, numPartitions=30), spark.range(2, numPartitions=2)
+    table.overwrite(full.union(tiny).select(F.xxhash64("id").alias("number")))
+    target, location = footprint(table).size // 30, table.location()
+    assert not compact(table, target) and table.location() == location
+    assert compact(table, target, min_saving=0)
+    assert footprint(table).files <= 31 and table.read().count() == 90_002
+
+
 def test_tiny_files_are_compacted_even_among_more_full_ones(spark, warehouse):
     table = warehouse.table("gold.figures")
     full, tiny = spark.range(100_000, numPartitions=10), spark.range(9, numPartitions=9)
