@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.folders import Folder
+from storepulse.operators.ordered import running_sums
 from storepulse.session import configure, materialize
 from storepulse.sources.csv_export import HEADER, is_data_line
 from storepulse.sources.csv_headers import has_content
@@ -85,8 +86,10 @@ def _write_lines(lines: DataFrame, file_keys: list[str], folder: str) -> None:
 
 def replay_export(lines: DataFrame, folder: Folder, waves: int = 2) -> Iterator[None]:
     """Restore the exports in order of their names, pausing after each of some even waves."""
-    names = sorted(row[0] for row in lines.select("file_name").distinct().collect())
-    cuts = [F.lit(names[len(names) * wave // waves]) for wave in range(1, waves) if names]
+    names = running_sums(lines.select("file_name").distinct(), [], ["file_name"], {"n": F.lit(1)})
+    by_wave = names.groupBy(F.ceil(F.col("n") * waves / F.col("n_total")).alias("wave"))
+    firsts = sorted(by_wave.agg(F.min("file_name")).where("wave > 1").collect())
+    cuts = [F.lit(name) for _, name in firsts]
     folder.create()
     for arriving in _split(lines, "file_name", cuts):
         restore_export(arriving, folder.path)

@@ -5,12 +5,13 @@ from pathlib import Path
 import pytest
 
 from storepulse import expected
+from storepulse.folders import Folder
 from storepulse.plans.refresh import refresh_from_csv
 from storepulse.quality.quarantine import load_with_quarantine
 from storepulse.schema import BRONZE, ORDER_COLUMNS, SILVER
 from storepulse.session import small_frame
 from storepulse.sources import jobs
-from storepulse.sources.archive import Archive, restore_export
+from storepulse.sources.archive import Archive, replay_export, restore_export
 from storepulse.sources.csv_export import HEADER, infer_columns, read_orders
 from storepulse.sources.inventory import list_files, source_name
 from storepulse.sources.messages import from_kafka_records, order_messages, parse_messages
@@ -164,3 +165,12 @@ def test_kafka_records_get_distinct_message_ids(spark):
     ddl = "partition int, offset bigint, timestamp timestamp, value binary"
     found = from_kafka_records(small_frame(spark, rows, ddl), partitions=2)
     assert_rows(found, [(2, 0, at, "{}"), (1, 1, at, None), (3, 1, at, "é")])
+
+
+@pytest.mark.parametrize("names, arrived", [("gfedcba", ["ab", "abcd", "abcdefg"]), ("", [""])])
+def test_exports_are_replayed_in_even_waves_by_name(spark, tmp_path, names, arrived):
+    rows = [(number, name, "1") for number, name in enumerate(names * 2)]
+    lines = small_frame(spark, rows, "line_id long, file_name string, line string")
+    waves = replay_export(lines, Folder(spark, str(tmp_path)), waves=3)
+    seen = ["".join(sorted(at.name[-1] for at in tmp_path.glob("file_name=*"))) for _ in waves]
+    assert seen == arrived
