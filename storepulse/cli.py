@@ -9,9 +9,18 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from storepulse import catalogue, schema
-from storepulse.plans import bronze, deliveries, merge, recovery, refresh, rollback, star_schema
+from storepulse.plans import (
+    bronze,
+    deliveries,
+    history,
+    merge,
+    recovery,
+    refresh,
+    rollback,
+    star_schema,
+)
 from storepulse.session import build_session
-from storepulse.sources.maintenance import TARGET_FILE_BYTES
+from storepulse.sources.maintenance import MIN_SAVING, TARGET_FILE_BYTES, compact
 from storepulse.sources.messages import stream_messages
 from storepulse.sources.periods import PERIOD_FORMATS
 from storepulse.sources.warehouse import SESSION_CATALOG, Warehouse
@@ -60,15 +69,21 @@ def _parser() -> argparse.ArgumentParser:
         default = TARGET_FILE_BYTES // MEGABYTE
         sub.add_argument("--file-mb", type=int, default=default, help="target size of a file")
 
+    def add_aliases(sub: argparse.ArgumentParser) -> None:
+        pair = {"nargs": 2, "metavar": ("HEADER", "COLUMN"), "action": "append", "default": []}
+        sub.add_argument("--alias", **pair, help="read a header's name as that of a column")
+
     sub = command("refresh", _refresh)
     sub.add_argument("source", help="CSV file or folder")
     sub.add_argument("--infer-schema", action="store_true", help="go by the header's names")
-    sub.add_argument("--strict", action="store_true", help="refuse unparsable order times")
+    sub.add_argument("--strict", action="store_true", help="refuse bad times and partial headers")
     sub.add_argument("--run-id", help="repeat it to resume a run that stopped")
+    add_aliases(sub)
     add_file_size(sub)
 
     sub = command("load", _load)
     sub.add_argument("source", help="folder of CSV files, each with its own header")
+    add_aliases(sub)
 
     sub = command("deliver", _deliver)
     sub.add_argument("source", help="Parquet data with the order columns and delivery_no")
@@ -80,6 +95,15 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("first", type=date.fromisoformat)
     sub.add_argument("last", type=date.fromisoformat)
 
+    for sub in (command("changes", _changes), command("as-of", _as_of)):
+        sub.add_argument("change", type=int, help="as `deliver` printed it; 0 is before the first")
+        sub.add_argument("output", help="new folder for the result as Parquet")
+
+    sub = command("compact", _compact)
+    sub.add_argument("table", help="such as bronze.bronze")
+    sub.add_argument("--min-saving", type=float, default=MIN_SAVING, help="as a share of the files")
+    add_file_size(sub)
+
     add_file_size(command("lay-out", _lay_out))
     command("fold", _fold)
     command("star", _star)
@@ -115,6 +139,7 @@ def _refresh(args: argparse.Namespace) -> None:
         warehouse,
         args.source,
         infer_schema=args.infer_schema,
+        aliases=dict(args.alias),
         run_id=args.run_id,
         strict=args.strict,
         target_bytes=args.file_mb * MEGABYTE,
@@ -124,7 +149,8 @@ def _refresh(args: argparse.Namespace) -> None:
 
 def _load(args: argparse.Namespace) -> None:
     """Replace bronze by CSV files whose headers may all differ."""
-    print(f"{bronze.load_by_headers(_warehouse(args), args.source)} rows loaded")
+    loaded = bronze.load_by_headers(_warehouse(args), args.source, aliases=dict(args.alias))
+    print(f"{loaded} rows loaded")
 
 
 def _deliver(args: argparse.Namespace) -> None:
@@ -137,6 +163,17 @@ def _deliver(args: argparse.Namespace) -> None:
     deliveries.merge_deliveries(warehouse, delivered)
     merge.sync_gold(warehouse)
     refresh.table_totals(warehouse).show(truncate=False)
+    print(f"silver is at change {history.latest_change(warehouse)}")
+
+
+def _changes(args: argparse.Namespace) -> None:
+    """Write the orders that were inserted, updated or deleted since a change of silver."""
+    history.orders_changed_since(_warehouse(args), args.change).write.parquet(args.output)
+
+
+def _as_of(args: argparse.Namespace) -> None:
+    """Write silver as it stood after one of its changes."""
+    history.silver_as_of(_warehouse(args), args.change).write.parquet(args.output)
 
 
 def _withdraw(args: argparse.Namespace) -> None:
@@ -156,6 +193,13 @@ def _backfill(args: argparse.Namespace) -> None:
     deliveries.backfill_trend(warehouse, warehouse.read(schema.SILVER), args.first, args.last)
 
 
+def _compact(args: argparse.Namespace) -> None:
+    """Pack the small files of one table."""
+    table = _warehouse(args).table(args.table)
+    rewritten = compact(table, args.file_mb * MEGABYTE, args.min_saving)
+    print(f"{table.name}: {'compacted' if rewritten else 'left as it is'}")
+
+
 def _lay_out(args: argparse.Namespace) -> None:
     """Cluster and compact the gold tables."""
     for name, files in refresh.lay_out_gold(_warehouse(args), args.file_mb * MEGABYTE).items():
