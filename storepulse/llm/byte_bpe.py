@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import accumulate, chain
 from pathlib import Path
 
@@ -36,7 +36,7 @@ from storepulse.llm.arrays import (
 )
 from storepulse.llm.documents import texts
 from storepulse.llm.word_cache import WordCache, cut_before_spaces
-from storepulse.llm.workers import Batches, Columns, map_partitions
+from storepulse.llm.workers import Batches, Columns, map_partitions, resident
 
 # The split pattern of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -276,12 +276,6 @@ def _splice(word: bytes, merged: Callable[[bytes], list[int]], lengths: np.ndarr
     return ids
 
 
-@lru_cache(maxsize=1)
-def _codec(rank_file: bytes, pattern: str) -> BytePairCodec:
-    """Kept by the Python worker, so that its caches serve the worker's later tasks as well."""
-    return BytePairCodec(rank_file, pattern)
-
-
 def _with_codec(
     df: DataFrame,
     ranks_path: str,
@@ -293,14 +287,16 @@ def _with_codec(
 
     def apply(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
+            # Its caches serve the worker's later tasks as well.
+            codec = resident(BytePairCodec, ranks.value, pattern)
             step = max(batch.num_rows * SLICE_BYTES // batch.nbytes, 1)
             for first in range(0, batch.num_rows, step):
                 rows = batch.slice(first, step)
-                yield {"doc_id": rows["doc_id"]} | transform(_codec(ranks.value, pattern), rows)
+                yield {"doc_id": rows["doc_id"]} | transform(codec, rows)
                 # Each slice replaces the caches' arrays, and Arrow would keep the old ones' memory.
                 pa.default_memory_pool().release_unused()
 
-    return map_partitions(df, apply, f"doc_id long, {ddl}")
+    return map_partitions(df, apply, f"doc_id long, {ddl}", uses_resident=True)
 
 
 def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import gc
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -37,14 +39,35 @@ def prepare_workers(spark: SparkSession) -> None:
     _supplied_applications.add(context.applicationId)
 
 
+@lru_cache(maxsize=1)
+def resident[T](build: Callable[..., T], *arguments: Hashable) -> T:
+    """What `build` makes, kept by the Python worker until it gets a task that has no use for it."""
+    return build(*arguments)
+
+
+def _evict_resident() -> None:
+    if resident.cache_info().currsize:
+        resident.cache_clear()
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+
+
 def map_partitions(
-    df: DataFrame, transform: Callable[[Batches], Iterable[Columns]], ddl: str
+    df: DataFrame,
+    transform: Callable[[Batches], Iterable[Columns]],
+    ddl: str,
+    uses_resident: bool = False,
 ) -> DataFrame:
-    """Apply `transform` to each partition's batches. It yields the columns of `ddl` by name."""
+    """Apply `transform` to each partition's batches. It yields the columns of `ddl` by name.
+
+    Unless it `uses_resident`, each task first frees what earlier ones left `resident`.
+    """
     prepare_workers(df.sparkSession)
     schema = arrow_schema(ddl)
 
     def run(batches: Batches) -> Batches:
+        if not uses_resident:
+            _evict_resident()
         for columns in transform(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, schema)
         # The worker outlives its task, and would hold on to freed memory while the JVM needs it.
