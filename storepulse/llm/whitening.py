@@ -15,7 +15,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storepulse.functions.columns import as_column
@@ -23,7 +23,7 @@ from storepulse.llm.arrays import offsets_of
 from storepulse.llm.spectrum import Spectrum
 from storepulse.llm.vectors import is_finite_vector, matrix_of, moments, usual_length
 from storepulse.llm.workers import Batches, Columns, map_partitions, prepare_workers
-from storepulse.session import staged
+from storepulse.session import small_frame, staged
 
 COMPONENTS = 16
 SPECTRA_PER_MERGE = 16
@@ -34,6 +34,10 @@ MIN_VARIANCE_SHARE = 1e-14
 SPECTRUM_SCHEMA = (
     "part long, count long, mean array<double>, values array<double>, axes array<double>"
 )
+MODEL_SCHEMA = (
+    "count long, mean array<double>, axes array<double>, variances array<double>, "
+    "total_variance double"
+)
 
 
 @dataclass(frozen=True)
@@ -74,6 +78,18 @@ class Whitening:
         axes *= np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(leading))])
         return cls(rough.count, rough.mean + basis @ drift, axes, variances[leading], total)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the transform in a new folder, so that later jobs whiten into the same space."""
+        numbers = (values.ravel().tolist() for values in (self.mean, self.axes, self.variances))
+        row = self.count, *numbers, self.total_variance
+        small_frame(spark, [row], MODEL_SCHEMA).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        count, *numbers, total_variance = spark.read.schema(MODEL_SCHEMA).parquet(path).first()
+        mean, axes, variances = map(np.array, numbers)
+        return cls(count, mean, axes.reshape(len(mean), len(variances)), variances, total_variance)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""

@@ -85,6 +85,16 @@ def test_unusable_vectors_are_left_out_and_repeats_count(spark):
     assert model.transform(df).select("row.*").columns == df.columns
 
 
+@pytest.mark.parametrize("rows", [0, 1, 50])
+def test_a_stored_transform_whitens_as_the_fitted_one_does(spark, tmp_path, rows):
+    model = Whitening.fit(embeddings(spark, stretched(rows, 6).tolist()), components=4)
+    model.save(spark, str(tmp_path / "model"))
+    loaded = Whitening.load(spark, str(tmp_path / "model"))
+    assert all(np.array_equal(value, vars(loaded)[name]) for name, value in vars(model).items())
+    later = embeddings(spark, stretched(1, 6, seed=1).tolist())
+    assert whitened_rows(loaded, later)[0] == pytest.approx(whitened_rows(model, later)[0])
+
+
 def test_tied_variances_get_orthogonal_axes(spark):
     df = embeddings(spark, np.vstack([np.eye(6), -np.eye(6)]).tolist(), 4)
     model = Whitening.fit(df)
