@@ -2,6 +2,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from storepulse.llm import jobs
 from storepulse.llm.sharding import SlotMap, measured, shard_documents, write_shards
@@ -41,6 +42,21 @@ def test_shards_have_nearly_equal_bytes_and_keep_equal_texts_together(spark, sam
     assert len({(row.size, row.text_crc32, row.shard) for row in placed}) == len(texts)
 
 
+def test_the_first_map_equals_plain_greedy_dealing(spark):
+    texts = {n: prose(n % 250, 1 + n % 50) for n in range(400)} | {400: "", 401: None}
+    encoded = {n: (text or "").encode() for n, text in texts.items()}
+    slot_of = {n: xxhash.xxh64_intdigest(data, seed=42) % 256 for n, data in encoded.items()}
+    weights, loads, shard_of = Counter(), [0] * 5, {}
+    for n, data in encoded.items():
+        weights[slot_of[n]] += len(data) + 8
+    for slot in sorted(range(256), key=lambda slot: -weights[slot]):
+        shard_of[slot] = loads.index(min(loads))
+        loads[shard_of[slot]] += weights[slot] or 1
+    placed = shard_documents(documents(spark, texts.items()), 5, slots=256)
+    wanted = [(n, slot, shard_of[slot]) for n, slot in slot_of.items()]
+    assert_rows(placed.select("doc_id", "virtual_slot", "shard"), wanted)
+
+
 @pytest.mark.parametrize("spread_copies", [False, True])
 def test_a_hot_text_is_treated_alike_under_a_new_and_a_stored_map(spark, tmp_path, spread_copies):
     docs = documents(spark, [(n, prose(n if n % 3 else 0, 20)) for n in range(3000)])
