@@ -42,7 +42,8 @@ def _feed(warehouse: Warehouse, number: int) -> DataFrame:
     silver = CorrectedTable(warehouse, SILVER, _KEY)
     if not silver.is_started():
         raise UnknownChange("nothing has been merged into silver since it was rebuilt")
-    if not 0 <= number <= (last := silver.last_change()):
+    last = silver.last_change()
+    if not 0 <= number <= last:
         raise UnknownChange(f"silver has no change {number}; its latest is {last}")
     if (feed := silver.changes_after(number, numbered=True)) is None:
         raise UnknownChange(f"the changes after {number} are no longer kept")
