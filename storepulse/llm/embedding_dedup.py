@@ -33,8 +33,13 @@ LEADING_DIMENSIONS = 16
 BINS_PER_UNIT = 512
 # Far more than rounding can move a cosine. No pair is given up by less than this.
 SLACK = 1e-9
+# The same for the first bound, which is taken in single precision.
+OUTLINE_SLACK = 1e-5
 LINK_SCHEMA = "node long, links long, leader long"
 
+# Two lists of a tile's rows, and a matrix that is true where one of each are linked.
+Links = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def similar_embeddings(
     embeddings: DataFrame, threshold: float = THRESHOLD, block_entries: int = BLOCK_ENTRIES
@@ -132,10 +137,14 @@ def _links(nodes: DataFrame, axes: np.ndarray, threshold: float, block_entries:
     def link(tile: pa.Table) -> pa.Table:
         node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         links, leaders = np.zeros(len(node), np.int64), np.arange(len(node))
-        for left, right in _Tile(tile, axes, threshold).pairs():
-            np.add.at(links, left, copies[right])
-            np.add.at(links, right, copies[left])
-            _unite(leaders, left, right)
+        for left, right, linked in _Tile(tile, axes, threshold).links():
+            weights = linked.astype(np.float64)
+            links[left] += (weights @ copies[right]).astype(np.int64)
+            links[right] += (copies[left] @ weights).astype(np.int64)
+            # In a crowd of near copies hardly any link is new to the forest, so none is listed.
+            if (joining := linked & (leaders[left, None] != leaders[right])).any():
+                rows, columns = np.nonzero(joining)
+                _unite(leaders, left[rows], right[columns])
         return pa.table({"node": node, "links": links, "leader": node[leaders]}).filter(links > 0)
 
     block_rows = F.ceil(block_entries / F.col("length"))
@@ -160,45 +169,46 @@ class _Tile:
         doubling = (LEADING_DIMENSIONS << stage for stage in range(length.bit_length()))
         self.ends = [*(end for end in doubling if end < length), length]
         self.rest = {end: np.linalg.norm(self.rotated[:, end:], axis=1) for end in self.ends}
+        # The product of two outlines is the first stage's sum plus the bound on all the rest.
+        outline = self.rotated[:, : self.ends[0]], self.rest[self.ends[0]]
+        self.outlines = np.column_stack(outline).astype(np.float32)
         by_lead, block = np.argsort(self.rotated[:, 0]), tile["block"].to_numpy()
         low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
         self.left, self.right = by_lead[block[by_lead] == low], by_lead[block[by_lead] == high]
         self.is_one_block = low == high
 
-    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Every linked pair once, from those strips of the two blocks that lie close enough."""
+    def links(self) -> Iterator[Links]:
+        """Every link once, from those strips of the two blocks that lie close enough."""
         lead, radius = self.rotated[:, 0], _max_distance(self.threshold)
-        right_leads = lead[self.right]
+        right_leads, right_outlines = lead[self.right], self.outlines[self.right]
         for start in range(0, len(self.left), STRIP_ROWS):
             left = self.left[start : start + STRIP_ROWS]
             first, last = np.searchsorted(right_leads, lead[left[[0, -1]]] + [-radius, radius])
+            outlines = self.outlines[left]
             for other in range(start if self.is_one_block else first, last, STRIP_ROWS):
-                right = self.right[other : other + STRIP_ROWS]
-                possible = np.ones((len(left), len(right)), bool)
+                strip = slice(other, other + STRIP_ROWS)
+                possible = outlines @ right_outlines[strip].T >= self.threshold - OUTLINE_SLACK
                 if self.is_one_block and other == start:
                     possible = np.triu(possible, 1)
-                yield self._linked(left, right, possible)
+                if possible.any():
+                    yield self._linked(left, self.right[strip], possible)
 
-    def _linked(
-        self, left: np.ndarray, right: np.ndarray, possible: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _linked(self, left: np.ndarray, right: np.ndarray, possible: np.ndarray) -> Links:
         """Sum the products stage by stage, dropping the vectors that have no partner left."""
         sums = np.zeros(possible.shape)
         for start, end in pairwise([0, *self.ends]):
+            rows, columns = possible.any(axis=1), possible.any(axis=0)
+            if not (rows.all() and columns.all()):
+                left, right = left[rows], right[columns]
+                sums, possible = sums[rows][:, columns], possible[rows][:, columns]
             sums += self.rotated[left, start:end] @ self.rotated[right, start:end].T
-            best = sums + np.outer(self.rest[end][left], self.rest[end][right])
+            best = np.outer(self.rest[end][left], self.rest[end][right])
+            best += sums
             possible &= best >= self.threshold - SLACK
-            rows, columns = possible.any(axis=1), possible.any(axis=0)
-            left, right = left[rows], right[columns]
-            if not len(left):
-                return left, right
-            sums, possible = sums[rows][:, columns], possible[rows][:, columns]
-        rows, columns = np.nonzero(possible)
-        left, right = left[rows], right[columns]
-        linked = sums[rows, columns] >= self.threshold + SLACK
-        unsure = np.flatnonzero(~linked)
-        linked[unsure] = self._cosines(left[unsure], right[unsure]) >= self.threshold
-        return left[linked], right[linked]
+        if (unsure := possible & (sums < self.threshold + SLACK)).any():
+            rows, columns = np.nonzero(unsure)
+            possible[rows, columns] = self._cosines(left[rows], right[columns]) >= self.threshold
+        return left, right, possible
 
     def _cosines(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """From the vectors as given, so that the rotation's rounding decides no pair."""

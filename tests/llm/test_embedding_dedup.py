@@ -77,6 +77,26 @@ def test_a_cosine_at_the_threshold_links_and_one_just_below_does_not(spark):
     assert keep_one_per_component(df, math.nextafter(0.96, 1)).count() == 2
 
 
+def test_cosines_that_single_precision_cannot_tell_from_the_threshold_are_decided(spark):
+    dice, rows = np.random.default_rng(2), []
+    for pair in range(400):
+        one, across = np.linalg.qr(dice.normal(size=(12, 2))).Q.T
+        cosine = 0.98 + (1e-11 if pair % 2 else -1e-11)
+        other = cosine * one + math.sqrt(1 - cosine**2) * across
+        rows += [(2 * pair, one.tolist(), 0), (2 * pair + 1, other.tolist(), 0)]
+    found = similar_embeddings(embeddings(spark, rows)).select("row.vec_id", "n_links")
+    assert_rows(found, [(vec_id, vec_id // 2 % 2) for vec_id in range(800)])
+
+
+def test_a_crowd_of_near_copies_is_counted_across_tiles(spark):
+    dice = np.random.default_rng(3)
+    crowd = dice.normal(size=64) + dice.normal(0, 0.01, (1000, 64))
+    vectors = np.vstack([dice.normal(size=(2000, 64)), crowd])
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors.tolist())]
+    found = similar_embeddings(embeddings(spark, rows), block_entries=600 * 64)
+    assert_rows(found.select(*RESULT), all_pairs(rows))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert similar_embeddings(embeddings(spark, [])).count() == 0
 
