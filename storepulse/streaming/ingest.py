@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.schema import ORDER_COLUMNS
-from storepulse.session import in_parallel, staged
 from storepulse.sources.csv_export import stream_orders
 from storepulse.sources.messages import parse_messages
-from storepulse.sources.warehouse import Warehouse
-from storepulse.streaming.runner import append_batch, start, start_appending
+from storepulse.sources.warehouse import Table, Warehouse
+from storepulse.streaming.runner import start_appending
 
 HUB_MESSAGES = "bronze.hub_messages"
+ROUTED_MESSAGES = "bronze.routed_messages"
 HUB_ORDERS = "bronze.hub_orders"
 DEAD_LETTERS = "bronze.dead_letters"
 CSV_ORDERS = "bronze.csv_orders"
 
-_DEAD_LETTER_COLUMNS = ("message_id", "hub_partition", "body", "reason")
+_ROUTES = {
+    HUB_ORDERS: ("message_id", "enqueued_time", *ORDER_COLUMNS),
+    DEAD_LETTERS: ("message_id", "hub_partition", "body", "reason"),
+}
 
 
 def bronze_rows(messages: DataFrame) -> DataFrame:
@@ -60,8 +61,12 @@ def file_totals(csv_orders: DataFrame) -> DataFrame:
 def route_messages(
     warehouse: Warehouse, messages: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Append messages that hold an order to bronze, and all others to a dead-letter table."""
-    accepted, rejected = warehouse.table(HUB_ORDERS), warehouse.table(DEAD_LETTERS)
+    """Append messages that hold an order to bronze, and all others to a dead-letter table.
+
+    Both are views of one file sink, each over files of its own. A batch is parsed and written
+    once, and shows in both at the same instant or in neither.
+    """
+    routed = warehouse.table(ROUTED_MESSAGES)
     reason = (
         F.when(F.isnull("body") | (F.trim("body") == ""), "empty_body")
         .when(F.col("is_malformed"), "not_json_object")
@@ -72,16 +77,12 @@ def route_messages(
         parse_messages(messages)
         .withColumn("reason", reason)
         .withColumn("body", F.when(is_rejected, F.col("body")))
+        .withColumn("route", F.when(is_rejected, DEAD_LETTERS).otherwise(HUB_ORDERS))
+        .drop("is_malformed")
     )
 
-    def write(batch: DataFrame, load_id: str) -> None:
-        with staged(warehouse.spark, batch) as rows:
-            orders = rows.where(~is_rejected).select("message_id", "enqueued_time", *ORDER_COLUMNS)
-            letters = rows.where(is_rejected).select(*_DEAD_LETTER_COLUMNS)
-            appends = (
-                partial(append_batch, accepted, orders, load_id),
-                partial(append_batch, rejected, letters, load_id),
-            )
-            in_parallel(warehouse.spark, appends)
-
-    return start(judged, rejected, write, interval)
+    def view(name: str) -> tuple[Table, str]:
+        columns = ", ".join(_ROUTES[name])
+        return warehouse.table(name), f"SELECT {columns} FROM {routed.sql} WHERE route = '{name}'"
+
+    return start_appending(judged, routed, interval, ["route"], [*map(view, _ROUTES)])

@@ -7,19 +7,21 @@ that state, so it lives in the silver table, and each batch is merged into it.
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storepulse.operators.relational import ascending
+from storepulse.plans.gold import GOLD_TABLES
 from storepulse.plans.merge import merge_orders, start_silver, sync_gold
 from storepulse.plans.silver import earliest_copies, normalise, parse_times
 from storepulse.schema import BRONZE, ORDER_COLUMNS, SILVER
 from storepulse.sources.messages import order_messages
 from storepulse.sources.warehouse import Warehouse
 from storepulse.streaming.ingest import bronze_rows
-from storepulse.streaming.runner import append_batch, start
+from storepulse.streaming.runner import Relay, start
 
 # Ties between copies go by the values as received, so silver keeps the two that cleaning alters.
 AS_RECEIVED = {"region": "received_region", "anomaly_type": "received_anomaly_type"}
@@ -55,28 +57,26 @@ def maintain_silver(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Upsert each batch into silver, then update the touched groups of `gold_tables`."""
-
-    def write(batch: DataFrame, _: str) -> None:
-        merge_received(warehouse, batch)
-        if gold_tables:
-            sync_gold(warehouse, gold_tables)
-
-    orders = order_messages(messages).select(*ORDER_COLUMNS)
-    return start(orders, warehouse.table(SILVER), write, interval)
+    return _start_merging(warehouse, order_messages(messages), gold_tables, interval)
 
 
 def maintain_all_layers(
     warehouse: Warehouse, messages: DataFrame, interval: str | None = None
-) -> StreamingQuery:
-    """Append each batch to bronze, upsert it into silver and update all five gold tables.
+) -> Relay:
+    """Append each batch to bronze, upsert it from there into silver and update all gold tables.
 
     Give it a namespace of its own, since a full refresh replaces the same seven tables.
     """
-    bronze = warehouse.table(BRONZE)
+    follow = partial(_start_merging, warehouse, gold_tables=GOLD_TABLES, interval=interval)
+    return Relay(bronze_rows(messages), warehouse.table(BRONZE), follow, interval)
 
-    def write(batch: DataFrame, load_id: str) -> None:
-        append_batch(bronze, batch, load_id)
-        merge_received(warehouse, bronze.read([load_id]))
-        sync_gold(warehouse)
 
-    return start(bronze_rows(messages), bronze, write, interval)
+def _start_merging(
+    warehouse: Warehouse, orders: DataFrame, gold_tables: Collection[str], interval: str | None
+) -> StreamingQuery:
+    def write(batch: DataFrame, _: str) -> None:
+        merge_received(warehouse, batch)
+        if gold_tables:
+            sync_gold(warehouse, gold_tables)
+
+    return start(orders.select(*ORDER_COLUMNS), warehouse.table(SILVER), write, interval)

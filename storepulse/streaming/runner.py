@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -20,6 +20,7 @@ _QUERY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 _SINK_LOG = "_spark_metadata"
 # A query copies the session's settings as it starts, so two must not start at the same moment.
 _STARTING = threading.Lock()
+_POLL_SECONDS = 1
 
 
 def start(
@@ -56,25 +57,76 @@ def start(
 
 
 def start_appending(
-    stream: DataFrame, target: Table, interval: str | None = None
+    stream: DataFrame,
+    target: Table,
+    interval: str | None = None,
+    folders_by: Sequence[str] = (),
+    views: Sequence[tuple[Table, str]] = (),
 ) -> StreamingQuery:
     """Append a stream to a table of its own, exactly once, through Spark's file sink.
 
     The sink lists the files of each finished batch, and readers see no others. The catalog entry
-    never changes, and a lost one is made anew, so resuming needs no lasting metastore.
+    never changes, and a lost one is made anew, so resuming needs no lasting metastore. The same
+    holds for `views`, each with its query over `target`. A filter on `folders_by` skips files.
     """
     writer, files = _writer(stream, target, interval), target.folder / "stream"
+    for table in (target, *(view for view, _ in views)):
+        if table.exists() and FILE_SINK not in table.properties():
+            raise RuntimeError(f"{table.name} holds rows that this stream did not write")
     if not target.exists():
         files.create()
         target.attach(files.path, stream.schema, **{FILE_SINK: "true"})
-    elif FILE_SINK not in target.properties():
-        raise RuntimeError(f"{target.name} holds rows that this stream did not write")
+    for view, query in views:
+        if not view.exists():
+            view.define(query, {FILE_SINK: "true"})
     # The sink would take the first batches of a new checkpoint for repeats, and skip them.
     if (files / _SINK_LOG).exists() and not _checkpoint(target).exists():
         raise RuntimeError(f"{target.name} has been written to, but its checkpoint is gone")
     _checkpoint(target).create()
     with _STARTING:
-        return writer.toTable(target.sql, target.warehouse.table_format, "append")
+        return writer.toTable(target.sql, target.warehouse.table_format, "append", [*folders_by])
+
+
+class Relay:
+    """Two queries that run as one: `stream` is appended to `target`, and `follow` reads that.
+
+    The follower sees only finished batches, and can fall behind without holding up the landing.
+    Without an `interval`, all that has arrived is landed before the follower starts.
+    """
+
+    def __init__(
+        self,
+        stream: DataFrame,
+        target: Table,
+        follow: Callable[[DataFrame], StreamingQuery],
+        interval: str | None = None,
+    ):
+        self.landing, self._runs_on = start_appending(stream, target, interval), bool(interval)
+        try:
+            if not self._runs_on:
+                self.landing.awaitTermination()
+            self.follower = follow(target.spark.readStream.table(target.sql))
+        except BaseException:
+            self.landing.stop()
+            raise
+
+    def awaitTermination(self) -> None:
+        """Wait until both have caught up or one has ended early, and raise what it failed with."""
+        try:
+            while not self.follower.awaitTermination(_POLL_SECONDS):
+                if self._runs_on and not self.landing.isActive:
+                    break
+        finally:
+            self.stop()
+        self.landing.awaitTermination()
+
+    def processAllAvailable(self) -> None:
+        self.landing.processAllAvailable()
+        self.follower.processAllAvailable()
+
+    def stop(self) -> None:
+        self.landing.stop()
+        self.follower.stop()
 
 
 def _checkpoint(target: Table) -> Folder:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from storepulse import schema
 from storepulse.plans import gold
@@ -12,9 +13,10 @@ from storepulse.plans.silver import clean
 from storepulse.sources.csv_export import HEADER
 from storepulse.sources.maintenance import compact
 from storepulse.sources.messages import stream_messages
+from storepulse.sources.skipping import rows_scanned
 from storepulse.sources.warehouse import Table, Warehouse
 from storepulse.streaming import alerts, ingest, layers, monitors, runner
-from tests.support import assert_rows, messages, order, silver_orders
+from tests.support import assert_rows, failing, messages, order, silver_orders
 
 
 class Hub:
@@ -61,6 +63,10 @@ def moment(time: str, day: int = 5) -> datetime:
     return datetime.fromisoformat(at(time, day))
 
 
+def failure(order_id: int) -> dict:
+    return order(order_id, anomaly_flag=1)
+
+
 def test_a_repeated_batch_adds_nothing_and_bronze_can_be_cleaned(warehouse):
     hub = Hub(warehouse, ingest.ingest_messages)
     hub.send(at("10:00"), order(1), order(1)).run()
@@ -74,9 +80,9 @@ def test_a_repeated_batch_adds_nothing_and_bronze_can_be_cleaned(warehouse):
 
 def test_earlier_loads_are_folded_without_losing_or_doubling_a_message(warehouse, monkeypatch):
     monkeypatch.setattr(runner, "LOADS_PER_FOLD", 2)
-    hub, table = Hub(warehouse, ingest.route_messages), warehouse.table(ingest.HUB_ORDERS)
+    hub, table = Hub(warehouse, alerts.track_incidents), warehouse.table(alerts.FLAGGED_ORDERS)
     for order_id in range(4):
-        hub.send(at("10:00"), order(order_id)).run()
+        hub.send(at("10:00"), failure(order_id)).run()
     first_fold = table.location(table.partitions()[0])
 
     def stopping(*args):
@@ -84,11 +90,11 @@ def test_earlier_loads_are_folded_without_losing_or_doubling_a_message(warehouse
 
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(Table, "_take_name", stopping)
-        hub.send(at("10:00"), order(4)).run()
+        hub.send(at("10:00"), failure(4)).run()
     wanted = [(order_id,) for order_id in range(5)]
     assert_rows(table.read().select("order_id"), wanted)
     hub.run()
-    hub.forget_last_commit(ingest.DEAD_LETTERS, 4)
+    hub.forget_last_commit(alerts.INCIDENTS, 4)
     hub.run()
     assert_rows(table.read().select("order_id"), wanted)
     assert len(table.partitions()) == len(table.read().inputFiles()) == 3
@@ -96,19 +102,19 @@ def test_earlier_loads_are_folded_without_losing_or_doubling_a_message(warehouse
 
 
 def test_a_lost_checkpoint_repeats_messages_rather_than_skipping_new_ones(warehouse):
-    hub = Hub(warehouse, ingest.route_messages)
-    hub.send(at("10:00"), order(1)).run()
+    hub = Hub(warehouse, alerts.track_incidents)
+    hub.send(at("10:00"), failure(1)).run()
     (warehouse.root / "checkpoints").remove()
-    hub.send(at("11:00"), order(2)).run()
-    assert_rows(warehouse.read(ingest.HUB_ORDERS).select("order_id"), [(1,), (1,), (2,)])
+    hub.send(at("11:00"), failure(2)).run()
+    assert_rows(warehouse.read(alerts.FLAGGED_ORDERS).select("order_id"), [(1,), (1,), (2,)])
 
 
 def test_a_stream_refuses_to_resume_without_its_table(spark, warehouse):
-    hub = Hub(warehouse, ingest.route_messages)
-    hub.send(at("10:00"), order(1)).run()
-    spark.sql(f"DROP TABLE {warehouse.table(ingest.DEAD_LETTERS).name}")
+    hub = Hub(warehouse, alerts.track_incidents)
+    hub.send(at("10:00"), failure(1)).run()
+    spark.sql(f"DROP VIEW {warehouse.table(alerts.INCIDENTS).name}")
     with pytest.raises(StreamingQueryException, match="not in the catalog"):
-        hub.send(at("11:00"), order(2)).run()
+        hub.send(at("11:00"), failure(2)).run()
 
 
 def test_the_file_sink_leaves_the_catalog_alone_and_hides_unfinished_files(
@@ -150,16 +156,34 @@ def test_each_csv_file_is_loaded_once(warehouse, tmp_path):
     assert_rows(totals, [("a b.csv", 2, 1, 2.5), ("c.csv", 2, 1, 2.5)])
 
 
-def test_accepted_and_dead_letters_agree_after_a_stop_between_them(warehouse, monkeypatch):
+def test_accepted_and_dead_letters_show_a_batch_together_or_not_at_all(spark, warehouse):
     hub = Hub(warehouse, ingest.route_messages)
-    hub.send(at("10:00"), order(1), " ", "[]", order(None))
-    hub.run_until_write_of(ingest.DEAD_LETTERS, monkeypatch)
+    hub.send(at("10:00"), order(1), " ").send(at("10:00"), "[]", order(None))
+    stopping = F.when(F.col("message_id") == 3, F.raise_error("stopped")).otherwise(F.col("body"))
+    with pytest.raises(StreamingQueryException, match="stopped"):
+        arriving = stream_messages(spark, hub.inbox).withColumn("body", stopping)
+        ingest.route_messages(warehouse, arriving).awaitTermination()
+    assert all(warehouse.read(name).isEmpty() for name in (ingest.HUB_ORDERS, ingest.DEAD_LETTERS))
+    hub.run()
+    hub.forget_last_commit(ingest.ROUTED_MESSAGES, 0)
     hub.run()
     assert_rows(warehouse.read(ingest.HUB_ORDERS).select("message_id"), [(0,)])
     reasons = warehouse.read(ingest.DEAD_LETTERS).select("message_id", "reason")
     assert_rows(reasons, [(1, "empty_body"), (2, "not_json_object"), (3, "no_order_id")])
 
 
+def test_dead_letters_are_read_without_the_orders_and_their_view_is_made_anew(spark, warehouse):
+    hub, letters = Hub(warehouse, ingest.route_messages), warehouse.table(ingest.DEAD_LETTERS)
+    hub.send(at("10:00"), *map(order, range(50)), "PING").run()
+    spark.sql(f"DROP VIEW {letters.name}")
+    hub.send(at("11:00"), order(50), None).run()
+    assert_rows(letters.read().select("message_id", "body"), [(50, "PING"), (52, None)])
+    assert rows_scanned(letters.read()) == 2
+    letters.overwrite(letters.read(), replace_schema=True)
+    with pytest.raises(RuntimeError, match="did not write"):
+        hub.run()
+
+
 def test_later_copies_compete_by_their_values_as_received(spark, warehouse):
     stored = [order(1, region="north", sales_amount=1.0), order(2), order(3, anomaly_type="None")]
     later = [
@@ -191,6 +215,37 @@ def test_all_layers_recover_from_a_stop_between_two_writes(spark, monkeypatch, g
         assert_rows(warehouse.read(name), table.build(silver))
 
 
+def test_running_layers_take_new_messages_and_never_redefine_bronze(spark, warehouse, monkeypatch):
+    hub, bronze = Hub(warehouse, None).send(at("10:00"), order(1)), warehouse.table(schema.BRONZE)
+    relay = layers.maintain_all_layers(warehouse, stream_messages(spark, hub.inbox), "0 seconds")
+    changed, run = set(), Table._run
+
+    def noting(table, statement):
+        changed.add(table.name)
+        run(table, statement)
+
+    monkeypatch.setattr(Table, "_run", noting)
+    try:
+        relay.processAllAvailable()
+        hub.send(at("11:00"), order(1), order(2), "PING")
+        relay.processAllAvailable()
+    finally:
+        relay.stop()
+    relay.awaitTermination()
+    assert changed and bronze.name not in changed
+    assert spark.table(bronze.name).count() == 4
+    assert_rows(warehouse.read(schema.STORE_PERFORMANCE), [("S1", 20.0, "Low")])
+
+
+def test_a_failed_landing_stops_the_layers_that_follow_it(spark, warehouse):
+    inbox = Hub(warehouse, None).send(at("10:00"), order(1)).inbox
+    unreadable = failing(stream_messages(spark, inbox), "body")
+    relay = layers.maintain_all_layers(warehouse, unreadable, "1 second")
+    with pytest.raises(StreamingQueryException, match="made to fail"):
+        relay.awaitTermination()
+    assert not relay.follower.isActive
+
+
 def test_alerts_count_a_resend_once_and_take_a_reading_a_day_late(warehouse):
     hot = order(1, order_time=at("10:15"), temperature=40.0)
     hub = Hub(warehouse, alerts.alert_on_temperatures)
