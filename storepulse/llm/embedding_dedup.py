@@ -19,11 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.llm.components import connected_components
-from storepulse.llm.tiles import in_tiles
+from storepulse.llm.tiles import in_blocks, map_tiles
 from storepulse.llm.vectors import is_finite_vector, matrix_of, moments, usual_length
-from storepulse.llm.workers import prepare_workers
+from storepulse.llm.workers import Columns, prepare_workers
 from storepulse.operators.relational import join_summary
-from storepulse.session import staged, stores_only_its_result
+from storepulse.session import materialize, stores_only_its_result
 
 THRESHOLD = 0.98
 # Entries of all vectors in a block, 8 MB as doubles. A task holds two blocks at a time.
@@ -55,7 +55,8 @@ def similar_embeddings(
     no rows.
 
     No link is missed, so the work grows with the square of those vectors of one label that lie
-    close on the first axis. A task's memory does not grow.
+    close on the first axis. Shuffles and scratch space grow in proportion, and a task's memory
+    does not grow.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -66,13 +67,7 @@ def similar_embeddings(
         F.count("*").alias("copies"), F.min(vec_id).alias("lowest_id")
     )
     placed = distinct.withColumns({"length": F.size("vector"), "bin": _bin(distinct, axes)})
-    numbered = placed.withColumn("node", F.monotonically_increasing_id())
-    spark = embeddings.sparkSession
-    with (
-        staged(spark, numbered) as nodes,
-        staged(spark, _links(nodes, axes, threshold, block_entries)) as links,
-    ):
-        linked = _linked_vectors(nodes, links)
+    linked = _linked_vectors(placed, axes, threshold, block_entries)
     component = F.coalesce("component_id", vec_id)
     return rows.select("row", "key").join(linked, "key", "left").select(
         "row",
@@ -132,12 +127,16 @@ def _bin(df: DataFrame, axes: np.ndarray) -> Column:
 
 
 def _links(nodes: DataFrame, axes: np.ndarray, threshold: float, block_entries: int) -> DataFrame:
-    """Per tile and linked `node`: the rows it `links` to there, and its component's `leader`."""
+    """For each linked `node`, one or more `leader`s of its component; its `links` add up over them.
 
-    def link(tile: pa.Table) -> pa.Table:
+    A node follows a leader in its own block, and only that one points across the tile. In a crowd
+    of near copies every tile then names the same leader, and their rows collapse into one.
+    """
+
+    def link(tile: pa.Table, low: int, high: int) -> Columns:
         node, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         links, leaders = np.zeros(len(node), np.int64), np.arange(len(node))
-        for left, right, linked in _Tile(tile, axes, threshold).links():
+        for left, right, linked in _Tile(tile, low, high, axes, threshold).links():
             weights = linked.astype(np.float64)
             links[left] += (weights @ copies[right]).astype(np.int64)
             links[right] += (copies[left] @ weights).astype(np.int64)
@@ -145,13 +144,22 @@ def _links(nodes: DataFrame, axes: np.ndarray, threshold: float, block_entries:
             if (joining := linked & (leaders[left, None] != leaders[right])).any():
                 rows, columns = np.nonzero(joining)
                 _unite(leaders, left[rows], right[columns])
-        return pa.table({"node": node, "links": links, "leader": node[leaders]}).filter(links > 0)
+        in_block = _lowest_of_group(node, 2 * leaders + (tile["block"].to_numpy() == high))
+        leader = np.where(in_block == node, _lowest_of_group(node, leaders), in_block)
+        return {"node": node[links > 0], "links": links[links > 0], "leader": leader[links > 0]}
 
     block_rows = F.ceil(block_entries / F.col("length"))
     reach = math.ceil(_max_distance(threshold) * BINS_PER_UNIT)
     compared = nodes.select("label", "length", "bin", "node", "copies", "vector")
-    tiles = in_tiles(compared, ["label", "length"], "node", block_rows, reach)
-    return tiles.applyInArrow(link, LINK_SCHEMA)
+    keys = ["label", "length"]
+    found = map_tiles(in_blocks(compared, keys, "node", block_rows, reach), keys, link, LINK_SCHEMA)
+    return found.groupBy("node", "leader").agg(F.sum("links").alias("links"))
+
+
+def _lowest_of_group(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    lowest = np.full(groups.max() + 1, values.max())
+    np.minimum.at(lowest, groups, values)
+    return lowest[groups]
 
 
 def _max_distance(threshold: float) -> float:
@@ -161,7 +169,7 @@ def _max_distance(threshold: float) -> float:
 class _Tile:
     """The vectors of one or two blocks, rotated, with their norms beyond each stage's end."""
 
-    def __init__(self, tile: pa.Table, axes: np.ndarray, threshold: float):
+    def __init__(self, tile: pa.Table, low: int, high: int, axes: np.ndarray, threshold: float):
         self.threshold = threshold
         self.vectors = _rescaled(matrix_of(tile["vector"].combine_chunks()))
         length = self.vectors.shape[1]
@@ -173,7 +181,6 @@ class _Tile:
         outline = self.rotated[:, : self.ends[0]], self.rest[self.ends[0]]
         self.outlines = np.column_stack(outline).astype(np.float32)
         by_lead, block = np.argsort(self.rotated[:, 0]), tile["block"].to_numpy()
-        low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
         self.left, self.right = by_lead[block[by_lead] == low], by_lead[block[by_lead] == high]
         self.is_one_block = low == high
 
@@ -226,8 +233,12 @@ def _unite(leaders: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 
 
 @stores_only_its_result
-def _linked_vectors(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _linked_vectors(
+    distinct: DataFrame, axes: np.ndarray, threshold: float, block_entries: int
+) -> DataFrame:
     """`key`, `n_links` and `component_id` of the distinct vectors that have a link or a copy."""
+    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+    links = materialize(_links(nodes, axes, threshold, block_entries))
     roots = connected_components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
     degrees = links.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
     members = nodes.join(degrees, "node", "left").select(

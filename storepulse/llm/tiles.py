@@ -1,28 +1,35 @@
-"""Bringing rows that may match together in tiles, each of two blocks of a bounded size."""
+"""Bringing rows that may match together in tiles, each of two blocks of a bounded size.
+
+Where a block has few partners, `in_tiles` shuffles a copy of it to each. Where it has many,
+`map_tiles` stores it once and lets the tasks read it, so that no shuffle grows with the tiles.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache, partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from storepulse.llm.workers import prepare_workers
+from storepulse.llm import files
+from storepulse.llm.workers import Batches, Columns, map_partitions, prepare_workers
 from storepulse.operators.relational import join_summary
+from storepulse.session import materialize, scratch_folder
 
+Compare = Callable[[pa.Table, int, int], Columns]
 
-def in_tiles(
+
+def in_blocks(
     df: DataFrame, keys: Sequence[str], row_id: str, block_rows: Column, reach: int = 0
-) -> GroupedData:
-    """Group rows so that two with equal `keys`, at most `reach` bins apart, meet exactly once.
+) -> DataFrame:
+    """Each row with its `block`, and the `first_block` and `last_block` within `reach` bins of it.
 
     `df` has an integer `bin` from a bounded range. A key's rows are lined up by bin and cut into
     blocks of about `block_rows`; a crowded bin is spread over several by the hash of `row_id`.
-    The tile (`low`, `high`) gets those rows of two blocks that can reach the other one, each with
-    its own `block`. Rows of one block are to be compared only where `low` equals `high`.
     """
-    spark = df.sparkSession
-    prepare_workers(spark)
     by_bin = Window.partitionBy(*keys).orderBy("bin")
 
     def rows_up_to(offset: int) -> Column:
@@ -39,13 +46,73 @@ def in_tiles(
             "last_block": block_at(rows_up_to(reach) - 1),
         }
     )
-    dealt = join_summary(df, bins, [*keys, "bin"]).select(
-        *df.columns,
-        block_at(F.col("start") + F.pmod(F.xxhash64(row_id), "count")).alias("block"),
-        F.explode(F.sequence("first_block", "last_block")).alias("partner"),
-    )
+    block = block_at(F.col("start") + F.pmod(F.xxhash64(row_id), "count")).alias("block")
+    placed = join_summary(df, bins, [*keys, "bin"])
+    return placed.select(*df.columns, block, "first_block", "last_block")
+
+
+def in_tiles(
+    df: DataFrame, keys: Sequence[str], row_id: str, block_rows: Column, reach: int = 0
+) -> GroupedData:
+    """Group rows so that two with equal `keys`, at most `reach` bins apart, meet exactly once.
+
+    The tile (`low`, `high`) gets those rows of two blocks that can reach the other one, each with
+    its own `block`. Rows of one block are to be compared only where `low` equals `high`.
+    """
+    prepare_workers(df.sparkSession)
+    partner = F.explode(F.sequence("first_block", "last_block")).alias("partner")
+    dealt = in_blocks(df, keys, row_id, block_rows, reach).select(*df.columns, "block", partner)
     tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
-    # Left to itself, Spark would size the tasks by their bytes, which say little of a tile's cost.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tiled = dealt.withColumns(tile).drop("partner").repartition(tasks, *keys, *tile)
+    tiled = dealt.withColumns(tile).drop("partner").repartition(_tasks(df), *keys, *tile)
     return tiled.groupBy(*keys, *tile)
+
+
+def map_tiles(blocks: DataFrame, keys: Sequence[str], compare: Compare, ddl: str) -> DataFrame:
+    """Call `compare` with the rows, `low` and `high` of each tile that `in_tiles` would make.
+
+    `blocks` comes from `in_blocks`. Its rows are shuffled once, into one file per block in shared
+    scratch space. A task's tiles have few blocks among them, so sums per row can be combined there.
+    """
+    spark, tasks = blocks.sparkSession, _tasks(blocks)
+    prepare_workers(spark)
+    entry = blocks.select(*keys, "block", "last_block").schema.add("file", "string")
+    folder = scratch_folder(spark).path
+    by_block = blocks.repartition(tasks, *keys, "block").groupBy(*keys, "block")
+    stored = materialize(by_block.applyInArrow(lambda rows: _store(rows, keys, folder), entry))
+    partners = "explode(sequence(block, last_block)) AS high"
+    tiles = stored.selectExpr(*keys, "block AS low", "file AS low_file", partners).join(
+        stored.selectExpr(*keys, "block AS high", "file AS high_file"), [*keys, "high"]
+    )
+    cell = (F.col(side) % math.isqrt(4 * tasks) for side in ("low", "high"))
+    dealt = tiles.repartition(tasks, *keys, *cell).drop(*keys).sortWithinPartitions("low_file")
+    return map_partitions(dealt, partial(_compare_stored, compare), ddl)
+
+
+def _tasks(df: DataFrame) -> int:
+    """Left to itself, Spark would size tasks by their bytes, which say little of a tile's cost."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _store(block: pa.Table, keys: Sequence[str], folder: str) -> pa.Table:
+    file = f"{folder}/{files.attempt_name()}.arrow"
+    with files.create(file) as sink, pa.ipc.new_file(sink, block.schema) as writer:
+        writer.write_table(block)
+    furthest = block["last_block"].to_numpy().argmax()
+    entry = block.select([*keys, "block", "last_block"]).slice(furthest, 1)
+    return entry.append_column("file", [[file]])
+
+
+def _read_block(file: str) -> pa.Table:
+    with files.open_mapped(file) as source:
+        return pa.ipc.open_file(source).read_all()
+
+
+def _compare_stored(compare: Compare, tiles: Batches) -> Iterator[Columns]:
+    read = lru_cache(maxsize=2)(_read_block)
+    for tile in (tile for batch in tiles for tile in batch.to_pylist()):
+        low, high = tile["low"], tile["high"]
+        lower, higher = read(tile["low_file"]), read(tile["high_file"])
+        sides = [lower.filter(lower["last_block"].to_numpy() >= high)]
+        if high > low:
+            sides.append(higher.filter(higher["first_block"].to_numpy() <= low))
+        yield compare(pa.concat_tables(sides), low, high)

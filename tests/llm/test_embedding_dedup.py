@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storepulse.llm import jobs
+from storepulse.llm import embedding_dedup, jobs
+from storepulse.llm.components import connected_components
 from storepulse.llm.embedding_dedup import keep_one_per_component, similar_embeddings
-from storepulse.llm.tiles import in_tiles
+from storepulse.llm.tiles import in_blocks, in_tiles, map_tiles
 from storepulse.session import small_frame
 from tests.llm.support import read_rows
 from tests.support import assert_rows
@@ -97,6 +98,21 @@ def test_a_crowd_of_near_copies_is_counted_across_tiles(spark):
     assert_rows(found.select(*RESULT), all_pairs(rows))
 
 
+def test_a_crowd_leaves_about_one_link_row_per_vector_however_many_tiles(spark, monkeypatch):
+    dice, edges = np.random.default_rng(4), []
+
+    def counting(links):
+        edges.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr(embedding_dedup, "connected_components", counting)
+    crowd = dice.normal(size=16) + dice.normal(0, 0.005, (2000, 16))
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(crowd.tolist())]
+    found = similar_embeddings(embeddings(spark, rows), block_entries=100 * 16)
+    assert_rows(found.select("n_links", "component_id").distinct(), [(1999, 0)])
+    assert edges[0] < 1.2 * len(rows)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert similar_embeddings(embeddings(spark, [])).count() == 0
 
@@ -107,3 +123,14 @@ def test_a_crowded_bin_is_split_and_distant_bins_never_meet(spark):
     sizes = in_tiles(rows, ["label"], "id", F.lit(200), reach=5).count().collect()
     assert max(tile["count"] for tile in sizes) < 500
     assert all(tile.high - tile.low <= 1 for tile in sizes if tile.high > 5)
+
+
+def test_stored_tiles_hold_the_rows_that_shuffled_tiles_hold(spark):
+    def listed(tile, low, high):
+        return {"low": [low], "high": [high], "ids": [sorted(tile["id"].to_pylist())]}
+
+    bins = F.greatest(F.col("id") - 300, F.lit(0)).cast("int")
+    rows = spark.range(900).withColumns({"label": (F.col("id") % 2).cast("string"), "bin": bins})
+    layout = rows, ["label"], "id", F.lit(40), 25
+    stored = map_tiles(in_blocks(*layout), ["label"], listed, "low int, high int, ids array<long>")
+    assert_rows(stored, in_tiles(*layout).agg(F.sort_array(F.collect_list("id"))).drop("label"))
