@@ -8,7 +8,7 @@ import string
 import pytest
 
 from storepulse.llm import jobs
-from storepulse.llm.secret_scan import Novelty, corpus_identifiers, find_spans, scan_secrets
+from storepulse.llm.secret_scan import KINDS, Novelty, corpus_identifiers, find_spans, scan_secrets
 from tests.llm.support import documents, prose, read_rows, write_corpus
 from tests.support import assert_rows
 
@@ -101,3 +101,17 @@ def test_the_job_lists_novel_spans_beside_those_of_the_patterns(spark, tmp_path)
     text = f"id {'0f' * 8}\nAuthorization: Bearer {made_up_key(3, 40)}"
     found = jobs.secret_spans(spark, write_corpus(tmp_path, [(1, text), (2, prose(1, 50))]))
     assert_rows(found.select("doc_id", "spans"), [(1, "hex:3:19,novel:42:82"), (2, "")])
+
+
+def test_passing_over_harmless_texts_loses_no_span_at_the_shortest_lengths(spark, novelty):
+    values = [
+        value[:length]
+        for length in range(10, 20)
+        for value in ("a.b=" * 5, "0f" * 10, "AKIA" + "Z9" * 8, made_up_key(length, 20))
+    ]
+    places = "{}", "token={}", "Secret' :  \"{}", "é auth {} é", "passwd:\n{}"
+    texts = [place.format(value) for value in values for place in places]
+    wanted = [find_spans(text, novelty) for text in texts]
+    found = scan_secrets(documents(spark, [*enumerate(texts)]), identifiers=[]).orderBy("doc_id")
+    assert [row.spans for row in found.collect()] == wanted
+    assert {kind for spans in wanted for kind, _, _ in spans} == {*KINDS}
