@@ -163,7 +163,8 @@ def _deliver(args: argparse.Namespace) -> None:
     deliveries.merge_deliveries(warehouse, delivered)
     merge.sync_gold(warehouse)
     refresh.table_totals(warehouse).show(truncate=False)
-    print(f"silver is at change {history.latest_change(warehouse)}")
+    if warehouse.in_session_catalog:
+        print(f"silver is at change {history.latest_change(warehouse)}")
 
 
 def _changes(args: argparse.Namespace) -> None:

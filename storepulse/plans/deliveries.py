@@ -99,14 +99,15 @@ def backfill_trend(warehouse: Warehouse, silver: DataFrame, first: date, last: d
 
     All other days keep their published values, and other periods even their files.
     """
-    warehouse.require_session_catalog("backfills")
-    table = warehouse.table(ANOMALY_TREND)
+    table, is_replaced = warehouse.table(ANOMALY_TREND), F.col("day").between(first, last)
+    fresh = anomaly_trend(silver.where(is_during("order_time", first, last)))
+    if not warehouse.in_session_catalog:
+        table.replace_where(fresh, is_replaced)
+        return
     table.partition_by_period("day")
     days = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
     periods = warehouse.periods_in(small_frame(warehouse.spark, zip(days), "day date"), "day")
-    fresh = anomaly_trend(silver.where(is_during("order_time", first, last)))
-    kept = table.read(periods).where(~F.col("day").between(first, last))
-    table.replace_periods(stack([kept, fresh]), periods)
+    table.replace_periods(stack([table.read(periods).where(~is_replaced), fresh]), periods)
 
 
 def trend_restatement(silver: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -35,7 +35,8 @@ def orders_changed_since(warehouse: Warehouse, number: int) -> DataFrame:
 
 def silver_as_of(warehouse: Warehouse, number: int) -> DataFrame:
     """Silver as it stood after a change, with nulls in the columns that it has gained since."""
-    return undone(warehouse.read(SILVER), _feed(warehouse, number), _KEY)
+    feed = _feed(warehouse, number)
+    return undone(warehouse.read(SILVER), feed, _KEY)
 
 
 def _feed(warehouse: Warehouse, number: int) -> DataFrame:

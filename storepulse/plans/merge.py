@@ -5,6 +5,8 @@ they displace. Gold moves by the difference between the two, without reading sil
 anomaly table, which is nearly as long as silver, is a corrected table too. The other four are
 short, and are published from running totals at their own grain. Each follower notes the last change
 it has taken in together with its rows, so none is ever counted twice.
+
+Another catalog has its own way of storing changes, so there the winners go to Spark's `MERGE`.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from storepulse.operators.relational import stack
 from storepulse.operators.signed_sums import ROWS, SignedSums
 from storepulse.plans import gold
 from storepulse.session import in_parallel, staged
+from storepulse.sources.buckets import Batch
 from storepulse.sources.corrections import CorrectedTable
 from storepulse.sources.warehouse import Warehouse
 
@@ -45,7 +48,10 @@ _GRAIN_COLUMNS = sorted({column for grain in _GRAINS.values() for column in grai
 
 def start_silver(warehouse: Warehouse, silver: DataFrame) -> None:
     """Replace silver by cleaned orders, stored such that merges can follow at once."""
-    CorrectedTable(warehouse, schema.SILVER, _KEY).start(silver, {_BUILD: uuid.uuid4().hex})
+    if warehouse.in_session_catalog:
+        CorrectedTable(warehouse, schema.SILVER, _KEY).start(silver, {_BUILD: uuid.uuid4().hex})
+    else:
+        warehouse.table(schema.SILVER).overwrite(silver, replace_schema=True)
 
 
 def corrected_silver(warehouse: Warehouse) -> CorrectedTable:
@@ -68,15 +74,25 @@ def merge_orders(warehouse: Warehouse, candidates: DataFrame, precedence: Sequen
     A candidate replaces the stored row if it sorts strictly before it by `precedence`. Offering
     the same candidates again therefore changes nothing.
     """
+    table = warehouse.table(schema.SILVER)
     with staged(warehouse.spark, candidates) as offered:
-        if not warehouse.table(schema.SILVER).exists():
+        if not table.exists():
             start_silver(warehouse, offered)
-            return
-        silver = corrected_silver(warehouse)
-        rivals = as_change(entering=offered, leaving=silver.look_up(offered))
-        place = F.row_number().over(Window.partitionBy(*_KEY).orderBy(*precedence, IS_ADDED))
-        decided = rivals.withColumn("_wins", place == 1)
-        silver.apply(decided.where(F.col("_wins") == F.col(IS_ADDED)).drop("_wins"))
+        elif warehouse.in_session_catalog:
+            silver = corrected_silver(warehouse)
+            silver.apply(_contest(offered, silver.look_up(offered), precedence))
+        else:
+            change = _contest(offered, Batch.of(offered, _KEY).matches_in(table.read()), precedence)
+            with staged(warehouse.spark, change.where(IS_ADDED).drop(IS_ADDED)) as winners:
+                if not winners.isEmpty():
+                    table.merge(winners, _KEY)
+
+
+def _contest(offered: DataFrame, stored: DataFrame, precedence: Sequence[Column]) -> DataFrame:
+    """The offered rows that win and the stored ones that lose, as a change."""
+    place = F.row_number().over(Window.partitionBy(*_KEY).orderBy(*precedence, IS_ADDED))
+    decided = as_change(entering=offered, leaving=stored).withColumn("_wins", place == 1)
+    return decided.where(F.col("_wins") == F.col(IS_ADDED)).drop("_wins")
 
 
 def as_change(entering: DataFrame, leaving: DataFrame) -> DataFrame:
@@ -89,8 +105,12 @@ def sync_gold(warehouse: Warehouse, names: Collection[str] = tuple(gold.GOLD_TAB
     """Bring gold tables up to date with all merges so far.
 
     A table is summed from silver only if it is new to merging, has missed changes that silver no
-    longer keeps, or would have to subtract an amount of 10^15 or more.
+    longer keeps, or would have to subtract an amount of 10^15 or more. In another catalog no
+    changes are kept, and the tables are rolled up from one scan of silver.
     """
+    if not warehouse.in_session_catalog:
+        _republish(warehouse, names)
+        return
     feed = _Feed(corrected_silver(warehouse))
     syncs = [partial(_sync_trend, warehouse, feed)] if schema.ANOMALY_TREND in names else []
     if short := [name for name in names if name in _GRAINS]:
@@ -98,6 +118,12 @@ def sync_gold(warehouse: Warehouse, names: Collection[str] = tuple(gold.GOLD_TAB
     in_parallel(warehouse.spark, syncs)
 
 
+def _republish(warehouse: Warehouse, names: Collection[str]) -> None:
+    with staged(warehouse.spark, gold.daily_subtotals(warehouse.read(schema.SILVER))) as subtotals:
+        publish = partial(gold.publish_gold, warehouse, subtotals=subtotals)
+        in_parallel(warehouse.spark, (partial(publish, name) for name in names))
+
+
 def fold_corrections(warehouse: Warehouse) -> list[str]:
     """Fold silver and the daily anomaly table before that is due; return those that had any."""
     tables = CorrectedTable(warehouse, schema.SILVER, _KEY), corrected_trend(warehouse)

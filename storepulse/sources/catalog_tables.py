@@ -1,35 +1,40 @@
 """Tables in a catalog other than the session's, written by Spark's own `DataFrame.writeTo`.
 
 Such a catalog decides itself where files lie and how a write is committed, so nothing here names
-a location or a partition. Its tables can be replaced, widened, appended to and laid out.
+a location or a partition. Its tables can be replaced, widened, appended to and laid out. Merging,
+replacing some rows and streaming are left to Spark too, and work where the catalog supports them.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from typing import TYPE_CHECKING
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from storepulse.functions.columns import quoted
 from storepulse.sources import ddl
 from storepulse.sources.schemas import LOAD, conform
 
+if TYPE_CHECKING:
+    from storepulse.sources.warehouse import Warehouse
+
 _LAYOUT = "layout"
 
 
 class CatalogTable:
     """One table of a plugged-in catalog. Its methods mean what those of `Table` do."""
 
-    def __init__(
-        self, spark: SparkSession, catalog: str, schema: str, table: str, table_format: str
-    ):
-        self.spark = spark
+    def __init__(self, warehouse: Warehouse, schema: str, table: str):
+        self.warehouse = warehouse
+        self.spark = warehouse.spark
         self.name = f"{schema}.{table}"
-        self._table, self._format = table, table_format
-        self._schema_sql = f"{quoted(catalog)}.{quoted(schema)}"
+        self._table, self._format = table, warehouse.table_format
+        self._schema_sql = f"{quoted(warehouse.catalog)}.{quoted(schema)}"
         self._successor = f"{table}__next"
         self.sql = self._sibling(table)
 
@@ -65,6 +70,9 @@ class CatalogTable:
         if properties:
             self._run(f"ALTER TABLE {self.sql} SET {ddl.properties(properties)}")
 
+    def create_schema(self) -> None:
+        self._run(f"CREATE NAMESPACE IF NOT EXISTS {self._schema_sql}")
+
     def overwrite(
         self,
         df: DataFrame,
@@ -81,7 +89,7 @@ class CatalogTable:
         exists = self.exists()
         if exists and not replace_schema:
             df, _ = conform(df, self.name, self.read().schema, merge_schema)
-        self._run(f"CREATE NAMESPACE IF NOT EXISTS {self._schema_sql}")
+        self.create_schema()
         target = self._table if not exists or self._replaces_atomically() else _draft_name()
         writer = df.writeTo(self._sibling(target)).using(self._format)
         # Some catalogs carry properties over to the new table, so the old ones are emptied.
@@ -103,12 +111,27 @@ class CatalogTable:
         offered = rows.select(LOAD).distinct()
         unknown = offered.subtract(stored.select(LOAD)) if LOAD in stored.columns else offered
         if pending := sorted(row[0] for row in unknown.collect()):
-            if added:
-                self._run(f"ALTER TABLE {self.sql} ADD COLUMNS ({ddl.columns(added)})")
-            self.set_properties({_LAYOUT: ""})
+            self._before_change(added)
             rows.where(F.col(LOAD).isin(pending)).writeTo(self.sql).append()
         return pending
 
+    def merge(self, df: DataFrame, keys: Sequence[str]) -> None:
+        """Insert or replace one row per key in one commit, after adding any new columns.
+
+        Null matches null. A replaced row is replaced whole: columns that `df` lacks become null.
+        """
+        rows, added = conform(df, self.name, self.read().schema, True)
+        self._before_change(added)
+        same_key = (f"{self.sql}.{key} <=> incoming.{key}" for key in map(quoted, keys))
+        merging = rows.alias("incoming").mergeInto(self.sql, F.expr(" AND ".join(same_key)))
+        merging.whenMatched().updateAll().whenNotMatched().insertAll().merge()
+
+    def replace_where(self, df: DataFrame, condition: Column) -> None:
+        """Replace the rows that meet `condition` by those of `df` that do, in one commit."""
+        rows, added = conform(df, self.name, self.read().schema, False)
+        self._before_change(added)
+        rows.where(condition).writeTo(self.sql).overwrite(condition)
+
     def rewrite(self, frames: Mapping[None, DataFrame], layout: str) -> None:
         if LOAD in self.spark.table(self.sql).columns:
             raise ValueError(f"{self.name} holds loads; leave its files to its own catalog")
@@ -117,6 +140,12 @@ class CatalogTable:
     def has_layout(self, partition: None, layout: str) -> bool:
         return self.properties().get(_LAYOUT) == layout
 
+    def _before_change(self, added: list[StructField]) -> None:
+        if added:
+            self._run(f"ALTER TABLE {self.sql} ADD COLUMNS ({ddl.columns(added)})")
+        if _LAYOUT in self.properties():
+            self.set_properties({_LAYOUT: ""})
+
     def _take_name(self, draft: str) -> None:
         """Only a finished draft becomes the successor, and only then does the old table go."""
         if self._is_listed(self._successor):

@@ -39,7 +39,7 @@ class CorrectedTable:
     def __init__(
         self, warehouse: Warehouse, name: str, keys: Sequence[str], hidden: Sequence[str] = ()
     ):
-        warehouse.require_session_catalog("merges")
+        warehouse.require_session_catalog("stored corrections")
         self.warehouse, self.spark = warehouse, warehouse.spark
         self.keys, self.hidden = list(keys), list(hidden)
         self.view = warehouse.table(name)

@@ -71,6 +71,7 @@ class Warehouse:
         self.namespace = namespace
         self.grain = grain
         self.catalog = catalog
+        self.in_session_catalog = catalog == SESSION_CATALOG
         self.table_format = table_format.lower()
         self.versions = OwnVersions(spark, keep_replaced)
 
@@ -84,12 +85,10 @@ class Warehouse:
         """The table `layer.name`, whether or not it exists yet."""
         layer, table = name.split(".")
         schema = f"{self.namespace}_{layer}" if self.namespace else layer
-        if self.catalog == SESSION_CATALOG:
-            return Table(self, schema, table)
-        return CatalogTable(self.spark, self.catalog, schema, table, self.table_format)
+        return (Table if self.in_session_catalog else CatalogTable)(self, schema, table)
 
     def require_session_catalog(self, work: str) -> None:
-        if self.catalog != SESSION_CATALOG:
+        if not self.in_session_catalog:
             raise ValueError(f"{work} need the session's catalog, not {self.catalog!r}")
 
     def read(self, name: str) -> DataFrame:

@@ -49,6 +49,7 @@ def alert_on_temperatures(
     A watermark would drop readings whenever a backlog is worked off out of order. So each batch's
     distinct readings are stored, and the windows that they fall in are counted afresh.
     """
+    warehouse.require_session_catalog("alerts")
     readings, table = warehouse.table(READINGS), warehouse.table(TEMPERATURE_ALERTS)
 
     def write(batch: DataFrame, load_id: str) -> None:
@@ -157,6 +158,7 @@ def track_incidents(
     Spark's session windows emit only closed sessions and cannot count distinct orders. So flagged
     orders are stored, and each batch regroups those of the incidents that it can reach.
     """
+    warehouse.require_session_catalog("incidents")
     flagged, table = warehouse.table(FLAGGED_ORDERS), warehouse.table(INCIDENTS)
 
     def write(batch: DataFrame, load_id: str) -> None:

@@ -32,6 +32,7 @@ def monitor_lateness(
     The state grows by one row per partition and hour, whatever the traffic, so it needs no
     watermark and the counts stay exact in any arrival order.
     """
+    warehouse.require_session_catalog("monitors")
     lag, too_late = F.col("lag"), MAX_LATE_HOURS * HOUR
     counts = (
         parse_times(order_messages(messages))
@@ -74,6 +75,7 @@ def monitor_stores(
     A store falls silent by not being in a batch, so each batch rewrites the table's one row per
     store.
     """
+    warehouse.require_session_catalog("monitors")
     is_plausible = micros_between("enqueued_time", "order_time") <= MAX_EARLY_HOURS * HOUR
     detected = combined_anomaly_flag("anomaly_flag", out_of_range_flag("temperature"))
     reports = (

@@ -7,9 +7,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from storepulse.folders import Folder
 from storepulse.session import session_settings
+from storepulse.sources.catalog_tables import CatalogTable
+from storepulse.sources.maintenance import AnyTable
 from storepulse.sources.warehouse import FILE_SINK, Table
 
 LOADS_PER_FOLD = 100
@@ -25,7 +28,7 @@ _POLL_SECONDS = 1
 
 def start(
     stream: DataFrame,
-    target: Table,
+    target: AnyTable,
     write: Callable[[DataFrame, str], object],
     interval: str | None = None,
     output_mode: str = "append",
@@ -58,7 +61,7 @@ def start(
 
 def start_appending(
     stream: DataFrame,
-    target: Table,
+    target: AnyTable,
     interval: str | None = None,
     folders_by: Sequence[str] = (),
     views: Sequence[tuple[Table, str]] = (),
@@ -68,14 +71,26 @@ def start_appending(
     The sink lists the files of each finished batch, and readers see no others. The catalog entry
     never changes, and a lost one is made anew, so resuming needs no lasting metastore. The same
     holds for `views`, each with its query over `target`. A filter on `folders_by` skips files.
+    A table in another catalog takes the stream through that catalog's own sink, and has no views.
     """
-    writer, files = _writer(stream, target, interval), target.folder / "stream"
+    if isinstance(target, CatalogTable) and not views:
+        target.create_schema()
+    else:
+        _register_sink(target, stream.schema, views)
+    writer = _writer(stream, target, interval)
+    with _STARTING:
+        return writer.toTable(target.sql, target.warehouse.table_format, "append", [*folders_by])
+
+
+def _register_sink(target: Table, schema: StructType, views: Sequence[tuple[Table, str]]) -> None:
+    target.warehouse.require_session_catalog("views of a stream")
+    files = target.folder / "stream"
     for table in (target, *(view for view, _ in views)):
         if table.exists() and FILE_SINK not in table.properties():
             raise RuntimeError(f"{table.name} holds rows that this stream did not write")
     if not target.exists():
         files.create()
-        target.attach(files.path, stream.schema, **{FILE_SINK: "true"})
+        target.attach(files.path, schema, **{FILE_SINK: "true"})
     for view, query in views:
         if not view.exists():
             view.define(query, {FILE_SINK: "true"})
@@ -83,8 +98,6 @@ def start_appending(
     if (files / _SINK_LOG).exists() and not _checkpoint(target).exists():
         raise RuntimeError(f"{target.name} has been written to, but its checkpoint is gone")
     _checkpoint(target).create()
-    with _STARTING:
-        return writer.toTable(target.sql, target.warehouse.table_format, "append", [*folders_by])
 
 
 class Relay:
@@ -97,7 +110,7 @@ class Relay:
     def __init__(
         self,
         stream: DataFrame,
-        target: Table,
+        target: AnyTable,
         follow: Callable[[DataFrame], StreamingQuery],
         interval: str | None = None,
     ):
@@ -129,13 +142,11 @@ class Relay:
         self.follower.stop()
 
 
-def _checkpoint(target: Table) -> Folder:
+def _checkpoint(target: AnyTable) -> Folder:
     return target.warehouse.root / "checkpoints" / target.name
 
 
-def _writer(stream: DataFrame, target: Table, interval: str | None) -> DataStreamWriter:
-    if not isinstance(target, Table):
-        raise ValueError("streams need the session's catalog")
+def _writer(stream: DataFrame, target: AnyTable, interval: str | None) -> DataStreamWriter:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     named = stream.writeStream.queryName(target.name).trigger(**trigger)
     return named.option("checkpointLocation", _checkpoint(target).path)

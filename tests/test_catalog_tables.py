@@ -3,6 +3,7 @@
 import shutil
 import subprocess
 import uuid
+from datetime import date
 from itertools import count
 from pathlib import Path
 
@@ -10,13 +11,24 @@ import pyspark
 import pytest
 
 from storepulse import schema
-from storepulse.plans import bronze, deliveries, gold, refresh
+from storepulse.plans import bronze, deliveries, gold, history, merge, refresh
 from storepulse.session import small_frame
 from storepulse.sources.catalog_tables import CatalogTable
 from storepulse.sources.maintenance import compact, footprint
+from storepulse.sources.messages import stream_messages
 from storepulse.sources.schemas import SchemaMismatch
 from storepulse.sources.warehouse import Warehouse
-from tests.support import assert_rows, delivery, failing, order, orders, silver_orders, stop_after
+from storepulse.streaming import alerts, ingest, layers, monitors
+from tests.support import (
+    assert_rows,
+    delivery,
+    failing,
+    messages,
+    order,
+    orders,
+    silver_orders,
+    stop_after,
+)
 
 CATALOGS = {"staging": "FolderCatalog$Staging", "plain": "FolderCatalog"}
 
@@ -99,11 +111,68 @@ def test_small_files_are_compacted_once(spark, elsewhere):
     assert_rows(table.read(), zip(range(100)))
 
 
-def test_deliveries_are_appended_once_but_merging_is_refused(spark, elsewhere):
+def test_deliveries_are_appended_once(spark, elsewhere):
     bronze.load_bronze(elsewhere, orders(spark, [order(1)]))
     first, second = (delivery(spark, number, [order(2)]) for number in (1, 2))
     assert bronze.append_deliveries(elsewhere, first) == [1]
     assert bronze.append_deliveries(elsewhere, first.union(second)) == [2]
     assert_rows(elsewhere.read(schema.BRONZE).select("delivery_no"), [(None,), (1,), (2,)])
+
+
+@pytest.mark.parametrize("elsewhere", ["staging"], indirect=True)
+def test_deliveries_are_merged_in_any_order_and_gold_follows(spark, elsewhere, monkeypatch):
+    before = silver_orders(spark, [order(1), order(2), order(None)])
+    merge.start_silver(elsewhere, before)
+    first = delivery(spark, 1, [order(2, store_id="S2"), order(3), order(None, quantity=7)])
+    second = delivery(spark, 2, [order(3, sales_amount=None), order(4), order(4)])
+    for arriving in (second, first):
+        deliveries.merge_deliveries(elsewhere, arriving)
+    monkeypatch.setattr(CatalogTable, "merge", lambda *_: pytest.fail("nothing is new"))
+    deliveries.merge_deliveries(elsewhere, first.union(second))
+    merge.sync_gold(elsewhere)
+    wanted = deliveries.with_deliveries(before, first.union(second))
+    assert_rows(elsewhere.read(schema.SILVER).select(*wanted.columns), wanted)
+    for name, table in gold.GOLD_TABLES.items():
+        assert_rows(elsewhere.read(name), table.build(wanted))
+
+
+@pytest.mark.parametrize("elsewhere", ["staging"], indirect=True)
+def test_a_backfill_replaces_only_its_days_and_keeps_those_without_a_date(spark, elsewhere):
+    def sales(amount, *days):
+        times = (day and f"2024-03-{day:02d} 10:00" for day in days)
+        records = (order(at, order_time=time, sales_amount=amount) for at, time in enumerate(times))
+        return silver_orders(spark, records)
+
+    table = elsewhere.table(schema.ANOMALY_TREND)
+    table.overwrite(gold.anomaly_trend(sales(1.0, None, 1, 2, 3, 5)))
+    deliveries.backfill_trend(elsewhere, sales(2.0, 1, 2, 4, 5), date(2024, 3, 2), date(2024, 3, 4))
+    found = table.read().selectExpr("dayofmonth(day)", "sales")
+    assert_rows(found, [(None, 1.0), (1, 1.0), (2, 2.0), (4, 2.0), (5, 1.0)])
+
+
+@pytest.mark.parametrize("elsewhere", ["staging"], indirect=True)
+def test_bronze_and_silver_are_streamed_there_across_restarts(spark, elsewhere, tmp_path):
+    earlier = order(1, order_time="2024-03-05 09:00", sales_amount=5.0)
+    for wave in ([(0, order(1)), (1, "PING")], [(2, earlier), (3, order(2))]):
+        sent = messages(spark, [(number, "2024-03-05 10:00", body) for number, body in wave])
+        sent.write.mode("append").parquet(str(tmp_path))
+        for stream in (ingest.ingest_messages, layers.maintain_silver):
+            stream(elsewhere, stream_messages(spark, str(tmp_path))).awaitTermination()
+    assert_rows(elsewhere.read(ingest.HUB_MESSAGES).select("message_id"), zip(range(4)))
+    silver = elsewhere.read(schema.SILVER)
+    assert_rows(silver.select("order_id", "sales_amount"), [(1, 5.0), (2, 10.0)])
+
+
+def test_work_that_needs_the_sessions_catalog_is_refused_at_once(spark, elsewhere, tmp_path):
+    arriving = stream_messages(spark, str(tmp_path))
+    for stream in (
+        ingest.route_messages,
+        alerts.alert_on_temperatures,
+        alerts.track_incidents,
+        monitors.monitor_lateness,
+        monitors.monitor_stores,
+    ):
+        with pytest.raises(ValueError, match="session's catalog"):
+            stream(elsewhere, arriving)
     with pytest.raises(ValueError, match="session's catalog"):
-        deliveries.merge_deliveries(elsewhere, first)
+        history.silver_as_of(elsewhere, 0)
