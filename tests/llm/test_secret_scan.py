@@ -43,7 +43,7 @@ def test_base_matches_equal_the_plain_patterns(spark, corpus):
     wanted = []
     for doc_id, text in read_rows(corpus, "documents", "doc_id", "text"):
         spans = sorted(
-            (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
             for order, (kind, pattern, group, shortest) in enumerate(PATTERNS)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= shortest
@@ -58,7 +58,17 @@ def test_spans_count_code_points_and_overlapping_kinds_all_stay(spark):
     key = made_up_key(0, 30)
     text = f"😀 TOKEN: '{'ab12' * 5}' token=short ſecret={'x' * 12}\nauth {key}"
     spans = scan_secrets(documents(spark, [(None, text)])).first().spans
-    assert spans == [("assign", 10, 30), ("hex", 10, 30), ("novel", len(text) - 30, len(text))]
+    assert spans == [("assign", 2, 30), ("hex", 10, 30), ("novel", len(text) - 30, len(text))]
+
+
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    texts = [(1, f"db_Password = '{'z' * 12}'"), (2, f"db_Password = '{'z' * 11}'")]
+    found = jobs.secret_spans(spark, write_corpus(tmp_path, texts))
+    wanted = [
+        (1, 1, 0, 0, hashlib.sha256(b"assign:3:27").hexdigest(), "assign:3:27"),
+        (2, 0, 0, 0, hashlib.sha256(b"").hexdigest(), ""),
+    ]
+    assert_rows(found, wanted)
 
 
 def test_random_keys_in_sensitive_places_are_found(novelty):
