@@ -11,16 +11,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storepulse.functions.anomalies import is_flagged, is_plausible_reading
 from storepulse.functions.numbers import is_positive_amount
 from storepulse.functions.times import day_bucket, is_before
 from storepulse.operators.relational import join_on_keys, join_summary, with_values
-from storepulse.session import materialize, small_frame
+from storepulse.session import materialize, scratch_folder, small_frame
 
 # The limits between each feature's bins. An unknown value has a further bin of its own.
 FEATURE_LIMITS = {
@@ -176,5 +176,23 @@ def _class_chances(orders: DataFrame, label: Column, classes: int) -> DataFrame:
     model = LogisticRegression(
         labelCol="class_no", weightCol="count", regParam=1e-3, maxIter=40, tol=1e-4
     ).fit(in_fixed_order.withColumn("features", features))
+    model = _without_summary(orders.sparkSession, model)
     answers = model.transform(cells.select(*FEATURES).distinct().withColumn("features", features))
     return answers.select(*FEATURES, vector_to_array("probability").alias("chances"))
+
+
+def _without_summary(
+    spark: SparkSession, model: LogisticRegressionModel
+) -> LogisticRegressionModel:
+    """The same model, saved and loaded again, which leaves its training summary behind.
+
+    The summary holds the session, and goes to the tasks along with the model. A session cannot be
+    serialized once any job in it has used an `Observation`, as loading bronze does.
+    """
+    folder = scratch_folder(spark)
+    path = (folder / "model").path
+    try:
+        model.write().session(spark).save(path)
+        return LogisticRegressionModel.read().session(spark).load(path)
+    finally:
+        folder.remove()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from storepulse import expected
 from storepulse.models import faults, jobs, outliers, sales, sensors, stores
+from storepulse.plans.bronze import load_bronze
 from storepulse.plans.from_archive import cleaned_orders
 from tests import brute_force
 from tests.support import assert_rows, order, rows_of, run_sql, silver_orders
@@ -200,6 +201,13 @@ def test_without_history_there_are_scores_but_no_types(spark):
     assert_rows(faults.impute_types(silver, jobs.FAULT_CUTOFF), [(0, None, None)])
 
 
+def test_faults_are_scored_in_a_session_that_has_loaded_bronze(spark, warehouse):
+    silver = numbered(spark, [{"anomaly_flag": 1}])
+    assert load_bronze(warehouse, silver) == 1
+    assert_rows(faults.flag_scores(silver, jobs.FAULT_CUTOFF), [(0, 1, 0.5)])
+    assert_rows(faults.impute_types(silver, jobs.FAULT_CUTOFF), [(0, None, None)])
+
+
 def test_planted_faults_that_no_flag_reports_rank_first(spark):
     chance = random.Random(3)
     planted = {("S1", 20): {"temperature": 31.0}, ("S2", 7): {"sales_amount": 1.0}}
