@@ -1,36 +1,50 @@
-"""Arranging rows over partitions so that the files written from them can be skipped."""
+"""Arranging rows over partitions so that the files written from them can be skipped.
+
+Rows take many times their stored size in memory, so a file can hold more than one task should
+sort. Such a partition is cut into consecutive ranges, called runs. They are sorted side by side
+and stored in a folder that `scratch` makes, and the partition then reads them one after another.
+"""
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
-from itertools import accumulate
+from itertools import accumulate, batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.functions.columns import as_column
 from storepulse.operators.relational import sortable_columns
+from storepulse.session import Scratch, scratch_folder
 
 DISTINCT_SHARE = 2 / 3
 SAMPLE_ROWS = 20_000
 SAMPLE_ROWS_PER_PARTITION = 20
 MIN_RANK_BITS = 5
 MAX_RANK_BITS = 12
+RUN_ROWS = 1_000_000
+# Each run is a scan in the plan. Rather than become more than this, runs grow longer and may spill.
+MAX_RUNS = 512
+
+_RUN = "_run"
 
 
-def cluster_by_range(df: DataFrame, column: str, partitions: int) -> DataFrame:
+def cluster_by_range(
+    df: DataFrame, column: str, partitions: int, scratch: Scratch = scratch_folder
+) -> DataFrame:
     """Partitions that cover ascending ranges of `column`, none with too many rows or values.
 
     Each value weighs partly as one distinct value and partly by its rows, and the partitions get
     equal weights. So none holds much over 1.5 times its share of the distinct values, or 3 times
     its share of the rows. A frequent value is spread over neighbouring partitions by row hash.
     """
-    value = as_column(column)
-    if partitions == 1:
+    value, rows = as_column(column), df.count()
+    runs = _runs_needed(rows, partitions)
+    if runs == 1:
         return df.coalesce(1).sortWithinPartitions(value)
-    cuts = _weighted_cuts(df, column, partitions)
+    cuts = _weighted_cuts(df, column, runs, rows)
     values = F.lit([at for at, _ in cuts]).cast(_array_type(df, column))
     fractions = F.lit([fraction for _, fraction in cuts]).cast("array<double>")
     place = F.struct(value.alias("value"), F.col("_fraction").alias("fraction"))
@@ -41,19 +55,45 @@ def cluster_by_range(df: DataFrame, column: str, partitions: int) -> DataFrame:
         return (number <= len(cuts)) & (place >= cut)
 
     hashed = df.withColumn("_fraction", F.pmod(_row_hash(df), F.lit(1 << 32)) / (1 << 32))
-    ranked = _with_cuts_passed(hashed, len(cuts), passes, "_rank")
-    routed = ranked.repartitionById(partitions, "_rank").drop("_rank", "_fraction")
-    return routed.sortWithinPartitions(value)
+    ranked = _with_cuts_passed(hashed, len(cuts), passes, _RUN)
+    routed = ranked.repartitionById(runs, _RUN).drop("_fraction")
+    return _sorted_partitions(routed, value, runs, partitions, scratch)
+
 
+def _runs_needed(rows: int, partitions: int) -> int:
+    """The number of runs in all; each partition has equally many."""
+    return partitions * max(min(math.ceil(rows / partitions / RUN_ROWS), MAX_RUNS // partitions), 1)
 
-def _weighted_cuts(df: DataFrame, column: str, partitions: int) -> list[tuple[object, float]]:
+
+def _sorted_partitions(
+    routed: DataFrame, order: Column, runs: int, partitions: int, scratch: Scratch
+) -> DataFrame:
+    """Sort rows that lie in one partition per `_RUN`, and chain the runs into `partitions`."""
+    if runs == partitions:
+        return routed.drop(_RUN).sortWithinPartitions(order)
+    spark = routed.sparkSession
+    path = (scratch(spark) / "runs").path
+    routed.sortWithinPartitions(_RUN, order).write.partitionBy(_RUN).parquet(path)
+    stored = spark.read.schema(routed.schema).parquet(path)
+    each = (stored.where(F.col(_RUN) == run).drop(_RUN) for run in range(runs))
+    return _chained([_chained(own).coalesce(1) for own in batched(each, runs // partitions)])
+
+
+def _chained(frames: Sequence[DataFrame]) -> DataFrame:
+    """The frames' partitions in their order. Uniting halves keeps the plan shallow."""
+    half = len(frames) // 2
+    return _chained(frames[:half]).union(_chained(frames[half:])) if half else frames[0]
+
+
+def _weighted_cuts(
+    df: DataFrame, column: str, partitions: int, rows: int
+) -> list[tuple[object, float]]:
     """Where each partition but the first starts: a value, and a fraction of that value's rows.
 
     They come from a sample of the rows and one of the distinct values, however large the frame is.
     """
     size = max(SAMPLE_ROWS, SAMPLE_ROWS_PER_PARTITION * partitions)
     values = df.select(as_column(column).alias("value"))
-    rows = values.count()
     distinct = values.agg(F.approx_count_distinct("value")).first()[0] if rows > size else rows
     of_rows = values.sample(min(size / max(rows, 1), 1.0), 0).withColumn("is_row", F.lit(True))
     one_in = math.ceil((distinct + 1) / size)
@@ -80,7 +120,9 @@ def _weighted_cuts(df: DataFrame, column: str, partitions: int) -> list[tuple[ob
     return [cut_at(number / partitions) for number in range(1, partitions)]
 
 
-def cluster_by_zorder(df: DataFrame, columns: Sequence[str], partitions: int) -> DataFrame:
+def cluster_by_zorder(
+    df: DataFrame, columns: Sequence[str], partitions: int, scratch: Scratch = scratch_folder
+) -> DataFrame:
     """Even partitions along a Z-order curve, so that each is narrow in all of `columns`.
 
     The curve runs over quantile ranks instead of raw values, which makes it indifferent to the
@@ -89,8 +131,8 @@ def cluster_by_zorder(df: DataFrame, columns: Sequence[str], partitions: int) ->
     wanted_bits = math.ceil(math.log2(partitions) / len(columns)) + 3
     bits = min(max(wanted_bits, MIN_RANK_BITS), MAX_RANK_BITS, 63 // len(columns))
     ranks = [f"_rank_{index}" for index in range(len(columns))]
-    ranked = df
-    for column, cuts, rank in zip(columns, _cut_points(df, columns, 2**bits), ranks):
+    ranked, rows = df, df.count()
+    for column, cuts, rank in zip(columns, _cut_points(df, columns, 2**bits, rows), ranks):
         ranked = _with_rank(ranked, column, cuts, rank)
     interleaved = " | ".join(
         f"shiftleft(bigint(getbit({rank}, {bit})), {bit * len(ranks) + index})"
@@ -98,23 +140,25 @@ def cluster_by_zorder(df: DataFrame, columns: Sequence[str], partitions: int) ->
         for bit in range(bits)
     )
     curve = ranked.withColumn("_position", F.expr(interleaved)).drop(*ranks)
-    if partitions == 1:
+    runs, position = _runs_needed(rows, partitions), F.col("_position")
+    if runs == 1:
         spread = curve.coalesce(1)
     else:
-        spread = curve.repartitionByRange(partitions, "_position", _row_hash(df))
-    return spread.sortWithinPartitions("_position").drop("_position")
+        spread = curve.repartitionByRange(runs, position, _row_hash(df))
+    routed = spread.withColumn(_RUN, F.spark_partition_id())
+    return _sorted_partitions(routed, position, runs, partitions, scratch).drop("_position")
 
 
 def _row_hash(df: DataFrame) -> Column:
     return F.xxhash64(*map(as_column, sortable_columns(df)))
 
 
-def _cut_points(df: DataFrame, columns: Sequence[str], ranges: int) -> list[list]:
+def _cut_points(df: DataFrame, columns: Sequence[str], ranges: int, rows: int) -> list[list]:
     """Per column, the upper ends of all but the last of `ranges` equally full ranges.
 
     They come from a sample of about `SAMPLE_ROWS` rows, however large the frame is.
     """
-    fraction = min(1.0, SAMPLE_ROWS / max(df.count(), 1))
+    fraction = min(1.0, SAMPLE_ROWS / max(rows, 1))
     samples = df.sample(fraction=fraction, seed=0).agg(
         *(F.sort_array(F.collect_list(as_column(column))) for column in columns)
     )

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storepulse.operators.clustering import cluster_by_range, cluster_by_zorder
-from storepulse.session import in_parallel, sibling_session, small_frame
+from storepulse.session import Scratch, in_parallel, sibling_session, small_frame, temporary_scratch
 from storepulse.sources.catalog_tables import CatalogTable
 from storepulse.sources.inventory import list_files
 from storepulse.sources.warehouse import Table
@@ -89,12 +89,13 @@ def compact(
             return None
         log.info("%s: rewriting %d files, %d bytes", table.name, everything.files, everything.size)
         if columns:
-            return _clustered(rows, columns, everything.files_needed(target_bytes))
+            return _clustered(rows, columns, everything.files_needed(target_bytes), scratch)
         if isinstance(table, CatalogTable):
             return rows.repartition(everything.files_needed(target_bytes))
         return _packed(table, partition, target_bytes, round(misfits.size / target_bytes))
 
-    return _rewrite(table, _layout_name(columns, target_bytes), arrange)
+    with temporary_scratch() as scratch:
+        return _rewrite(table, _layout_name(columns, target_bytes), arrange)
 
 
 def cluster(
@@ -114,9 +115,10 @@ def cluster(
         before = footprint(table, partition)
         files = before.files_needed(target_bytes)
         files = files if split_files else min(files, before.files)
-        return _clustered(rows, columns, max(files, min_files))
+        return _clustered(rows, columns, max(files, min_files), scratch)
 
-    rewritten = _rewrite(table, _layout_name(columns, target_bytes, min_files), arrange)
+    with temporary_scratch() as scratch:
+        rewritten = _rewrite(table, _layout_name(columns, target_bytes, min_files), arrange)
     table.set_properties({_CLUSTERED_BY: ",".join(columns)})
     return rewritten
 
@@ -155,10 +157,10 @@ def _rewrite(
     return bool(arranged)
 
 
-def _clustered(rows: DataFrame, columns: Sequence[str], files: int) -> DataFrame:
+def _clustered(rows: DataFrame, columns: Sequence[str], files: int, scratch: Scratch) -> DataFrame:
     if len(columns) == 1:
-        return cluster_by_range(rows, columns[0], files)
-    return cluster_by_zorder(rows, columns, files)
+        return cluster_by_range(rows, columns[0], files, scratch)
+    return cluster_by_zorder(rows, columns, files, scratch)
 
 
 def _packs_well(length: Column, target_bytes: int) -> Column:

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepulse import expected, schema
+from storepulse.folders import Folder
+from storepulse.operators import clustering
 from storepulse.plans import gold, refresh
 from storepulse.plans.from_archive import cleaned_orders
 from storepulse.session import session_settings, small_frame
@@ -16,7 +18,7 @@ from storepulse.sources import jobs
 from storepulse.sources.inventory import list_files
 from storepulse.sources.maintenance import cluster, compact, footprint, with_file_numbers
 from storepulse.sources.warehouse import Table
-from tests.support import assert_matches_sql, assert_rows, failing, rows_of
+from tests.support import assert_matches_sql, assert_rows, failing, plan_of, rows_of
 
 
 @pytest.fixture
@@ -225,3 +227,32 @@ def test_gold_is_laid_out_in_fewer_files_with_the_same_rows(spark, warehouse, sa
     locations = [warehouse.table(name).location() for name in before]
     refresh.lay_out_gold(warehouse, target_bytes=40_000)
     assert [warehouse.table(name).location() for name in before] == locations
+
+
+def test_the_task_that_writes_a_long_file_does_not_sort_it(spark):
+    rows = spark.range(1_200_000).select((F.col("id") * 7919 % 1_200_000).alias("x"))
+    arranged = clustering.cluster_by_zorder(rows.withColumn("y", F.col("x")), ["x", "y"], 1)
+    assert "Sort" not in plan_of(arranged)
+    assert arranged.rdd.getNumPartitions() == 1
+    values = arranged.toArrow()["x"].to_numpy()
+    assert sorted(values.tolist()) == list(range(1_200_000))
+    # On the diagonal the curve follows the values, up to the width of one rank.
+    assert abs(values - range(1_200_000)).max() < 2 * 1_200_000 / 2**clustering.MIN_RANK_BITS
+
+
+@pytest.mark.parametrize("files_wanted", [1, 3])
+@pytest.mark.parametrize("column", ["number", "flag"])
+def test_files_chained_from_runs_are_sorted_throughout(
+    scattered, monkeypatch, column, files_wanted
+):
+    monkeypatch.setattr(clustering, "RUN_ROWS", 500)
+    before, columns = rows_of(scattered.read()), scattered.read().dtypes
+    scratch_root = Folder(scattered.spark, scattered.warehouse.root.path.rpartition("/")[0])
+    folders = sorted(scratch_root.subfolders())
+    cluster(scattered, [column], min_files=files_wanted)
+    files = by_file(with_file_numbers(scattered), column)
+    assert len(files) == files_wanted
+    assert list(chain(*files)) == sorted(chain(*files), key=sort_key)
+    assert scattered.read().dtypes == columns
+    assert_rows(scattered.read(), before)
+    assert sorted(scratch_root.subfolders()) == folders
