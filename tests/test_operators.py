@@ -98,6 +98,12 @@ def test_runs_shuffle_the_rows_twice_and_never_by_key_alone(spark):
     assert "_complete" in pieces and "_slice" in slices and "rangepartitioning" in ranges
 
 
+def test_rows_between_runs_are_dropped_before_they_are_grouped(spark):
+    plan = plan_of(ordered.find_runs(frame(spark, events(5)), ["key"], "time", "id", F.col("hit")))
+    before_grouping = plan[plan.rindex("Aggregate") : plan.rindex("Window ")]
+    assert "Filter" in before_grouping
+
+
 def test_dedup_keeps_a_whole_row_and_treats_null_as_one_key(spark):
     rows = [(1, 2, "a"), (1, 1, None), (1, 1, "b"), (None, None, "x"), (None, 9, "y")]
     df = small_frame(spark, rows, "id int, `rank.no` int, note string")
