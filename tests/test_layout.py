@@ -17,8 +17,8 @@ from storepulse.session import session_settings, small_frame
 from storepulse.sources import jobs
 from storepulse.sources.inventory import list_files
 from storepulse.sources.maintenance import cluster, compact, footprint, with_file_numbers
-from storepulse.sources.warehouse import Table
-from tests.support import assert_matches_sql, assert_rows, failing, plan_of, rows_of
+from storepulse.sources.warehouse import Table, Warehouse
+from tests.support import assert_matches_sql, assert_rows, failing, order, orders, plan_of, rows_of
 
 
 @pytest.fixture
@@ -256,3 +256,32 @@ def test_files_chained_from_runs_are_sorted_throughout(
     assert scattered.read().dtypes == columns
     assert_rows(scattered.read(), before)
     assert sorted(scratch_root.subfolders()) == folders
+
+
+@pytest.fixture
+def sorted_runs(monkeypatch) -> list[tuple[int, int]]:
+    """Makes runs short, and notes the runs and files of each clustering that chains any."""
+    seen, sort = [], clustering._sorted_partitions
+
+    def noting(routed, by, runs, partitions, scratch):
+        if runs > partitions:
+            seen.append((runs, partitions))
+        return sort(routed, by, runs, partitions, scratch)
+
+    monkeypatch.setattr(clustering, "RUN_ROWS", 20)
+    monkeypatch.setattr(clustering, "_sorted_partitions", noting)
+    return seen
+
+
+def daily_orders(spark, days: int):
+    times = (f"2024-{1 + day // 25:02d}-{1 + day % 25:02d} 12:00:00" for day in range(days))
+    return orders(spark, (order(number, order_time=time) for number, time in enumerate(times)))
+
+
+def test_a_refresh_sorts_long_gold_in_runs_and_keeps_its_format(spark, sorted_runs):
+    warehouse = Warehouse.temporary(spark, table_format="orc")
+    refresh.refresh(warehouse, daily_orders(spark, 50))
+    trend = warehouse.read(schema.ANOMALY_TREND)
+    assert sorted_runs == [(3, 1)]
+    assert [path.rpartition(".")[2] for path in trend.inputFiles()] == ["orc"]
+    assert_rows(trend, rows_of(gold.anomaly_trend(warehouse.read(schema.SILVER))))
