@@ -285,3 +285,20 @@ def test_a_refresh_sorts_long_gold_in_runs_and_keeps_its_format(spark, sorted_ru
     assert sorted_runs == [(3, 1)]
     assert [path.rpartition(".")[2] for path in trend.inputFiles()] == ["orc"]
     assert_rows(trend, rows_of(gold.anomaly_trend(warehouse.read(schema.SILVER))))
+
+
+def test_a_restart_sorts_in_runs_the_gold_that_was_left_unclustered(
+    spark, warehouse, sorted_runs, monkeypatch
+):
+    def stop(*args):
+        raise InterruptedError
+
+    export = daily_orders(spark, 50)
+    with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
+        stopping.setattr(clustering, "_chained", stop)
+        refresh.refresh(warehouse, export, run_id="nightly")
+    stopped = rows_of(warehouse.read(schema.ANOMALY_TREND))
+    refresh.refresh(warehouse, export, run_id="nightly")
+    assert sorted_runs == [(3, 1), (3, 1)]
+    assert len(stopped) == 50
+    assert_rows(warehouse.read(schema.ANOMALY_TREND), stopped)
