@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from storepulse.operators import ordered, relational
+from storepulse.reports import timelines
 from storepulse.session import small_frame
-from tests.support import assert_rows, plan_of
+from tests.support import assert_rows, order, plan_of, silver_orders
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
@@ -104,6 +105,14 @@ def test_rows_between_runs_are_dropped_before_they_are_grouped(spark):
     assert "Filter" in before_grouping
 
 
+def test_excursions_keep_their_slices_and_group_no_readings_between_runs(spark):
+    plan = plan_of(timelines.temperature_excursions(silver_orders(spark, [order(1), order(2)])))
+    (ranges,) = (line for line in plan.splitlines() if "rangepartitioning" in line)
+    assert "REPARTITION_BY_NUM" in ranges
+    first_grouping = plan[plan.rindex("Aggregate") :]
+    assert "Filter" in first_grouping[: first_grouping.index("Window ")]
+
+
 def test_dedup_keeps_a_whole_row_and_treats_null_as_one_key(spark):
     rows = [(1, 2, "a"), (1, 1, None), (1, 1, "b"), (None, None, "x"), (None, 9, "y")]
     df = small_frame(spark, rows, "id int, `rank.no` int, note string")
