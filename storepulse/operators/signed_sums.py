@@ -3,24 +3,35 @@
 Subtracting from a sum of doubles would leave rounding errors behind, and could never take out a
 NaN, an infinity or the last value. So a value is split into parts that can all be subtracted: an
 exact decimal of ten places, and counts of the values, of NaN and of either infinity.
+
+A decimal that wide is an object to Spark, and slow to make and to add for every row. Many rows are
+therefore summed by groups of the decimal's digits, which are longs, and these are joined per group.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType
 
-from storepulse.functions.columns import as_column
+from storepulse.functions.columns import ColumnOrName, as_column
 from storepulse.functions.numbers import is_finite
 
 # The part that counts a group's rows. A group is gone when it reaches zero.
 ROWS = "_rows"
 EXACT_BELOW = 1e15
 _EXACT = DecimalType(38, 10)
+_PLACES = 10**_EXACT.scale
+# A long holds the sum of more than 10^11 groups of digits below this.
+_DIGIT_BASE = 10**7
+_DIGIT_GROUPS = 4
+# Doubles below this lie much closer together than numbers of ten places do.
+_DENSE_BELOW = 1e5
 
 
 class SignedSums:
@@ -46,6 +57,20 @@ class SignedSums:
         """Aggregates that add up parts, whether those of rows or of earlier such sums."""
         return [F.sum(as_column(name)).alias(name) for name in self._parts]
 
+    def summed(self, rows: DataFrame, keys: Sequence[str], enters: Column) -> DataFrame:
+        """The `parts` of `rows`, `added` per value of `keys`, without a decimal for each row."""
+        parts, joined = dict(self._parts), {}
+        for name in self._doubles():
+            exact = f"_{name}_exact"
+            groups = [f"{exact}_{place}" for place in range(_DIGIT_GROUPS)]
+            rows = _with_digit_groups(rows, name, groups)
+            del parts[exact]
+            parts |= {group: as_column(group) for group in groups}
+            joined[exact] = _from_digit_groups(groups)
+        signed = (F.when(enters, part).otherwise(-part) for part in parts.values())
+        sums = rows.groupBy(*keys).agg(*(F.sum(part).alias(at) for at, part in zip(parts, signed)))
+        return sums.withColumns(joined).select(*map(as_column, [*keys, *self._parts]))
+
     def count(self, name: str) -> Column:
         """From added parts: the number of a column's values that are not null."""
         return as_column(f"_{name}_values")
@@ -69,8 +94,10 @@ class SignedSums:
 
     def leaves_a_trace(self) -> Column:
         """Whether a row has a value too large for the decimal, whose rounding would outlast it."""
-        doubles = (name for name, sum_type in self._types.items() if sum_type == DoubleType())
-        return F.lit(True).isin([_is_huge(as_column(name)) for name in doubles])
+        return F.lit(True).isin([_is_huge(as_column(name)) for name in self._doubles()])
+
+    def _doubles(self) -> list[str]:
+        return [name for name, sum_type in self._types.items() if sum_type == DoubleType()]
 
     def _split(self, name: str) -> dict[str, Column]:
         value, sum_type = as_column(name), self._types.get(name)
@@ -89,6 +116,40 @@ class SignedSums:
         return parts | {"exact": value.cast(sum_type)} if sum_type else parts
 
 
+def _with_digit_groups(rows: DataFrame, name: str, groups: Sequence[str]) -> DataFrame:
+    """Add the digits of a double's exact part in `groups`, lowest first and each with its sign.
+
+    If a modest value survives rounding to ten places, the rounded number is its decimal. Only the
+    other values have to be converted.
+    """
+    value, half = as_column(name).cast("double"), _DIGIT_BASE**2
+    rounded = F.rint(value * _PLACES)
+    is_plain = (F.abs(value) < _DENSE_BELOW) & (rounded / _PLACES == value)
+    other = F.when(~is_plain & (F.abs(value) < EXACT_BELOW), value).cast(DecimalType(25, 10))
+    scaled = {"_plain": F.when(is_plain, rounded).cast("long"), "_other": other * _PLACES}
+    plain, other = map(F.col, scaled)
+    halves = {
+        "_lower": F.coalesce(plain % half, (other % half).cast("long")),
+        "_upper": F.coalesce(_div(plain, half), _div(other, half)),
+    }
+    digits = (part for at in halves for part in (F.col(at) % _DIGIT_BASE, _div(at, _DIGIT_BASE)))
+    split = rows.withColumns(scaled).withColumns(halves).withColumns(dict(zip(groups, digits)))
+    return split.drop(*scaled, *halves)
+
+
+def _from_digit_groups(groups: Sequence[str]) -> Column:
+    """The decimal that summed groups of digits stand for; null if they are."""
+    units = (Decimal(_DIGIT_BASE**place) / _PLACES for place in range(len(groups)))
+    terms = (as_column(group) * F.lit(unit) for group, unit in zip(groups, units))
+    # With a digit to spare, Spark keeps all ten places of a sum.
+    roomy = DecimalType(_EXACT.precision - 1, _EXACT.scale)
+    return reduce(lambda total, term: total.cast(roomy) + term.cast(roomy), terms)
+
+
+def _div(value: ColumnOrName, divisor: int) -> Column:
+    return F.call_function("div", as_column(value), F.lit(divisor))
+
+
 def _one_if(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 

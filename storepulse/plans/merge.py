@@ -44,6 +44,9 @@ _GRAINS = {
     schema.WEIGHTED_AVG_SALES: ("store_id",),
 }
 _GRAIN_COLUMNS = sorted({column for grain in _GRAINS.values() for column in grain})
+# Each grain lies within one of these. By all columns at once, a task would meet nearly as many
+# groups as orders, and shuffle them all.
+_SUBTOTALS = ("store_id",), ("region", "order_time", "anomaly_detected")
 
 
 def start_silver(warehouse: Warehouse, silver: DataFrame) -> None:
@@ -155,9 +158,8 @@ def _sync_trend(warehouse: Warehouse, feed: _Feed) -> None:
     trend, sums = corrected_trend(warehouse), _trend_sums(feed.all_orders)
 
     def by_day(orders: DataFrame) -> DataFrame:
-        day = day_bucket("order_time").alias("day")
-        parts = orders.select("store_id", day, *sums.parts(F.col(IS_ADDED)))
-        return parts.groupBy(*trend.keys).agg(*sums.added())
+        dated = orders.withColumn("day", day_bucket("order_time"))
+        return sums.summed(dated, trend.keys, F.col(IS_ADDED))
 
     def finished(days: DataFrame) -> DataFrame:
         totals = (sums.total(source).alias(name) for name, source in gold.TREND_SUMS.items())
@@ -202,13 +204,18 @@ def _sync_short_tables(warehouse: Warehouse, feed: _Feed, names: Collection[str]
 
 
 def _by_grain(orders: DataFrame, sums: SignedSums) -> DataFrame:
-    """The orders' parts, summed by all grouping columns and then repeated for each grain."""
+    """The orders' parts, summed by each of `_SUBTOTALS` and repeated for the grains it covers."""
     derived = {"order_time": month_bucket("order_time"), "anomaly_detected": anomaly_detected()}
-    parts = orders.withColumns(derived).select(*_GRAIN_COLUMNS, *sums.parts(F.col(IS_ADDED)))
+    orders = orders.withColumns(derived)
 
     def group(grain: tuple[str, ...]) -> Column:
-        kept = (F.when(F.lit(name in grain), F.col(name)).alias(name) for name in _GRAIN_COLUMNS)
+        absent = {name: F.lit(None).cast(orders.schema[name].dataType) for name in _GRAIN_COLUMNS}
+        kept = ((F.col(name) if name in grain else absent[name]).alias(name) for name in absent)
         return F.struct(F.lit(",".join(grain)).alias("grain"), *kept)
 
-    groups = F.inline(F.array(*map(group, sorted({*_GRAINS.values()}))))
-    return parts.groupBy(*_GRAIN_COLUMNS).agg(*sums.added()).select(groups, *sums.part_names)
+    def subtotals(keys: tuple[str, ...]) -> DataFrame:
+        covered = sorted({grain for grain in _GRAINS.values() if {*grain} <= {*keys}})
+        groups = F.inline(F.array(*map(group, covered)))
+        return sums.summed(orders, keys, F.col(IS_ADDED)).select(groups, *sums.part_names)
+
+    return stack(map(subtotals, _SUBTOTALS))

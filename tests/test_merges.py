@@ -4,6 +4,7 @@ import math
 from datetime import date, datetime
 from itertools import count
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,9 +12,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from storepulse import schema
+from storepulse.operators.change_feed import IS_ADDED
+from storepulse.operators.signed_sums import SignedSums
 from storepulse.plans import bronze, deliveries, gold, merge, refresh, rollback, tier_history
 from storepulse.plans.silver import clean
 from storepulse.quality.reconciliation import gold_mismatches, reconcile_layers
+from storepulse.session import small_frame
 from storepulse.sources import corrections
 from storepulse.sources.archive import Archive
 from storepulse.sources.warehouse import Table, Warehouse
@@ -23,6 +27,7 @@ from tests.support import (
     failing,
     order,
     orders,
+    plan_of,
     rows_of,
     silver_orders,
     stop_after,
@@ -200,6 +205,31 @@ def test_wild_amounts_leave_gold_without_a_trace(spark, warehouse):
         assert warehouse.read(schema.STORE_PERFORMANCE).first().total_sales == total
 
 
+def test_sums_by_digit_groups_equal_sums_of_decimals(spark):
+    draw = Random(0)
+    edges = [None, math.nan, math.inf, -math.inf, 0.0, -0.0, 5e-11, 0.1 + 0.2, 99_999.99, 1e5]
+    edges += [1_234_567.89, 999_999_999_999_999.9, -999_999_999_999_999.9, 1e15, -1e300]
+    wild = [draw.uniform(-1, 1) * 10 ** draw.randint(-12, 15) for _ in range(3000)]
+    amounts = [*edges, *wild, *(round(amount, draw.randint(0, 11)) for amount in wild)]
+    records = [(n, n % 7, amount, draw.random() < 0.7) for n, amount in enumerate(amounts)]
+    rows = small_frame(spark, records, "id int, store int, amount double, enters boolean")
+    sums = SignedSums(rows, ["amount"])
+    for key in ("id", "store"):
+        plain = rows.select(key, *sums.parts(F.col("enters"))).groupBy(key).agg(*sums.added())
+        summed = sums.summed(rows, [key], F.col("enters"))
+        assert summed.dtypes == plain.dtypes
+        assert_rows(summed, plain)
+
+
+def test_running_totals_neither_add_decimals_nor_cross_stores_with_months(spark):
+    silver = silver_orders(spark, EXPORT).withColumn(IS_ADDED, F.lit(True))
+    plan = plan_of(merge._by_grain(silver, SignedSums(silver, ["sales_amount"])))
+    steps = [line for line in plan.splitlines() if "partial_sum" in line]
+    keys = [step.partition("functions=")[0] for step in steps]
+    assert steps and not any("store_id" in key and "order_time" in key for key in keys)
+    assert not any("_exact#" in step or "decimal" in step for step in steps)
+
+
 def test_exact_money_keeps_its_type_through_merges(spark, warehouse):
     money = {"sales_amount": F.col("sales_amount").cast("decimal(12,2)")}
     merge.start_silver(warehouse, silver_orders(spark, [order(1), order(2)]).withColumns(money))
