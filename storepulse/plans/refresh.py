@@ -96,9 +96,9 @@ def refresh(
     if rebuild:
         publish_silver(warehouse, strict, stamp)
     stale = [name for name in GOLD_TABLES if rebuild or not is_done(name)]
-    spark = warehouse.spark
-    with staged(spark, daily_subtotals(warehouse.read(SILVER))) if stale else nullcontext() as sums:
-        in_parallel(spark, (partial(finish_gold, name, sums) for name in GOLD_TABLES))
+    silver = warehouse.read_sized(SILVER, loaded)
+    with staged(silver.sparkSession, daily_subtotals(silver)) if stale else nullcontext() as sums:
+        in_parallel(warehouse.spark, (partial(finish_gold, name, sums) for name in GOLD_TABLES))
     return loaded
 
 

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructField, StructType
 
 from storepulse.folders import Folder
 from storepulse.functions.columns import ColumnOrName, as_column, quoted
-from storepulse.session import configure, in_parallel, scratch_folder
+from storepulse.session import configure, in_parallel, scratch_folder, sized_session
 from storepulse.sources import ddl
 from storepulse.sources.buckets import Buckets
 from storepulse.sources.catalog_tables import CatalogTable
@@ -39,6 +39,9 @@ INITIAL_LOAD = "initial"
 SESSION_CATALOG = "spark_catalog"
 # The property of a table whose files, and the list of them, belong to a stream's file sink.
 FILE_SINK = "file_sink"
+# The most rows of a Parquet row group or ORC stripe, which is the least that a task can read.
+BLOCK_ROWS = 250_000
+_BLOCK_ROWS_OPTIONS = {"parquet": "parquet.block.row.count.limit", "orc": "orc.stripe.row.count"}
 
 
 class Warehouse:
@@ -94,6 +97,20 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def read_sized(self, name: str, rows: int | None = None) -> DataFrame:
+        """`read` in a `sized_session`, for work that sorts or groups the whole table.
+
+        The table is counted, unless the caller knows how many `rows` it has at most. Another
+        catalog plans its own scans, and its tables stay in the session that writes them.
+        """
+        stored = self.read(name)
+        if not self.in_session_catalog:
+            return stored
+        sized = sized_session(self.spark, stored.count() if rows is None else rows)
+        if sized is self.spark:
+            return stored
+        return sized.table(self.table(name).sql).drop(LOAD, PERIOD)
+
     def period_of(self, time: ColumnOrName) -> Column:
         """The name of the period that holds a date or time."""
         return period_label(as_column(time), self.grain)
@@ -363,7 +380,10 @@ class Table:
             if buckets:
                 buckets.write(df, staging.path, self.warehouse.table_format, self._draft())
             else:
-                df.write.partitionBy(*by).save(staging.path, self.warehouse.table_format)
+                writer = df.write.partitionBy(*by)
+                if option := _BLOCK_ROWS_OPTIONS.get(self.warehouse.table_format):
+                    writer = writer.option(option, BLOCK_ROWS)
+                writer.save(staging.path, self.warehouse.table_format)
         except Exception:
             staging.remove()
             raise
