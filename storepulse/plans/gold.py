@@ -126,7 +126,8 @@ def publish_gold(
     Given silver's `daily_subtotals`, it reads those instead, so that several tables share a scan.
     """
     table = warehouse.table(name)
-    rows = GOLD_TABLES[name].build(warehouse.read(schema.SILVER))
+    read = warehouse.read_sized if subtotals is None else warehouse.read
+    rows = GOLD_TABLES[name].build(read(schema.SILVER))
     if subtotals is not None:
         # Summing twice would widen a decimal twice.
         columns = [F.col(field.name).cast(field.dataType) for field in rows.schema]

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storepulse import session
+from storepulse import schema, session
 from storepulse.plans import gold, refresh, silver
-from storepulse.sources.warehouse import Warehouse
+from storepulse.sources.warehouse import Table, Warehouse
 from tests.support import assert_rows
 
 TASK_ROWS, BLOCK_ROWS, TASKS = 2_000, 500, 20
@@ -72,3 +72,31 @@ def test_a_refresh_cleans_and_sums_in_small_tasks(spark, monkeypatch, table_form
     cleaned = silver.normalise(silver.parse_times(long_export(spark).limit(ROWS - 100)))
     for name, table in gold.GOLD_TABLES.items():
         assert_rows(warehouse.read(name), table.build(cleaned))
+
+
+def test_a_restart_sums_the_new_silver_in_small_tasks(spark, warehouse, monkeypatch):
+    refresh.refresh(warehouse, long_export(spark, ROWS // 2), run_id="monday")
+    overwrite = Table.overwrite
+
+    def stopping(table, *args, **kwargs):
+        if table.name == warehouse.table(schema.STORE_PERFORMANCE).name:
+            raise KeyboardInterrupt
+        overwrite(table, *args, **kwargs)
+
+    with monkeypatch.context() as patched, pytest.raises(KeyboardInterrupt):
+        patched.setattr(Table, "overwrite", stopping)
+        refresh.refresh(warehouse, long_export(spark), run_id="tuesday")
+    summing = task_sizes(monkeypatch, refresh, "daily_subtotals")
+    refresh.refresh(warehouse, long_export(spark), run_id="tuesday")
+    assert len(summing) == 1 and summing[0] <= 2 * TASK_ROWS
+    wanted = gold.store_performance(silver.clean(long_export(spark)))
+    assert_rows(warehouse.read(schema.STORE_PERFORMANCE), wanted)
+
+
+def test_one_gold_table_is_rebuilt_in_small_tasks(spark, warehouse, monkeypatch):
+    cleaned = silver.clean(long_export(spark))
+    warehouse.table(schema.SILVER).overwrite(cleaned)
+    wanted = gold.store_performance(cleaned)
+    summing = task_sizes(monkeypatch, gold, "grouped_sums")
+    assert_rows(gold.publish_gold(warehouse, schema.STORE_PERFORMANCE), wanted)
+    assert len(summing) == 1 and summing[0] <= 2 * TASK_ROWS
