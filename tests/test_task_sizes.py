@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storepulse import schema, session
-from storepulse.plans import gold, refresh, silver
+from storepulse.plans import from_archive, gold, refresh, silver
+from storepulse.reports import jobs, timelines
 from storepulse.sources.warehouse import Table, Warehouse
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 TASK_ROWS, BLOCK_ROWS, TASKS = 2_000, 500, 20
 ROWS = TASKS * TASK_ROWS
@@ -100,3 +101,14 @@ def test_one_gold_table_is_rebuilt_in_small_tasks(spark, warehouse, monkeypatch)
     summing = task_sizes(monkeypatch, gold, "grouped_sums")
     assert_rows(gold.publish_gold(warehouse, schema.STORE_PERFORMANCE), wanted)
     assert len(summing) == 1 and summing[0] <= 2 * TASK_ROWS
+
+
+def test_excursions_are_cleaned_and_sliced_in_small_tasks(spark, monkeypatch, tmp_path):
+    writer = long_export(spark).write.option("parquet.block.row.count.limit", BLOCK_ROWS)
+    writer.parquet(str(tmp_path / "retail_orders.parquet"))
+    cleaning = task_sizes(monkeypatch, from_archive, "clean")
+    found = jobs.temperature_excursions(spark, str(tmp_path))
+    assert len(cleaning) == 1 and cleaning[0] <= 2 * TASK_ROWS
+    (ranges,) = (line for line in plan_of(found).splitlines() if "rangepartitioning" in line)
+    assert f", {TASKS}), REPARTITION_BY_NUM" in ranges
+    assert_rows(found, timelines.temperature_excursions(silver.clean(long_export(spark))))
